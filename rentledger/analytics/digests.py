@@ -46,7 +46,7 @@ def digest_figures(history: DataFrame, as_of: date) -> DataFrame:
     now, beds = F.col("now"), F.col("beds")
     size = F.concat(F.regexp_replace(beds.cast("string"), r"\.0$", ""), F.lit(" bed"))
     figures = materialize(
-        rent_stats(units, ["cadence", "now", "apartment", "beds"])
+        rent_stats(units, ["cadence", "now", "apartment", "beds"], drawn_from=recent)
         .groupBy("cadence", "apartment", "beds")
         .agg(
             F.max(F.when(now, F.col("listings")).otherwise(0)).alias("units"),

@@ -80,15 +80,18 @@ def _stretches(offers: DataFrame) -> DataFrame:
 def _candidates(placed: DataFrame, count: int) -> DataFrame:
     """Per stretch, all offers that can be among the nearest of one of its own.
 
-    A stretch lends its neighbours the offers at the end that faces them. ``2 * count`` with at most ``count``
-    per building are enough, as ``count`` remain whichever building is excluded.
+    A stretch lends its largest offers upwards (``direction`` 1), its smallest downwards (-1) and its lowest
+    ids to itself (0). From each direction, ``2 * count`` offers with at most ``count`` per building are
+    enough, as ``count`` remain whichever building is excluded.
     """
-    ends = placed.withColumn("facing", F.explode(F.lit([-1, 1])))
-    end, inwards = [*_STRETCH, "facing"], [-F.col("facing") * F.col("sqft"), "id"]
-    lent = _first_rows(_first_rows(ends, count, [*end, "apartment"], inwards), 2 * count, end, inwards)
-    nearest_step = F.when(F.col("facing") == 1, 0).otherwise(1)
-    return (
-        lent.withColumn("steps", F.explode(F.sequence(nearest_step, F.lit(2 * count))))
-        .groupBy(*_ROOMS, (F.col("stretch") + F.col("facing") * F.col("steps")).alias("stretch"))
-        .agg(F.collect_list(F.struct("id", "apartment", "sqft", "rent")).alias("candidates"))
-    )
+
+    def shortlist(offers: DataFrame) -> DataFrame:
+        side, nearest_first = [*_STRETCH, "direction"], [-F.col("direction") * F.col("sqft"), "id"]
+        per_building = _first_rows(offers, count, [*side, "apartment"], nearest_first)
+        return _first_rows(per_building, 2 * count, side, nearest_first)
+
+    direction, stretch = F.col("direction"), F.col("stretch")
+    lent = shortlist(placed.withColumn("direction", F.explode(F.lit([-1, 0, 1]))))
+    borrowed = lent.withColumn("stretch", F.explode(F.sequence(stretch + direction, stretch + direction * 2 * count)))
+    offer = F.struct("id", "apartment", "sqft", "rent")
+    return shortlist(borrowed.repartition(*_STRETCH)).groupBy(*_STRETCH).agg(F.collect_list(offer).alias("candidates"))

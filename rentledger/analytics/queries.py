@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rentledger.analytics import availability, lifecycle, offers, rents, snapshots
 from rentledger.analytics.reconcile import feed_against_sites
 from rentledger.defaults import AS_OF, TREND_ORIGIN
-from rentledger.sources.inputs import LISTING_COLUMNS, read_catalog, read_history, read_table
+from rentledger.sources.history import read_history
+from rentledger.sources.inputs import LISTING_COLUMNS, read_catalog, read_table
 
 
 def profile_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,12 +31,13 @@ def fill_missing_rents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_today(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every listing captured on one day."""
-    return snapshots.snapshot(read_history(spark, sf_dir), as_of).select("id", *LISTING_COLUMNS)
+    return snapshots.snapshot(read_history(spark, sf_dir, as_of), as_of).select("id", *LISTING_COLUMNS)
 
 
 def available_soon(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The listings of one day that can be moved into within five days."""
-    return snapshots.available_soon(read_history(spark, sf_dir), as_of).select("id", *LISTING_COLUMNS, "days_until")
+    soon = snapshots.available_soon(read_history(spark, sf_dir, as_of), as_of)
+    return soon.select("id", *LISTING_COLUMNS, "days_until")
 
 
 def current_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -182,12 +184,12 @@ def psf_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def best_value_listings(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ten cheapest units per square foot of each size that can be moved into soon."""
-    return offers.best_value(read_history(spark, sf_dir), as_of)
+    return offers.best_value(read_history(spark, sf_dir, as_of), as_of)
 
 
 def comparable_units(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For every unit on offer, the five most similar units in other buildings."""
-    return offers.comparables(read_history(spark, sf_dir), as_of)
+    return offers.comparables(read_history(spark, sf_dir, as_of), as_of)
 
 
 def reconcile_feed_with_sites(spark: SparkSession, sf_dir: str) -> DataFrame:

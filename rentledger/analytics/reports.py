@@ -79,7 +79,7 @@ def period_report(history: DataFrame, period: Period, by: Sequence[str] = ()) ->
         )
     )
     rent_counts = rows.groupBy(*keys, "rent").agg(F.count("*").alias("copies"))
-    rents = rent_stats(at_levels(rent_counts, _BUILDING_AND_MARKET), keys, "copies")
+    rents = rent_stats(at_levels(rent_counts, _BUILDING_AND_MARKET), keys, "copies", history)
 
     timeline = Window.partitionBy("apartment", *by).orderBy(start)
     follows_directly = F.lag(start).over(timeline) == F.trunc(F.date_sub(start, 1), period)

@@ -15,8 +15,7 @@ _CARD_RENT_PATH = (("div", None), ("div", 1), ("div", 2), ("div", 1), ("div", No
 def lease_terms(lease_pages: DataFrame) -> DataFrame:
     """Per run and link, what its page says: ``terms_date`` and ``terms_rent``, or ``card_rent``.
 
-    Pages are read where they are scanned, so only these few values are shuffled, never the HTML. A terms
-    form that lacks a part, or whose pricing is a single line such as "Call us", yields neither value.
+    A terms form that lacks a part, or whose pricing is a single line such as "Call us", yields neither value.
     """
     parts = (
         parsed(lease_pages)

@@ -7,7 +7,10 @@ control characters below, ``<SPAN Class='a'>x &amp; y`` becomes ``<span|1|class=
 """
 
 import re
+from collections.abc import Callable, Container
+from functools import lru_cache
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -40,6 +43,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|[a-zA-Z]{2,6}(?![\w=]))", re.ASCII)
 
 
 def _read_tag(tag: str) -> tuple[str, str | None, bool]:
@@ -48,57 +52,62 @@ def _read_tag(tag: str) -> tuple[str, str | None, bool]:
     name = name.lower()
     if tag.startswith("/"):
         return name, None, False
-    values = {key.lower(): unescape("".join(spellings)) for key, *spellings in reversed(pairs)}
+    values = {key.lower(): _attribute_value("".join(spellings)) for key, *spellings in reversed(pairs)}
     if "class" in values:
         values["class"] = " ".join(values["class"].split())
     fields = "".join(f"{key}={value}{FIELD_END}" for key, value in values.items())
-    ends_in_bare_value = bool(pairs and pairs[-1][-1].endswith("/"))
-    return name, fields, name not in _VOID and (ends_in_bare_value or not tag.endswith("/>"))
+    slash_is_in_value = bool(pairs) and pairs[-1][-1].endswith("/")
+    return name, fields, name not in _VOID and (slash_is_in_value or not tag.endswith("/>"))
 
 
-def tidy_page(html: str) -> str:
+def _attribute_value(value: str) -> str:
+    """Decode entities, but as in a browser not the ``&copy`` of ``?id=1&copy=2``, which lacks its semicolon."""
+    return _ENTITY.sub(lambda entity: unescape(entity[0]), value)
+
+
+def tidy_page(html: str, read_tag: Callable[[str], tuple[str, str | None, bool]] = _read_tag) -> str:
     """One page as balanced markup, with entities decoded and without comments, scripts and styles."""
     out = [f"{TAG_START}#page{FIELD_END}0{FIELD_END}{TAG_END}"]
     open_names = ["#page"]
-    seen_tags = {}
-
-    def close_down_to(depth: int) -> None:
-        while len(open_names) > depth:
-            line_break = _BREAKS.get(open_names.pop(), "")
-            out.append(f"{TAG_START}/{len(open_names)}{TAG_END}{line_break}")
-
-    def close_nearest(names, shields=()) -> bool:
-        for depth in range(len(open_names) - 1, 0, -1):
-            if open_names[depth] in names:
-                close_down_to(depth)
-                return True
-            if open_names[depth] in shields:
-                break
-        return False
-
-    pieces = _TOKEN.split(_RESERVED.sub("\ufffd", html))
-    for text, tag in zip(pieces[::2], [*pieces[1::2], None]):
+
+    def close_innermost() -> None:
+        line_break = _BREAKS.get(open_names.pop(), "")
+        out.append(f"{TAG_START}/{len(open_names)}{TAG_END}{line_break}")
+
+    def close_nearest(names: set[str], shields: Container[str] = ()) -> None:
+        if names.isdisjoint(open_names):
+            return
+        inside = next(count for count, name in enumerate(reversed(open_names), 1) if name in names or name in shields)
+        if open_names[-inside] in names:
+            for _ in range(inside):
+                close_innermost()
+
+    pieces = _TOKEN.split(_RESERVED.sub("\N{REPLACEMENT CHARACTER}", html))
+    for text, tag in zip_longest(pieces[::2], pieces[1::2]):
         if text:
-            out.append(unescape(text))
+            out.append(unescape(text) if "&" in text else text)
         if not tag or tag[-1] != ">":
             continue
-        name, fields, has_content = seen_tags.get(tag) or seen_tags.setdefault(tag, _read_tag(tag))
-        if fields is None:
-            if not close_nearest((name,)):
-                out.append(_BREAKS.get(name, ""))
-            continue
-        if name in _IMPLIED_ENDS:
-            close_nearest(*_IMPLIED_ENDS[name])
-        depth = len(open_names)
-        out.append(f"{_BREAKS.get(name, '')}{TAG_START}{name}{FIELD_END}{depth}{FIELD_END}{fields}{TAG_END}")
-        open_names.append(name)
-        if not has_content:
-            close_down_to(depth)
-    close_down_to(0)
+        name, fields, has_content = read_tag(tag)
+        if fields is not None:
+            if name in _IMPLIED_ENDS:
+                close_nearest(*_IMPLIED_ENDS[name])
+            depth = len(open_names)
+            out.append(f"{_BREAKS.get(name, '')}{TAG_START}{name}{FIELD_END}{depth}{FIELD_END}{fields}{TAG_END}")
+            open_names.append(name)
+            if not has_content:
+                close_innermost()
+        elif name == open_names[-1]:
+            close_innermost()
+        else:
+            close_nearest({name})
+            out.append(_BREAKS.get(name, ""))
+    close_nearest({"#page"})
     return "".join(out)
 
 
 @F.arrow_udf(StringType())
 def tidy(html: pa.Array) -> pa.Array:
     """A column of pages as balanced markup. A null page reads as an empty one."""
-    return pa.array([tidy_page(page or "") for page in html.to_pylist()], html.type)
+    read_tag = lru_cache(maxsize=4096)(_read_tag)
+    return pa.array([tidy_page(page or "", read_tag) for page in html.to_pylist()], html.type)

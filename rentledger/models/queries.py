@@ -21,7 +21,8 @@ from rentledger.models.rent_index import same_unit_index
 from rentledger.models.robust_trend import robust_lines
 from rentledger.models.segments import market_segments
 from rentledger.models.unconfigured_sites import guess_listings
-from rentledger.sources.inputs import read_catalog, read_history, read_pages
+from rentledger.sources.history import read_history
+from rentledger.sources.inputs import read_catalog, read_pages
 from rentledger.sources.stored import store
 from rentledger.sources.workspace import output_folder
 
@@ -43,7 +44,7 @@ def _stored_with_accuracy(
 
 def bootstrap_mean_ci(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One day's mean rent by building and common unit size, with a 95 percent bootstrap interval."""
-    listings = snapshot(read_history(spark, sf_dir), as_of).where(F.col("beds").isin(*COMMON_BEDS))
+    listings = snapshot(read_history(spark, sf_dir, as_of), as_of).where(F.col("beds").isin(*COMMON_BEDS))
     return mean_rent_intervals(listings, ["apartment", "beds"])
 
 

@@ -13,6 +13,7 @@ from rentledger.sources.workspace import materialize
 TRAITS = ("median_rent_per_sqft", "median_sqft", "mean_listed_days")
 
 _SEEDS = (1, 2, 3)
+_BUILDINGS_PER_TASK = 200_000
 
 
 def building_traits(history: DataFrame) -> DataFrame:
@@ -38,23 +39,19 @@ def market_segments(history: DataFrame, segments: int = 4) -> DataFrame:
 
     Segments are k-means clusters of the standardised logarithms of the traits, the best of a few starts.
     """
-    # k-means samples its starting centres by position, so the rows get a fixed layout first.
-    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    traits = materialize(building_traits(history).repartition(partitions, "apartment").sortWithinPartitions("apartment"))
-
+    traits = materialize(building_traits(history))
     logs = [F.log(name) for name in TRAITS]
-    spreads = traits.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if spreads[0][0] is None:
+    moments = (F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)
+    buildings, *spreads = traits.agg(F.count("*"), *moments).first()
+    if not any(deviation for _, deviation in spreads):
         return traits.withColumn("segment", F.lit(0))
-    point = F.array(
-        *(
-            F.zeroifnull(F.try_divide(log - round(mean, 9), F.lit(round(deviation, 9))))
-            for log, (mean, deviation) in zip(logs, spreads)
-        )
-    )
-    points = traits.withColumn("features", array_to_vector(point))
-    fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2).fit(points) for seed in _SEEDS]
-    best = min(fits, key=lambda model: round(model.summary.trainingCost, 6))
+
+    scaled = ((log - mean) / deviation if deviation else F.lit(0.0) for log, (mean, deviation) in zip(logs, spreads))
+    points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
+    # k-means samples its starting centres by position, so the rows get a layout that only their number decides.
+    laid_out = points.repartition(1 + buildings // _BUILDINGS_PER_TASK, "apartment").sortWithinPartitions("apartment")
+    fits = [KMeans(k=segments, seed=seed, initSteps=4, maxIter=50, tol=1e-2).fit(laid_out) for seed in _SEEDS]
+    best = min(fits, key=lambda model: (-len(model.clusterCenters()), round(model.summary.trainingCost, 6)))
 
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -2,8 +2,9 @@
 
 The text of every page is cut into *values*: numbers, prices, dates and codes. On configured sites the rules
 tell which field each value is, which gives training examples for free. A naive Bayes classifier learns the
-field from a value's shape and surroundings, and labels the values of the other sites. There, every unit
-name opens a listing, and the values up to the next one describe it.
+field from a value's shape and surroundings, and labels the values of the other sites. Pages come from
+templates, so the values that stand between the same words on a page vote on their field together. Every unit
+name then opens a listing, and the values up to the next one describe it.
 """
 
 from pyspark.ml import Pipeline
@@ -24,6 +25,8 @@ FIELDS = ("unit", "bedrooms", "baths", "sqft", "rent", "available")
 
 _TEACHING_LAYOUTS = tuple(name for name in LAYOUTS if name not in PLAN_PAGE_LAYOUTS)
 _PAGE = ("apartment", "page_id", "retrieved")
+# A new site may break any habit of the known ones, so however many examples there are, no clue gets a veto.
+_SMOOTHING_SHARE = 0.002
 _NO_BEDROOM, _FREE_NOW = "Studio|Convertible", "Now|IMMEDIATE"
 _VALUE = "|".join(
     (
@@ -36,37 +39,39 @@ _VALUE = "|".join(
 )
 
 
-def _shape(value: Column | str) -> Column:
-    """A value with each digit as ``9`` and each run of letters as ``a``: ``$1,340`` becomes ``$9,999``."""
-    return F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), r"\d", "9")
+def _shape(value: Column) -> Column:
+    """A value's kind if that is plain, else its digits as ``9`` and letters as ``a``: ``12B`` becomes ``99a``."""
+    pattern = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]", "a"), r"\d", "9")
+    kinds = {"price": r"\$", "studio": _NO_BEDROOM, "now": _FREE_NOW}
+    return F.coalesce(*(F.when(value.rlike(mark), kind) for kind, mark in kinds.items()), pattern)
 
 
 def _word_after(following_text: Column | str) -> Column:
-    return F.lower(F.regexp_extract(following_text, r"\A[ /]?([A-Za-z]+)", 1))
+    """The word that follows a value, in the singular. A word with a colon labels the next value instead."""
+    return F.lower(F.regexp_extract(following_text, r"\A[ /]?([A-Za-z]+?)s?\b(?!:)", 1))
 
 
 def _values(pages: DataFrame) -> DataFrame:
-    """One row per value in each page's text, with its ``position`` and the ``clues`` to its meaning."""
+    """One row per value in each page's text, with its ``position``, template ``slot`` and ``clues``."""
     values, gaps = F.col("values"), F.col("gaps")
     surroundings = F.arrays_zip(
         values.alias("value"),
         gaps.alias("before"),
         F.slice(gaps, 2, F.size(gaps)).alias("after"),
-        F.array_prepend(values, "").alias("previous"),
         F.slice(values, 2, F.size(values)).alias("following"),
     )
     number = to_number(without("value", ","))
     clues = {
-        "shape": _shape("value"),
+        "shape": _shape(F.col("value")),
         "magnitude": F.floor(4 * F.log(number)),
         "tens_digit": F.regexp_extract("value", r"\A\d+(\d)\d\z", 1),
         "word_before": F.lower(F.regexp_extract("before", r"\b([A-Za-z]++)[ .:#]*+\z", 1)),
         "word_after": _word_after("after"),
         "initials_after": F.substring(_word_after("after"), 1, 2),
-        "previous_shape": _shape("previous"),
-        "following_shape": _shape("following"),
+        "price_follows": F.col("following").startswith("$"),
     }
     named = (F.concat(F.lit(f"{name}="), F.nullif(clue.cast("string"), F.lit(""))) for name, clue in clues.items())
+    slot = F.nullif(F.concat_ws(" ", clues["word_before"], clues["word_after"]), F.lit(" "))
     return (
         parsed(pages)
         .select(*_PAGE, text("page").alias("text"))
@@ -74,41 +79,51 @@ def _values(pages: DataFrame) -> DataFrame:
         .select(*_PAGE, F.posexplode(surroundings).alias("position", "found"))
         .select(*_PAGE, "position", "found.*")
         .where(F.isnotnull("value"))
-        .select(*_PAGE, "position", "value", "after", F.array_compact(F.array(*named)).alias("clues"))
+        .withColumn("slot", F.coalesce(slot, F.col("position").cast("string")))
+        .select(*_PAGE, "position", "slot", "value", "after", F.array_compact(F.array(*named)).alias("clues"))
     )
 
 
 def _examples(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """The values of configured pages with their ``field``. Those that the rules find in two fields are left out."""
+    """The values of configured pages with their ``field``, or ``other``.
+
+    Left out are values that the rules find in two fields, and rooms that they read from a plan's name.
+    """
     taught = (
         read_listings(pages, site_pages, _TEACHING_LAYOUTS)
         .unpivot("page_id", list(FIELDS), "field", "text")
-        .groupBy("page_id", F.regexp_extract("text", _VALUE, 0).alias("value"))
-        .agg(F.collect_set(F.struct("field", _word_after(F.get(F.split("text", _VALUE), 1)).alias("word"))).alias("uses"))
+        .select("*", F.posexplode(F.regexp_extract_all("text", F.lit(_VALUE), 0)).alias("index", "value"))
+        .withColumn("word", _word_after(F.get(F.split("text", _VALUE), F.col("index") + 1)))
+        .groupBy("page_id", "value")
+        .agg(F.collect_set(F.struct("field", "word")).alias("uses"))
     )
     fitting = F.filter("uses", lambda use: (use["word"] == "") | (use["word"] == _word_after("after")))
     return (
         _values(pages)
         .join(taught, ["page_id", "value"], "left")
         .withColumn("fields", F.coalesce(F.array_distinct(fitting["field"]), F.array()))
-        .where(F.size("fields") <= 1)
+        .where((F.size("fields") == 1) | ((F.size("fields") == 0) & ~F.col("value").rlike(_NO_BEDROOM)))
         .select("clues", F.coalesce(F.get("fields", 0), F.lit("other")).alias("field"))
     )
 
 
 def _labelled(values: DataFrame, examples: DataFrame) -> DataFrame:
     """The values with their most likely ``field`` and the model's ``confidence`` in it."""
-    if examples.isEmpty():
+    example_count = examples.count()
+    if not example_count:
         return values.withColumns({"field": F.lit("other"), "confidence": F.lit(0.0)})
     stages = [
         StringIndexer(inputCol="field", outputCol="label", stringOrderType="alphabetAsc"),
         CountVectorizer(inputCol="clues", outputCol="features"),
-        NaiveBayes(),
+        NaiveBayes(smoothing=_SMOOTHING_SHARE * example_count),
     ]
     model = Pipeline(stages=stages).fit(examples)
-    field = F.get(F.lit(model.stages[0].labelsArray[0]), F.col("prediction").cast("int"))
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 4)
-    return model.transform(values).withColumns({"field": field, "confidence": confidence})
+    chances, same_slot = vector_to_array(F.col("probability")), Window.partitionBy(*_PAGE, "slot")
+    votes = (
+        F.struct(F.round(F.avg(chances[index]).over(same_slot), 4).alias("confidence"), F.lit(field).alias("field"))
+        for index, field in enumerate(model.stages[0].labelsArray[0])
+    )
+    return model.transform(values).withColumn("winner", F.array_max(F.array(*votes))).select(*values.columns, "winner.*")
 
 
 def guess_listings(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
@@ -126,16 +141,19 @@ def guess_listings(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
         .groupBy(*_PAGE, "listing_pos")
         .agg(
             *(F.min_by("value", F.when(F.col("field") == name, F.col("position"))).alias(name) for name in FIELDS),
+            F.bool_or((F.col("field") == "bedrooms") & F.col("after").rlike(r"\bDen\b")).alias("has_den"),
             F.min("confidence").alias("confidence"),
         )
         .where(F.isnotnull("unit") & (F.isnotnull("sqft") | F.isnotnull("rent")))
     )
+    beds = F.when(F.col("has_den"), 1.5).when(F.col("bedrooms").rlike(_NO_BEDROOM), 0.0)
+    available = F.when(F.col("available").rlike(_FREE_NOW), capture_day())
     return texts.select(
         *_PAGE,
         "listing_pos",
         "unit",
-        F.when(F.col("bedrooms").rlike(_NO_BEDROOM), 0.0).otherwise(to_number("bedrooms")).alias("beds"),
+        beds.otherwise(to_number("bedrooms")).alias("beds"),
         *(to_number(without(name, "$", ",")).alias(name) for name in ("baths", "sqft", "rent")),
-        F.when(F.col("available").rlike(_FREE_NOW), capture_day()).otherwise(to_date("available")).alias("available_date"),
+        available.otherwise(to_date("available")).alias("available_date"),
         "confidence",
     )

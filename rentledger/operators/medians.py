@@ -1,8 +1,9 @@
 """Exact medians that never bring a whole group to one task.
 
-Spark's ``median`` keeps all of a group's distinct values in one buffer. Here equal values are counted
-first, and the counts are summed in narrow value bands. A running total over the bands finds the one or two
-that hold the middle ranks, and only their values are ordered.
+Spark's ``median`` keeps all of a group's distinct values in one buffer. Here equal values are counted before
+the shuffle, and a running total over the counts finds the middle ranks. That is enough for prices, which
+take few different values however many rows there are. Where a check finds many, the values are first summed
+in narrow bands, and only those in the one or two middle bands are kept apart.
 """
 
 from collections.abc import Sequence
@@ -10,64 +11,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_VALUES_PER_TASK = 250_000
+
 # A band is about 0.4% wide: rents fill some hundreds of bands, and all finite doubles fewer than 400,000.
 _BANDS_PER_LOG_UNIT = 256
 
 
-def _band(value: Column) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-
-
-def _covers_middle(count: str) -> Column:
-    """Whether the ``count`` ranks that follow rank ``_before`` include a middle one of ``known`` ranks."""
-    known, before = F.col("known"), F.col("_before")
-    return (known == 0) | ((2 * before <= known) & (2 * (before + F.col(count)) >= known))
-
-
-def mean_and_median(rows: DataFrame, keys: Sequence[str], value: Column, weight: str | None = None) -> DataFrame:
+def mean_and_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    weight: str | None = None,
+    drawn_from: DataFrame | None = None,
+) -> DataFrame:
     """Per group: its ``rows``, how many have a ``known`` value, and the ``mean`` and exact ``median`` of these.
 
     Null values are skipped, and a group without any other stays with null figures. Keys may be null.
-    ``weight`` names a column that says how many rows each input row stands for.
+    ``weight`` names a column that says how many rows each input row stands for. The check on the number of
+    values runs at once; ``drawn_from`` can name a table with the same values that is cheaper to scan.
     """
     histogram = (
         rows.groupBy(*keys, value.alias("_value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_copies"))
-        .withColumn("_band", _band(F.col("_value")))
-    )
-    bands = (
-        histogram.groupBy(*keys, "_band")
-        .agg(F.sum("_copies").alias("_rows"), F.sum(F.col("_value") * F.col("_copies")).alias("_sum"))
-        .withColumn("_known", F.when(F.col("_band").isNull(), 0).otherwise(F.col("_rows")))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
+        .withColumn("_sum", F.col("_value") * F.col("_rows"))
     )
-    by_band = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle_bands = bands.select(
-        *(F.col(name).alias(f"_middle_{name}") for name in (*keys, "_band")),
-        "_known",
-        (F.sum("_known").over(by_band) - F.col("_known")).alias("_before"),
-        F.sum("_rows").over(whole_group).alias("rows"),
-        F.sum("_known").over(whole_group).alias("known"),
-        F.sum("_sum").over(whole_group).alias("_sum"),
-    ).where(_covers_middle("_known"))
-
-    same_band = [F.col(name).eqNullSafe(F.col(f"_middle_{name}")) for name in (*keys, "_band")]
-    by_value = Window.partitionBy(*keys).orderBy("_value")
+    (distinct_values,) = (rows if drawn_from is None else drawn_from).agg(F.approx_count_distinct(value, 0.2)).first()
+    if distinct_values > MAX_VALUES_PER_TASK:
+        histogram = _with_outer_bands_merged(histogram, keys)
     return (
-        histogram.join(middle_bands, same_band)
-        .withColumn("_before", F.min("_before").over(by_value) + F.sum("_copies").over(by_value) - F.col("_copies"))
-        .where(_covers_middle("_copies"))
+        _with_middle_marked(histogram, keys)
         .groupBy(*keys)
         .agg(
-            F.max("rows").alias("rows"),
-            F.max("known").alias("known"),
-            F.try_divide(F.max("_sum"), F.max("known")).alias("mean"),
-            F.avg("_value").alias("median"),
+            F.sum("_rows").alias("rows"),
+            F.sum(_known_rows()).alias("known"),
+            F.try_divide(F.sum("_sum"), F.sum(_known_rows())).alias("mean"),
+            F.avg(F.when(F.col("_is_middle"), F.col("_value"))).alias("median"),
         )
     )
 
 
 def overall_median(rows: DataFrame, value: Column) -> DataFrame:
     """``mean_and_median`` of all rows as one group; no row if there are none."""
-    # A plain literal would be folded away, and Spark warns about every window that has no key.
-    return mean_and_median(rows.withColumn("_all", F.explode(F.lit([0]))), ["_all"], value).drop("_all")
+    return mean_and_median(rows.withColumn("_all", F.lit("all")), ["_all"], value).drop("_all")
+
+
+def _known_rows() -> Column:
+    return F.when(F.isnull("_value"), 0).otherwise(F.col("_rows"))
+
+
+def _with_middle_marked(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Flag the one or two entries of each group whose ranks include a middle one."""
+    so_far = Window.partitionBy(*keys).orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.sum(_known_rows()).over(so_far)
+    total = F.sum(_known_rows()).over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return histogram.withColumn("_is_middle", total.between(2 * (reached - _known_rows()), 2 * reached))
+
+
+def _with_outer_bands_merged(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A histogram with the same mean and median, in which every band but the middle ones is a single entry."""
+    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_LOG_UNIT)
+    totals = F.min("_value").alias("_value"), F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum")
+    entries = histogram.withColumn("_band", F.struct(*keys, band.alias("_number")))
+    bands = _with_middle_marked(entries.groupBy(*keys, "_band").agg(*totals), keys)
+    middle_entries = entries.join(bands.where("_is_middle").select("_band"), "_band", "semi")
+    return bands.where(~F.col("_is_middle")).drop("_is_middle").unionByName(middle_entries).drop("_band")

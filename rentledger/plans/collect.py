@@ -9,7 +9,7 @@ from rentledger.cleaning.rules import PAGE_RULES, SELF_CONTAINED_LAYOUTS, clean
 from rentledger.cleaning.validation import accepted, is_loadable, rejected, validate
 from rentledger.extraction.layouts import LAYOUTS, PAGE_COLUMNS, read_listings
 from rentledger.extraction.leases import with_lease_pages
-from rentledger.extraction.pages import sites_of, start_pages
+from rentledger.extraction.pages import of_same_runs, sites_of, start_pages
 from rentledger.functions.measures import capture_day
 from rentledger.sources.csv_files import daily_files, with_daily_folders
 from rentledger.sources.history import History, Quarantine, days_of, with_origin
@@ -35,7 +35,7 @@ def validated_listings(
     """The listings of start pages, completed from the pages that they link to, cleaned and validated."""
     listings = read_listings(pages, site_pages, layouts)
     if not set(layouts) <= set(SELF_CONTAINED_LAYOUTS):
-        listings = with_lease_pages(listings, lease_pages)
+        listings = with_lease_pages(listings, of_same_runs(lease_pages, pages))
     validated = validate(clean(listings, {layout: PAGE_RULES[layout] for layout in layouts}))
     return with_origin(validated, "page", "page_id", "run_id").withColumn("source", F.col("layout"))
 

@@ -9,7 +9,7 @@ from rentledger.analytics.snapshots import snapshot
 from rentledger.extraction.feed import FEED_COLUMNS, latest_good_pages, read_feed_pages, units_of
 from rentledger.extraction.layouts import read_listings
 from rentledger.extraction.leases import with_lease_pages
-from rentledger.extraction.pages import sites_of, start_pages
+from rentledger.extraction.pages import of_same_runs, sites_of, start_pages
 from rentledger.functions.measures import known_rent
 from rentledger.functions.text import folder_name, stripped
 from rentledger.plans.load import last_captures
@@ -43,7 +43,7 @@ def export_dialog_sites(catalog: DataFrame, site_pages: DataFrame, lease_pages:
     layouts = ["plan_modals"]
     pages = start_pages(site_pages, sites_of(catalog, layouts))
     listings = (
-        with_lease_pages(read_listings(pages, site_pages, layouts), lease_pages)
+        with_lease_pages(read_listings(pages, site_pages, layouts), of_same_runs(lease_pages, pages))
         .withColumnsRenamed({"rent": "listed_rent", "available": "date_available"})
         .withColumns({"bedrooms": stripped("bedrooms", "Bed"), "baths": stripped("baths", "Bath")})
     )

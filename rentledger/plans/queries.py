@@ -15,8 +15,8 @@ from rentledger.cleaning.validation import accepted, rejected
 from rentledger.defaults import AS_OF
 from rentledger.plans import export, load, reporting, website
 from rentledger.plans.collect import LOADED_LAYOUTS, collect_sites
-from rentledger.sources.history import History, Quarantine, days_of
-from rentledger.sources.inputs import LISTING_COLUMNS, read_catalog, read_history, read_pages, read_table
+from rentledger.sources.history import History, Quarantine, days_of, read_history
+from rentledger.sources.inputs import LISTING_COLUMNS, read_catalog, read_pages, read_table
 from rentledger.sources.workspace import output_folder
 
 
@@ -100,16 +100,16 @@ def export_history_csv(spark: SparkSession, sf_dir: str, output: str | None = No
 
 def export_site_day_csv(spark: SparkSession, sf_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Export each building's CSV file for one day, in which a rerun replaces the earlier capture."""
-    files = export.export_day(read_history(spark, sf_dir), as_of, output_folder(spark, output))
+    files = export.export_day(read_history(spark, sf_dir, as_of), as_of, output_folder(spark, output))
     return files.read([as_of]).select(*LISTING_COLUMNS)
 
 
 def rebuild_history_table(
     spark: SparkSession, sf_dir: str, output: str | None = None, table: str = "listing_history"
 ) -> DataFrame:
-    """Store the existing history anew by day, drop and create its catalogue table, and scan the stored rows."""
+    """Start the stored history over from ``availabilities``, drop and create its SQL table, and scan the rows."""
     history = History(spark, output_folder(spark, output))
-    history.rebuild(read_history(spark, sf_dir))
+    history.rebuild(read_table(spark, sf_dir, "availabilities"))
     history.register(table)
     return history.read().select("id", *LISTING_COLUMNS, "retrieved_date")
 
@@ -138,9 +138,9 @@ def quarantine_bad_listings(spark: SparkSession, sf_dir: str, output: str | None
 
 
 def replace_rerun_days(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a history in which the last capture of a building's day replaces earlier ones, and report on each day."""
-    output = output_folder(spark, output)
-    existing, checked = read_history(spark, sf_dir), _checked_staged(spark, sf_dir)
+    """Keep a second history, in which a building's last capture of a day replaces earlier ones; report each day."""
+    output = f"{output_folder(spark, output)}/without_reruns"
+    existing, checked = read_table(spark, sf_dir, "availabilities"), _checked_staged(spark, sf_dir)
     _start_history(load.last_captures(existing), output)
     delivered = existing.unionByName(accepted(checked), allowMissingColumns=True)
     return load.rerun_outcomes(load.load_replacing_reruns(checked, output), delivered)
@@ -173,7 +173,8 @@ def refresh_daily_summary(spark: SparkSession, sf_dir: str, output: str | None =
     history, new = read_history(spark, sf_dir), accepted(_checked_staged(spark, sf_dir))
     if not summary.table.exists():
         summary.rebuild(history)
-    summary.refresh(history.unionByName(new, allowMissingColumns=True), days_of(new))
+    not_loaded = History(spark, sf_dir).lacking(new)
+    summary.refresh(history.unionByName(not_loaded, allowMissingColumns=True), days_of(new))
     return summary.read()
 
 

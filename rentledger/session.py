@@ -18,6 +18,17 @@ SETTINGS = {
 }
 
 
+def local_settings(cores: int) -> dict[str, str]:
+    """Settings for one machine and small files, where fixed costs outweigh the work on rows."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("rentledger").config(map={**SETTINGS, **(settings or {})})

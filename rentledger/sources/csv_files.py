@@ -25,6 +25,9 @@ CSV = FileFormat(
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
         # A file with line breaks in its values cannot be split, so none may grow beyond one task's share.
         "maxRecordsPerFile": "1000000",
+        # On a local disk, leave out the hidden checksum file that Hadoop puts beside every file.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
     },
     read_options={**_DIALECT, "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST"},
 )

@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentledger.functions.measures import capture_day, known_rent
-from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA
+from rentledger.functions.measures import capture_day, captured_on, known_rent
+from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA, read_table
 from rentledger.sources.stored import PARTIAL, StoredTable
 from rentledger.sources.workspace import materialize
 
 # The history's limits: the longest text in characters, and the only columns that may be null.
 MAX_LENGTHS = {"apartment": 100, "plan": 50, "unit": 50, "bedrooms": 100}
 OPTIONAL_COLUMNS = ("plan", "rent")
+_REQUIRED_COLUMNS = ("id", *(name for name in LISTING_COLUMNS if name not in OPTIONAL_COLUMNS))
 
 # Where a row came from: the kind of input, the id of its page or row there, and its run or batch. These
 # are written with the row itself, so a restarted load can tell exactly what is stored already.
@@ -51,6 +52,10 @@ class History:
         """The stored rows. With ``days``, the files of other days are not even listed."""
         return self.table.read(days)
 
+    def lacking(self, listings: DataFrame) -> DataFrame:
+        """The listings whose origin is not stored yet."""
+        return self.table.not_yet_stored(_dated(listings), _ORIGIN_KEY)
+
     def rebuild(self, listings: DataFrame) -> None:
         """Replace the whole history with listings that bring their own ``id``."""
         self.table.replace(_within_limits(_dated(without_origin_ids(listings, "import"))))
@@ -86,8 +91,7 @@ class History:
             spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {' '.join(partitions)}", arguments)
 
     def _as_new_rows(self, listings: DataFrame) -> DataFrame:
-        new = self.table.not_yet_stored(_dated(listings), _ORIGIN_KEY)
-        numbered = new.withColumn("id", F.monotonically_increasing_id() + (self._highest_id() + 1))
+        numbered = self.lacking(listings).withColumn("id", F.monotonically_increasing_id() + (self._highest_id() + 1))
         return _within_limits(numbered).select(*self.table.schema.names)
 
     def _highest_id(self) -> int:
@@ -121,7 +125,13 @@ class Quarantine:
         self.table.replace(_dated(rejects))
 
 
-_REQUIRED_COLUMNS = ("id", *(name for name in LISTING_COLUMNS if name not in OPTIONAL_COLUMNS))
+def read_history(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The history in a folder, or one day of it: the one that jobs keep there, or else its ``availabilities``."""
+    stored = History(spark, folder)
+    if stored.table.exists():
+        return stored.read(None if day is None else [day]).select("id", *LISTING_COLUMNS)
+    listings = read_table(spark, folder, "availabilities")
+    return listings if day is None else listings.where(captured_on(day))
 
 
 def _dated(rows: DataFrame) -> DataFrame:

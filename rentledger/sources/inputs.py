@@ -42,11 +42,6 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing history: one row per listing and capture."""
-    return read_table(spark, folder, "availabilities")
-
-
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue: one row per building, with its site, that site's layout and its aggregator page."""
     return read_table(spark, folder, "property_catalog")

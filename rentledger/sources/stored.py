@@ -71,7 +71,7 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition = partition
         self._folder_columns = [name for name in (partition, subfolder) if name]
         self.file_format = file_format
@@ -103,6 +103,11 @@ class StoredTable:
                 replaced.update(map(_name, folders))
         return current
 
+    def superseded_folders(self) -> list[str]:
+        """The finished writes that hold no current row any more, for a retention policy to remove."""
+        in_use = {folder.rpartition("/")[0] if self.partition else folder for folder in self.current_folders()}
+        return [commit.folder for commit in self.commits()[1:] if commit.folder not in in_use]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or the given ones. Later writes do not change the result."""
         folders = self.current_folders()
@@ -152,6 +157,10 @@ class StoredTable:
             merged = self.read(touched).unionByName(changes, allowMissingColumns=True)
             self.replace_partitions(resolve(merged), touched, label)
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one write, after many small ones."""
+        self.replace(self.read())
+
     def _write(self, rows: DataFrame, kind: str, label: str, covering: Iterable = ()) -> None:
         if label and any(commit.label == label for commit in self.commits()):
             return
@@ -163,7 +172,7 @@ class StoredTable:
 
         # Rebalancing gives a small partition one file and splits a large one over many tasks. Creating files
         # costs more than filling them, so small tasks are not merged as eagerly as usual.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *map(F.col, self._folder_columns))
+        balanced = rows.select(*self.schema.names).to(self.schema).hint("rebalance", *map(F.col, self._folder_columns))
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **self.file_format.write_options}
         with overridden(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
             balanced.write.save(folder, self.file_format.name, "append", self._folder_columns, **options)

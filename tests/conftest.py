@@ -4,29 +4,36 @@ import os
 
 import pytest
 
-from rentledger.session import build_session
+from rentledger.session import build_session, local_settings
+from tests.helpers import land, source_rows
+from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **local_settings(cores=4),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
         # A zone far from UTC with daylight saving, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_tables(tmp_path_factory) -> str:
+    """The smallest sample tables, with awkward rows added to each."""
+    folder = str(tmp_path_factory.mktemp("odd"))
+    for table, rows in ODD_ROWS.items():
+        land(folder, table, source_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), table))
+        land(folder, table, rows)
+    return folder
 
 
 @pytest.fixture(scope="session")
