@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentledger.analytics.availability import count_by
-from rentledger.analytics.rents import LEVEL_KEYS, MARKET_LEVELS, rent_stats, rent_stats_by_level
+from rentledger.analytics.rents import MARKET_LEVELS, rent_stats, rent_stats_by_level
 from rentledger.analytics.snapshots import by_day, one_per_unit_and_day, snapshot
 from rentledger.functions.measures import UNIT, available_within, captured_before, rent_per_sqft
 from rentledger.operators.joins import salted_join
@@ -104,13 +104,13 @@ def market_overview(history: DataFrame, as_of: date) -> DataFrame:
     building, beds, both = ["apartment"], ["beds"], ["apartment", "beds"]
     today = snapshot(history, as_of)
     soon = today.where(available_within(F.lit(as_of)))
-    rents = rent_stats_by_level(history, MARKET_LEVELS).select(*LEVEL_KEYS[1:], "mean_rent", "median_rent")
+    rents = rent_stats_by_level(history, MARKET_LEVELS).where(F.col("listings") > 0)
     tables = [
         count_by(by_day(history), "day").withColumnRenamed("listings", "units"),
         today.groupingSets([building, both], *both).agg(F.count("*").alias("units_today")),
         soon.groupingSets([building, beds], *both).agg(F.count("*").alias("units_soon")),
         today.groupBy(*both).agg(F.avg("rent").alias("mean_rent_today")),
-        rents,
+        rents.select(*both, "mean_rent", "median_rent"),
         history.groupingSets([building, beds], *both).agg(F.avg(rent_per_sqft()).alias("mean_rent_per_sqft")),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(_as_metrics, tables))

@@ -45,10 +45,10 @@ def last_day(rows: DataFrame) -> Column:
     return rows.agg(F.max("day")).scalar()
 
 
-def on_latest_day(rows: DataFrame) -> DataFrame:
+def on_latest_day(rows: DataFrame, id_column: str = "id") -> DataFrame:
     """The rows from each building's own latest ``day``, however old that is."""
     latest_days = rows.groupBy("apartment").agg(F.max("day").alias("day"))
-    return salted_join(rows, latest_days, ["apartment", "day"], ["unit", "retrieved"], "semi")
+    return salted_join(rows, latest_days, ["apartment", "day"], [id_column], "semi")
 
 
 def current_units(history: DataFrame, *columns: str) -> DataFrame:

@@ -34,7 +34,8 @@ def checked(texts: str) -> str:
            len(reasons) = 0 AS loadable
     FROM (
         SELECT *, list_filter([
-            CASE WHEN apartment IS NULL THEN 'apartment:null' WHEN length(apartment) > 100 THEN 'apartment:too_long' END,
+            CASE WHEN apartment IS NULL THEN 'apartment:null'
+                 WHEN length(apartment) > 100 THEN 'apartment:too_long' END,
             CASE WHEN length(plan) > 50 THEN 'plan:too_long' END,
             CASE WHEN unit IS NULL THEN 'unit:null' WHEN length(unit) > 50 THEN 'unit:too_long' END,
             CASE WHEN bedrooms IS NULL THEN 'bedrooms:null' WHEN length(bedrooms) > 100 THEN 'bedrooms:too_long' END,

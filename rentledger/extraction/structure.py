@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.extraction.pages import parsed
@@ -39,10 +39,15 @@ def table_cells(pages: DataFrame) -> DataFrame:
 
 def class_blocks(pages: DataFrame, classes: Sequence[str] = BLOCK_CLASSES) -> DataFrame:
     """One row per element with one of the classes, with its text lines and its number of anchors."""
-    found = (F.struct(F.lit(name).alias("class_name"), each("page", cls=name).alias("blocks")) for name in classes)
+
+    def blocks_of(name: str) -> Column:
+        # A page has few of the classes, and a substring search rules out the rest five times faster.
+        blocks = F.when(F.col("page").contains(name), each("page", cls=name))
+        return F.struct(F.lit(name).alias("class_name"), blocks.alias("blocks"))
+
     return (
         parsed(pages)
-        .select("page_id", F.inline(F.array(*found)))
+        .select("page_id", F.inline(F.array(*map(blocks_of, classes))))
         .select("page_id", "class_name", F.posexplode("blocks").alias("index", "block"))
         .select(
             "page_id",

@@ -47,6 +47,11 @@ def rent_per_sqft() -> Column:
     return F.try_divide(known_rent(), "sqft")
 
 
+def clamped(value: Column, low: float, high: float) -> Column:
+    """The value held within limits, with 0 standing in for null."""
+    return F.greatest(F.least(F.zeroifnull(value), F.lit(high)), F.lit(low))
+
+
 def available_within(day: Column, days: int = SOON_DAYS) -> Column:
     """True if the move-in date is at most ``days`` after ``day``. Past dates count."""
     return F.col("available_date") <= F.date_add(day, days)

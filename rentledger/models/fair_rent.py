@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.analytics.snapshots import LOAD_ORDER
-from rentledger.functions.measures import UNIT, captured_before, is_offer
+from rentledger.functions.measures import UNIT, captured_before, clamped, is_offer
 from rentledger.operators.joins import salted_join
 from rentledger.operators.medians import mean_and_median, overall_median
 from rentledger.sources.workspace import materialize
@@ -21,6 +21,8 @@ from rentledger.sources.workspace import materialize
 _DESCRIPTION = ("beds", "baths", "sqft")
 _FEATURES = ("log_sqft", "beds", "baths")
 _RIDGE = 1e-4
+# Keeps the prediction finite and positive for a unit with an absurd number of rooms.
+_MAX_LOG_RENT = 700
 
 
 def _with_features(units: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def predict_rents(training_rows: DataFrame, units: DataFrame) -> DataFrame:
     levels = materialize(residuals.select("apartment", F.col("median").alias("building_level")))
     level = F.coalesce("building_level", overall_median(levels, F.col("building_level")).select("median").scalar())
     return salted_join(_with_features(units), levels, ["apartment"], ["unit"], "left").select(
-        *units.columns, F.exp(level + unit_value).alias("predicted_rent")
+        *units.columns, F.exp(clamped(level + unit_value, -_MAX_LOG_RENT, _MAX_LOG_RENT)).alias("predicted_rent")
     )
 
 
@@ -77,4 +79,4 @@ def price_new_units(history: DataFrame, cutoff: date) -> DataFrame:
 def pricing_errors(priced: DataFrame) -> DataFrame:
     """The mean and median of the predictions' errors, as shares of the asking rent."""
     errors = overall_median(priced, F.abs(F.col("predicted_rent") / F.col("rent") - 1))
-    return errors.select(F.col("known").alias("units"), *(F.col(name).alias(f"{name}_error") for name in ("mean", "median")))
+    return errors.select("known", "mean", "median").toDF("units", "mean_error", "median_error")

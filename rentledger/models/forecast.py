@@ -28,8 +28,9 @@ _OPTIONS = ((0.0, 0.0), (0.5, 0.0), (1.0, 0.0), (0.0, 0.5), (0.0, 1.0))
 _REQUIRED_LEAD = 1.05
 
 
-def _projection(trend_share: Column | float, mean_share: Column | float, days_ahead: Column) -> Column:
-    faded = 1 - F.pow(F.lit(_DAILY_DECAY), days_ahead)
+def _projection(trend_share: Column | float, mean_share: Column | float, target_x: Column) -> Column:
+    """The value expected on day ``target_x``, as seen from the row's own day ``x``."""
+    faded = 1 - F.pow(F.lit(_DAILY_DECAY), target_x - F.col("x"))
     trend = F.col("slope") * faded / (1 - _DAILY_DECAY)
     towards_mean = (F.col("recent_mean") - F.col("actual")) * faded
     return F.col("actual") + trend * trend_share + towards_mean * mean_share
@@ -50,12 +51,13 @@ def forecast_series(series: DataFrame, keys: Sequence[str], cutoff: date, horizo
             "*",
             F.zeroifnull(F.regr_slope("actual", "x").over(recent)).alias("slope"),
             F.avg("actual").over(recent).alias("recent_mean"),
-            *(F.max("actual").over(timeline.rangeBetween(lead, lead)).alias(f"in_{lead}") for lead in _BACKTEST_LEADS),
+            F.array(*(F.lead(F.struct("x", "actual"), lead).over(timeline) for lead in _BACKTEST_LEADS)).alias("later"),
         )
     )
 
     def backtest(trend_share: float, mean_share: float) -> Column:
-        misses = (_projection(trend_share, mean_share, F.lit(lead)) - F.col(f"in_{lead}") for lead in _BACKTEST_LEADS)
+        outcomes = (F.col("later")[index] for index in range(len(_BACKTEST_LEADS)))
+        misses = (_projection(trend_share, mean_share, later["x"]) - later["actual"] for later in outcomes)
         error = F.sum(sum(F.zeroifnull(F.abs(miss)) for miss in misses))
         return F.struct(
             (error * (_REQUIRED_LEAD if trend_share or mean_share else 1.0)).alias("error"),
@@ -73,7 +75,7 @@ def forecast_series(series: DataFrame, keys: Sequence[str], cutoff: date, horizo
         .where(F.col("observations") >= MIN_OBSERVATIONS)
         .select(*keys, "last.*", "best.*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("lead"))
     )
-    projected = _projection(F.col("trend_share"), F.col("mean_share"), F.col("lead") - F.col("x"))
+    projected = _projection(F.col("trend_share"), F.col("mean_share"), F.col("lead"))
     forecasts = fitted.select(
         *keys,
         F.date_add(F.lit(cutoff), "lead").alias("day"),

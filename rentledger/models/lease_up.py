@@ -7,13 +7,13 @@ longer shows it. A logistic regression learns this from earlier days whose secon
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentledger.analytics.lifecycle import churn
 from rentledger.analytics.snapshots import by_day, one_per_unit_and_day
-from rentledger.functions.measures import UNIT, captured_before, is_offer, rent_per_sqft
+from rentledger.functions.measures import UNIT, captured_before, clamped, is_offer, rent_per_sqft
 from rentledger.operators.joins import salted_join
 from rentledger.operators.medians import mean_and_median
 from rentledger.sources.workspace import materialize
@@ -28,15 +28,19 @@ _PRIOR_DEPARTURES, _PRIOR_UNIT_DAYS = 3, 90
 _SCORE_DECIMALS = 5
 
 
-def _clamped(value: Column, low: float, high: float) -> Column:
-    """The value within limits, so that a capture error cannot dominate the fit; 0 if it is unknown."""
-    return F.greatest(F.least(F.zeroifnull(value), F.lit(high)), F.lit(low))
-
-
 def _count_days(days: str, first: int, last: int) -> Column:
     return F.size(F.filter(days, lambda other: F.datediff(other, "day").between(first, last)))
 
 
+def _features() -> Column:
+    """What is known about a unit on its day. Values are clamped so that a capture error cannot dominate the fit."""
+    days_until_free = clamped(F.datediff("available_date", "day"), -30, 60)
+    days_listed = _count_days("listed_days", -60, -1)
+    premium = clamped(F.log(F.when(is_offer(), rent_per_sqft() / F.col("usual_price"))), -0.3, 0.3)
+    size, beds = clamped(F.col("sqft"), 300, 5000), clamped(F.col("beds"), 0, 6)
+    return F.array(days_until_free, F.log1p(days_listed), F.log("turnover"), premium, F.log(size), beds)
+
+
 def _examples(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
     """The units listed on these days, with ``features`` from rows up to the cutoff and whether they were ``gone``."""
     past = by_day(history.where(captured_before(cutoff + timedelta(days=1))))
@@ -53,20 +57,13 @@ def _examples(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
         .join(buildings, "apartment")
         .select("apartment", "day", "turnover", (_count_days("collected_days", *SECOND_WEEK) > 0).alias("revisited"))
     )
-    usual_prices = mean_and_median(past.where(is_offer()), ["apartment", "beds"], rent_per_sqft())
+    prices = mean_and_median(past.where(is_offer()), ["apartment", "beds"], rent_per_sqft())
+    usual_prices = prices.select("apartment", "beds", F.col("median").alias("usual_price"))
 
     examples = salted_join(listed.join(units, list(UNIT)), visits, ["apartment", "day"], ["unit"])
     examples = salted_join(examples, usual_prices, ["apartment", "beds"], ["unit"], "left")
-    features = F.array(
-        _clamped(F.datediff("available_date", "day"), -30, 60),
-        F.log1p(_count_days("listed_days", -60, -1)),
-        F.log("turnover"),
-        _clamped(F.log(F.when(is_offer(), rent_per_sqft() / F.col("median"))), -0.3, 0.3),
-        F.log(_clamped(F.col("sqft"), 300, 5000)),
-        _clamped(F.col("beds"), 0, 6),
-    )
     gone = F.when(F.col("revisited"), _count_days("listed_days", *SECOND_WEEK) == 0)
-    return examples.select(*UNIT, "day", gone.alias("gone"), array_to_vector(features).alias("features"))
+    return examples.select(*UNIT, "day", gone.alias("gone"), _features().alias("features"))
 
 
 def lease_up_chances(history: DataFrame, cutoff: date) -> DataFrame:
@@ -79,9 +76,12 @@ def lease_up_chances(history: DataFrame, cutoff: date) -> DataFrame:
     known, gone = training.agg(F.count("*"), F.count_if("gone")).first()
     if gone in (0, known):
         return current.select(*UNIT, "gone", F.lit((gone + 1) / (known + 2)).alias("probability"))
-    model = LogisticRegression(regParam=_RIDGE).fit(training.withColumn("label", F.col("gone").cast("double")))
-    probability = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
-    return model.transform(current).select(*UNIT, "gone", probability.alias("probability"))
+    labelled = training.withColumns({"label": F.col("gone").cast("int"), "features": array_to_vector("features")})
+    model = LogisticRegression(regParam=_RIDGE).fit(labelled)
+    # The fit's last digits depend on the order in which tasks finish, so they are dropped.
+    intercept, *slopes = (round(float(value), 5) for value in (model.intercept, *model.coefficients.toArray()))
+    log_odds = intercept + sum(F.col("features")[index] * slope for index, slope in enumerate(slopes))
+    return current.select(*UNIT, "gone", F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DECIMALS).alias("probability"))
 
 
 def ranking_quality(chances: DataFrame) -> DataFrame:

@@ -123,7 +123,8 @@ def _labelled(values: DataFrame, examples: DataFrame) -> DataFrame:
         F.struct(F.round(F.avg(chances[index]).over(same_slot), 4).alias("confidence"), F.lit(field).alias("field"))
         for index, field in enumerate(model.stages[0].labelsArray[0])
     )
-    return model.transform(values).withColumn("winner", F.array_max(F.array(*votes))).select(*values.columns, "winner.*")
+    voted = model.transform(values).withColumn("winner", F.array_max(F.array(*votes)))
+    return voted.select(*values.columns, "winner.*")
 
 
 def guess_listings(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:

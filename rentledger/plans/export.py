@@ -14,7 +14,7 @@ from rentledger.functions.measures import known_rent
 from rentledger.functions.text import folder_name, stripped
 from rentledger.plans.load import last_captures
 from rentledger.sources.csv_files import CSV, daily_files, with_daily_folders
-from rentledger.sources.inputs import SCHEMAS
+from rentledger.sources.inputs import SCHEMAS, leaves_cores_idle
 from rentledger.sources.stored import StoredTable, store
 from rentledger.sources.workspace import materialize
 
@@ -27,6 +27,8 @@ _DIALOG_SCHEMA = (
 def export_history(history: DataFrame, output: str) -> StoredTable:
     """Write the whole history, in place of any earlier export. Null, NaN and empty text are an empty field."""
     files = StoredTable(history.sparkSession, f"{output}/history_csv", SCHEMAS["availabilities"], file_format=CSV)
+    if leaves_cores_idle(history):
+        history = history.hint("rebalance")
     files.replace(history.withColumn("rent", known_rent()))
     return files
 

@@ -76,9 +76,9 @@ SELECT metric, day, apartment, beds, value::DOUBLE AS value FROM (
     UNION ALL BY NAME SELECT 'mean_rent_today' AS metric, apartment, beds, avg(rent) AS value
         FROM today GROUP BY apartment, beds
     UNION ALL BY NAME SELECT 'mean_rent' AS metric, apartment, beds, avg(rent) AS value
-        FROM history GROUP BY GROUPING SETS ((), (apartment), (beds))
+        FROM history GROUP BY GROUPING SETS ((), (apartment), (beds)) HAVING count(*) > 0
     UNION ALL BY NAME SELECT 'median_rent' AS metric, apartment, beds, median(rent) AS value
-        FROM history GROUP BY GROUPING SETS ((), (apartment), (beds))
+        FROM history GROUP BY GROUPING SETS ((), (apartment), (beds)) HAVING count(*) > 0
     UNION ALL BY NAME SELECT 'mean_rent_per_sqft' AS metric, apartment, beds, avg({RATIO}) AS value
         FROM history GROUP BY GROUPING SETS ((apartment), (beds)))"""
 

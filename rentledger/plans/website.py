@@ -42,7 +42,7 @@ class CurrentListings:
 
     @staticmethod
     def _current(ranked: DataFrame) -> DataFrame:
-        return latest_per_key(on_latest_day(by_day(ranked)), UNIT, ["retrieved", "staged", "origin_id"])
+        return latest_per_key(on_latest_day(by_day(ranked), "origin_id"), UNIT, ["retrieved", "staged", "origin_id"])
 
 
 def building_documents(history: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ class History:
 
     def merge(self, listings: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Add listings, and of the days that they touch keep only the rows that ``resolve`` returns."""
-        self.table.merge(materialize(self._as_new_rows(listings)), resolve)
+        self.table.merge(self._as_new_rows(listings), resolve)
 
     def register(self, name: str) -> None:
         """Drop and create an external catalogue table over the current rows, for use from SQL."""
@@ -91,8 +91,9 @@ class History:
             spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {' '.join(partitions)}", arguments)
 
     def _as_new_rows(self, listings: DataFrame) -> DataFrame:
+        """Ids come from row positions, so a checkpoint fixes them before any shuffle whose tasks may be retried."""
         numbered = self.lacking(listings).withColumn("id", F.monotonically_increasing_id() + (self._highest_id() + 1))
-        return _within_limits(numbered).select(*self.table.schema.names)
+        return materialize(_within_limits(numbered).select(*self.table.schema.names))
 
     def _highest_id(self) -> int:
         """Ids rise from write to write, so the search ends at the newest one that holds only its own rows."""

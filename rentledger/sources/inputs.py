@@ -52,13 +52,19 @@ def read_pages(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, table))
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has fewer splits than there are cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def on_all_cores(pages: DataFrame) -> DataFrame:
-    """Deal pages out if their scan has fewer splits than there are cores; a large scan is left unshuffled.
+    """Deal the pages of a small scan out to all cores; a large scan is left unshuffled.
 
     HTML compresses so well that a single split can hold minutes of parsing.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
+    if not leaves_cores_idle(pages):
+        return pages
+    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

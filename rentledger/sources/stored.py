@@ -104,9 +104,9 @@ class StoredTable:
         return current
 
     def superseded_folders(self) -> list[str]:
-        """The finished writes that hold no current row any more, for a retention policy to remove."""
+        """The finished writes that hold no current row any more. A retention policy may remove them in this order."""
         in_use = {folder.rpartition("/")[0] if self.partition else folder for folder in self.current_folders()}
-        return [commit.folder for commit in self.commits()[1:] if commit.folder not in in_use]
+        return [commit.folder for commit in reversed(self.commits()[1:]) if commit.folder not in in_use]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or the given ones. Later writes do not change the result."""
@@ -170,12 +170,14 @@ class StoredTable:
         for value in covering:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{self._partition_name(value)}"))
 
-        # Rebalancing gives a small partition one file and splits a large one over many tasks. Creating files
-        # costs more than filling them, so small tasks are not merged as eagerly as usual.
-        balanced = rows.select(*self.schema.names).to(self.schema).hint("rebalance", *map(F.col, self._folder_columns))
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if self._folder_columns:
+            # A small folder gets one file, and a large one is split over many tasks.
+            rows = rows.hint("rebalance", *map(F.col, self._folder_columns))
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **self.file_format.write_options}
-        with overridden(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
-            balanced.write.save(folder, self.file_format.name, "append", self._folder_columns, **options)
+        # Creating small files costs more than filling them, so even few bytes are spread over all cores.
+        with overridden(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            rows.write.save(folder, self.file_format.name, "append", self._folder_columns, **options)
 
     def _partition_name(self, value: object) -> str:
         return f"{self.partition}={value}"

@@ -57,7 +57,8 @@ class RentDrops:
         )
         self.sightings.append(relinked, label)
         self._correct_alerts(relinked)
-        self.newest.merge(batch.withColumn("bucket", bucket_of(*UNIT)), lambda rows: latest_per_key(rows, UNIT, LOAD_ORDER))
+        bucketed = batch.withColumn("bucket", bucket_of(*UNIT))
+        self.newest.merge(bucketed, lambda rows: latest_per_key(rows, UNIT, LOAD_ORDER))
 
     def _with_neighbours(self, batch: DataFrame, first_day: date) -> DataFrame:
         """The batch, and every stored row that may lie just before or after one of its rows."""

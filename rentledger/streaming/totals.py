@@ -11,6 +11,7 @@ from rentledger.analytics.snapshots import LOAD_ORDER, by_day
 from rentledger.functions.measures import UNIT, available_within
 from rentledger.operators.joins import salted_join
 from rentledger.operators.latest import latest_per_key
+from rentledger.session import overridden
 from rentledger.sources.stored import StoredTable, bucket_of
 from rentledger.sources.workspace import materialize
 from rentledger.streaming.runner import start
@@ -37,7 +38,9 @@ def track_daily_figures(history: DataFrame, output: str, interval: str | None =
     def apply_batch(batch: DataFrame, _label: str) -> None:
         daily_figures(batch.sparkSession, output).replace(batch)
 
-    return start(figures, apply_batch, f"{output}/checkpoints/daily_figures", interval, "complete")
+    # Every shuffle partition is a state store to commit in each batch, and a calendar needs only a few.
+    with overridden(history.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+        return start(figures, apply_batch, f"{output}/checkpoints/daily_figures", interval, "complete")
 
 
 def unit_states(spark: SparkSession, output: str) -> StoredTable:

@@ -249,7 +249,8 @@ class Captures:
 
     def _plan_pages(self, building, page, root):
         for _, href, follow in self.cards(building, page, root):
-            section = tree(self.plan_pages.get((page["run_id"], href)) if follow else None).first(cls="floorplan-section")
+            plan_page = self.plan_pages.get((page["run_id"], href)) if follow else None
+            section = tree(plan_page).first(cls="floorplan-section")
             rooms = [at(section.each("span"), index, MISSING).text for index in (0, 1)]
             for row, cell in section.first(cls="table-responsive").first("table").records():
                 lease_link = row.cells[-1].link(0, href)
@@ -308,7 +309,8 @@ class Captures:
                 available = item.first("span", "dateAvailable")
                 complete = complete and size and available
                 names = ("model", "unit", "maxrent", "beds", "baths")
-                units.append((*(item.attributes.get(f"data-{name}") or None for name in names), size.text, available.text))
+                values = (item.attributes.get(f"data-{name}") or None for name in names)
+                units.append((*values, size.text, available.text))
             for building in self.catalog:
                 if complete and building["feed_name"] is not None and building["feed_url"] == page["url"]:
                     files[building["feed_name"]] = units

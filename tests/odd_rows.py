@@ -9,6 +9,8 @@ NAN = float("nan")
 ODD_NAMES = ("", " padded ", 'A/B "100%"', "a/b '100%'", "Résidence 松\U0001f3e0", "two\nlines", "#1, N/A", "é" * 100)
 VISIT = datetime(2025, 3, 9, 2, 30)
 
+_TWIN_SITE, _TWIN_FEED = "https://Twin.example:8443", "https://feed.example/twin"
+
 
 def _history():
     ids = count(10_000_000)
@@ -17,7 +19,8 @@ def _history():
         for day in (date(2024, 12, 30), date(2025, 2, 20), date(2025, 2, 28)):
             for unit in ("5A", "5a", "05A", ""):
                 rent = (None, NAN, 0.0, 1500.5, 99999.0, -10.0)[next(ids) % 6]
-                rows.append(listing(next(ids), f"{day} 23:59:59.999999", apartment=name, unit=unit, rent=rent, plan=name[:9]))
+                values = {"apartment": name, "unit": unit, "rent": rent, "plan": name[:9]}
+                rows.append(listing(next(ids), f"{day} 23:59:59.999999", **values))
             rows.append(listing(next(ids), f"{day} 00:00", apartment=name, beds=2.5, sqft=number * 100.0, plan=None))
     for rent in (2000.0, None, 1900.0, NAN, 1900.0, 1862.0):
         rows.append(listing(next(ids), apartment="Tied Times", rent=rent, beds=float(next(ids) % 4)))
@@ -27,7 +30,8 @@ def _history():
 
 
 def _staged():
-    numbers = ("+1", "-0.50", " 12\xa0", "1.", ".5", "1e3", "640f", "NaN", "Infinity", "", "1,050", "\u0661", "1\n2", None)
+    numbers = ("+1", "-0.50", " 12\xa0", "1.", ".5", "1e3", "640f", "NaN", "Infinity")
+    numbers += ("", "1,050", "\u0661", "1\n2", None)
     dates = ("3/5/2025", "03/05/2025", "\tMar 5, 2025 ", "Mar 5", "2/30/2025", "2025-3-5", "2025-03-05T00:00", "", None)
     ids = count(10_000_000_000)
     rows = [staged(next(ids), 1, sqft=text, rent=text) for text in numbers]
@@ -39,6 +43,7 @@ def _staged():
 
 def _raw_listings():
     layouts = ("price_table", "link_table", "unit_blocks", "plan_sections", "plan_index", "plan_buttons")
+    rooms = (("S (Studio)", "Junior Studio"), ("A ", "Studio + Den"), (None, None), ("2BR/x/1BA", "2"))
     ids = count(10_000_000_000)
     return [
         {
@@ -57,7 +62,7 @@ def _raw_listings():
             "retrieved": VISIT,
         }
         for layout in (*layouts, "unit_cards", "plan_modals", "carousel")
-        for plan, bedrooms in (("S (Studio)", "Junior Studio"), ("A ", "Studio + Den"), (None, None), ("2BR/x/1BA", "2"))
+        for plan, bedrooms in rooms
         for href in ("shared", "labelled", None)
     ]
 
@@ -72,7 +77,7 @@ def _quotes():
 
 
 def _catalog():
-    shared = {"site_url": "https://Twin.example:8443/homes", "feed_name": "twin", "feed_url": "https://feed.example/twin"}
+    shared = {"site_url": f"{_TWIN_SITE}/homes", "feed_name": "twin", "feed_url": _TWIN_FEED}
     return [
         {"apartment": ODD_NAMES[2], "layout": "price_table", **shared},
         {"apartment": ODD_NAMES[3], "layout": "price_table", **shared},
@@ -85,9 +90,11 @@ def _catalog():
 
 _TWIN_PAGE = """<!-- <table id="availability-table"><tr><td>comment -->
 <script>let row = "<div class='availabilities-list__item'></div>";</script>
-<TABLE ID='availability-table'><tr><th>Size</th><th>Apt#</th><th>Beds</th><th>Baths</th><th>Available</th><th>Size</th></tr>
+<TABLE ID='availability-table'>
+<tr><th>Size</th><th>Apt#</th><th>Beds</th><th>Baths</th><th>Available</th><th>Size</th></tr>
 <tr><td>1,001 sf</td><td>Apt #:&nbsp;007</td><td>Beds: Studio</td><td>1 Bath</td><td>Now</td>
-  <td><table><tr><th>Fee</th></tr><tr><td>9</td></tr></table><a href="">x</a><a HREF=/lease?u=1&amp;v=2>Lease</a></td></tr>
+  <td><table><tr><th>Fee</th></tr><tr><td>9</td></tr></table>
+  <a href="">x</a><a HREF=/lease?u=1&amp;v=2>Lease</a></td></tr>
 <tr><th>only headers</th></tr><tr><td colspan=6>Short row</td></tr></TABLE>
 <div class="availabilities-list__item-head"><div class="x availabilities-list__item"><i class=cell--unit>#1</i>
   <div class="cell--bet"><div>2 Beds</div>/1 Bath</div><b class="cell--size">900</b><img alt="a > b">
@@ -96,8 +103,9 @@ _TWIN_PAGE = """<!-- <table id="availability-table"><tr><td>comment -->
 _LEASE_PAGE = """<div id=divTermInfo><div id=DateDiv><input data-value="no" value="Available: %s"></div>
 <div id=divPricingInfo>12 months<br>$1,234.50</div></div>"""
 
-_FEED_ITEM = """<div data-tab-content-id='all'><ul class=hasUnitGrid><li class=unitContainer data-unit="5A" data-model=""
-data-maxrent='1,"5"'><div class=sqftColumn><span>size</span><span></span></div>%s</li></ul></div>"""
+_FEED_ITEM = """<div data-tab-content-id='all'><ul class=hasUnitGrid><li class=unitContainer
+data-unit="5A" data-model="" data-maxrent='1,"5"'>
+<div class=sqftColumn><span>size</span><span></span></div>%s</li></ul></div>"""
 
 
 def _pages(url, *contents):
@@ -117,8 +125,8 @@ ODD_ROWS = {
         {"feed_name": "twin", "unit_number": unit, "price": price, "beds": "1", "retrieved": datetime(2025, 2, 28)}
         for unit, price in (("5A", "$1,500.5"), ("5A", "900"), ("5a", "soon"), ("5", "1"), (None, "1"))
     ],
-    "site_pages": _pages("https://Twin.example:8443/homes", _TWIN_PAGE, None, "", "<h1>502", _TWIN_PAGE),
-    "lease_pages": _pages("https://Twin.example:8443/lease?u=1&v=2", _LEASE_PAGE % "1/1/2025", _LEASE_PAGE % "4/1/2025"),
-    "feed_pages": _pages("https://feed.example/twin", _FEED_ITEM % "<span class=dateAvailable>Now</span>", _FEED_ITEM % ""),
+    "site_pages": _pages(f"{_TWIN_SITE}/homes", _TWIN_PAGE, None, "", "<h1>502", _TWIN_PAGE),
+    "lease_pages": _pages(f"{_TWIN_SITE}/lease?u=1&v=2", _LEASE_PAGE % "1/1/2025", _LEASE_PAGE % "4/1/2025"),
+    "feed_pages": _pages(_TWIN_FEED, _FEED_ITEM % "<span class=dateAvailable>Now</span>", _FEED_ITEM % ""),
     "pages": _pages(None, "<A Href='/relative'>no <b>host</A>"),
 }

@@ -70,13 +70,14 @@ def test_any_input_comes_out_balanced(pieces):
 
 def test_blocks_run_to_their_own_closing_tag_and_nest(spark):
     html = "<DIV CLASS='a\tb'>1<div>2</div><div class=b>3</div>4</div><div class='ab b-c B'>5</div>"
-    assert on_page(spark, html, F.transform(markup.each("page", cls="b"), markup.lines)) == [[["1", "2", "3", "4"], ["3"]]]
+    (blocks,) = on_page(spark, html, F.transform(markup.each("page", cls="b"), markup.lines))
+    assert blocks == [["1", "2", "3", "4"], ["3"]]
 
 
 def test_a_selection_looks_only_below_its_node(spark):
     outer = markup.first("page", "div")
-    found = on_page(spark, "<div>a<div>b</div></div>", markup.text(markup.first(outer, "div")), markup.first(outer, "p"))
-    assert found == ["b", ""]
+    inner, missing = markup.first(outer, "div"), markup.first(outer, "p")
+    assert on_page(spark, "<div>a<div>b</div></div>", markup.text(inner), missing) == ["b", ""]
 
 
 def test_comments_scripts_and_styles_hold_nothing(spark):

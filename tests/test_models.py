@@ -153,14 +153,16 @@ def test_forecasts_hold_up_on_later_days_that_they_never_see(spark, sample_table
     errors = [(known[name] - known.actual).abs().mean() for name in ("forecast", "baseline")]
     assert errors[0] <= allowed_error(errors[1], known.actual.mean())
     assert_same_rows(forecast_errors(forecasts), [(len(known), known.actual.mean(), *errors)])
-    changed = with_later_rows_changed(spark, sample_tables, FORECAST_CUTOFF)
-    assert sorted(model(changed, FORECAST_CUTOFF).drop("actual").collect()) == sorted(forecasts.drop("actual").collect())
+    changed = model(with_later_rows_changed(spark, sample_tables, FORECAST_CUTOFF), FORECAST_CUTOFF)
+    assert sorted(changed.drop("actual").collect()) == sorted(forecasts.drop("actual").collect())
 
 
 @pytest.mark.parametrize("model", [median_rent_forecast, availability_forecast])
 def test_a_rising_series_gives_rising_forecasts_and_a_short_one_none(spark, inputs, model):
     days = [FORECAST_CUTOFF - timedelta(days=back) for back in range(30, 2, -1)]
-    rising = [listing(0, day, unit=str(unit), rent=2000.0 + at) for at, day in enumerate(days) for unit in range(at + 1)]
+    rising = [
+        listing(0, day, unit=str(unit), rent=2000.0 + at) for at, day in enumerate(days) for unit in range(at + 1)
+    ]
     land(inputs, "availabilities", rising + [listing(0, day, apartment="Short", beds=2.0) for day in days[1:]])
     rows = model(read_history(spark, inputs), FORECAST_CUTOFF).orderBy("day").collect()
     assert [row.day for row in rows] == [FORECAST_CUTOFF + timedelta(days=ahead) for ahead in range(1, 15)]
@@ -184,7 +186,7 @@ def test_new_units_are_priced_within_eight_percent(spark, sample_tables, history
 @pytest.mark.parametrize(("training", "expected"), [([], None), ([listing(2, "2025-01-05", rent=1500.0)], 1500.0)])
 def test_pricing_with_little_or_nothing_to_learn_from(spark, inputs, training, expected):
     land(inputs, "availabilities", [listing(1, apartment="Unseen"), *training])
-    assert_same_rows(price_new_units(read_history(spark, inputs), PRICING_CUTOFF).select("predicted_rent"), [(expected,)])
+    assert_same_rows(queries.fair_rent_model(spark, inputs).select("predicted_rent"), [(expected,)])
 
 
 def test_lease_up_chances_rank_and_are_calibrated(spark, sample_tables, history):
@@ -241,7 +243,8 @@ def test_listings_are_read_from_sites_without_rules(spark, sample_tables):
         for item in root.first("main").each("li"):
             unit, size, rent = f"{item.text} ".split(", ")
             shown.add((page["page_id"], unit.split()[1], number(size.split()[0]), number(remove(rent, "$", ","))))
-    guessed = queries.extract_unconfigured_sites(spark, sample_tables).select("page_id", "unit", "sqft", "rent").collect()
+    listings = queries.extract_unconfigured_sites(spark, sample_tables)
+    guessed = listings.select("page_id", "unit", "sqft", "rent").collect()
     right = shown.intersection(guessed)
     assert len(right) >= 0.9 * len(shown) and len(right) >= 0.95 * len(set(guessed))
 

@@ -66,7 +66,8 @@ def test_the_median_of_very_many_different_values_is_found_through_bands(spark):
 
 
 def test_latest_per_key_keeps_the_winner_whole(spark):
-    rows = spark.createDataFrame([("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None)], "key string, time int, id int, x string")
+    values = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None)]
+    rows = spark.createDataFrame(values, "key string, time int, id int, x string")
     assert_same_rows(latest_per_key(rows, ["key"], ["time", "id"], copies=F.count("*")), [("a", 2, 2, None, 3)])
 
 
@@ -98,7 +99,9 @@ def test_adaptive_execution_can_split_a_join_to_a_fresh_aggregate(spark, as_on_a
 
 
 def test_ordered_groups_carry_results_across_the_slices_of_a_hot_group(spark, as_on_a_cluster):
-    rows = [("hot" if step % 10 else f"cold {step % 7}", step, step if step % 997 == 5 else None) for step in range(4000)]
+    rows = [
+        ("hot" if step % 10 else f"cold {step % 7}", step, step if step % 997 == 5 else None) for step in range(4000)
+    ]
     expected, last, seen = [], {}, defaultdict(int)
     for key, step, value in rows:
         expected.append((key, step, last.get(key), seen[key]))
@@ -113,10 +116,16 @@ def test_ordered_groups_carry_results_across_the_slices_of_a_hot_group(spark, as
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.fill_missing_rents, FILL_MISSING_RENTS_SQL), (queries.psf_rank, PSF_RANK_SQL), (queries.rent_cube, RENT_CUBE_SQL)],
+    [
+        (queries.fill_missing_rents, FILL_MISSING_RENTS_SQL),
+        (queries.psf_rank, PSF_RANK_SQL),
+        (queries.rent_cube, RENT_CUBE_SQL),
+    ],
     ids=["fill", "rank", "cube"],
 )
-def test_results_are_the_same_on_the_paths_for_large_inputs(spark, odd_tables, as_on_a_cluster, monkeypatch, query, statement):
+def test_results_are_the_same_on_the_paths_for_large_inputs(
+    spark, odd_tables, as_on_a_cluster, monkeypatch, query, statement
+):
     monkeypatch.setattr(medians, "MAX_VALUES_PER_TASK", 0)
     assert_matches_sql(query(spark, odd_tables), odd_tables, statement)
 

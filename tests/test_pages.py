@@ -96,11 +96,16 @@ def test_collection_writes_one_csv_file_per_building_and_day(spark, collected):
 
 
 def test_pages_are_attached_by_host_and_feed_pages_by_whole_address(spark, inputs):
-    land(inputs, "property_catalog", [{"apartment": "A", "site_url": "https://a.example/x", "feed_url": "https://f.example/a"}])
-    land(inputs, "property_catalog", [{"apartment": "B", "site_url": "http://A.EXAMPLE"}, {"apartment": "C", "site_url": "x:///"}])
+    catalog = [
+        {"apartment": "A", "site_url": "https://a.example/x", "feed_url": "https://f.example/a"},
+        {"apartment": "B", "site_url": "http://A.EXAMPLE"},
+        {"apartment": "C", "site_url": "x:///"},
+    ]
+    land(inputs, "property_catalog", catalog)
     site_urls = ("ftp://A.example:21/y", "https://www.a.example/x", "a.example", "file:///tmp")
     land(inputs, "site_pages", [{"page_id": number, "url": url} for number, url in enumerate(site_urls)])
-    land(inputs, "feed_pages", [{"page_id": 0, "url": "https://f.example/a"}, {"page_id": 1, "url": "https://f.example/A"}])
+    feed_urls = ("https://f.example/a", "https://f.example/A")
+    land(inputs, "feed_pages", [{"page_id": number, "url": url} for number, url in enumerate(feed_urls)])
 
     attached = queries.attach_property(spark, inputs).select("source", "page_id", "apartment")
     sites = [("site", 0, "A"), ("site", 0, "B"), ("site", 1, None), ("site", 2, None), ("site", 3, None)]

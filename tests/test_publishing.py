@@ -1,6 +1,7 @@
 """Digests and the command line."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -28,7 +29,7 @@ def test_digests_show_each_period_against_the_last_and_the_market(spark, inputs)
     land(inputs, "availabilities", rows)
     digests = {(row.apartment, row.cadence): row for row in render_marketing_digests(spark, inputs).collect()}
 
-    assert set(digests) == {(name, cadence) for name in (NAME, "Rival", "Quiet") for cadence in ("daily", "weekly", "monthly")}
+    assert set(digests) == set(product((NAME, "Rival", "Quiet"), ("daily", "weekly", "monthly")))
     assert digests[NAME, "weekly"].period_start == date(2025, 2, 24)
     assert "No listings were collected" in digests["Quiet", "monthly"].markdown
 

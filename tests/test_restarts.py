@@ -88,7 +88,9 @@ def test_staged_rows_can_arrive_in_any_order_and_twice(spark, inputs, output, na
         ("stream_ingest_pages", ["site_pages"], 2),
     ],
 )
-def test_streams_survive_late_rows_and_replayed_batches(spark, odd_tables, inputs, output, name, streamed, writes_per_batch):
+def test_streams_survive_late_rows_and_replayed_batches(
+    spark, odd_tables, inputs, output, name, streamed, writes_per_batch
+):
     for fixed in {"property_catalog", "lease_quotes"}.difference(streamed):
         land(inputs, fixed, source_rows(odd_tables, fixed))
     arrivals = {table: shuffled_parts(source_rows(odd_tables, table), writes_per_batch + 1) for table in streamed}

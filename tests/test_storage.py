@@ -78,7 +78,9 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert fresh_folder(spark, "test").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
 
-@pytest.mark.parametrize(("change", "message"), [({"unit": None}, "unit is null"), ({"plan": "p" * 51}, "plan is too long")])
+@pytest.mark.parametrize(
+    ("change", "message"), [({"unit": None}, "unit is null"), ({"plan": "p" * 51}, "plan is too long")]
+)
 def test_the_history_refuses_a_write_beyond_its_limits_as_a_whole(spark, output, change, message):
     history = History(spark, output)
     history.rebuild(history_of(spark, listing(1)))
@@ -125,7 +127,8 @@ def test_a_report_rerun_replaces_only_the_weeks_that_it_covers(spark, tmp_path,
     land(str(tmp_path / "second"), "availabilities", [listing(3, "2025-01-01 08:00", rent=900.0)])
     queries.report_weekly(spark, str(tmp_path / "first"), output)
     report = queries.report_weekly(spark, str(tmp_path / "second"), output).where(F.isnull("apartment"))
-    assert_same_rows(report.select("week_start", "median_rent"), [(date(2024, 12, 23), 2000.0), (date(2024, 12, 30), 900.0)])
+    expected = [(date(2024, 12, 23), 2000.0), (date(2024, 12, 30), 900.0)]
+    assert_same_rows(report.select("week_start", "median_rent"), expected)
 
 
 def test_exported_csv_is_what_other_readers_expect(spark, output):
@@ -134,7 +137,8 @@ def test_exported_csv_is_what_other_readers_expect(spark, output):
     with path.open(newline="", encoding="utf-8") as file:
         header, row = csv.reader(file)
     assert header == list(listing(7))
-    assert row == ["7", ' "A", b\n', "", "007", "1", "1.0", "1.0", "700.0", "", "2025-03-01", "2025-02-28 08:00:00.000000"]
+    assert row[:5] == ["7", ' "A", b\n', "", "007", "1"]
+    assert row[5:] == ["1.0", "1.0", "700.0", "", "2025-03-01", "2025-02-28 08:00:00.000000"]
 
 
 def test_exporting_a_day_again_replaces_it_and_leaves_other_days(spark, output):
@@ -142,7 +146,8 @@ def test_exporting_a_day_again_replaces_it_and_leaves_other_days(spark, output):
     for day in (27, 28):
         export_day(first, date(2025, 2, day), output)
     files = export_day(history_of(spark, listing(4, unit="new")), date(2025, 2, 28), output)
-    assert_same_rows(files.read().select(F.dayofmonth("day"), "apartment", "unit"), [(27, "Alder", "101"), (28, "Alder", "new")])
+    exported = files.read().select(F.dayofmonth("day"), "apartment", "unit")
+    assert_same_rows(exported, [(27, "Alder", "101"), (28, "Alder", "new")])
 
 
 def test_a_history_dumped_by_pandas_can_be_imported(spark, tmp_path):
