@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentledger.analytics.rents import CUBE_LEVELS, rent_stats
 from rentledger.analytics.snapshots import LOAD_ORDER, by_day
-from rentledger.functions.measures import UNIT, captured_before
+from rentledger.functions.measures import UNIT, captured_before, captured_up_to
 from rentledger.operators.joins import salted_join
 from rentledger.operators.latest import latest_per_key
 from rentledger.operators.levels import at_levels
@@ -39,7 +39,7 @@ def digest_figures(history: DataFrame, as_of: date) -> DataFrame:
         F.when(F.col("day") >= previous, F.struct(F.lit(cadence).alias("cadence"), (F.col("day") >= this).alias("now")))
         for cadence, (previous, this) in starts.items()
     )
-    recent = by_day(history.where(~captured_before(since) & captured_before(as_of + timedelta(days=1))))
+    recent = by_day(history.where(~captured_before(since) & captured_up_to(as_of)))
     tagged = recent.select(*UNIT, *LOAD_ORDER, "beds", "rent", F.inline(F.array(*periods))).where(F.isnotnull("now"))
     units = at_levels(latest_per_key(tagged, ["cadence", "now", *UNIT], LOAD_ORDER), CUBE_LEVELS)
 
@@ -109,7 +109,7 @@ def render_digests(history: DataFrame, as_of: date) -> DataFrame:
         )
         for cadence, (_, start) in _period_starts(as_of).items()
     )
-    buildings = history.where(captured_before(as_of + timedelta(days=1))).select("apartment").distinct()
+    buildings = history.where(captured_up_to(as_of)).select("apartment").distinct()
     subject = F.format_string("%s: %s digest, %s", F.regexp_replace("apartment", r"\s+", " "), "cadence", "period")
     return (
         buildings.select("apartment", F.inline(F.array(*periods)))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rentledger.analytics.snapshots import by_day, one_per_unit_and_day
 from rentledger.cleaning.normalize import with_feed_buildings
-from rentledger.functions.measures import capture_day
+from rentledger.functions.measures import capture_day, captured_on
 from rentledger.functions.text import to_number, without
 from rentledger.operators.joins import salted_join
+from rentledger.sources.history import days_of
 from rentledger.sources.workspace import materialize
 
 _VISIT = ("apartment", "day")
@@ -20,8 +21,7 @@ def feed_against_sites(feed_units: DataFrame, catalog: DataFrame, history: DataF
         .groupBy("apartment", capture_day().alias("day"), F.col("unit_number").alias("unit"))
         .agg(F.max(to_number(without("price", "$", ","))).alias("feed_rent"), F.lit(True).alias("in_feed"))
     )
-    # The list of days is bounded by the calendar. It spares the rest of the history any shuffle.
-    on_feed_days = by_day(history).join(F.broadcast(feed.select("day").distinct()), "day", "semi")
+    on_feed_days = by_day(history.where(captured_on(*days_of(feed_units))))
     sites = materialize(
         one_per_unit_and_day(on_feed_days, "rent").select(
             *_VISIT, "unit", F.col("rent").alias("site_rent"), F.lit(True).alias("on_site")

@@ -1,7 +1,7 @@
 """The figures of the daily, weekly and monthly reports for agents, and of the market overview."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 from typing import Literal
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentledger.analytics.availability import count_by
 from rentledger.analytics.rents import MARKET_LEVELS, rent_stats, rent_stats_by_level
 from rentledger.analytics.snapshots import by_day, one_per_unit_and_day, snapshot
-from rentledger.functions.measures import UNIT, available_within, captured_before, rent_per_sqft
+from rentledger.functions.measures import UNIT, available_within, captured_on, captured_up_to, rent_per_sqft
 from rentledger.operators.joins import salted_join
 from rentledger.operators.levels import at_levels
 from rentledger.sources.workspace import materialize
@@ -23,15 +23,17 @@ _BUILDING_AND_MARKET = {"apartment": ("apartment",), "all": ()}
 
 def daily_report(history: DataFrame, as_of: date) -> DataFrame:
     """For each building collected on the day: its supply and median rent, and what changed since its last visit."""
-    rows = by_day(history.where(captured_before(as_of + timedelta(days=1))))
     today = F.col("day") == as_of
-    buildings = (
-        rows.groupBy("apartment")
+    visits = materialize(
+        by_day(history.where(captured_up_to(as_of)))
+        .groupBy("apartment")
         .agg(F.bool_or(today).alias("collected"), F.max(F.when(~today, F.col("day"))).alias("previous_day"))
         .where("collected")
         .select("apartment", "previous_day", F.explode(F.array(F.lit(as_of), "previous_day")).alias("day"))
     )
-    both_days = salted_join(rows, buildings, ["apartment", "day"], ["id"])
+    # Previous visits lie on a few recent days, so the rest of the history is spared the join.
+    days = [day for (day,) in visits.select("day").dropna().distinct().collect()]
+    both_days = salted_join(by_day(history.where(captured_on(*days))), visits, ["apartment", "day"], ["id"])
     units = materialize(
         one_per_unit_and_day(both_days, "previous_day", "rent", "available_date")
         .groupBy(*UNIT, "previous_day")

@@ -9,6 +9,7 @@ from rentledger.cleaning.quotes import join_by_link
 from rentledger.extraction.layouts import LAYOUTS, PLAN_PAGE_LAYOUTS, Layout, plan_cards
 from rentledger.extraction.pages import parsed, sites_of, start_pages
 from rentledger.functions.markup import is_present, table_headers
+from rentledger.operators.joins import salted_join
 
 
 def _by_layout(layouts: Mapping[str, Layout], value: Callable[[Layout], Column]) -> Column:
@@ -26,7 +27,7 @@ def start_page_health(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
         .select("apartment", "layout", "page_id", "retrieved", "found", "status")
     )
     addresses = site_pages.select(F.col("url").alias("site_url")).distinct()
-    never_captured = sites.join(addresses, "site_url", "anti").select(
+    never_captured = salted_join(sites, addresses, ["site_url"], ["apartment"], "anti", salts=1).select(
         "apartment", "layout", F.lit(0).alias("found"), F.lit("not_captured").alias("status")
     )
     return captured.unionByName(never_captured, allowMissingColumns=True)

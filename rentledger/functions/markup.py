@@ -10,28 +10,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentledger.functions.text import WHITE_SPACE
+from rentledger.functions.text import SPACE
 from rentledger.functions.tidy import FIELD_END, LINE_BREAK, TAG_END, TAG_START
 from rentledger.functions.urls import absolute_link
 
 Node = Column | str
 
-_ANY_NAME = f"[^{FIELD_END}{TAG_END}]++"
-_ANY_TAG = f"{TAG_START}[^{TAG_END}]*+{TAG_END}"
-_ANY_VALUE = f"[^{FIELD_END}]++"
+# The control characters as pattern escapes, which keeps them out of printed query plans.
+_START, _END, _FIELD, _BREAK = (rf"\x{ord(mark):02x}" for mark in (TAG_START, TAG_END, FIELD_END, LINE_BREAK))
+
+_ANY_NAME = f"[^{_FIELD}{_END}]++"
+_ANY_TAG = f"{_START}[^{_END}]*+{_END}"
+_ANY_VALUE = f"[^{_FIELD}]++"
 
 
 def _pattern(name: str, values: Mapping[str, str]) -> str:
     """Matches, as group 1, an element below a node whose name and attribute values fit the given patterns."""
-    conditions = "".join(f"(?=[^{TAG_END}]*?{FIELD_END}{key}={value}{FIELD_END})" for key, value in values.items())
-    opening = rf"{TAG_START}(?<!\A.){name}{FIELD_END}(\d++){conditions}"
-    return rf"(?s)({opening}.*?{TAG_START}/\2{TAG_END})"
+    conditions = "".join(f"(?=[^{_END}]*?{_FIELD}{key}={value}{_FIELD})" for key, value in values.items())
+    opening = rf"{_START}(?<!\A.){name}{_FIELD}(\d++){conditions}"
+    return rf"(?s)({opening}.*?{_START}/\2{_END})"
 
 
 def _selector(tag: str | None, cls: str | None, attributes: Mapping[str, str]) -> str:
     values = {key.replace("_", "-"): re.escape(value) for key, value in attributes.items()}
     if cls:
-        values["class"] = f"(?:[^{FIELD_END}]* )?{re.escape(cls)}(?: [^{FIELD_END}]*+)?"
+        values["class"] = f"(?:[^{_FIELD}]* )?{re.escape(cls)}(?: [^{_FIELD}]*+)?"
     return _pattern(tag or _ANY_NAME, values)
 
 
@@ -80,23 +83,23 @@ def descend(node: Node, path: Sequence[tuple[str, int | None]]) -> Column:
 
 def attribute(node: Node, name: str) -> Column:
     """The value of the node's own attribute; null if it is missing or empty."""
-    return F.get(_matches(node, rf"\A[^{TAG_END}]*?{FIELD_END}{name}=({_ANY_VALUE})"), 0)
+    return F.get(_matches(node, rf"\A[^{_END}]*?{_FIELD}{name}=({_ANY_VALUE})"), 0)
 
 
 def _pieces(node: Node, blanks: str) -> Column:
     """The content's trimmed, non-empty pieces between line breaks, with each run of ``blanks`` made one blank."""
     content = F.regexp_replace(F.regexp_replace(node, _ANY_TAG, ""), f"[{blanks}]+", " ")
-    return _matches(content, f"([^ {LINE_BREAK}](?:[^{LINE_BREAK}]*[^ {LINE_BREAK}])?)")
+    return _matches(content, f"([^ {_BREAK}](?:[^{_BREAK}]*[^ {_BREAK}])?)")
 
 
 def lines(node: Node) -> Column:
     """The node's visible lines, as a browser would break them."""
-    return _pieces(node, WHITE_SPACE)
+    return _pieces(node, SPACE)
 
 
 def text(node: Node) -> Column:
     """The node's lines joined by a blank; null if it has none."""
-    return F.get(_pieces(node, WHITE_SPACE + LINE_BREAK), 0)
+    return F.get(_pieces(node, SPACE + _BREAK), 0)
 
 
 def anchors(node: Node) -> Column:

@@ -17,9 +17,16 @@ def capture_day() -> Column:
     return F.col("retrieved").cast("date")
 
 
-def captured_on(day: date) -> Column:
-    """True for the rows of one day, written as a range so that it reaches the Parquet scan."""
-    return ~captured_before(day) & captured_before(day + timedelta(days=1))
+def captured_on(*days: date) -> Column:
+    """True for the rows of these days. The range around them is what reaches the Parquet scan."""
+    if not days:
+        return F.lit(False)
+    return ~captured_before(min(days)) & captured_up_to(max(days)) & capture_day().isin(*days)
+
+
+def captured_up_to(day: date) -> Column:
+    """True for the rows captured before the day ended."""
+    return captured_before(day + timedelta(days=1))
 
 
 def captured_before(day: date) -> Column:

@@ -9,6 +9,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+SPACE = r"\p{IsWhite_Space}"
+"""The same characters in a pattern."""
 
 _DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 _YEAR = "(?!0000)[0-9]{4}"
@@ -40,7 +42,7 @@ def stripped(text: Column | str, *literals: str) -> Column:
 
 def to_number(text: Column | str) -> Column:
     """A plain decimal as a double, else null. Unlike a cast, this refuses ``NaN``, ``1e3`` and ``640f``."""
-    return F.regexp_extract(trimmed(text), rf"\A[+-]?{_DECIMAL}\z", 0).try_cast("double")
+    return F.regexp_extract(text, rf"\A{SPACE}*+([+-]?{_DECIMAL}){SPACE}*+\z", 1).try_cast("double")
 
 
 def to_date(text: Column | str) -> Column:

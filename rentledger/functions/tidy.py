@@ -7,7 +7,7 @@ control characters below, ``<SPAN Class='a'>x &amp; y`` becomes ``<span|1|class=
 """
 
 import re
-from collections.abc import Callable, Container
+from collections.abc import Callable
 from functools import lru_cache
 from html import unescape
 from itertools import zip_longest
@@ -23,13 +23,17 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BREAKS = dict.fromkeys(("br", "div", "p", "li", "tr", "th", "td", *_HEADINGS), LINE_BREAK)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-# Opening tag -> the unclosed elements that it ends, and the containers that shield them from it.
+# Sites often leave these unclosed or close them out of order. Their end never cuts another element short.
+_TEXT_TAGS = {"p", "b", "i", "u", "em", "strong", "small", "font"}
+_IN_CELLS = {"a", "span", "div", "ul", "ol", "li", *_TEXT_TAGS}
+
+# Opening tag -> the unclosed element that it ends, and the others that may still be open inside that one.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, {"table"}),
-    "li": ({"li"}, {"ul", "ol", "table"}),
-    "tr": ({"tr"}, {"table"}),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
-    **dict.fromkeys(("p", "div", "ul", "ol", "table", *_HEADINGS), ({"p"}, {"table"})),
+    "a": ({"a"}, _TEXT_TAGS),
+    "li": ({"li"}, {"a", "span", *_TEXT_TAGS}),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, _IN_CELLS)),
+    **dict.fromkeys(("tr", "tbody", "tfoot"), ({"tr"}, {"td", "th", *_IN_CELLS})),
+    **dict.fromkeys(("p", "div", "ul", "ol", "table", *_HEADINGS), ({"p"}, _TEXT_TAGS)),
 }
 
 _RESERVED = re.compile(f"[{TAG_START}{TAG_END}{FIELD_END}{LINE_BREAK}]")
@@ -74,13 +78,14 @@ def tidy_page(html: str, read_tag: Callable[[str], tuple[str, str | None, bool]]
         line_break = _BREAKS.get(open_names.pop(), "")
         out.append(f"{TAG_START}/{len(open_names)}{TAG_END}{line_break}")
 
-    def close_nearest(names: set[str], shields: Container[str] = ()) -> None:
-        if names.isdisjoint(open_names):
-            return
-        inside = next(count for count, name in enumerate(reversed(open_names), 1) if name in names or name in shields)
-        if open_names[-inside] in names:
-            for _ in range(inside):
-                close_innermost()
+    def close_nearest(names: set[str], only_through: set[str] | None = None) -> None:
+        for count, name in enumerate(reversed(open_names), 1):
+            if name in names:
+                for _ in range(count):
+                    close_innermost()
+                return
+            if only_through and name not in only_through:
+                return
 
     pieces = _TOKEN.split(_RESERVED.sub("\N{REPLACEMENT CHARACTER}", html))
     for text, tag in zip_longest(pieces[::2], pieces[1::2]):
@@ -100,7 +105,7 @@ def tidy_page(html: str, read_tag: Callable[[str], tuple[str, str | None, bool]]
         elif name == open_names[-1]:
             close_innermost()
         else:
-            close_nearest({name})
+            close_nearest({name}, _TEXT_TAGS if name in _TEXT_TAGS else None)
             out.append(_BREAKS.get(name, ""))
     close_nearest({"#page"})
     return "".join(out)

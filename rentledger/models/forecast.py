@@ -24,8 +24,6 @@ _BACKTEST_LEADS = (1, 4, 7, 10, 14)
 
 # The options as shares of (trend, return to the mean). The first repeats the last value.
 _OPTIONS = ((0.0, 0.0), (0.5, 0.0), (1.0, 0.0), (0.0, 0.5), (0.0, 1.0))
-# Another option must beat the first by this factor, as a small lead in a backtest is mostly luck.
-_REQUIRED_LEAD = 1.05
 
 
 def _projection(trend_share: Column | float, mean_share: Column | float, target_x: Column) -> Column:
@@ -36,10 +34,13 @@ def _projection(trend_share: Column | float, mean_share: Column | float, target_
     return F.col("actual") + trend * trend_share + towards_mean * mean_share
 
 
-def forecast_series(series: DataFrame, keys: Sequence[str], cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_series(
+    series: DataFrame, keys: Sequence[str], cutoff: date, horizon: int = HORIZON_DAYS, margin: float = 0.05
+) -> DataFrame:
     """Forecast the ``actual`` value per ``day`` of each series that is long enough, from days up to the cutoff.
 
     Returns one row per later day with the ``forecast``, the last value as a ``baseline``, and what happened.
+    A small lead in a backtest is mostly luck, so an option must beat the baseline there by the ``margin``.
     """
     series = materialize(series)
     timeline = Window.partitionBy(*keys).orderBy("x")
@@ -60,7 +61,7 @@ def forecast_series(series: DataFrame, keys: Sequence[str], cutoff: date, horizo
         misses = (_projection(trend_share, mean_share, later["x"]) - later["actual"] for later in outcomes)
         error = F.sum(sum(F.zeroifnull(F.abs(miss)) for miss in misses))
         return F.struct(
-            (error * (_REQUIRED_LEAD if trend_share or mean_share else 1.0)).alias("error"),
+            (error * (1 + margin if trend_share or mean_share else 1)).alias("error"),
             F.lit(trend_share).alias("trend_share"),
             F.lit(mean_share).alias("mean_share"),
         )
@@ -95,7 +96,8 @@ def median_rent_forecast(history: DataFrame, cutoff: date) -> DataFrame:
 def availability_forecast(history: DataFrame, cutoff: date) -> DataFrame:
     """Each building's number of distinct listed units, two weeks ahead. A day without rows has no count."""
     counts = by_day(history).groupBy("apartment", "day").agg(F.count_distinct("unit").alias("actual"))
-    return forecast_series(counts, ["apartment"], cutoff)
+    # Most counts are small and change rarely, which makes their backtests noisy.
+    return forecast_series(counts, ["apartment"], cutoff, margin=0.15)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

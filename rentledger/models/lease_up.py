@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentledger.analytics.lifecycle import churn
 from rentledger.analytics.snapshots import by_day, one_per_unit_and_day
-from rentledger.functions.measures import UNIT, captured_before, clamped, is_offer, rent_per_sqft
+from rentledger.functions.measures import UNIT, captured_on, captured_up_to, clamped, is_offer, rent_per_sqft
 from rentledger.operators.joins import salted_join
 from rentledger.operators.medians import mean_and_median
 from rentledger.sources.workspace import materialize
@@ -43,8 +43,8 @@ def _features() -> Column:
 
 def _examples(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
     """The units listed on these days, with ``features`` from rows up to the cutoff and whether they were ``gone``."""
-    past = by_day(history.where(captured_before(cutoff + timedelta(days=1))))
-    listed = one_per_unit_and_day(past.where(F.col("day").isin(days)), "beds", "sqft", "rent", "available_date")
+    past = by_day(history.where(captured_up_to(cutoff)))
+    listed = one_per_unit_and_day(past.where(captured_on(*days)), "beds", "sqft", "rent", "available_date")
     units = by_day(history).groupBy(*UNIT).agg(F.collect_set("day").alias("listed_days"))
     buildings = by_day(history).groupBy("apartment").agg(F.collect_set("day").alias("collected_days"))
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ def same_unit_index(history: DataFrame) -> DataFrame:
         weights[position[term.week], position[term.other_week]] = term.weight
     effects = _solve(weights, np.array([term.target for term in weeks]))
 
-    solved = [(term.week, term.units, float(effect)) for term, effect in zip(weeks, effects)]
+    solved = pa.table({"week": list(position), "units": [term.units for term in weeks], "effect": effects})
     return history.sparkSession.createDataFrame(solved, "week int, units bigint, effect double").select(
         F.date_from_unix_date("week").alias("week_start"),
         "units",

@@ -1,6 +1,6 @@
 """Jobs that store the results of analyses: the market overview, report tables and running summaries."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from rentledger.analytics.rents import rent_stats
 from rentledger.analytics.reports import Period, daily_report, market_overview, period_report
 from rentledger.analytics.sketches import daily_unit_sketches
 from rentledger.analytics.snapshots import by_day, profile
+from rentledger.functions.measures import captured_on
 from rentledger.plans.export import export_history
 from rentledger.sources.stored import StoredTable, store
 
@@ -83,10 +84,9 @@ class DailySummary:
         """Summarise a whole history."""
         self.table.replace(self._summarise(by_day(history), refreshed=False))
 
-    def refresh(self, history: DataFrame, days: Iterable[date]) -> None:
+    def refresh(self, history: DataFrame, days: Collection[date]) -> None:
         """Recompute only the days that a load touched. Medians do not merge, so this takes all rows of those days."""
-        days = list(days)
-        touched = by_day(history).where(F.col("day").isin(days))
+        touched = by_day(history.where(captured_on(*days)))
         self.table.replace_partitions(self._summarise(touched, refreshed=True), covering=days)
 
     @staticmethod

@@ -70,13 +70,13 @@ class StoredTable:
         file_format: FileFormat = PARQUET,
     ) -> None:
         self.spark = spark
-        self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition = partition
         self._folder_columns = [name for name in (partition, subfolder) if name]
         self.file_format = file_format
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
     def commits(self) -> list[Commit]:
         """The finished writes, newest first."""

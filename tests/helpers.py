@@ -28,7 +28,9 @@ def land(folder: str, table: str, rows: Iterable[Mapping]) -> None:
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file half written, and Spark ignores names with a leading underscore.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / "_landing")
+    (target / "_landing").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def source_rows(folder: str, table: str) -> list[dict]:

@@ -93,6 +93,12 @@ def test_omitted_closing_tags_are_implied_as_in_a_browser(spark):
     assert found == [["A", "B"], [["1", "2"], ["3"]], ["x", "y"], ["p", "q"]]
 
 
+@pytest.mark.parametrize("tag", ["section", "span", "li"])
+def test_unclosed_text_tags_around_a_block_do_not_cut_it_short(spark, tag):
+    html = f"<p><b>intro<{tag} class=x><div>1</div></b><p>2<div>3</div></p>4</{tag}>outside"
+    assert on_page(spark, html, markup.lines(markup.first("page", cls="x"))) == [["1", "2", "3", "4"]]
+
+
 def test_attribute_values(spark):
     html = """<a data-href=no HREF = '/x?a=1&amp;b=">"&copy=2&region=3' href=second title="" id=a/>"""
     values = (markup.attribute(markup.first("page", "a"), name) for name in ("href", "title", "id", "rel"))

@@ -11,7 +11,9 @@ from rentledger.plans.collect import site_report
 from rentledger.plans.load import batch_log
 from rentledger.sources.csv_files import daily_files
 from rentledger.sources.history import History, Quarantine
+from rentledger.sources.inputs import stream_table
 from rentledger.sources.stored import StoredTable
+from rentledger.streaming.totals import daily_figures, track_daily_figures
 from tests.brute_force import Captures
 from tests.helpers import assert_matches_sql, assert_same_rows, land, listing, source_rows, staged
 from tests.odd_rows import ODD_ROWS
@@ -119,3 +121,15 @@ def test_late_rows_withdraw_and_change_alerts(spark, inputs, output):
     for rows, expected in arrivals:
         land(inputs, "availabilities", [listing(row_id, day, rent=rent) for row_id, day, rent in rows])
         assert_same_rows(jobs()["stream_rent_drops"](spark, inputs, output).select("id", "previous_id"), expected)
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, inputs, output):
+    land(inputs, "availabilities", [listing(1)])
+    stream = track_daily_figures(stream_table(spark, inputs, "availabilities", files_per_batch=1), output, "1 second")
+    try:
+        stream.processAllAvailable()
+        land(inputs, "availabilities", [listing(2, rent=None), listing(3, "2024-01-01")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_matches_sql(daily_figures(spark, output).read(), inputs, STATEMENTS["stream_daily_available"])

@@ -1,6 +1,7 @@
 """Stored tables, the history's limits and CSV files."""
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 
@@ -92,7 +93,7 @@ def test_the_history_refuses_a_write_beyond_its_limits_as_a_whole(spark, output,
 def test_rebuilding_twice_leaves_one_copy_that_sql_can_read_by_day(spark, inputs, output):
     land(inputs, "availabilities", [listing(1), listing(2, "2025-02-27 23:59:59.999999")])
     for _ in range(2):
-        stored = queries.rebuild_history_table(spark, inputs, output, table="rebuilt")
+        stored = queries.rebuild_history_table(spark, inputs, os.path.relpath(output), table="rebuilt")
     assert_same_rows(spark.table("rebuilt").select(*stored.columns), stored)
     assert spark.sql("SELECT id FROM rebuilt WHERE retrieved_date = '2025-02-27'").collect() == [(2,)]
     assert ("unit", "varchar(50)", None) in spark.sql("DESCRIBE rebuilt").collect()
