@@ -122,6 +122,11 @@ def mean_rent_apartment_beds(spark: SparkSession, sf_dir: str, as_of: date = AS_
     return rents.mean_rent(snapshot_today(spark, sf_dir, as_of), ["apartment", "beds"])
 
 
+def mean_rent_selected_beds(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """One day's mean rent per building for the common sizes, from studios to two bedrooms."""
+    return mean_rent_apartment_beds(spark, sf_dir, as_of).where(F.col("beds").isin(*rents.COMMON_BEDS))
+
+
 def rent_stats_overall(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean and median of all rents in the history."""
     return rents.rent_stats_by_level(read_history(spark, sf_dir), {"all": ()}).drop("level")

@@ -148,6 +148,8 @@ WHERE rent <> previous_rent"""
 MEAN_RENT_APARTMENT_BEDS_SQL = f"""WITH {HISTORY}
 SELECT apartment, beds, count(rent) AS priced, avg(rent) AS mean_rent FROM today GROUP BY ALL"""
 
+MEAN_RENT_SELECTED_BEDS_SQL = f"SELECT * FROM ({MEAN_RENT_APARTMENT_BEDS_SQL}) WHERE beds IN (0, 1, 1.5, 2)"
+
 RENT_STATS_OVERALL_SQL = f"WITH {HISTORY} SELECT {RENT_STATS} FROM history"
 
 RENT_STATS_BY_APARTMENT_SQL = f"WITH {HISTORY} SELECT apartment, {RENT_STATS} FROM history GROUP BY ALL"

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentledger.analytics.rents import COMMON_BEDS
 from rentledger.analytics.snapshots import snapshot
 from rentledger.defaults import AS_OF, FORECAST_CUTOFF, PRICING_CUTOFF
 from rentledger.models.bootstrap import mean_rent_intervals
@@ -26,8 +27,6 @@ from rentledger.sources.inputs import read_catalog, read_pages
 from rentledger.sources.stored import store
 from rentledger.sources.workspace import output_folder
 
-COMMON_BEDS = (0, 1, 1.5, 2)
-
 _log = logging.getLogger(__name__)
 
 

@@ -57,6 +57,8 @@ def collect_sites(
     history, report = History(spark, output), site_report(spark, output)
     captured = start_pages(site_pages, sites_of(catalog, layouts)).withColumn("day", capture_day())
     pages = report.not_yet_stored(captured, ["apartment", "page_id"])
+    if report.exists() and pages.isEmpty():
+        return history
 
     found = materialize(validated_listings(pages, layouts, site_pages, lease_pages))
     listings = found.where(~F.col("skipped"))

@@ -14,7 +14,7 @@ from rentledger.analytics.sketches import distinct_units
 from rentledger.cleaning.validation import accepted, rejected
 from rentledger.defaults import AS_OF
 from rentledger.plans import export, load, reporting, website
-from rentledger.plans.collect import LOADED_LAYOUTS, collect_sites
+from rentledger.plans.collect import LOADED_LAYOUTS, collect_sites, site_report
 from rentledger.sources.history import History, Quarantine, days_of, read_history
 from rentledger.sources.inputs import LISTING_COLUMNS, read_catalog, read_pages, read_table
 from rentledger.sources.workspace import output_folder
@@ -81,6 +81,13 @@ def collect_all_sites(spark: SparkSession, sf_dir: str, output: str | None = Non
     return _collected(spark, sf_dir, output, LOADED_LAYOUTS)
 
 
+def site_collection_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Collect any new pages, and show each start page's found, skipped, quarantined and loaded listings."""
+    output = output_folder(spark, output)
+    collect_sites(*_captures(spark, sf_dir), output)
+    return site_report(spark, output).read().drop("day")
+
+
 def export_plan_modal_sites(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the uncleaned listings of the sites with plan dialogs as CSV, without loading them."""
     files = export.export_dialog_sites(*_captures(spark, sf_dir), output_folder(spark, output))

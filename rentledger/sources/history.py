@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from rentledger.functions.measures import capture_day, captured_on, known_rent
 from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA, read_table
-from rentledger.sources.stored import PARTIAL, StoredTable
+from rentledger.sources.stored import StoredTable
 from rentledger.sources.workspace import materialize
 
 # The history's limits: the longest text in characters, and the only columns that may be null.
@@ -21,6 +22,8 @@ _REQUIRED_COLUMNS = ("id", *(name for name in LISTING_COLUMNS if name not in OPT
 _ORIGIN_SCHEMA = "origin string, origin_id bigint, batch_id bigint"
 _ORIGIN_KEY = ("origin", "origin_id", "apartment")
 
+_ID_LABEL = "to-id-"
+
 
 def with_origin(rows: DataFrame, origin: str, id_column: str, batch_column: str) -> DataFrame:
     """Mark rows with the input that they came from."""
@@ -62,24 +65,22 @@ class History:
 
     def append(self, listings: DataFrame) -> None:
         """Add, with new ids, those listings whose origin is not stored yet."""
-        self.table.append(self._as_new_rows(listings))
+        rows, label = self._as_new_rows(listings)
+        self.table.append(rows, label)
 
     def merge(self, listings: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Add listings, and of the days that they touch keep only the rows that ``resolve`` returns."""
-        self.table.merge(self._as_new_rows(listings), resolve)
+        rows, label = self._as_new_rows(listings)
+        self.table.merge(rows, resolve, label)
 
     def register(self, name: str) -> None:
         """Drop and create an external catalogue table over the current rows, for use from SQL."""
         spark = self.table.spark
-        columns = []
-        for column in self.table.schema:
-            kind = f"varchar({MAX_LENGTHS[column.name]})" if column.name in MAX_LENGTHS else None
-            constraint = " NOT NULL" if column.name in _REQUIRED_COLUMNS else ""
-            columns.append(f"{column.name} {kind or column.dataType.simpleString()}{constraint}")
+        columns = ", ".join(map(_declaration, self.table.schema))
         arguments = {"name": name, "path": self.table.path}
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", arguments)
         spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({', '.join(columns)}, commit string) "
+            f"CREATE TABLE IDENTIFIER(:name) ({columns}, commit string) "
             "USING parquet PARTITIONED BY (commit, retrieved_date) LOCATION :path",
             arguments,
         )
@@ -90,20 +91,23 @@ class History:
         if partitions:
             spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {' '.join(partitions)}", arguments)
 
-    def _as_new_rows(self, listings: DataFrame) -> DataFrame:
-        """Ids come from row positions, so a checkpoint fixes them before any shuffle whose tasks may be retried."""
-        numbered = self.lacking(listings).withColumn("id", F.monotonically_increasing_id() + (self._highest_id() + 1))
-        return materialize(_within_limits(numbered).select(*self.table.schema.names))
+    def _as_new_rows(self, listings: DataFrame) -> tuple[DataFrame, str]:
+        """The listings not stored yet with new ids, and a label for their write that records the last id given.
+
+        Ids come from row positions, so a checkpoint fixes them before any shuffle whose tasks may be retried.
+        """
+        last_id = self._last_id()
+        numbered = self.lacking(listings).withColumn("id", F.monotonically_increasing_id() + (last_id + 1))
+        rows = materialize(_within_limits(numbered).select(*self.table.schema.names))
+        return rows, f"{_ID_LABEL}{max(last_id, _greatest_id(rows))}"
 
-    def _highest_id(self) -> int:
-        """Ids rise from write to write, so the search ends at the newest one that holds only its own rows."""
-        highest = 0
-        for commit in self.table.commits():
-            (found,) = self.table.read_folders([commit.folder]).agg(F.max("id")).first()
-            highest = max(highest, found or 0)
-            if found is not None and commit.kind != PARTIAL:
-                break
-        return highest
+    def _last_id(self) -> int:
+        """The greatest id ever given. The rows are searched only after a rebuild or compaction, which record none."""
+        commits = self.table.commits()
+        known = [int(commit.label.removeprefix(_ID_LABEL)) for commit in commits if commit.label]
+        if commits and not commits[0].label:
+            known.append(_greatest_id(self.read()))
+        return max(known, default=0)
 
 
 class Quarantine:
@@ -135,6 +139,15 @@ def read_history(spark: SparkSession, folder: str, day: date | None = None) -> D
     return listings if day is None else listings.where(captured_on(day))
 
 
+def _declaration(column: StructField) -> str:
+    kind = f"varchar({MAX_LENGTHS[column.name]})" if column.name in MAX_LENGTHS else column.dataType.simpleString()
+    return f"{column.name} {kind} NOT NULL" if column.name in _REQUIRED_COLUMNS else f"{column.name} {kind}"
+
+
+def _greatest_id(rows: DataFrame) -> int:
+    return rows.agg(F.max("id")).first()[0] or 0
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("retrieved_date", capture_day())
 

@@ -114,10 +114,6 @@ class StoredTable:
         if partitions is not None:
             wanted = {self._partition_name(value) for value in partitions}
             folders = [folder for folder in folders if _name(folder) in wanted]
-        return self.read_folders(folders)
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders."""
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
@@ -171,12 +167,14 @@ class StoredTable:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{self._partition_name(value)}"))
 
         rows = rows.select(*self.schema.names).to(self.schema)
+        settings = {}
         if self._folder_columns:
             # A small folder gets one file, and a large one is split over many tasks.
             rows = rows.hint("rebalance", *map(F.col, self._folder_columns))
+            # Creating small files costs more than filling them, so even few bytes are spread over all cores.
+            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **self.file_format.write_options}
-        # Creating small files costs more than filling them, so even few bytes are spread over all cores.
-        with overridden(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        with overridden(self.spark, settings):
             rows.write.save(folder, self.file_format.name, "append", self._folder_columns, **options)
 
     def _partition_name(self, value: object) -> str:

@@ -1,6 +1,7 @@
 """Filling the history from files as they land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentledger.cleaning.normalize import normalize_raw
@@ -27,7 +28,9 @@ def ingest_raw_listings(raw: DataFrame, quotes: DataFrame, output: str, interval
         return latest_per_key(rows, [*UNIT, "retrieved_date"], ["retrieved", "origin_id"])
 
     def apply_batch(batch: DataFrame, _label: str) -> None:
-        validated = materialize(normalize_raw(batch, quotes))
+        # Only quotes of the batch's own runs can match, and a range of them lets the scan skip the other files.
+        first_run, last_run = batch.agg(F.min("run_id"), F.max("run_id")).first()
+        validated = materialize(normalize_raw(batch, quotes.where(F.col("run_id").between(first_run, last_run))))
         History(batch.sparkSession, output).merge(accepted(validated), latest_of_each_day)
         Quarantine(batch.sparkSession, output).add(rejected(validated))
 

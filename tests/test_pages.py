@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rentledger.cli import jobs
 from rentledger.extraction import queries
 from rentledger.extraction.structure import BLOCK_CLASSES
-from rentledger.plans.collect import LOADED_LAYOUTS, site_report
-from rentledger.plans.queries import collect_all_sites, export_aggregator_feed
+from rentledger.plans.collect import LOADED_LAYOUTS
+from rentledger.plans.queries import collect_all_sites, export_aggregator_feed, site_collection_report
 from rentledger.sources.csv_files import daily_files
 from rentledger.sources.history import History, Quarantine
 from tests.brute_force import Captures
@@ -76,7 +76,7 @@ def test_buildings_that_share_a_page_read_it_by_their_own_layout(collected):
 
 def test_collection_accounts_for_every_listing(spark, odd_tables, collected, captures):
     output, rows = collected
-    report = site_report(spark, output).read().toPandas()
+    report = site_collection_report(spark, odd_tables, output).toPandas()
     extracted = queries.extract_site_listings(spark, odd_tables).where(F.col("layout").isin(*LOADED_LAYOUTS)).toPandas()
     quarantined = Quarantine(spark, output).read().collect()
 

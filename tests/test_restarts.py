@@ -4,14 +4,16 @@ import random
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from rentledger.cleaning.validation import accepted
 from rentledger.cli import jobs
 from rentledger.plans.collect import site_report
-from rentledger.plans.load import batch_log
+from rentledger.plans.load import batch_log, check_staged
 from rentledger.sources.csv_files import daily_files
 from rentledger.sources.history import History, Quarantine
-from rentledger.sources.inputs import stream_table
+from rentledger.sources.inputs import read_table, stream_table
 from rentledger.sources.stored import StoredTable
 from rentledger.streaming.totals import daily_figures, track_daily_figures
 from tests.brute_force import Captures
@@ -57,6 +59,32 @@ def test_collection_resumes_after_a_stop_at_every_write(spark, odd_tables, outpu
     assert report.quarantined.sum() == Quarantine(spark, output).read().count()
 
 
+def test_tasks_that_die_midway_lose_and_repeat_no_row_or_id(spark, inputs, output):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    land(inputs, "staged_listings", [staged(row_id, retrieved=f"2025-03-0{1 + row_id % 9}") for row_id in range(500)])
+    listings = accepted(check_staged(read_table(spark, inputs, "staged_listings"))).repartition(4)
+    History(spark, output).append(listings.mapInArrow(dying_once, listings.schema))
+    ids, row_ids = zip(*History(spark, output).read().select("id", "origin_id").collect())
+    assert (len(set(ids)), sorted(row_ids)) == (500, list(range(500)))
+
+
+def test_ids_keep_rising_across_compaction_and_a_rebuild(spark, inputs, output):
+    land(inputs, "availabilities", [listing(5)])
+    existing = read_table(spark, inputs, "availabilities")
+    history, given = History(spark, output), [5]
+    for row_id, maintain in enumerate((history.table.compact, lambda: history.rebuild(existing), lambda: None)):
+        land(inputs, "staged_listings", [staged(row_id)])
+        loaded = dict(jobs()["load_valid_listings"](spark, inputs, output).select("row_id", "id").collect())
+        assert len(set(loaded.values())) == row_id + 1
+        assert loaded[row_id] > max(given)
+        given += loaded.values()
+        maintain()
+
+
 def test_batches_are_appended_and_logged_once(spark, inputs, output):
     land(inputs, "availabilities", [listing(5)])
     land(inputs, "staged_listings", [staged(1), staged(1), staged(2), staged(3, 2), staged(4, 2, sqft="big")])
