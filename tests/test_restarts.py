@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -138,6 +139,25 @@ def test_streams_survive_late_rows_and_replayed_batches(
         assert_matches_sql(result, inputs, STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    ("name", "streamed"),
+    [("stream_rent_drops", ["availabilities"]), ("stream_lease_enrichment", ["raw_listings", "lease_quotes"])],
+)
+def test_streams_that_read_only_nearby_days_miss_nothing(spark, odd_tables, inputs, output, name, streamed):
+    """Rows arrive roughly in time order, a fifth of them days late, so most stored days are passed over."""
+    draw = random.Random(5)
+
+    def arrival(row):
+        return row["retrieved"] + timedelta(days=draw.choice((0, 0, 0, 0, draw.randint(1, 9))))
+
+    in_order = {table: sorted(source_rows(odd_tables, table), key=arrival) for table in streamed}
+    for part in range(5):
+        for table, rows in in_order.items():
+            land(inputs, table, rows[part * len(rows) // 5 : (part + 1) * len(rows) // 5])
+        result = jobs()[name](spark, inputs, output)
+    assert_matches_sql(result, inputs, STATEMENTS[name])
+
+
 def test_late_rows_withdraw_and_change_alerts(spark, inputs, output):
     arrivals = [
         ([(1, "2025-01-01", 2000.0), (2, "2025-02-20", 1960.0)], {(2, 1)}),
