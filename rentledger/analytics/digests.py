@@ -1,5 +1,6 @@
 """Daily, weekly and monthly digests for agents: a subject line and a Markdown and an HTML body per building."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,46 +8,65 @@ from pyspark.sql import functions as F
 
 from rentledger.analytics.rents import CUBE_LEVELS, rent_stats
 from rentledger.analytics.snapshots import LOAD_ORDER, by_day
-from rentledger.functions.measures import UNIT, captured_before, captured_up_to
+from rentledger.functions.measures import UNIT, captured_between, captured_on
 from rentledger.operators.joins import salted_join
 from rentledger.operators.latest import latest_per_key
 from rentledger.operators.levels import at_levels
 from rentledger.sources.workspace import materialize
 
+_CADENCES = {"day": "daily", "week": "weekly", "month": "monthly"}
 _HEADINGS = ("Size", "Units", "Change", "Median rent", "Change", "Market median")
 _NO_VALUE = "n/a"
 _NO_LISTINGS = "No listings were collected in this period."
 
 
-def _period_starts(as_of: date) -> dict[str, tuple[date, date]]:
-    """For each cadence, the first days of the period before the one that holds ``as_of``, and of that one."""
-    monday, first = as_of - timedelta(days=as_of.weekday()), as_of.replace(day=1)
-    return {
-        "daily": (as_of - timedelta(days=1), as_of),
-        "weekly": (monday - timedelta(weeks=1), monday),
-        "monthly": ((first - timedelta(days=1)).replace(day=1), first),
-    }
+def period_spans(as_of: date) -> dict[str, list[date]]:
+    """The days of the day, of the week from Monday and of the month, each up to ``as_of``."""
+    lengths = {"day": 1, "week": as_of.isoweekday(), "month": as_of.day}
+    return {grain: [as_of - timedelta(days=back) for back in reversed(range(n))] for grain, n in lengths.items()}
 
 
-def digest_figures(history: DataFrame, as_of: date) -> DataFrame:
-    """Per cadence, building and ``size``: units and median rent in this period and the last, and the market's.
+def earlier_span(span: list[date], last_day: date) -> list[date]:
+    """As many days as the span has, ending on ``last_day``."""
+    return [day + (last_day - span[-1]) for day in span]
 
-    A unit counts once per period, with its latest row.
-    """
-    starts = _period_starts(as_of)
-    since = min(previous for previous, _ in starts.values())
+
+def _building_periods(history: DataFrame, as_of: date) -> DataFrame:
+    """Each building seen so far with each period, and its last collected day before that, ``previous_end``."""
     periods = (
-        F.when(F.col("day") >= previous, F.struct(F.lit(cadence).alias("cadence"), (F.col("day") >= this).alias("now")))
-        for cadence, (previous, this) in starts.items()
+        F.struct(
+            F.lit(grain).alias("grain"),
+            F.lit(_CADENCES[grain]).alias("cadence"),
+            F.lit(span[0]).alias("period_start"),
+            F.max(F.when(F.col("day") < span[0], F.col("day"))).alias("previous_end"),
+        )
+        for grain, span in period_spans(as_of).items()
+    )
+    buildings = by_day(captured_between(history, last=as_of)).groupBy("apartment")
+    return buildings.agg(F.array(*periods).alias("periods")).select("apartment", F.inline("periods"))
+
+
+def _digest_figures(history: DataFrame, periods: DataFrame, as_of: date) -> DataFrame:
+    """Per cadence, building and ``size``: units and median rent now and before, and the market's median now.
+
+    Before is an equally long span that ends on the building's ``previous_end``. So neither a missed capture nor
+    a period that has only just begun looks like a change. A unit counts once per span, with its latest row.
+    """
+    spans = period_spans(as_of)
+    ends = periods.select("grain", "previous_end").dropna().distinct().collect()
+    days = set().union(*spans.values(), *(earlier_span(spans[grain], end) for grain, end in ends))
+    now = F.col("day") >= F.col("period_start")
+    before = F.datediff("previous_end", "day").between(0, F.datediff(F.lit(as_of), "period_start"))
+    tagged = (
+        salted_join(by_day(captured_on(history, *days)), periods, ["apartment"], ["id"])
+        .where(now | before)
+        .select(*UNIT, *LOAD_ORDER, "beds", "rent", "cadence", now.alias("now"))
     )
-    recent = by_day(history.where(~captured_before(since) & captured_up_to(as_of)))
-    tagged = recent.select(*UNIT, *LOAD_ORDER, "beds", "rent", F.inline(F.array(*periods))).where(F.isnotnull("now"))
     units = at_levels(latest_per_key(tagged, ["cadence", "now", *UNIT], LOAD_ORDER), CUBE_LEVELS)
 
-    now, beds = F.col("now"), F.col("beds")
-    size = F.concat(F.regexp_replace(beds.cast("string"), r"\.0$", ""), F.lit(" bed"))
+    now = F.col("now")
     figures = materialize(
-        rent_stats(units, ["cadence", "now", "apartment", "beds"], drawn_from=recent)
+        rent_stats(units, ["cadence", "now", "apartment", "beds"])
         .groupBy("cadence", "apartment", "beds")
         .agg(
             F.max(F.when(now, F.col("listings")).otherwise(0)).alias("units"),
@@ -54,30 +74,42 @@ def digest_figures(history: DataFrame, as_of: date) -> DataFrame:
             F.max(F.when(now, F.col("median_rent"))).alias("median_rent"),
             F.max(F.when(~now, F.col("median_rent"))).alias("previous_median"),
         )
-        .withColumn("size", F.when(beds.isNull(), "All sizes").when(beds == 0, "Studio").otherwise(size))
+        .withColumn("size", size_label(F.col("beds")))
     )
     market = figures.where(F.isnull("apartment")).select("cadence", "size", F.col("median_rent").alias("market_median"))
     return salted_join(figures.where(F.isnotnull("apartment")), market, ["cadence", "size"], ["apartment"])
 
 
-def _formatted(pattern: str, value: Column) -> Column:
+def size_label(beds: Column) -> Column:
+    """A number of beds in words. Null stands for all sizes."""
+    counted = F.concat(F.regexp_replace(beds.cast("string"), r"\.0$", ""), F.lit(" bed"))
+    return F.when(beds.isNull(), "All sizes").when(beds == 0, "Studio").otherwise(counted)
+
+
+def formatted(pattern: str, value: Column) -> Column:
+    """The value in a ``printf`` pattern, or ``n/a`` if it is null."""
     return F.when(value.isNotNull(), F.format_string(pattern, value)).otherwise(_NO_VALUE)
 
 
+def percent_change(value: Column, previous: Column) -> Column:
+    """The signed change in percent, or ``n/a``."""
+    return formatted("%+.1f%%", 100 * (F.try_divide(value, previous) - 1))
+
+
 def _cells() -> Column:
-    rent_change = 100 * (F.try_divide("median_rent", "previous_median") - 1)
     return F.array(
         "size",
-        _formatted("%,d", F.col("units")),
-        _formatted("%+,d", F.col("units") - F.col("previous_units")),
-        _formatted("$%,.0f", F.col("median_rent")),
-        _formatted("%+.1f%%", rent_change),
-        _formatted("$%,.0f", F.col("market_median")),
+        formatted("%,d", F.col("units")),
+        formatted("%+,d", F.when(F.isnotnull("previous_end"), F.col("units") - F.col("previous_units"))),
+        formatted("$%,.0f", F.col("median_rent")),
+        percent_change(F.col("median_rent"), F.col("previous_median")),
+        formatted("$%,.0f", F.col("market_median")),
     )
 
 
-def _markdown(title: Column, table: Column) -> Column:
-    heading = f"| {' | '.join(_HEADINGS)} |\n| --- |{' ---: |' * (len(_HEADINGS) - 1)}\n"
+def markdown(title: Column, headings: Sequence[str], table: Column) -> Column:
+    """A page with a title and a table, given as rows of cells. A null table says that nothing was collected."""
+    heading = f"| {' | '.join(headings)} |\n| --- |{' ---: |' * (len(headings) - 1)}\n"
     rows = F.transform(table, lambda cells: F.format_string("| %s |", F.array_join(cells, " | ")))
     body = F.coalesce(F.concat(F.lit(heading), F.array_join(rows, "\n")), F.lit(_NO_LISTINGS))
     return F.format_string("# %s\n\n%s\n", F.regexp_replace(title, r"[\\`*_\[\]<>#|&~]", r"\\$0"), body)
@@ -95,32 +127,22 @@ def _html(title: Column, table: Column) -> Column:
 
 def render_digests(history: DataFrame, as_of: date) -> DataFrame:
     """Three digests for every building seen up to ``as_of``: for that day, its week so far and its month so far."""
+    periods = materialize(_building_periods(history, as_of))
     lines = F.sort_array(F.collect_list(F.struct("beds", _cells().alias("cells"))))["cells"]
-    tables = (
-        digest_figures(history, as_of)
-        .groupBy("apartment", "cadence")
-        .agg(F.when(F.max("units") > 0, lines).alias("table"))
-    )
-    periods = (
-        F.struct(
-            F.lit(cadence).alias("cadence"),
-            F.lit(start).alias("period_start"),
-            F.lit(str(as_of) if start == as_of else f"{start} to {as_of}").alias("period"),
-        )
-        for cadence, (_, start) in _period_starts(as_of).items()
-    )
-    buildings = history.where(captured_up_to(as_of)).select("apartment").distinct()
-    subject = F.format_string("%s: %s digest, %s", F.regexp_replace("apartment", r"\s+", " "), "cadence", "period")
+    start = F.col("period_start")
+    period = F.when(start == as_of, str(as_of)).otherwise(F.concat(start.cast("string"), F.lit(f" to {as_of}")))
+    subject = F.format_string("%s: %s digest, %s", F.regexp_replace("apartment", r"\s+", " "), "cadence", period)
     return (
-        buildings.select("apartment", F.inline(F.array(*periods)))
-        .join(tables, ["apartment", "cadence"], "left")
+        periods.join(_digest_figures(history, periods, as_of), ["apartment", "cadence"], "left")
+        .groupBy("apartment", "cadence", "period_start")
+        .agg(F.when(F.max("units") > 0, lines).alias("table"))
         .select(
             "apartment",
             "cadence",
             "period_start",
             F.lit(as_of).alias("period_end"),
             subject.alias("subject"),
-            _markdown(subject, F.col("table")).alias("markdown"),
+            markdown(subject, _HEADINGS, F.col("table")).alias("markdown"),
             _html(subject, F.col("table")).alias("html"),
         )
     )

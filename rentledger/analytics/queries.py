@@ -14,7 +14,7 @@ from rentledger.sources.inputs import LISTING_COLUMNS, read_catalog, read_table
 
 def profile_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each column's type and its counts of filled and missing values."""
-    return snapshots.profile(read_history(spark, sf_dir))
+    return snapshots.profile(read_history(spark, sf_dir).select("id", *LISTING_COLUMNS))
 
 
 def dedupe_daily(spark: SparkSession, sf_dir: str) -> DataFrame:

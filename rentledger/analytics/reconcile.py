@@ -21,7 +21,7 @@ def feed_against_sites(feed_units: DataFrame, catalog: DataFrame, history: DataF
         .groupBy("apartment", capture_day().alias("day"), F.col("unit_number").alias("unit"))
         .agg(F.max(to_number(without("price", "$", ","))).alias("feed_rent"), F.lit(True).alias("in_feed"))
     )
-    on_feed_days = by_day(history.where(captured_on(*days_of(feed_units))))
+    on_feed_days = by_day(captured_on(history, *days_of(feed_units)))
     sites = materialize(
         one_per_unit_and_day(on_feed_days, "rent").select(
             *_VISIT, "unit", F.col("rent").alias("site_rent"), F.lit(True).alias("on_site")

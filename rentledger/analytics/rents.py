@@ -28,15 +28,13 @@ def mean_rent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count(known_rent()).alias("priced"), F.avg(known_rent()).alias("mean_rent"))
 
 
-def rent_stats(
-    rows: DataFrame, keys: Sequence[str], weight: str | None = None, drawn_from: DataFrame | None = None
-) -> DataFrame:
+def rent_stats(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group: its ``listings``, how many are ``priced``, and their ``mean_rent`` and ``median_rent``.
 
-    ``weight`` and ``drawn_from`` are those of ``mean_and_median``.
+    ``weight`` is that of ``mean_and_median``.
     """
     names = {"rows": "listings", "known": "priced", "mean": "mean_rent", "median": "median_rent"}
-    return mean_and_median(rows, keys, known_rent(), weight, drawn_from).withColumnsRenamed(names)
+    return mean_and_median(rows, keys, known_rent(), weight).withColumnsRenamed(names)
 
 
 def rent_stats_by_level(history: DataFrame, levels: Mapping[str, Sequence[str]] = CUBE_LEVELS) -> DataFrame:
@@ -45,12 +43,13 @@ def rent_stats_by_level(history: DataFrame, levels: Mapping[str, Sequence[str]]
     counted = history.groupBy(*keys, known_rent().alias("rent")).agg(F.count("*").alias("copies"))
     nothing = history.sparkSession.range(1).select(F.lit("all").alias("level"), F.lit(0).alias("copies"))
     expanded = at_levels(counted, levels).unionByName(nothing, allowMissingColumns=True)
-    return rent_stats(expanded.where(F.col("level").isin(*levels)), ["level", *keys], "copies", history)
+    return rent_stats(expanded.where(F.col("level").isin(*levels)), ["level", *keys], "copies")
 
 
 def daily_trend(history: DataFrame) -> DataFrame:
     """Mean and median rent per day for the market, each building and each size, beside the median a week before."""
-    stats = rent_stats(at_levels(by_day(history), MARKET_LEVELS), [*LEVEL_KEYS, "day"], drawn_from=history)
+    counted = by_day(history).groupBy("apartment", "beds", "day", "rent").agg(F.count("*").alias("copies"))
+    stats = rent_stats(at_levels(counted, MARKET_LEVELS), [*LEVEL_KEYS, "day"], "copies")
     week_before = Window.partitionBy(*LEVEL_KEYS).orderBy(F.unix_date("day")).rangeBetween(-7, -7)
     return stats.drop("listings").withColumn("median_week_before", F.max("median_rent").over(week_before))
 

@@ -8,10 +8,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentledger.analytics.availability import count_by
-from rentledger.analytics.rents import MARKET_LEVELS, rent_stats, rent_stats_by_level
-from rentledger.analytics.snapshots import by_day, one_per_unit_and_day, snapshot
-from rentledger.functions.measures import UNIT, available_within, captured_on, captured_up_to, rent_per_sqft
+from rentledger.analytics.rents import LEVEL_KEYS, MARKET_LEVELS, rent_stats
+from rentledger.analytics.snapshots import by_day, one_per_unit_and_day
+from rentledger.functions.measures import UNIT, available_within, captured_between, captured_on, rent_per_sqft
 from rentledger.operators.joins import salted_join
 from rentledger.operators.levels import at_levels
 from rentledger.sources.workspace import materialize
@@ -25,7 +24,7 @@ def daily_report(history: DataFrame, as_of: date) -> DataFrame:
     """For each building collected on the day: its supply and median rent, and what changed since its last visit."""
     today = F.col("day") == as_of
     visits = materialize(
-        by_day(history.where(captured_up_to(as_of)))
+        by_day(captured_between(history, last=as_of))
         .groupBy("apartment")
         .agg(F.bool_or(today).alias("collected"), F.max(F.when(~today, F.col("day"))).alias("previous_day"))
         .where("collected")
@@ -33,7 +32,7 @@ def daily_report(history: DataFrame, as_of: date) -> DataFrame:
     )
     # Previous visits lie on a few recent days, so the rest of the history is spared the join.
     days = [day for (day,) in visits.select("day").dropna().distinct().collect()]
-    both_days = salted_join(by_day(history.where(captured_on(*days))), visits, ["apartment", "day"], ["id"])
+    both_days = salted_join(by_day(captured_on(history, *days)), visits, ["apartment", "day"], ["id"])
     units = materialize(
         one_per_unit_and_day(both_days, "previous_day", "rent", "available_date")
         .groupBy(*UNIT, "previous_day")
@@ -81,7 +80,7 @@ def period_report(history: DataFrame, period: Period, by: Sequence[str] = ()) ->
         )
     )
     rent_counts = rows.groupBy(*keys, "rent").agg(F.count("*").alias("copies"))
-    rents = rent_stats(at_levels(rent_counts, _BUILDING_AND_MARKET), keys, "copies", history)
+    rents = rent_stats(at_levels(rent_counts, _BUILDING_AND_MARKET), keys, "copies")
 
     timeline = Window.partitionBy("apartment", *by).orderBy(start)
     follows_directly = F.lag(start).over(timeline) == F.trunc(F.date_sub(start, 1), period)
@@ -102,18 +101,33 @@ def market_overview(history: DataFrame, as_of: date) -> DataFrame:
 
     Supply is given over time, for the day ``as_of`` and for its units that are free soon; rents and rents
     per square foot over the whole history. Grouping columns that a figure does not use are null.
+    The history is scanned once, into counts per day and per building, size and rent.
     """
     building, beds, both = ["apartment"], ["beds"], ["apartment", "beds"]
-    today = snapshot(history, as_of)
-    soon = today.where(available_within(F.lit(as_of)))
-    rents = rent_stats_by_level(history, MARKET_LEVELS).where(F.col("listings") > 0)
+    is_today = F.col("day") == as_of
+    counts = materialize(
+        by_day(history)
+        .withColumns({"today": is_today, "soon": is_today & available_within(F.lit(as_of)), "ratio": rent_per_sqft()})
+        .groupingSets([["day"], [*both, "rent"]], "day", *both, "rent")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if("today").alias("today"),
+            F.count_if("soon").alias("soon"),
+            F.sum("ratio").alias("ratio_sum"),
+            F.count("ratio").alias("ratios"),
+        )
+    )
+    by_rent = counts.where(F.isnull("day"))
+    today, soon = by_rent.where("today > 0"), by_rent.where("soon > 0")
+    mean_today = F.try_divide(F.sum(F.expr("rent * today")), F.sum(F.when(F.isnotnull("rent"), F.col("today"))))
+    mean_ratio = F.try_divide(F.sum("ratio_sum"), F.sum("ratios"))
     tables = [
-        count_by(by_day(history), "day").withColumnRenamed("listings", "units"),
-        today.groupingSets([building, both], *both).agg(F.count("*").alias("units_today")),
-        soon.groupingSets([building, beds], *both).agg(F.count("*").alias("units_soon")),
-        today.groupBy(*both).agg(F.avg("rent").alias("mean_rent_today")),
-        rents.select(*both, "mean_rent", "median_rent"),
-        history.groupingSets([building, beds], *both).agg(F.avg(rent_per_sqft()).alias("mean_rent_per_sqft")),
+        counts.where(F.isnotnull("day")).select("day", F.col("copies").alias("units")),
+        today.groupingSets([building, both], *both).agg(F.sum("today").alias("units_today")),
+        soon.groupingSets([building, beds], *both).agg(F.sum("soon").alias("units_soon")),
+        today.groupBy(*both).agg(mean_today.alias("mean_rent_today")),
+        rent_stats(at_levels(by_rent, MARKET_LEVELS), LEVEL_KEYS, "copies").select(*both, "mean_rent", "median_rent"),
+        by_rent.groupingSets([building, beds], *both).agg(mean_ratio.alias("mean_rent_per_sqft")),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(_as_metrics, tables))
     return stacked.select("metric", "day", *both, "value")

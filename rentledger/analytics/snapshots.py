@@ -22,7 +22,7 @@ def by_day(history: DataFrame) -> DataFrame:
 
 def snapshot(history: DataFrame, as_of: date) -> DataFrame:
     """All rows captured on one day."""
-    return by_day(history.where(captured_on(as_of)))
+    return by_day(captured_on(history, as_of))
 
 
 def available_soon(history: DataFrame, as_of: date, days: int = SOON_DAYS) -> DataFrame:

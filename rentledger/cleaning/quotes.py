@@ -1,5 +1,7 @@
 """Matching raw listings with what their lease pages said."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,13 @@ LINK = ("run_id", "href")
 """A link means the same page only within one visit to a site."""
 
 
-def join_by_link(listings: DataFrame, per_link: DataFrame, how: str = "left") -> DataFrame:
+def join_by_link(listings: DataFrame, per_link: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join listings to a table with one row per link.
 
     There are about as many links as listings, so the table is not copied; a link that very many listings
-    share is split by adaptive execution.
+    share is split by adaptive execution. Listings without a link are dealt out by their ``spread_by`` columns.
     """
-    return salted_join(listings, per_link, LINK, LINK, how, salts=1)
+    return salted_join(listings, per_link, LINK, spread_by, how, salts=1)
 
 
 def with_quotes(raw: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def with_quotes(raw: DataFrame, quotes: DataFrame) -> DataFrame:
         {"availability": "lease_availability", "rent": "lease_rent"}
     )
     latest = latest_per_key(renamed, LINK, ["retrieved", "quote_id"], quotes=F.count("*")).drop("retrieved")
-    return join_by_link(raw, latest).withColumn("quotes", F.coalesce("quotes", F.lit(0)))
+    return join_by_link(raw, latest, ["row_id"]).withColumn("quotes", F.coalesce("quotes", F.lit(0)))
 
 
 def advertised_against_lease(raw: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -51,15 +51,11 @@ def _price_table() -> dict[str, Column]:
 
 def _link_table() -> dict[str, Column]:
     return _labelled_table() | {
-        "rent": _lease_rent(),
+        "rent": stripped("lease_rent", "Price:", "$", ","),
         "available_date": stripped("lease_availability", "Available:"),
     }
 
 
-def _quoted_link_table() -> dict[str, Column]:
-    return _link_table() | {"rent": stripped("lease_rent", "Price:", "$", ",")}
-
-
 def _unit_blocks() -> dict[str, Column]:
     """The rooms are the last word of the plan heading, as in ``Plan A1 (1BR/1BA)`` or ``Plan S (Studio)``."""
     rooms = without(F.substring_index("plan", " ", -1), "(", ")")
@@ -127,7 +123,7 @@ def _plan_modals() -> dict[str, Column]:
     }
 
 
-PAGE_RULES: Mapping[str, Rule] = {
+RULES: Mapping[str, Rule] = {
     "price_table": _price_table,
     "link_table": _link_table,
     "unit_blocks": _unit_blocks,
@@ -137,10 +133,6 @@ PAGE_RULES: Mapping[str, Rule] = {
     "unit_cards": _unit_cards,
     "plan_modals": _plan_modals,
 }
-"""The rules for listings read from captured pages."""
-
-RAW_RULES: Mapping[str, Rule] = {**PAGE_RULES, "link_table": _quoted_link_table}
-"""The rules for delivered raw rows, whose quoted rent may still carry the table's price label."""
 
 SELF_CONTAINED_LAYOUTS = ("price_table", "unit_cards")
 """The layouts whose listings are complete without a lease page."""

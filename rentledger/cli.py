@@ -22,9 +22,13 @@ _OPTIONS = {
     "as_of": (date.fromisoformat, "the day to describe (default: today)"),
     "cutoff": (date.fromisoformat, "the day that divides learning from predicting (default: today)"),
     "origin": (date.fromisoformat, "day zero of the fitted lines (default: %(default)s)"),
-    "table": (str, "name of the SQL table (default: %(default)s)"),
+    "table": (str, "name of the SQL view (default: %(default)s)"),
+    "archive": (str, "the folder of CSV files (default: site_csv in the input folder)"),
 }
 
+# The columns that name a row rather than describe it, most significant first.
+_KEY_COLUMNS = "metric level grain position month_start week_start period_start day apartment beds unit".split()
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query by name."""
@@ -52,6 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def in_reading_order(result: DataFrame) -> DataFrame:
+    """A count per building or size with the largest first; anything else by time and name."""
+    if result.columns in (["apartment", "listings"], ["beds", "listings"]):
+        return result.orderBy(result["listings"].desc(), result.columns[0])
+    keys = [name for name in _KEY_COLUMNS if name in result.columns]
+    return result.orderBy(*dict.fromkeys([*keys, *result.columns]))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. An analysis that writes nothing itself has its result stored as ``<output>/<job>``."""
     options = _parser().parse_args(arguments)
@@ -64,4 +76,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output and "output" not in accepted:
         result = store(result, f"{options.output}/{options.job}")
     if options.show:
-        result.show(options.show, truncate=60)
+        in_reading_order(result).show(options.show, truncate=60)

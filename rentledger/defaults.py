@@ -9,6 +9,9 @@ from datetime import date
 AS_OF = date(2025, 2, 28)
 """The day that "today" figures describe."""
 
+COLLECTED_AS_OF = date(2025, 3, 11)
+"""The day that figures describe once the captured pages have been collected."""
+
 TREND_ORIGIN = date(2024, 11, 1)
 """Day zero of fitted rent lines."""
 

@@ -1,5 +1,7 @@
 """Units on the pages of the aggregator, a site that lists many buildings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def _unit(item: Column) -> Column:
     )
 
 
-def read_feed_pages(catalog: DataFrame, feed_pages: DataFrame) -> DataFrame:
-    """One row per catalogued feed name and captured page, with the page's ``units`` and any ``failure``.
+def read_feed_pages(catalog: DataFrame, feed_pages: DataFrame, name: str = "feed_name") -> DataFrame:
+    """One row per ``name`` in the catalogue and captured page, with the page's ``units`` and any ``failure``.
 
     Only the unit grids of the main tab count, since the other tabs repeat them.
     """
@@ -45,13 +47,13 @@ def read_feed_pages(catalog: DataFrame, feed_pages: DataFrame) -> DataFrame:
         .withColumn("units", F.transform(items, _unit))
         .select("page_id", "url", "retrieved", "units", failure.alias("failure"))
     )
-    names = catalog.select("feed_name", F.col("feed_url").alias("url")).dropna().distinct()
+    names = catalog.select(name, F.col("feed_url").alias("url")).dropna().distinct()
     return salted_join(pages, names, ["url"], ["page_id"])
 
 
-def latest_good_pages(pages: DataFrame) -> DataFrame:
-    """Of the rows of ``read_feed_pages``, each feed name's newest page that did not fail."""
-    return latest_per_key(pages.where(F.col("failure").isNull()), ["feed_name"], NEWEST_PAGE)
+def latest_good_pages(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows of ``read_feed_pages``, each key's newest page that did not fail."""
+    return latest_per_key(pages.where(F.col("failure").isNull()), keys, NEWEST_PAGE)
 
 
 def units_of(pages: DataFrame, *kept: str) -> DataFrame:

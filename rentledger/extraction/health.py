@@ -35,8 +35,8 @@ def start_page_health(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
 
 def header_drift(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
     """The listing tables whose headers differ from their layout's, with those ``missing`` and ``unexpected``."""
-    layouts = {name: layout for name, layout in LAYOUTS.items() if layout.tables}
-    tables = F.filter(_by_layout(layouts, lambda layout: layout.tables("page")), is_present)
+    layouts = {name: layout for name, layout in LAYOUTS.items() if layout.headers}
+    tables = F.filter(_by_layout(layouts, lambda layout: F.transform(layout.groups("page"), layout.table)), is_present)
     headers = F.transform(tables, lambda table: F.array_compact(table_headers(table)))
     expected = _by_layout(layouts, lambda layout: F.lit(list(layout.headers)))
     return (
@@ -58,7 +58,7 @@ def floor_plan_index(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
     """The plan cards of index pages, with whether to ``follow`` their link and whether it was ``captured``."""
     cards = plan_cards(parsed(start_pages(site_pages, sites_of(catalog, PLAN_PAGE_LAYOUTS))))
     addresses = site_pages.select("run_id", F.col("url").alias("href")).distinct().withColumn("seen", F.lit(True))
-    return join_by_link(cards, addresses).select(
+    return join_by_link(cards, addresses, ["page_id", "card_pos"]).select(
         "apartment",
         "page_id",
         "card_pos",

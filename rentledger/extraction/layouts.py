@@ -1,43 +1,54 @@
 """Where each site layout keeps its listings.
 
-A reader turns parsed start pages into one row per listing with the texts as the site shows them. The ids,
-classes and headers named here are those of the sites' markup. To support a new layout, add it to
-``LAYOUTS`` and give it a rule in ``cleaning.rules``.
+Every layout is read in the same three steps: a page holds groups, such as tables or floor plans; a group has a
+heading and items; an item's cells and its heading give the texts of a listing. So the pages of all layouts are read
+in one pass. The ids, classes and headers named here are those of the sites' markup. To support a new layout, add it
+to ``LAYOUTS`` and give it a rule in ``cleaning.rules``.
 """
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentledger.cleaning.quotes import LINK, join_by_link
-from rentledger.extraction.pages import link_targets, parsed
+from rentledger.cleaning.quotes import join_by_link
+from rentledger.extraction.pages import linked_pages, parsed
 from rentledger.functions.markup import Node, data_rows, each, first, lines, link, table_headers, text
-from rentledger.sources.workspace import fresh_folder, materialize
+from rentledger.sources.workspace import materialize
 
 PAGE_COLUMNS = ("apartment", "layout", "page_id", "run_id", "retrieved")
 TEXT_COLUMNS = ("unit", "plan", "bedrooms", "baths", "sqft", "rent", "available", "href")
 
 
-def _listings(rows: DataFrame, skipped: Column | None = None, **texts: Column) -> DataFrame:
-    """The common shape of raw listings. ``skipped`` marks blocks too incomplete to count as a listing."""
-    missing = F.lit(None).cast("string")
-    return rows.select(
-        *PAGE_COLUMNS,
-        *(texts.get(name, missing).alias(name) for name in TEXT_COLUMNS),
-        (F.lit(False) if skipped is None else skipped).alias("skipped"),
-    )
+class Layout:
+    """How to read the pages of one kind of site."""
 
+    headers: tuple[str, ...] = ()
+    """The headers that the tables on its start pages should have."""
 
-def _table_rows(parents: DataFrame, table: Column) -> DataFrame:
-    """One row per data row of each parent's table, with its ``cells`` and the table's ``headers``."""
-    return (
-        parents.withColumn("table", table)
-        .withColumn("headers", table_headers("table"))
-        .withColumn("cells", F.explode(data_rows("table")))
-    )
+    def groups(self, page: Node) -> Column:
+        """The parts of a page whose listings share a heading."""
+        raise NotImplementedError
+
+    def blocks(self, page: Node) -> Column:
+        """A page's repeated top-level blocks. A page without any was captured empty."""
+        return self.groups(page)
+
+    def heading(self, group: Node) -> Column | None:
+        """The texts that hold for all listings of a group."""
+        return None
+
+    def table(self, group: Node) -> Column | None:
+        """A group's table of listings, whose first row gives the column ``headers``."""
+        return None
+
+    def items(self, group: Node) -> Column:
+        """The ``cells`` of each listing of a group; unless stated otherwise, those of the rows of its table."""
+        return data_rows("table")
+
+    def texts(self) -> dict[str, Column]:
+        """A listing's texts as the site shows them. ``skipped`` marks an item too incomplete to count."""
+        raise NotImplementedError
 
 
 def _cell(header: str) -> Column:
@@ -52,240 +63,233 @@ def _whole_row() -> Column:
     return F.array_join("cells", "")
 
 
+def _from_heading(*names: str) -> dict[str, Column]:
+    return {name: F.get("heading", at) for at, name in enumerate(names)}
+
+
 def _rooms(line: Column, separator: str) -> dict[str, Column]:
     """Bedrooms and baths from a line of exactly two pieces; both null otherwise."""
     pieces = F.split(line, f"[{separator}]")
     return {name: F.when(F.size(pieces) == 2, F.get(pieces, at)) for at, name in enumerate(("bedrooms", "baths"))}
 
 
-def _availability_table(page: Node) -> Column:
-    return first(page, id="availability-table")
+class _SingleTable(Layout):
+    headers = ("Apt#", "Plan", "Beds", "Baths", "Size", "Starting at", "Available")
 
+    def groups(self, page: Node) -> Column:
+        return F.array(first(page, id="availability-table"))
 
-def _read_availability_table(pages: DataFrame) -> DataFrame:
-    return _listings(
-        _table_rows(pages, _availability_table("page")),
-        unit=_cell("Apt#"),
-        plan=_cell("Plan"),
-        bedrooms=_cell("Beds"),
-        baths=_cell("Baths"),
-        sqft=_cell("Size"),
-        rent=_cell("Starting at"),
-        available=_cell("Available"),
-        href=F.when(F.col("layout") == "link_table", link(_last_cell(), -1, "url")),
-    )
+    def blocks(self, page: Node) -> Column:
+        return data_rows(self.groups(page)[0])
 
+    def table(self, group: Column) -> Column:
+        return group
 
-def _unit_lists(page: Node) -> Column:
-    return each(page, cls="units-list")
+    def texts(self) -> dict[str, Column]:
+        href = F.when(F.col("layout") == "link_table", link(_last_cell(), -1, "url"))
+        return dict(zip(TEXT_COLUMNS, [*map(_cell, self.headers), href]))
 
 
-def _read_unit_blocks(pages: DataFrame) -> DataFrame:
-    items = (
-        pages.withColumn("block", F.explode(_unit_lists("page")))
-        .withColumn("plan", text(first("block", "h3")))
-        .withColumn("item", F.explode(each(first("block", cls="table-body"), cls="unit-item")))
-        .withColumn("columns", each("item", cls="col-2"))
-        .withColumns({"unit": text(first(F.get("columns", 0), "span")), "href": link("item", -1, "url")})
-    )
-    return _listings(
-        items,
-        skipped=F.isnull("plan") | F.isnull("unit") | F.isnull("href") | (F.size("columns") < 4),
-        unit=F.col("unit"),
-        plan=F.col("plan"),
-        sqft=text(F.get("columns", 1)),
-        rent=text(F.get("columns", 2)),
-        available=text(F.get("columns", 3)),
-        href=F.col("href"),
-    )
+class _UnitBlocks(Layout):
+    def groups(self, page: Node) -> Column:
+        return each(page, cls="units-list")
 
+    def heading(self, group: Node) -> Column:
+        return F.array(text(first(group, "h3")))
 
-def _plan_sections(page: Node) -> Column:
-    return each(page, cls="floorplan-section")
+    def items(self, group: Node) -> Column:
+        """Each item's link, followed by its columns."""
+        items = each(first(group, cls="table-body"), cls="unit-item")
+        return F.transform(items, lambda item: F.concat(F.array(link(item, -1, "url")), each(item, cls="col-2")))
 
+    def texts(self) -> dict[str, Column]:
+        plan, href, unit = F.get("heading", 0), F.get("cells", 0), text(first(F.get("cells", 1), "span"))
+        skipped = plan.isNull() | unit.isNull() | href.isNull() | (F.size("cells") < 5)
+        others = {name: text(F.get("cells", at)) for at, name in enumerate(("sqft", "rent", "available"), 2)}
+        return {"unit": unit, "plan": plan, "href": href, "skipped": skipped, **others}
 
-def _section_table(section: Node) -> Column:
-    return first(section, "table")
 
+class _PlanSections(Layout):
+    headers = ("Apartment", "Sq. Ft.", "Rent", "Action")
 
-def _read_plan_sections(pages: DataFrame) -> DataFrame:
-    sections = pages.withColumn("section", F.explode(_plan_sections("page")))
-    sections = sections.withColumn("heading", lines(first("section", cls="col-lg-8")))
-    return _listings(
-        _table_rows(sections, _section_table("section")),
-        unit=_cell("Apartment"),
-        plan=F.get("heading", 0),
-        **_rooms(F.try_element_at("heading", F.lit(-1)), "|"),
-        sqft=_cell("Sq. Ft."),
-        rent=_cell("Rent"),
-        href=link(_whole_row(), 1, "url"),
-    )
+    def groups(self, page: Node) -> Column:
+        return each(page, cls="floorplan-section")
 
+    def heading(self, group: Node) -> Column:
+        return lines(first(group, cls="col-lg-8"))
 
-def _unit_cards(page: Node) -> Column:
-    return each(page, "div", cls="availabilities-list__item")
+    def table(self, group: Node) -> Column:
+        return first(group, "table")
 
+    def texts(self) -> dict[str, Column]:
+        return {
+            **_from_heading("plan"),
+            **_rooms(F.try_element_at("heading", F.lit(-1)), "|"),
+            "unit": _cell("Apartment"),
+            "sqft": _cell("Sq. Ft."),
+            "rent": _cell("Rent"),
+            "href": link(_whole_row(), 1, "url"),
+        }
 
-def _read_unit_cards(pages: DataFrame) -> DataFrame:
-    return _listings(
-        pages.withColumn("card", F.explode(_unit_cards("page"))),
-        unit=text(first("card", cls="cell--unit")),
-        **_rooms(text(first("card", cls="cell--bet")), "/"),
-        sqft=text(first("card", cls="cell--size")),
-        rent=text(first("card", cls="cell--minRent")),
-        available=text(first("card", cls="cell--viewAvailability")),
-    )
 
+class _UnitCards(Layout):
+    def groups(self, page: Node) -> Column:
+        return each(page, "div", cls="availabilities-list__item")
 
-def _dialogs(page: Node) -> Column:
-    return each(page, "div", cls="availability-mdl")
+    def heading(self, group: Node) -> Column:
+        return F.array(text(first(group, cls="cell--bet")))
 
+    def items(self, group: Node) -> Column:
+        return F.array(F.array(group))
 
-def _dialog_table(dialog: Node) -> Column:
-    return first(first(dialog, cls="availability-mdl__table"), "table")
+    def texts(self) -> dict[str, Column]:
+        classes = {"unit": "unit", "sqft": "size", "rent": "minRent", "available": "viewAvailability"}
+        cells = {name: text(first(_last_cell(), cls=f"cell--{suffix}")) for name, suffix in classes.items()}
+        return cells | _rooms(F.get("heading", 0), "/")
 
 
-def _read_plan_modals(pages: DataFrame) -> DataFrame:
-    dialogs = (
-        pages.withColumn("dialog", F.explode(_dialogs("page")))
-        .withColumn("header", first("dialog", cls="availability-mdl__header"))
-        .withColumns({"plan": text(first("header", "h5")), "facts": F.transform(each("header", "p"), text)})
-    )
-    return _listings(
-        _table_rows(dialogs, _dialog_table("dialog")),
-        unit=_cell("Unit"),
-        plan=F.col("plan"),
-        bedrooms=F.get("facts", 0),
-        baths=F.get("facts", 1),
-        sqft=F.get("facts", 2),
-        rent=_cell("Rent"),
-        available=_cell("Date Available"),
-        href=link(_whole_row(), 1, "url"),
-    )
+class _PlanDialogs(Layout):
+    headers = ("Unit", "Rent", "Date Available", "View")
 
+    def groups(self, page: Node) -> Column:
+        return each(page, "div", cls="availability-mdl")
 
-def _plan_cards(page: Node) -> Column:
-    return each(first(page, id="floorplans-container"), cls="fp-container")
+    def heading(self, group: Node) -> Column:
+        header = first(group, cls="availability-mdl__header")
+        return F.transform(F.concat(F.array(first(header, "h5")), each(header, "p")), text)
 
+    def table(self, group: Node) -> Column:
+        return first(first(group, cls="availability-mdl__table"), "table")
 
-def plan_cards(pages: DataFrame) -> DataFrame:
-    """One row per floor-plan card of parsed index pages: its ``header`` lines, ``href`` and whether to ``follow``.
+    def texts(self) -> dict[str, Column]:
+        return {
+            **_from_heading("plan", "bedrooms", "baths", "sqft"),
+            "unit": _cell("Unit"),
+            "rent": _cell("Rent"),
+            "available": _cell("Date Available"),
+            "href": link(_whole_row(), 1, "url"),
+        }
 
-    Links that leave the site's plan pages, or open a contact form, are not followed.
-    """
-    is_index = F.col("layout") == "plan_index"
-    href = F.when(is_index, link("body", -2, "url")).otherwise(link(first("body", cls="my-2"), 1, "url"))
-    stays_on_site = F.col("href").contains(F.concat("url", F.lit("/")))
-    follow = F.when(is_index, stays_on_site).otherwise(~F.col("href").contains("ContactModal"))
-    return (
-        pages.select(*PAGE_COLUMNS, "url", F.posexplode(_plan_cards("page")).alias("index", "card"))
-        .withColumn("body", first("card", cls="card-body"))
-        .withColumn("href", href)
-        .select(
-            *PAGE_COLUMNS,
-            (F.col("index") + 1).alias("card_pos"),
-            lines(first("card", cls="card-header")).alias("header"),
-            "href",
-            F.coalesce(follow, F.lit(False)).alias("follow"),
-        )
-    )
 
+class _PlanCards(Layout):
+    """An index of floor plans. Its items are not listings yet, but links to plan pages."""
 
-def _read_plan_pages(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """The listings on the plan pages that cards lead to, once per card.
+    def groups(self, page: Node) -> Column:
+        return each(first(page, id="floorplans-container"), cls="fp-container")
 
-    The wanted captures are found by address alone, so that each is parsed once however many cards share it.
-    """
-    cards = materialize(plan_cards(pages).select(*PAGE_COLUMNS, "href", "follow")).where("follow")
-    targets = link_targets(site_pages.drop("html")).join(cards.select(*LINK).distinct(), list(LINK), "semi")
-    sections = (
-        parsed(site_pages.join(targets, "page_id", "semi"))
-        .withColumn("section", first("page", cls="floorplan-section"))
-        .withColumns({"plan": text(first("section", "h2")), "rooms": F.slice(each("section", "span"), 1, 2)})
-    )
-    texts = {
-        "unit": _cell("Apartment"),
-        "plan": F.col("plan"),
-        "bedrooms": text(F.get("rooms", 0)),
-        "baths": text(F.get("rooms", 1)),
-        "sqft": _cell("Sq. Ft."),
-        "rent": _cell("Rent"),
-        "available": _cell("Date Available"),
-        "href": link(_last_cell(), 1, "url"),
-    }
-    rows = _table_rows(sections, first(first("section", cls="table-responsive"), "table")).select(
-        "run_id",
-        F.col("url").alias("href"),
-        F.struct(*(column.alias(name) for name, column in texts.items())).alias("listing"),
-    )
-    return _listings(join_by_link(cards, rows, "inner"), **{name: F.col(f"listing.{name}") for name in texts})
+    def items(self, group: Node) -> Column:
+        return F.array(F.array(self.plan_link(group)))
 
+    def texts(self) -> dict[str, Column]:
+        return {"href": F.when(self.follows(_last_cell()), _last_cell())}
 
-@dataclass(frozen=True)
-class Layout:
-    """How to read the start pages of one kind of site."""
+    @staticmethod
+    def plan_link(card: Node) -> Column:
+        body = first(card, cls="card-body")
+        button = link(first(body, cls="my-2"), 1, "url")
+        return F.when(F.col("layout") == "plan_index", link(body, -2, "url")).otherwise(button)
 
-    blocks: Callable[[Node], Column]
-    """A page's repeated top-level blocks. A page without any was captured empty."""
+    @staticmethod
+    def follows(href: Column) -> Column:
+        """Links that leave the site's plan pages, or open a contact form, are not followed."""
+        stays_on_site = href.contains(F.concat("url", F.lit("/")))
+        return F.when(F.col("layout") == "plan_index", stays_on_site).otherwise(~href.contains("ContactModal"))
 
-    read: Callable[[DataFrame], DataFrame] | None
-    """Turns start pages into listings; None where these lie on plan pages that the start page links to."""
 
-    tables: Callable[[Node], Column] | None = None
-    """A page's listing tables."""
+class _PlanPage(Layout):
+    def groups(self, page: Node) -> Column:
+        return F.array(first(page, cls="floorplan-section"))
 
-    headers: tuple[str, ...] = ()
-    """The headers that these tables should have."""
+    def heading(self, group: Node) -> Column:
+        return F.transform(F.concat(F.array(first(group, "h2")), F.slice(each(group, "span"), 1, 2)), text)
+
+    def table(self, group: Node) -> Column:
+        return first(first(group, cls="table-responsive"), "table")
 
+    def texts(self) -> dict[str, Column]:
+        return {
+            **_from_heading("plan", "bedrooms", "baths"),
+            "unit": _cell("Apartment"),
+            "sqft": _cell("Sq. Ft."),
+            "rent": _cell("Rent"),
+            "available": _cell("Date Available"),
+            "href": link(_last_cell(), 1, "url"),
+        }
 
-_SINGLE_TABLE = Layout(
-    blocks=lambda page: data_rows(_availability_table(page)),
-    read=_read_availability_table,
-    tables=lambda page: F.array(_availability_table(page)),
-    headers=("Apt#", "Plan", "Beds", "Baths", "Size", "Starting at", "Available"),
-)
-_PLAN_CARDS = Layout(blocks=_plan_cards, read=None)
+
+_SINGLE_TABLE, _PLAN_CARDS = _SingleTable(), _PlanCards()
 
 LAYOUTS: Mapping[str, Layout] = {
     "price_table": _SINGLE_TABLE,
     "link_table": _SINGLE_TABLE,
-    "unit_blocks": Layout(blocks=_unit_lists, read=_read_unit_blocks),
-    "plan_sections": Layout(
-        blocks=_plan_sections,
-        read=_read_plan_sections,
-        tables=lambda page: F.transform(_plan_sections(page), _section_table),
-        headers=("Apartment", "Sq. Ft.", "Rent", "Action"),
-    ),
+    "unit_blocks": _UnitBlocks(),
+    "plan_sections": _PlanSections(),
     "plan_index": _PLAN_CARDS,
     "plan_buttons": _PLAN_CARDS,
-    "unit_cards": Layout(blocks=_unit_cards, read=_read_unit_cards),
-    "plan_modals": Layout(
-        blocks=_dialogs,
-        read=_read_plan_modals,
-        tables=lambda page: F.transform(_dialogs(page), _dialog_table),
-        headers=("Unit", "Rent", "Date Available", "View"),
-    ),
+    "unit_cards": _UnitCards(),
+    "plan_modals": _PlanDialogs(),
 }
 
 PLAN_PAGE_LAYOUTS = tuple(name for name, layout in LAYOUTS.items() if layout is _PLAN_CARDS)
 
 
+def plan_cards(pages: DataFrame) -> DataFrame:
+    """One row per floor-plan card of parsed index pages: its ``header`` lines, ``href`` and whether to ``follow``."""
+    return (
+        pages.select(*PAGE_COLUMNS, "url", F.posexplode(_PLAN_CARDS.groups("page")).alias("index", "card"))
+        .withColumn("href", _PLAN_CARDS.plan_link("card"))
+        .select(
+            *PAGE_COLUMNS,
+            (F.col("index") + 1).alias("card_pos"),
+            lines(first("card", cls="card-header")).alias("header"),
+            "href",
+            F.coalesce(_PLAN_CARDS.follows(F.col("href")), F.lit(False)).alias("follow"),
+        )
+    )
+
+
 def read_listings(pages: DataFrame, site_pages: DataFrame, layouts: Collection[str]) -> DataFrame:
-    """The raw listings of start pages that have the given layouts. ``site_pages`` supplies the plan pages."""
-    readers: dict[Layout, list[str]] = {}
-    for name in layouts:
-        readers.setdefault(LAYOUTS[name], []).append(name)
-    if len(readers) > 1:
-        pages = _filed_by_layout(pages)
-    found = []
-    for layout, names in readers.items():
-        own = parsed(pages.where(F.col("layout").isin(names)))
-        found.append(layout.read(own) if layout.read else _read_plan_pages(own, site_pages))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _filed_by_layout(pages: DataFrame) -> DataFrame:
-    """Sort pages into one folder per layout, so that each reader scans its own instead of all captures."""
-    folder = fresh_folder(pages.sparkSession, "start-pages")
-    pages.write.partitionBy("layout").parquet(folder)
-    return pages.sparkSession.read.schema(pages.schema).parquet(folder)
+    """The raw listings of start pages, which all have one of the ``layouts``.
+
+    ``site_pages`` supplies the plan pages. Each is parsed once, and gives its listings to every card that leads to it.
+    """
+    rows = _read(pages, {name: LAYOUTS[name] for name in layouts}, PAGE_COLUMNS)
+    if set(layouts).isdisjoint(PLAN_PAGE_LAYOUTS):
+        return rows
+    rows, is_card = materialize(rows), F.col("layout").isin(*PLAN_PAGE_LAYOUTS)
+    cards = rows.where(is_card & F.isnotnull("href")).select(*PAGE_COLUMNS, "href")
+    on_plan_pages = _read(linked_pages(site_pages, cards), {"plan_page": _PlanPage()}, ["run_id", "url"]).select(
+        "run_id", F.col("url").alias("href"), F.struct(*TEXT_COLUMNS, "skipped").alias("listing")
+    )
+    followed = join_by_link(cards, on_plan_pages, ["page_id"], "inner").select(*PAGE_COLUMNS, "listing.*")
+    return rows.where(~is_card).unionByName(followed)
+
+
+def _read(pages: DataFrame, layouts: Mapping[str, Layout], kept: Sequence[str]) -> DataFrame:
+    """One row per item, with the ``kept`` columns of its page, the ``TEXT_COLUMNS`` and ``skipped``."""
+    names: dict[Layout, list[str]] = {}
+    for name, layout in layouts.items():
+        names.setdefault(layout, []).append(name)
+
+    def by_layout(part: Callable[[Layout], Column | None], kind: str) -> Column:
+        chosen = F.lit(None).cast(kind)
+        for layout, own in names.items():
+            if (value := part(layout)) is not None:
+                chosen = F.when(F.col("layout").isin(own), value).otherwise(chosen) if len(names) > 1 else value
+        return chosen
+
+    group, texts = F.col("group"), {layout: layout.texts() for layout in names}
+    skipped = by_layout(lambda layout: texts[layout].get("skipped"), "boolean")
+    return (
+        parsed(pages)
+        .withColumn("group", F.explode(by_layout(lambda layout: layout.groups("page"), "array<string>")))
+        .withColumn("heading", by_layout(lambda layout: layout.heading(group), "array<string>"))
+        .withColumn("table", by_layout(lambda layout: layout.table(group), "string"))
+        .withColumn("headers", table_headers("table"))
+        .withColumn("cells", F.explode(by_layout(lambda layout: layout.items(group), "array<array<string>>")))
+        .select(
+            *kept,
+            *(by_layout(lambda layout: texts[layout].get(name), "string").alias(name) for name in TEXT_COLUMNS),
+            F.coalesce(skipped, F.lit(False)).alias("skipped"),
+        )
+    )

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.cleaning.quotes import join_by_link
-from rentledger.extraction.pages import link_targets, parsed
+from rentledger.extraction.pages import link_targets, linked_pages, parsed
 from rentledger.functions.markup import attribute, descend, first, is_present, lines, text
 from rentledger.functions.text import without
+from rentledger.sources.workspace import materialize
 
 # Where a flip card shows the rent: the children to step through, each with its position if that is fixed.
 _CARD_RENT_PATH = (("div", None), ("div", 1), ("div", 2), ("div", 1), ("div", None), ("span", 1))
 
 
 def lease_terms(lease_pages: DataFrame) -> DataFrame:
-    """Per run and link, what its page says: ``terms_date`` and ``terms_rent``, or ``card_rent``.
+    """What each page says: ``terms_date`` and ``terms_rent``, or ``card_rent``.
 
     A terms form that lacks a part, or whose pricing is a single line such as "Call us", yields neither value.
     """
@@ -25,23 +26,21 @@ def lease_terms(lease_pages: DataFrame) -> DataFrame:
         .withColumn("pricing_lines", lines("pricing"))
     )
     complete = is_present("date_input") & is_present("pricing") & (F.size("pricing_lines") != 1)
-    return link_targets(
-        parts.select(
-            "run_id",
-            "url",
-            "retrieved",
-            "page_id",
-            F.when(is_present("terms"), "terms").when(is_present("card"), "card").otherwise("none").alias("form"),
-            F.when(complete, attribute("date_input", "value")).alias("terms_date"),
-            F.when(complete, F.get("pricing_lines", 1)).alias("terms_rent"),
-            without(text(descend("card", _CARD_RENT_PATH)), "$", ",").alias("card_rent"),
-        )
+    return parts.select(
+        "run_id",
+        "url",
+        "retrieved",
+        "page_id",
+        F.when(is_present("terms"), "terms").when(is_present("card"), "card").otherwise("none").alias("form"),
+        F.when(complete, attribute("date_input", "value")).alias("terms_date"),
+        F.when(complete, F.get("pricing_lines", 1)).alias("terms_rent"),
+        without(text(descend("card", _CARD_RENT_PATH)), "$", ",").alias("card_rent"),
     )
 
 
 def lease_details(lease_pages: DataFrame) -> DataFrame:
     """Per run and link, the page's ``form`` with the ``availability`` and ``rent`` that it shows."""
-    return lease_terms(lease_pages).select(
+    return link_targets(lease_terms(lease_pages)).select(
         "run_id",
         "href",
         "page_id",
@@ -53,10 +52,13 @@ def lease_details(lease_pages: DataFrame) -> DataFrame:
 
 def with_lease_pages(listings: DataFrame, lease_pages: DataFrame) -> DataFrame:
     """Add ``lease_availability`` and ``lease_rent`` from each listing's lease page; null without one."""
-    terms = lease_terms(lease_pages).select("run_id", "href", "terms_date", "terms_rent", "card_rent")
+    listings = materialize(listings)
+    terms = lease_terms(linked_pages(lease_pages, listings)).select(
+        "run_id", F.col("url").alias("href"), "terms_date", "terms_rent", "card_rent"
+    )
     rent = F.when(F.col("layout") == "unit_blocks", F.col("card_rent")).otherwise(F.col("terms_rent"))
     return (
-        join_by_link(listings, terms)
+        join_by_link(listings, terms, ["page_id", "unit"])
         .withColumns({"lease_availability": F.col("terms_date"), "lease_rent": rent})
         .drop("terms_date", "terms_rent", "card_rent")
     )

@@ -31,16 +31,18 @@ def start_pages(site_pages: DataFrame, sites: DataFrame) -> DataFrame:
     return salted_join(site_pages, addresses, ["url"], ["page_id"])
 
 
-def of_same_runs(linked_pages: DataFrame, pages: DataFrame) -> DataFrame:
-    """The linked pages from the runs of ``pages``. No link leads to the others, so they need not be parsed."""
-    return salted_join(linked_pages, pages.select("run_id").distinct(), ["run_id"], ["page_id"], "semi")
-
-
 def link_targets(pages: DataFrame) -> DataFrame:
     """One row per run and ``href``: the newest capture of that address, even if it is broken."""
     return latest_per_key(pages.withColumnRenamed("url", "href"), ["run_id", "href"], NEWEST_PAGE)
 
 
+def linked_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """The pages that the links lead to. They are found by address alone, so no other page has to be parsed."""
+    link = ["run_id", "href"]
+    targets = link_targets(pages.drop("html")).join(links.select(*link).distinct(), link, "semi")
+    return pages.join(targets, "page_id", "semi")
+
+
 def with_buildings(catalog: DataFrame, site_pages: DataFrame, feed_pages: DataFrame) -> DataFrame:
     """Every page with each building that it belongs to, or once with none.
 

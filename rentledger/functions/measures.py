@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNIT = ("apartment", "unit")
@@ -17,21 +17,22 @@ def capture_day() -> Column:
     return F.col("retrieved").cast("date")
 
 
-def captured_on(*days: date) -> Column:
-    """True for the rows of these days. The range around them is what reaches the Parquet scan."""
-    if not days:
-        return F.lit(False)
-    return ~captured_before(min(days)) & captured_up_to(max(days)) & capture_day().isin(*days)
-
+def captured_between(rows: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The rows from one day through another. A stored history reads only these days' files."""
+    name, kind = ("retrieved_date", "date") if "retrieved_date" in rows.columns else ("retrieved", "timestamp_ntz")
+    if first:
+        rows = rows.where(F.col(name) >= F.lit(str(first)).cast(kind))
+    if last:
+        rows = rows.where(F.col(name) < F.lit(str(last + timedelta(days=1))).cast(kind))
+    return rows
 
-def captured_up_to(day: date) -> Column:
-    """True for the rows captured before the day ended."""
-    return captured_before(day + timedelta(days=1))
 
-
-def captured_before(day: date) -> Column:
-    """True for the rows captured before the day began."""
-    return F.col("retrieved") < F.lit(day.isoformat()).cast("timestamp_ntz")
+def captured_on(rows: DataFrame, *days: date) -> DataFrame:
+    """The rows of these days. A stored history reads only their files, and any other scan gets their range."""
+    if not days:
+        return rows.where(F.lit(False))
+    day = F.col("retrieved_date") if "retrieved_date" in rows.columns else capture_day()
+    return captured_between(rows, min(days), max(days)).where(day.isin(*days))
 
 
 def known_rent() -> Column:

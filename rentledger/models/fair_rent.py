@@ -5,7 +5,7 @@ learned from differences within buildings, so there is no feature per building a
 A building's level is its median residual; an unseen building gets the median level of the others.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.analytics.snapshots import LOAD_ORDER
-from rentledger.functions.measures import UNIT, captured_before, clamped, is_offer
+from rentledger.functions.measures import UNIT, captured_between, clamped, is_offer
 from rentledger.operators.joins import salted_join
 from rentledger.operators.medians import mean_and_median, overall_median
 from rentledger.sources.workspace import materialize
@@ -64,9 +64,10 @@ def predict_rents(training_rows: DataFrame, units: DataFrame) -> DataFrame:
 def price_new_units(history: DataFrame, cutoff: date) -> DataFrame:
     """The units first seen on or after the cutoff, with their first asking rent and what earlier rows predict."""
     first_offer = F.min(F.struct(*LOAD_ORDER, *_DESCRIPTION, "rent"))
-    earlier = history.where(captured_before(cutoff))
+    earlier = captured_between(history, last=cutoff - timedelta(days=1))
     new_units = (
-        history.where(~captured_before(cutoff) & is_offer())
+        captured_between(history, first=cutoff)
+        .where(is_offer())
         .groupBy(*UNIT)
         .agg(first_offer.alias("offer"))
         .join(earlier.select(*UNIT).distinct(), list(UNIT), "anti")

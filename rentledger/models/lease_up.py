@@ -1,7 +1,7 @@
 """The chance that a listed unit is off the market within two weeks, as a gauge of demand.
 
 A unit listed on some day is *gone* if its building is collected in the second week after that day, but no
-longer shows it. A logistic regression learns this from earlier days whose second week ended by the cutoff.
+longer shows it. A logistic regression learns this from all days whose second week ended by the cutoff.
 """
 
 from datetime import date, timedelta
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentledger.analytics.lifecycle import churn
 from rentledger.analytics.snapshots import by_day, one_per_unit_and_day
-from rentledger.functions.measures import UNIT, captured_on, captured_up_to, clamped, is_offer, rent_per_sqft
+from rentledger.functions.measures import UNIT, captured_between, clamped, is_offer, rent_per_sqft
 from rentledger.operators.joins import salted_join
 from rentledger.operators.medians import mean_and_median
 from rentledger.sources.workspace import materialize
@@ -21,7 +21,6 @@ from rentledger.sources.workspace import materialize
 SECOND_WEEK = (8, 14)
 """The first and last day, counted from a listing's day, on which its absence means that it is gone."""
 
-_TRAINING_WEEKS = 8
 _RIDGE = 1e-3
 # A building's rate of departures starts from 3 in 90 listed days, which steadies it for small buildings.
 _PRIOR_DEPARTURES, _PRIOR_UNIT_DAYS = 3, 90
@@ -41,10 +40,11 @@ def _features() -> Column:
     return F.array(days_until_free, F.log1p(days_listed), F.log("turnover"), premium, F.log(size), beds)
 
 
-def _examples(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
-    """The units listed on these days, with ``features`` from rows up to the cutoff and whether they were ``gone``."""
-    past = by_day(history.where(captured_up_to(cutoff)))
-    listed = one_per_unit_and_day(past.where(captured_on(*days)), "beds", "sqft", "rent", "available_date")
+def _examples(history: DataFrame, cutoff: date) -> DataFrame:
+    """Each unit on the cutoff and on every day to learn from, with its ``features`` and whether it was ``gone``."""
+    past = by_day(captured_between(history, last=cutoff))
+    wanted = (F.col("day") == cutoff) | (F.col("day") <= cutoff - timedelta(days=SECOND_WEEK[1]))
+    listed = one_per_unit_and_day(past.where(wanted), "beds", "sqft", "rent", "available_date")
     units = by_day(history).groupBy(*UNIT).agg(F.collect_set("day").alias("listed_days"))
     buildings = by_day(history).groupBy("apartment").agg(F.collect_set("day").alias("collected_days"))
 
@@ -53,7 +53,7 @@ def _examples(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
     visits = (
         churn(past)
         .withColumn("turnover", turnover)
-        .where(F.col("day").isin(days))
+        .where(wanted)
         .join(buildings, "apartment")
         .select("apartment", "day", "turnover", (_count_days("collected_days", *SECOND_WEEK) > 0).alias("revisited"))
     )
@@ -68,8 +68,7 @@ def _examples(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
 
 def lease_up_chances(history: DataFrame, cutoff: date) -> DataFrame:
     """For each unit listed on the cutoff day, the ``probability`` of being gone, and ``gone`` where it is known."""
-    training_days = [cutoff - timedelta(days=SECOND_WEEK[1], weeks=weeks) for weeks in range(_TRAINING_WEEKS)]
-    examples = materialize(_examples(history, cutoff, [cutoff, *training_days]))
+    examples = materialize(_examples(history, cutoff))
     current = examples.where(F.col("day") == cutoff)
     training = examples.where((F.col("day") < cutoff) & F.isnotnull("gone"))
 

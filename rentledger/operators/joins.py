@@ -1,6 +1,8 @@
 """Joins of many rows to a table of per-key values, where one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +21,16 @@ def salted_join(
     """Join ``rows`` to ``lookup`` (inner, left, semi or anti) with each key's rows dealt over ``salts`` tasks.
 
     The salt is a hash of the ``spread_by`` columns, so a retried task deals its rows the same way. Nothing
-    is broadcast by force: Spark does that itself when it finds the lookup small.
+    is broadcast by force: Spark does that itself when it finds the lookup small. Rows with a null key match
+    nothing, so they are dealt over all tasks.
 
     The salt also gives the lookup a shuffle of its own. Adaptive execution can split an oversized partition
     further only if both sides come straight from a shuffle, which is not so for a lookup that was just
     aggregated by the join keys. ``salts=1`` has that effect alone, for lookups too large to copy.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    salt = F.pmod(F.hash(*spread_by), F.lit(salts))
+    if how in ("left", "anti"):
+        salt = F.when(reduce(or_, map(F.isnull, keys)), F.hash(*spread_by)).otherwise(salt)
+    dealt = rows.withColumn("_salt", salt)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

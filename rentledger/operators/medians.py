@@ -1,9 +1,8 @@
 """Exact medians that never bring a whole group to one task.
 
 Spark's ``median`` keeps all of a group's distinct values in one buffer. Here equal values are counted before
-the shuffle, and a running total over the counts finds the middle ranks. That is enough for prices, which
-take few different values however many rows there are. Where a check finds many, the values are first summed
-in narrow bands, and only those in the one or two middle bands are kept apart.
+the shuffle, and the counts are summed in narrow bands. A running total over the bands finds the one or two that hold
+the middle ranks, and only their values are kept apart for a second running total.
 """
 
 from collections.abc import Sequence
@@ -11,35 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_VALUES_PER_TASK = 250_000
-
 # A band is about 0.4% wide: rents fill some hundreds of bands, and all finite doubles fewer than 400,000.
 _BANDS_PER_LOG_UNIT = 256
 
 
-def mean_and_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    weight: str | None = None,
-    drawn_from: DataFrame | None = None,
-) -> DataFrame:
+def mean_and_median(rows: DataFrame, keys: Sequence[str], value: Column, weight: str | None = None) -> DataFrame:
     """Per group: its ``rows``, how many have a ``known`` value, and the ``mean`` and exact ``median`` of these.
 
     Null values are skipped, and a group without any other stays with null figures. Keys may be null.
-    ``weight`` names a column that says how many rows each input row stands for. The check on the number of
-    values runs at once; ``drawn_from`` can name a table with the same values that is cheaper to scan.
+    ``weight`` names a column that says how many rows each input row stands for.
     """
     histogram = (
         rows.groupBy(*keys, value.alias("_value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
         .withColumn("_sum", F.col("_value") * F.col("_rows"))
     )
-    (distinct_values,) = (rows if drawn_from is None else drawn_from).agg(F.approx_count_distinct(value, 0.2)).first()
-    if distinct_values > MAX_VALUES_PER_TASK:
-        histogram = _with_outer_bands_merged(histogram, keys)
     return (
-        _with_middle_marked(histogram, keys)
+        _with_middle_marked(_with_outer_bands_merged(histogram, keys), keys)
         .groupBy(*keys)
         .agg(
             F.sum("_rows").alias("rows"),

@@ -5,28 +5,39 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentledger.cleaning.rules import PAGE_RULES, SELF_CONTAINED_LAYOUTS, clean
+from rentledger.cleaning.rules import RULES, SELF_CONTAINED_LAYOUTS, clean
 from rentledger.cleaning.validation import accepted, is_loadable, rejected, validate
 from rentledger.extraction.layouts import LAYOUTS, PAGE_COLUMNS, read_listings
 from rentledger.extraction.leases import with_lease_pages
-from rentledger.extraction.pages import of_same_runs, sites_of, start_pages
+from rentledger.extraction.pages import sites_of, start_pages
 from rentledger.functions.measures import capture_day
+from rentledger.operators.joins import salted_join
+from rentledger.operators.latest import latest_per_key
 from rentledger.sources.csv_files import daily_files, with_daily_folders
-from rentledger.sources.history import History, Quarantine, days_of, with_origin
+from rentledger.sources.history import PAGE, History, Quarantine, with_origin
 from rentledger.sources.stored import StoredTable
 from rentledger.sources.workspace import materialize
 
 LOADED_LAYOUTS = tuple(name for name in LAYOUTS if name != "plan_modals")
 """The layouts collected by default. Sites with plan dialogs are only exported, as their lease dates are unusable."""
 
+_START_PAGE = ["apartment", "page_id"]
+
 
 def site_report(spark: SparkSession, output: str) -> StoredTable:
-    """One row per building and processed start page: the listings ``found`` there, and what became of them."""
+    """One row per building and processed start page: the listings ``found`` there, and what became of them.
+
+    ``run_pages`` is how many pages that it could link to had landed by then.
+    """
     schema = (
         "apartment string, layout string, page_id bigint, run_id bigint, retrieved timestamp_ntz, "
-        "found bigint, skipped bigint, quarantined bigint, loaded bigint, day date"
+        "found bigint, skipped bigint, quarantined bigint, loaded bigint, run_pages bigint, day date"
     )
-    return StoredTable(spark, f"{output}/site_report", schema, "day")
+
+    def most_complete(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*_START_PAGE, "day"], ["run_pages"])
+
+    return StoredTable(spark, f"{output}/site_report", schema, "day", resolve=most_complete)
 
 
 def validated_listings(
@@ -34,40 +45,68 @@ def validated_listings(
 ) -> DataFrame:
     """The listings of start pages, completed from the pages that they link to, cleaned and validated."""
     listings = read_listings(pages, site_pages, layouts)
-    if not set(layouts) <= set(SELF_CONTAINED_LAYOUTS):
-        listings = with_lease_pages(listings, of_same_runs(lease_pages, pages))
-    validated = validate(clean(listings, {layout: PAGE_RULES[layout] for layout in layouts}))
-    return with_origin(validated, "page", "page_id", "run_id").withColumn("source", F.col("layout"))
+    if _follow_links(layouts):
+        listings = with_lease_pages(listings, lease_pages)
+    validated = validate(clean(listings, {layout: RULES[layout] for layout in layouts}))
+    return with_origin(validated, PAGE, "page_id", "run_id").withColumn("source", F.col("layout"))
 
 
 def collect_sites(
     catalog: DataFrame,
     site_pages: DataFrame,
     lease_pages: DataFrame,
-    output: str,
+    history: History,
     layouts: Collection[str] = LOADED_LAYOUTS,
-) -> History:
-    """Load the listings of all start pages that were not processed before, and return the history.
+) -> None:
+    """Load the listings of the start pages that are new, or whose run has gained pages since they were read.
+
+    So pages may land in any order: a late plan or lease page has its run read again, and the new rows take the
+    place of the earlier ones. A broken page or a bad listing is data here, not an error, so it costs no other row.
 
-    A broken page or a bad listing is data here, not an error, so it costs no other row. All listings enter
-    the history in one write, so no run is ever half visible. The report is written last and marks pages as
-    done. After a stop the steps before it run again, and each leaves out or replaces what it wrote before.
+    All listings enter the history in one write, so no run is ever half visible. The report is written last and
+    marks pages as done. After a stop the steps before it run again, and each replaces what it wrote before.
     """
-    spark = site_pages.sparkSession
-    history, report = History(spark, output), site_report(spark, output)
-    captured = start_pages(site_pages, sites_of(catalog, layouts)).withColumn("day", capture_day())
-    pages = report.not_yet_stored(captured, ["apartment", "page_id"])
-    if report.exists() and pages.isEmpty():
-        return history
+    spark, output = site_pages.sparkSession, history.output
+    report = site_report(spark, output)
+    due = materialize(_due_pages(sites_of(catalog, layouts), site_pages, lease_pages, layouts, report))
+    days, first_run, last_run = due.agg(F.collect_set("day"), F.min("run_id"), F.max("run_id")).first()
+    if not days:
+        return
 
+    # The range of runs lets the scans skip the files of earlier captures.
+    of_due_runs = F.col("run_id").between(first_run, last_run)
+    site_pages, lease_pages = site_pages.where(of_due_runs), lease_pages.where(of_due_runs)
+    pages = site_pages.join(due.select(*_START_PAGE, "layout"), "page_id")
     found = materialize(validated_listings(pages, layouts, site_pages, lease_pages))
-    listings = found.where(~F.col("skipped"))
-    history.append(accepted(listings))
-    Quarantine(spark, output).add(rejected(listings))
-    touched_days = history.read(days_of(listings))
-    daily_files(spark, f"{output}/listings_csv").replace_partitions(with_daily_folders(touched_days))
-    report.append(_outcomes(pages, found))
-    return history
+
+    listings, origins = found.where(~F.col("skipped")), with_origin(due, PAGE, "page_id")
+    history.supersede(accepted(listings), origins, days)
+    Quarantine(spark, output).supersede(rejected(listings), origins, days)
+    collected = with_daily_folders(history.read(days).where(F.col("origin") == PAGE))
+    daily_files(spark, f"{output}/listings_csv").replace_partitions(collected, days)
+    report.append(_outcomes(due, found))
+
+
+def _follow_links(layouts: Collection[str]) -> bool:
+    return not set(layouts) <= set(SELF_CONTAINED_LAYOUTS)
+
+
+def _due_pages(
+    sites: DataFrame, site_pages: DataFrame, lease_pages: DataFrame, layouts: Collection[str], report: StoredTable
+) -> DataFrame:
+    """The start pages to read, with their ``run_pages``. No HTML is touched to find them."""
+    pages = start_pages(site_pages, sites).select(*PAGE_COLUMNS, capture_day().alias("day"))
+    run_pages = F.lit(0)
+    if _follow_links(layouts):
+        landed = site_pages.select("run_id").union(lease_pages.select("run_id")).groupBy("run_id").count()
+        pages = salted_join(pages, landed, ["run_id"], ["page_id"])
+        run_pages = F.when(F.col("layout").isin(*SELF_CONTAINED_LAYOUTS), 0).otherwise(F.col("count"))
+    done = report.read().select(*_START_PAGE, F.col("run_pages").alias("read_with"))
+    return (
+        pages.withColumn("run_pages", run_pages)
+        .join(done, _START_PAGE, "left")
+        .where(F.isnull("read_with") | (F.col("run_pages") > F.col("read_with")))
+    )
 
 
 def _outcomes(pages: DataFrame, found: DataFrame) -> DataFrame:
@@ -77,5 +116,5 @@ def _outcomes(pages: DataFrame, found: DataFrame) -> DataFrame:
         "quarantined": F.count_if(~F.col("skipped") & ~is_loadable()),
         "loaded": F.count_if(~F.col("skipped") & is_loadable()),
     }
-    per_page = found.groupBy("apartment", "page_id").agg(*(count.alias(name) for name, count in counts.items()))
-    return pages.select(*PAGE_COLUMNS, "day").join(per_page, ["apartment", "page_id"], "left").fillna(0, list(counts))
+    per_page = found.groupBy(*_START_PAGE).agg(*(count.alias(name) for name, count in counts.items()))
+    return pages.join(per_page, _START_PAGE, "left").fillna(0, list(counts))

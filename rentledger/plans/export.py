@@ -1,4 +1,8 @@
-"""CSV exports. Each job returns its table of files, whose ``read`` gives the rows back with their types."""
+"""CSV exports.
+
+Each job returns its table of files, whose ``read`` gives the rows back with their types. For other readers, the
+file ``_CURRENT`` in an export's folder lists the files that have not been replaced.
+"""
 
 from datetime import date
 
@@ -9,7 +13,7 @@ from rentledger.analytics.snapshots import snapshot
 from rentledger.extraction.feed import FEED_COLUMNS, latest_good_pages, read_feed_pages, units_of
 from rentledger.extraction.layouts import read_listings
 from rentledger.extraction.leases import with_lease_pages
-from rentledger.extraction.pages import of_same_runs, sites_of, start_pages
+from rentledger.extraction.pages import sites_of, start_pages
 from rentledger.functions.measures import known_rent
 from rentledger.functions.text import folder_name, stripped
 from rentledger.plans.load import last_captures
@@ -45,7 +49,7 @@ def export_dialog_sites(catalog: DataFrame, site_pages: DataFrame, lease_pages:
     layouts = ["plan_modals"]
     pages = start_pages(site_pages, sites_of(catalog, layouts))
     listings = (
-        with_lease_pages(read_listings(pages, site_pages, layouts), of_same_runs(lease_pages, pages))
+        with_lease_pages(read_listings(pages, site_pages, layouts), lease_pages)
         .withColumnsRenamed({"rent": "listed_rent", "available": "date_available"})
         .withColumns({"bedrooms": stripped("bedrooms", "Bed"), "baths": stripped("baths", "Bath")})
     )
@@ -65,7 +69,7 @@ def export_feed(catalog: DataFrame, feed_pages: DataFrame, output: str) -> Store
 
     schema = ", ".join(f"{name} string" for name in ("feed_name", *FEED_COLUMNS, "feed"))
     files = StoredTable(catalog.sparkSession, f"{output}/feed_csv", schema, subfolder="feed", file_format=CSV)
-    visited = latest_good_pages(pages)
+    visited = latest_good_pages(pages, ["feed_name"])
     kept = files.read().drop("feed").join(visited, "feed_name", "anti")
     files.replace(units_of(visited, "feed_name").unionByName(kept).withColumn("feed", folder_name("feed_name")))
     return files

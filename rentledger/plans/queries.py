@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.analytics.sketches import distinct_units
+from rentledger.cleaning.normalize import normalize_raw
+from rentledger.cleaning.rules import RULES
 from rentledger.cleaning.validation import accepted, rejected
-from rentledger.defaults import AS_OF
-from rentledger.plans import export, load, reporting, website
+from rentledger.defaults import AS_OF, COLLECTED_AS_OF
+from rentledger.plans import backfill, export, load, reporting, website
 from rentledger.plans.collect import LOADED_LAYOUTS, collect_sites, site_report
-from rentledger.sources.history import History, Quarantine, days_of, read_history
+from rentledger.sources.history import STAGED, History, Quarantine, earlier_listings, read_history
 from rentledger.sources.inputs import LISTING_COLUMNS, read_catalog, read_pages, read_table
-from rentledger.sources.workspace import output_folder
+from rentledger.sources.workspace import materialize, output_folder
 
 
 def _captures(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -26,7 +28,8 @@ def _captures(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def _collected(spark: SparkSession, sf_dir: str, output: str | None, layouts: Collection[str]) -> DataFrame:
-    history = collect_sites(*_captures(spark, sf_dir), output_folder(spark, output), layouts)
+    history = History(spark, output_folder(spark, output), sf_dir)
+    collect_sites(*_captures(spark, sf_dir), history, layouts)
     return history.read().select(*LISTING_COLUMNS)
 
 
@@ -34,11 +37,15 @@ def _checked_staged(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load.check_staged(read_table(spark, sf_dir, "staged_listings"))
 
 
-def _start_history(listings: DataFrame, output: str) -> None:
-    """Import the existing history, unless an earlier run has."""
-    history = History(listings.sparkSession, output)
-    if not history.table.exists():
-        history.rebuild(listings)
+def _started_history(spark: SparkSession, sf_dir: str, output: str | None) -> History:
+    """The history below ``output``, with that of the input folder imported unless an earlier run has done so."""
+    history = History(spark, output_folder(spark, output), sf_dir)
+    of_inputs = History(spark, sf_dir).table
+    kept_elsewhere = of_inputs.root.path != history.table.root.path and of_inputs.exists()
+    earlier = read_history(spark, sf_dir) if kept_elsewhere else earlier_listings(spark, sf_dir)
+    if earlier is not None:
+        history.start_from(earlier)
+    return history
 
 
 def ingest_price_table_sites(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -84,8 +91,42 @@ def collect_all_sites(spark: SparkSession, sf_dir: str, output: str | None = Non
 def site_collection_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Collect any new pages, and show each start page's found, skipped, quarantined and loaded listings."""
     output = output_folder(spark, output)
-    collect_sites(*_captures(spark, sf_dir), output)
-    return site_report(spark, output).read().drop("day")
+    collect_all_sites(spark, sf_dir, output)
+    return site_report(spark, output).read().drop("day", "run_pages")
+
+
+def collect_and_analyze(
+    spark: SparkSession, sf_dir: str, output: str | None = None, as_of: date = COLLECTED_AS_OF
+) -> DataFrame:
+    """The whole daily routine: add captured pages to the history, then update the website and the market figures."""
+    history = _started_history(spark, sf_dir, output)
+    collect_sites(*_captures(spark, sf_dir), history)
+    website.CurrentListings(spark, history.output).follow(history.output)
+    return reporting.write_overview(history.read(), as_of, history.output)
+
+
+def ingest_aggregator_feed(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Fill the days that the history lacks from the aggregator's pages, under the buildings' own unit names."""
+    catalog, feed_pages = read_catalog(spark, sf_dir), read_pages(spark, sf_dir, "feed_pages")
+    loaded = backfill.load_feed(catalog, feed_pages, _started_history(spark, sf_dir, output))
+    return loaded.read().drop("page_id", "day")
+
+
+def import_site_csv_files(
+    spark: SparkSession, sf_dir: str, output: str | None = None, archive: str | None = None
+) -> DataFrame:
+    """Import a folder of per-site CSV files, without doubling the captures that the history holds."""
+    return backfill.import_site_files(archive or f"{sf_dir}/site_csv", _started_history(spark, sf_dir, output))
+
+
+def reload_repaired_listings(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Load quarantined staged and raw listings again after repairs, and show what still fails."""
+    tables = ("raw_listings", "lease_quotes", "listing_repairs", "rule_repairs")
+    raw, quotes, *repairs = (read_table(spark, sf_dir, name) for name in tables)
+    delivered = _checked_staged(spark, sf_dir), materialize(normalize_raw(raw, quotes, RULES))
+    refused = rejected(DataFrame.unionByName(*delivered, allowMissingColumns=True))
+    outcomes = backfill.reload_quarantine(refused, *repairs, _started_history(spark, sf_dir, output))
+    return outcomes.withColumnsRenamed({"origin": "source", "origin_id": "row_id"})
 
 
 def export_plan_modal_sites(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -114,43 +155,37 @@ def export_site_day_csv(spark: SparkSession, sf_dir: str, output: str | None = N
 def rebuild_history_table(
     spark: SparkSession, sf_dir: str, output: str | None = None, table: str = "listing_history"
 ) -> DataFrame:
-    """Start the stored history over from ``availabilities``, drop and create its SQL table, and scan the rows."""
-    history = History(spark, output_folder(spark, output))
-    history.rebuild(read_table(spark, sf_dir, "availabilities"))
-    history.register(table)
-    return history.read().select("id", *LISTING_COLUMNS, "retrieved_date")
+    """Start the stored history over from ``availabilities``, declare it to SQL as a read-only view, and scan it."""
+    History(spark, output_folder(spark, output)).rebuild(read_table(spark, sf_dir, "availabilities"), view=table)
+    return spark.table(table)
 
 
 def append_whole_batches(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Append each staged batch to the history, all or nothing, and report what became of it."""
-    output = output_folder(spark, output)
-    _start_history(read_history(spark, sf_dir), output)
-    return load.load_batches(_checked_staged(spark, sf_dir), output)
+    return load.load_batches(_checked_staged(spark, sf_dir), _started_history(spark, sf_dir, output))
 
 
 def load_valid_listings(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Append the good staged listings to the history with new ids, and set the bad ones aside."""
-    output = output_folder(spark, output)
-    _start_history(read_history(spark, sf_dir), output)
-    checked = _checked_staged(spark, sf_dir)
-    return load.stored_from(checked, load.load_rows(checked, output)).select("row_id", "id", *LISTING_COLUMNS)
+    loaded = load.load_rows(_checked_staged(spark, sf_dir), _started_history(spark, sf_dir, output))
+    return loaded.select("row_id", "id", *LISTING_COLUMNS)
 
 
 def quarantine_bad_listings(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store every staged listing that the history would refuse, with all its reasons."""
     quarantine = Quarantine(spark, output_folder(spark, output))
     quarantine.add(rejected(_checked_staged(spark, sf_dir)))
-    stored = quarantine.read().where(F.col("origin") == load.STAGED)
+    stored = quarantine.read().where(F.col("origin") == STAGED)
     return stored.select(F.col("origin_id").alias("row_id"), "batch_id", "apartment", "unit", "reasons")
 
 
 def replace_rerun_days(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep a second history, in which a building's last capture of a day replaces earlier ones; report each day."""
-    output = f"{output_folder(spark, output)}/without_reruns"
+    history = History(spark, f"{output_folder(spark, output)}/without_reruns")
     existing, checked = read_table(spark, sf_dir, "availabilities"), _checked_staged(spark, sf_dir)
-    _start_history(load.last_captures(existing), output)
-    delivered = existing.unionByName(accepted(checked), allowMissingColumns=True)
-    return load.rerun_outcomes(load.load_replacing_reruns(checked, output), delivered)
+    history.start_from(load.last_captures(existing))
+    load.load_replacing_reruns(checked, history)
+    return load.rerun_outcomes(history, existing.unionByName(accepted(checked), allowMissingColumns=True))
 
 
 def union_sources(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -160,10 +195,9 @@ def union_sources(spark: SparkSession, sf_dir: str, output: str | None = None) -
 
 
 def upsert_current_listings(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the staged listings into the website's table of current listings."""
+    """Bring the website's table of current listings up to date with the history and the staged listings."""
     current = website.CurrentListings(spark, output_folder(spark, output))
-    if not current.table.exists():
-        current.rebuild(read_history(spark, sf_dir))
+    current.follow(sf_dir)
     current.merge(accepted(_checked_staged(spark, sf_dir)))
     return current.read()
 
@@ -175,19 +209,15 @@ def publish_building_listings(spark: SparkSession, sf_dir: str, output: str | No
 
 
 def refresh_daily_summary(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the stored summary of daily supply and rents up to date with the staged listings."""
+    """Bring the stored summary of daily supply and rents up to date with the history and the staged listings."""
     summary = reporting.DailySummary(spark, output_folder(spark, output))
-    history, new = read_history(spark, sf_dir), accepted(_checked_staged(spark, sf_dir))
-    if not summary.table.exists():
-        summary.rebuild(history)
-    not_loaded = History(spark, sf_dir).lacking(new)
-    summary.refresh(history.unionByName(not_loaded, allowMissingColumns=True), days_of(new))
+    summary.refresh(sf_dir, accepted(_checked_staged(spark, sf_dir)))
     return summary.read()
 
 
 def analyze_history(spark: SparkSession, sf_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """The whole analysis: every availability, rent and rent-per-square-foot figure of the market overview."""
-    return reporting.write_overview(read_history(spark, sf_dir), as_of, output_folder(spark, output))
+    return reporting.write_analysis(read_history(spark, sf_dir), as_of, output_folder(spark, output))
 
 
 def report_daily(spark: SparkSession, sf_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -212,6 +242,11 @@ def render_marketing_digests(
     return reporting.write_digests(read_history(spark, sf_dir), as_of, output_folder(spark, output))
 
 
+def render_market_digest(spark: SparkSession, sf_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """The marketing team's daily, weekly and monthly e-mail on the whole market, with like-for-like changes."""
+    return reporting.write_market_digest(read_history(spark, sf_dir), as_of, output_folder(spark, output))
+
+
 def listing_versions(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Compact the daily snapshots into a stored table of each unit's versions."""
     return reporting.write_versions(read_history(spark, sf_dir), output_folder(spark, output))

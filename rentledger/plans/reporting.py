@@ -1,6 +1,5 @@
 """Jobs that store the results of analyses: the market overview, report tables and running summaries."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +7,30 @@ from pyspark.sql import functions as F
 
 from rentledger.analytics.digests import render_digests
 from rentledger.analytics.lifecycle import versions
+from rentledger.analytics.market_digest import market_drafts, market_figures
 from rentledger.analytics.rents import rent_stats
 from rentledger.analytics.reports import Period, daily_report, market_overview, period_report
 from rentledger.analytics.sketches import daily_unit_sketches
 from rentledger.analytics.snapshots import by_day, profile
 from rentledger.functions.measures import captured_on
 from rentledger.plans.export import export_history
-from rentledger.sources.stored import StoredTable, store
+from rentledger.sources.history import History, days_of, read_history
+from rentledger.sources.inputs import LISTING_COLUMNS
+from rentledger.sources.stored import FileFormat, StoredTable, store
+from rentledger.sources.workspace import materialize
 
 _REPORT_BREAKDOWNS = {"week": (), "month": ("beds",)}
 
 
-def write_overview(history: DataFrame, as_of: date, output: str) -> DataFrame:
-    """The whole analysis: export the history as CSV, store its column profile, and store and return the figures."""
+def write_analysis(history: DataFrame, as_of: date, output: str) -> DataFrame:
+    """The whole analysis, in three scans: the history as CSV, its column profile, and the figures that it returns."""
     export_history(history, output)
-    store(profile(history), f"{output}/history_profile")
+    store(profile(history.select("id", *LISTING_COLUMNS)), f"{output}/history_profile")
+    return write_overview(history, as_of, output)
+
+
+def write_overview(history: DataFrame, as_of: date, output: str) -> DataFrame:
+    """Store and return the figures of the market overview, in place of the last ones."""
     return store(market_overview(history, as_of), f"{output}/market_overview")
 
 
@@ -50,6 +58,18 @@ def write_digests(history: DataFrame, as_of: date, output: str) -> DataFrame:
     return table.read([as_of])
 
 
+def write_market_digest(history: DataFrame, as_of: date, output: str) -> DataFrame:
+    """Write the day's three drafts as text files, in place of its earlier ones; return the figures with the texts."""
+    figures = materialize(market_figures(history, as_of))
+    drafts = market_drafts(figures, as_of)
+    schema = "mail string, day date, grain string"
+    files = StoredTable(history.sparkSession, f"{output}/market_digest", schema, "day", "grain", FileFormat("text"))
+    mail = F.format_string("Subject: %s\n\n%s", "subject", "digest")
+    files.replace_partitions(drafts.withColumns({"mail": mail, "day": F.lit(as_of)}))
+    digest = F.when(F.isnull("beds"), F.col("digest"))
+    return figures.join(drafts, "grain").select(*figures.columns, digest.alias("digest"))
+
+
 def write_versions(history: DataFrame, output: str) -> DataFrame:
     """Store and return each unit's versions with their periods of validity."""
     return store(versions(history), f"{output}/listing_versions")
@@ -77,18 +97,23 @@ class DailySummary:
         self.table = StoredTable(spark, f"{output}/daily_summary", schema, "day")
 
     def read(self) -> DataFrame:
-        """The summary. ``refreshed`` marks the days recomputed since it was last rebuilt."""
+        """The summary. ``refreshed`` marks the days that had staged rows when they were last computed."""
         return self.table.read()
 
-    def rebuild(self, history: DataFrame) -> None:
-        """Summarise a whole history."""
-        self.table.replace(self._summarise(by_day(history), refreshed=False))
+    def refresh(self, folder: str, staged: DataFrame) -> None:
+        """Catch up with the history in a folder, and count in the loadable ``staged`` rows that it lacks.
 
-    def refresh(self, history: DataFrame, days: Collection[date]) -> None:
-        """Recompute only the days that a load touched. Medians do not merge, so this takes all rows of those days."""
-        touched = by_day(history.where(captured_on(*days)))
-        self.table.replace_partitions(self._summarise(touched, refreshed=True), covering=days)
+        After the first time, only the days that have changed or have staged rows are read and replaced.
+        Medians do not merge, so that takes all rows of those days.
+        """
+        history, stored = read_history(self.table.spark, folder), History(self.table.spark, folder)
+        version, staged_days = stored.version(), days_of(staged)
+        if not self.table.exists():
+            self.table.replace(self._summarise(history, []), history_version=version)
+        days = {*staged_days, *stored.days_changed_since(self.table.notes()["history_version"])}
+        rows = captured_on(history, *days).unionByName(stored.lacking(staged, staged_days), allowMissingColumns=True)
+        self.table.replace_partitions(self._summarise(rows, staged_days), days, history_version=version)
 
     @staticmethod
-    def _summarise(rows: DataFrame, refreshed: bool) -> DataFrame:
-        return rent_stats(rows, ["day", "beds"]).withColumn("refreshed", F.lit(refreshed))
+    def _summarise(rows: DataFrame, staged_days: list[date]) -> DataFrame:
+        return rent_stats(by_day(rows), ["day", "beds"]).withColumn("refreshed", F.col("day").isin(staged_days))

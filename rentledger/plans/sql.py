@@ -117,3 +117,22 @@ SELECT apartment, unit, p.day AS valid_from, valid_to, max(d.day) AS last_seen,
        p.plan, p.beds, p.baths, p.sqft, p.rent
 FROM periods p JOIN daily d USING (apartment, unit)
 WHERE d.day >= p.day AND (valid_to IS NULL OR d.day < valid_to) GROUP BY ALL"""
+
+MARKET_DIGEST_FIGURES_SQL = f"""WITH {HISTORY},
+periods AS (
+    SELECT grain, date_trunc(grain, {TODAY})::DATE AS period_start FROM (VALUES ('day'), ('week'), ('month')) g(grain)),
+spans AS (SELECT *, (SELECT max(day) FROM history WHERE day < period_start) AS previous_end FROM periods),
+latest AS (
+    SELECT *, day >= period_start AS now FROM spans JOIN history ON day BETWEEN period_start AND {TODAY}
+        OR day BETWEEN previous_end - ({TODAY} - period_start)::INT AND previous_end
+    QUALIFY row_number() OVER (PARTITION BY grain, now, apartment, unit ORDER BY retrieved DESC, id DESC) = 1),
+figures AS (
+    SELECT grain, beds, period_start, count(*) FILTER (now) AS units, median(rent) FILTER (now) AS median_rent,
+           avg({RATIO}) FILTER (now) AS mean_rent_per_sqft,
+           count(*) FILTER (now AND twice) AS matched_units, median(rent) FILTER (now AND twice) AS matched_median,
+           count(*) FILTER (NOT now AND twice) AS previous_units,
+           median(rent) FILTER (NOT now AND twice) AS previous_median
+    FROM periods LEFT JOIN (SELECT *, count(DISTINCT now) OVER (PARTITION BY grain, apartment) = 2 AS twice FROM latest)
+        USING (grain, period_start)
+    GROUP BY grain, period_start, ROLLUP (beds))
+SELECT DISTINCT * FROM figures"""

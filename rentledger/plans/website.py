@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.analytics.snapshots import by_day, current_units, on_latest_day
-from rentledger.functions.measures import UNIT
+from rentledger.functions.measures import UNIT, captured_on
 from rentledger.operators.latest import latest_per_key
+from rentledger.sources.history import History, read_history
 from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA
-from rentledger.sources.stored import FileFormat, StoredTable, bucket_of, store
+from rentledger.sources.stored import FileFormat, StoredTable, store
 
 _DOCUMENT_FIELDS = ("unit", "beds", "baths", "sqft", "rent", "available_date")
 _JSON_LINES = FileFormat("json", write_options={"ignoreNullFields": "false"}, read_options={"mode": "FAILFAST"})
@@ -17,28 +18,43 @@ class CurrentListings:
     """One row per unit that its building listed on its latest day, in ``<output>/current_listings``.
 
     A row's rank (capture time, staged before stored, then its id) is kept with it. So merges give the same
-    table in any order, and merging twice changes nothing.
+    table in any order, and merging twice changes nothing. A merge writes only its own winners.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = f"{LISTING_SCHEMA}, staged boolean, origin_id bigint, bucket int"
-        self.table = StoredTable(spark, f"{output}/current_listings", schema, "bucket")
+        schema = f"{LISTING_SCHEMA}, staged boolean, origin_id bigint"
+        self.table = StoredTable(spark, f"{output}/current_listings", schema, resolve=self._current)
 
     def read(self) -> DataFrame:
         """The current listings."""
         return self.table.read().select(*LISTING_COLUMNS)
 
-    def rebuild(self, history: DataFrame) -> None:
-        """Derive the table from a whole history."""
-        self.table.replace(self._current(self._ranked(history, "id", staged=False)))
+    def follow(self, folder: str) -> None:
+        """Catch up with the history in a folder, reading only the days that have changed since the last time.
+
+        The table is derived afresh at first, and whenever the history has withdrawn a row that it shows.
+        """
+        history, stored = read_history(self.table.spark, folder), History(self.table.spark, folder)
+        version, followed = stored.version(), self.table.notes().get("history_version")
+        if followed is not None:
+            days = stored.days_changed_since(followed)
+            if not days:
+                return
+            changed = self._ranked(captured_on(history, *days), "id", staged=False)
+            shown = captured_on(self.table.read(), *days).where(~F.col("staged"))
+            if shown.join(changed, ["origin_id", *UNIT, "retrieved"], "anti").isEmpty():
+                self.table.append(changed, history_version=version)
+                return
+        staged = self.table.read().where("staged").select(*self.table.schema.names)
+        self.table.replace(self._ranked(history, "id", staged=False).unionByName(staged), history_version=version)
 
     def merge(self, listings: DataFrame) -> None:
         """Insert, update and delete units by newly delivered listings, which are typed and have a ``row_id``."""
-        self.table.merge(self._ranked(listings, "row_id", staged=True), self._current)
+        self.table.append(self._ranked(listings, "row_id", staged=True))
 
-    def _ranked(self, listings: DataFrame, id_column: str, staged: bool) -> DataFrame:
-        rank = {"staged": F.lit(staged), "origin_id": F.col(id_column), "bucket": bucket_of("apartment")}
-        return listings.withColumns(rank).select(*self.table.schema.names)
+    @staticmethod
+    def _ranked(listings: DataFrame, id_column: str, staged: bool) -> DataFrame:
+        return listings.select(*LISTING_COLUMNS, F.lit(staged).alias("staged"), F.col(id_column).alias("origin_id"))
 
     @staticmethod
     def _current(ranked: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
 """CSV files that read back without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentledger.functions.measures import capture_day
 from rentledger.functions.text import folder_name
-from rentledger.sources.inputs import LISTING_SCHEMA, SCHEMAS
+from rentledger.operators.joins import salted_join
+from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA, SCHEMAS
 from rentledger.sources.stored import FileFormat, StoredTable
+from rentledger.sources.workspace import materialize
+
+# The header of the CSV files that site scrapers leave. Its columns are the listing columns, in their order.
+SITE_FILE_HEADER = "Apartment,Plan,Unit,Bedrooms,Beds,Baths,Sq_ft,Rent,Availability,Retrieved".split(",")
 
 # Doubled quotes and untouched blanks, as in RFC 4180; Spark's defaults are backslashes and trimming.
 _DIALECT = {
@@ -47,3 +53,36 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """A history dumped as CSV by a database or a data-frame library: a header, then id and the listing columns."""
     options = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     return spark.read.schema(SCHEMAS["availabilities"]).options(**options).csv(path)
+
+
+def read_site_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The listings of all files below a folder that have the ``SITE_FILE_HEADER``, and the other files.
+
+    A listing has its ``file`` and its texts exactly as written, with empty ones as null. Only ``retrieved`` is
+    typed, and is null if it is no time. Another file comes with its number of ``records``.
+    """
+    names = [*LISTING_COLUMNS, "surplus"]
+    options = {**_DIALECT, "header": "false", "lineSep": "\n", "multiLine": "true", "recursiveFileLookup": "true"}
+    # Line ends are not normalised, as that would alter quoted texts. So a carriage return may end the last field.
+    first, last = F.ltrim("apartment", F.lit("\N{BYTE ORDER MARK}")), F.rtrim("retrieved", F.lit("\r"))
+    fields = F.array(first, *LISTING_COLUMNS[1:-1], last)
+    records = (
+        spark.read.schema(", ".join(f"{name} string" for name in names))
+        .options(**options)
+        .csv(folder)
+        .select(F.col("_metadata.file_path").alias("file"), fields.alias("fields"), "surplus")
+        .withColumn("is_header", (F.col("fields") == F.lit(SITE_FILE_HEADER)) & F.isnull("surplus"))
+    )
+    # One task reads a file from its start, so its first record has the lowest number.
+    other_files = materialize(
+        records.withColumn("number", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by("is_header", "number").alias("has_header"), F.count("*").alias("records"))
+        .where(~F.col("has_header"))
+        .select("file", "records")
+    )
+    texts = (F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(LISTING_COLUMNS))
+    is_listing = ~F.col("is_header") & F.concat_ws("", "fields").rlike(r"\S")
+    rows = salted_join(records.where(is_listing), other_files, ["file"], ["fields"], "anti")
+    time = F.regexp_extract("retrieved", r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z", 0).try_cast("timestamp_ntz")
+    return rows.select("file", *texts).withColumn("retrieved", time), other_files

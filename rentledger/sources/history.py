@@ -1,13 +1,13 @@
 """The stored listing history, and the quarantine for the listings that it refuses."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from rentledger.functions.measures import capture_day, captured_on, known_rent
+from rentledger.sources.folders import Folder
 from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA, read_table
 from rentledger.sources.stored import StoredTable
 from rentledger.sources.workspace import materialize
@@ -17,23 +17,25 @@ MAX_LENGTHS = {"apartment": 100, "plan": 50, "unit": 50, "bedrooms": 100}
 OPTIONAL_COLUMNS = ("plan", "rent")
 _REQUIRED_COLUMNS = ("id", *(name for name in LISTING_COLUMNS if name not in OPTIONAL_COLUMNS))
 
+HISTORY_COLUMNS = ("id", *LISTING_COLUMNS, "retrieved_date")
+
 # Where a row came from: the kind of input, the id of its page or row there, and its run or batch. These
 # are written with the row itself, so a restarted load can tell exactly what is stored already.
 _ORIGIN_SCHEMA = "origin string, origin_id bigint, batch_id bigint"
-_ORIGIN_KEY = ("origin", "origin_id", "apartment")
-
-_ID_LABEL = "to-id-"
+IMPORT, PAGE, FEED, RAW, STAGED, CSV_FILE = "import", "page", "feed", "raw", "staged", "csv"
 
 
-def with_origin(rows: DataFrame, origin: str, id_column: str, batch_column: str) -> DataFrame:
-    """Mark rows with the input that they came from."""
-    return rows.withColumns({"origin": F.lit(origin), "origin_id": F.col(id_column), "batch_id": F.col(batch_column)})
+def origin_key() -> Column:
+    """What is loaded at most once: a delivered row, or a page for each of the buildings that share it."""
+    building = F.when(F.col("origin").isin(PAGE, FEED), F.col("apartment"))
+    return F.struct("origin", "origin_id", building.alias("apartment"))
 
 
-def without_origin_ids(rows: DataFrame, origin: str) -> DataFrame:
-    """Mark rows from an input that has no ids of its own."""
-    unknown = F.lit(None).cast("bigint")
-    return rows.withColumns({"origin": F.lit(origin), "origin_id": unknown, "batch_id": unknown})
+def with_origin(rows: DataFrame, origin: str, id_column: str | None = None, batch: str | None = None) -> DataFrame:
+    """Mark rows with the input that they came from, and with their id and ``batch`` there if they have any."""
+    ids = {"origin_id": id_column, "batch_id": batch}
+    ids = {name: F.col(source) if source else F.lit(None).cast("bigint") for name, source in ids.items()}
+    return rows.withColumns({"origin": F.lit(origin), **ids})
 
 
 def days_of(listings: DataFrame) -> list[date]:
@@ -44,70 +46,103 @@ def days_of(listings: DataFrame) -> list[date]:
 class History:
     """Every listing of every capture, typed and partitioned by day, in ``<output>/history``.
 
-    A write that holds a row beyond the limits fails as a whole and leaves the history as it was.
+    A write that holds a row beyond the limits fails as a whole and leaves the history as it was. If the folder
+    ``inputs`` has ``availabilities``, a new history leaves their ids free, so that they can be imported later.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, inputs: str | None = None) -> None:
         schema = f"id bigint, {LISTING_SCHEMA}, {_ORIGIN_SCHEMA}, retrieved_date date"
         self.table = StoredTable(spark, f"{output}/history", schema, "retrieved_date")
+        self.output, self._inputs = output, inputs or output
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows. With ``days``, the files of other days are not even listed."""
         return self.table.read(days)
 
-    def lacking(self, listings: DataFrame) -> DataFrame:
-        """The listings whose origin is not stored yet."""
-        return self.table.not_yet_stored(_dated(listings), _ORIGIN_KEY)
-
-    def rebuild(self, listings: DataFrame) -> None:
-        """Replace the whole history with listings that bring their own ``id``."""
-        self.table.replace(_within_limits(_dated(without_origin_ids(listings, "import"))))
+    def is_imported(self) -> bool:
+        """Whether the rows from before this history was begun are in it."""
+        return self.table.notes().get("imported", False)
+
+    def version(self) -> list[str]:
+        """The present state, for a later call of ``days_changed_since``."""
+        return self.table.current_folders()
+
+    def days_changed_since(self, version: Sequence[str]) -> list[date]:
+        """The days that may have gained or lost rows."""
+        folders = set(version).symmetric_difference(self.version())
+        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})
+
+    def lacking(self, listings: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
+        """The listings whose origin is not stored yet. Naming their ``days`` saves a pass over them."""
+        return self.table.not_yet_stored(_dated(listings), origin_key(), days)
+
+    def start_from(self, listings: DataFrame) -> None:
+        """Import earlier listings that bring their own ``id``, unless that is done. Rows stored so far stay."""
+        notes = self.table.notes()
+        if notes.get("imported"):
+            return
+        greatest = _greatest_id(listings)
+        if greatest > notes.get("free_to_id", greatest):
+            raise ValueError("The history has given out ids that the rows to import use. Import into a new folder.")
+        self.table.append(_imported(listings), imported=True, last_id=notes.get("last_id", greatest))
+
+    def rebuild(self, listings: DataFrame, view: str | None = None) -> None:
+        """Replace the whole history with listings that bring their own ``id``.
+
+        ``view`` names a SQL view of the ``HISTORY_COLUMNS``. It takes no writes, and every later load refreshes it.
+        """
+        notes = self.table.notes()
+        last_id = max(_greatest_id(listings), notes.get("last_id", 0))
+        self.table.replace(_imported(listings), imported=True, last_id=last_id, view=view or notes.get("view"))
+        self._refresh_view()
 
-    def append(self, listings: DataFrame) -> None:
+    def append(self, listings: DataFrame, days: Iterable[date] | None = None) -> None:
         """Add, with new ids, those listings whose origin is not stored yet."""
-        rows, label = self._as_new_rows(listings)
-        self.table.append(rows, label)
+        rows, notes = self._numbered(self.lacking(listings, days))
+        self.table.append(rows, **notes)
+        self._refresh_view()
+
+    def supersede(self, listings: DataFrame, origins: DataFrame, days: Sequence[date]) -> None:
+        """Add listings with new ids, in place of any that these ``origins`` gave before."""
+        rows, notes = self._numbered(_dated(listings))
+        self.table.supersede(rows, origins, origin_key(), days, **notes)
+        self._refresh_view()
 
     def merge(self, listings: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Add listings, and of the days that they touch keep only the rows that ``resolve`` returns."""
-        rows, label = self._as_new_rows(listings)
-        self.table.merge(rows, resolve, label)
-
-    def register(self, name: str) -> None:
-        """Drop and create an external catalogue table over the current rows, for use from SQL."""
-        spark = self.table.spark
-        columns = ", ".join(map(_declaration, self.table.schema))
-        arguments = {"name": name, "path": self.table.path}
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", arguments)
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({columns}, commit string) "
-            "USING parquet PARTITIONED BY (commit, retrieved_date) LOCATION :path",
-            arguments,
-        )
-        partitions = []
-        for folder in self.table.current_folders():
-            commit, day = (part.partition("=")[2] for part in folder.split("/")[-2:])
-            partitions.append(f"PARTITION (commit = '{commit}', retrieved_date = '{day}')")
-        if partitions:
-            spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {' '.join(partitions)}", arguments)
-
-    def _as_new_rows(self, listings: DataFrame) -> tuple[DataFrame, str]:
-        """The listings not stored yet with new ids, and a label for their write that records the last id given.
+        rows, notes = self._numbered(self.lacking(listings))
+        days = days_of(rows)
+        self.table.replace_partitions(resolve(self.read(days).unionByName(rows)), days, **notes)
+        self._refresh_view()
+
+    def _numbered(self, listings: DataFrame) -> tuple[DataFrame, dict]:
+        """The listings with new ids, and the notes that record the ids given.
 
         Ids come from row positions, so a checkpoint fixes them before any shuffle whose tasks may be retried.
         """
-        last_id = self._last_id()
-        numbered = self.lacking(listings).withColumn("id", F.monotonically_increasing_id() + (last_id + 1))
+        notes = self.table.notes()
+        if not notes:
+            earlier = earlier_listings(self.table.spark, self._inputs)
+            notes = dict.fromkeys(("free_to_id", "last_id"), 0 if earlier is None else _greatest_id(earlier))
+        numbered = listings.withColumn("id", F.monotonically_increasing_id() + (notes["last_id"] + 1))
         rows = materialize(_within_limits(numbered).select(*self.table.schema.names))
-        return rows, f"{_ID_LABEL}{max(last_id, _greatest_id(rows))}"
-
-    def _last_id(self) -> int:
-        """The greatest id ever given. The rows are searched only after a rebuild or compaction, which record none."""
-        commits = self.table.commits()
-        known = [int(commit.label.removeprefix(_ID_LABEL)) for commit in commits if commit.label]
-        if commits and not commits[0].label:
-            known.append(_greatest_id(self.read()))
-        return max(known, default=0)
+        return rows, notes | {"last_id": max(notes["last_id"], _greatest_id(rows))}
+
+    def _refresh_view(self) -> None:
+        name, root = self.table.notes().get("view"), self.table.root
+        if not name:
+            return
+        folders = self.table.current_folders()
+        if any(any(root.matching(f"{folder}/part-*")) for folder in folders):
+            files = f"{root.path}/{{{','.join(folders)}}}".replace("`", "``")
+            base = root.path.replace("\\", "\\\\").replace("'", "\\'")
+            rows = f"SELECT {', '.join(HISTORY_COLUMNS)} FROM parquet.`{files}` WITH (basePath = '{base}')"
+        else:
+            kinds = (self.table.schema[column].dataType.simpleString() for column in HISTORY_COLUMNS)
+            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in zip(HISTORY_COLUMNS, kinds))
+            rows = f"SELECT {', '.join(nulls)} WHERE false"
+        quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+        self.table.spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS {rows}")
 
 
 class Quarantine:
@@ -123,25 +158,32 @@ class Quarantine:
 
     def add(self, rejects: DataFrame) -> None:
         """Store those rejects whose origin is not stored yet."""
-        self.table.append(self.table.not_yet_stored(_dated(rejects), _ORIGIN_KEY))
+        self.table.append(self.table.not_yet_stored(_dated(rejects), origin_key()))
+
+    def supersede(self, rejects: DataFrame, origins: DataFrame, days: Sequence[date]) -> None:
+        """Store rejects in place of any that these ``origins`` gave before."""
+        self.table.supersede(_dated(rejects), origins, origin_key(), days)
 
     def replace(self, rejects: DataFrame) -> None:
         """Make the rejects the quarantine's whole content."""
         self.table.replace(_dated(rejects))
 
 
-def read_history(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """The history in a folder, or one day of it: the one that jobs keep there, or else its ``availabilities``."""
-    stored = History(spark, folder)
-    if stored.table.exists():
-        return stored.read(None if day is None else [day]).select("id", *LISTING_COLUMNS)
-    listings = read_table(spark, folder, "availabilities")
-    return listings if day is None else listings.where(captured_on(day))
+def earlier_listings(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The folder's ``availabilities``, if it has that table."""
+    return read_table(spark, folder, "availabilities") if Folder(spark, folder).has("availabilities.parquet") else None
 
 
-def _declaration(column: StructField) -> str:
-    kind = f"varchar({MAX_LENGTHS[column.name]})" if column.name in MAX_LENGTHS else column.dataType.simpleString()
-    return f"{column.name} {kind} NOT NULL" if column.name in _REQUIRED_COLUMNS else f"{column.name} {kind}"
+def read_history(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The history in a folder, or one day of it: what jobs keep there, and its ``availabilities`` until imported."""
+    stored = History(spark, folder)
+    if not stored.table.exists():
+        rows = read_table(spark, folder, "availabilities")
+    else:
+        rows = stored.read(None if day is None else [day]).select(*HISTORY_COLUMNS)
+        earlier = None if stored.is_imported() else earlier_listings(spark, folder)
+        rows = rows if earlier is None else rows.unionByName(_dated(earlier))
+    return rows if day is None else captured_on(rows, day)
 
 
 def _greatest_id(rows: DataFrame) -> int:
@@ -152,6 +194,10 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("retrieved_date", capture_day())
 
 
+def _imported(listings: DataFrame) -> DataFrame:
+    return _within_limits(_dated(with_origin(listings, IMPORT)))
+
+
 def _within_limits(rows: DataFrame) -> DataFrame:
     """The rows with NaN rents as null. Reading one that breaks a limit raises, since Parquet enforces none."""
     breach = F.coalesce(

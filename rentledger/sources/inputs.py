@@ -34,6 +34,8 @@ SCHEMAS = {
     "lease_pages": _RUN_PAGE_SCHEMA,
     "feed_pages": "page_id bigint, url string, html string, retrieved timestamp_ntz",
     "pages": "page_id bigint, url string, html string",
+    "listing_repairs": "repair_id bigint, staged_row_id bigint, raw_row_id bigint, field string, value string",
+    "rule_repairs": "rule_id bigint, layout string, apartment string, field string, old_text string, new_text string",
 }
 
 

@@ -6,14 +6,17 @@ Every write is an ordinary Spark write into a new numbered folder, and counts on
     history/commit=00000001-full/retrieved_date=2025-02-28/...        all rows
     history/commit=00000002-append/retrieved_date=2025-03-01/...      more rows
     history/commit=00000003-partial/retrieved_date=2025-02-28/...     new rows for the partitions it has
+    history/_CURRENT                                                  the current files, a pattern a line
 
-Nothing is moved, overwritten or deleted, so this holds on object stores too, a stopped job leaves the last
-good state, and a job can read a table while it replaces it. A table takes one writer at a time.
+A write records which earlier folders it keeps, so a reader opens only the last one. ``_CURRENT`` is for readers
+without this library. No data is moved, overwritten or deleted, so this holds on object stores too, a stopped job
+leaves the last good state, and a job can read a table while it replaces it. A table takes one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +24,12 @@ from pyspark.sql.types import StructType
 
 from rentledger.operators.joins import salted_join
 from rentledger.session import overridden
+from rentledger.sources.folders import Folder
 
 FULL, APPEND, PARTIAL = "full", "append", "partial"
 
-BUCKETS = 16
-
-
-def bucket_of(*keys: str) -> Column:
-    """A partition number for tables that have no date, so that a merge rewrites only the parts it touches."""
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+MAX_FOLDERS = 12
+"""A partition with more current folders than this has its small ones merged."""
 
 
 @dataclass(frozen=True)
@@ -44,20 +44,17 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
-class Commit(NamedTuple):
-    """One finished write."""
-
-    folder: str
-    kind: str
-    label: str
-
-
 class StoredTable:
     """A folder of finished writes with a declared schema.
 
-    The ``partition`` column is the unit of reading and replacement. It must be a date or a bucket number,
-    which keeps the list of its values short however many rows there are. A ``subfolder`` column only files
-    the rows further. A write with a ``label`` happens at most once, so a replayed micro-batch is harmless.
+    The ``partition`` column is the unit of reading and replacement. It must be a date, which keeps the list of
+    its values short however many rows there are. A ``subfolder`` column only files the rows further.
+
+    With ``resolve``, which picks the winning rows, ``append`` is an upsert that writes only the changes. It must
+    give the same winners when it has been applied to any part of the rows before.
+
+    A write with a ``label`` happens at most once, so a replayed micro-batch is harmless. Its ``notes`` are small
+    values that are stored with it, and stay until another write changes them.
     """
 
     def __init__(
@@ -68,105 +65,121 @@ class StoredTable:
         partition: str | None = None,
         subfolder: str | None = None,
         file_format: FileFormat = PARQUET,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
+        self.root = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition = partition
         self._folder_columns = [name for name in (partition, subfolder) if name]
         self.file_format = file_format
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, newest first."""
-        found = []
-        for marker in sorted(self._glob(f"{self.path}/commit=*/_SUCCESS"), reverse=True):
-            folder = marker.removesuffix("/_SUCCESS")
-            _, kind, *label = _name(folder).split("-")
-            found.append(Commit(folder, kind, "-".join(label)))
-        return found
+        self._resolve = resolve
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return self._last_commit() is not None
+
+    def notes(self) -> dict:
+        """The notes of the finished writes."""
+        commit = self._last_commit()
+        return self._record(commit)["notes"] if commit else {}
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the table now: one per write, or per write and partition if it has any."""
-        current, replaced = [], set()
-        for commit in self.commits():
-            folders = self._glob(f"{commit.folder}/*=*") if self.partition else [commit.folder]
-            current += [folder for folder in folders if _name(folder) not in replaced]
-            if commit.kind == FULL:
-                break
-            if commit.kind == PARTIAL:
-                replaced.update(map(_name, folders))
-        return current
+        """The folders below the root that make up the table now, newest first: one per write and partition."""
+        commit = self._last_commit()
+        if not commit:
+            return []
+        own = list(self.root.matching(f"{commit}/*=*")) if self.partition else [commit]
+        replaced = set(map(_partition_of, own)) if commit.split("-")[1] == PARTIAL else ()
+        return own + [folder for folder in self._record(commit)["kept"] if _partition_of(folder) not in replaced]
 
     def superseded_folders(self) -> list[str]:
-        """The finished writes that hold no current row any more. A retention policy may remove them in this order."""
-        in_use = {folder.rpartition("/")[0] if self.partition else folder for folder in self.current_folders()}
-        return [commit.folder for commit in reversed(self.commits()[1:]) if commit.folder not in in_use]
+        """The finished writes that hold no current row any more. A retention policy may remove them."""
+        in_use = {self._last_commit(), *(folder.partition("/")[0] for folder in self.current_folders())}
+        return sorted({marker.partition("/")[0] for marker in self.root.matching("commit=*/_SUCCESS")} - in_use)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or the given ones. Later writes do not change the result."""
         folders = self.current_folders()
         if partitions is not None:
             wanted = {self._partition_name(value) for value in partitions}
-            folders = [folder for folder in folders if _name(folder) in wanted]
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **self.file_format.read_options)
-        # By default Spark lists every folder in a task of its own.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with overridden(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return reader.load(list(folders), self.file_format.name).select(*self.schema.names)
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        return self._read(folders)
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The dates or bucket numbers of the partitions that the rows belong to."""
+        """The dates of the partitions that the rows belong to."""
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
-    def not_yet_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose ``keys`` the table lacks. Only the partitions that they belong to are searched."""
+    def not_yet_stored(self, rows: DataFrame, key: Column, partitions: Iterable | None = None) -> DataFrame:
+        """The rows whose ``key`` the table lacks. Only their ``partitions`` are searched, found out if not given."""
         if not self.exists():
             return rows
-        stored = self.read(self.partitions_of(rows) if self.partition else None)
-        return salted_join(rows, stored.select(*keys).distinct(), keys, keys, "anti", salts=1)
+        if self.partition and partitions is None:
+            partitions = self.partitions_of(rows)
+        return _by_key(rows, self.read(partitions), key, "anti")
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, label: str = "", **notes) -> None:
         """Add the rows."""
-        self._write(rows, APPEND, label)
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+        self._write(self._resolve(rows), APPEND, self.current_folders(), label, notes)
+        current = self.current_folders()
+        partitions = (list(folders) for _, folders in groupby(sorted(current, key=_partition_of), _partition_of))
+        small = [folder for folders in partitions if len(folders) > MAX_FOLDERS for folder in self._small(folders)]
+        if small:
+            self._write(self._read(small), APPEND, [folder for folder in current if folder not in small], "", {})
+
+    def replace(self, rows: DataFrame, label: str = "", **notes) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, FULL, label)
+        self._write(self._resolve(rows), FULL, [], label, notes)
 
-    def replace_partitions(self, rows: DataFrame, covering: Iterable = (), label: str = "") -> None:
+    def replace_partitions(self, rows: DataFrame, covering: Iterable = (), label: str = "", **notes) -> None:
         """Replace the partitions that the rows belong to, and those in ``covering`` even if they get no row."""
-        self._write(rows, PARTIAL, label, covering)
+        self._write(rows, PARTIAL, self.current_folders(), label, notes, covering)
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], label: str = "") -> None:
-        """Rewrite the partitions that ``changes`` touch with ``resolve`` of their stored and new rows together."""
-        touched = self.partitions_of(changes)
-        if touched:
-            merged = self.read(touched).unionByName(changes, allowMissingColumns=True)
-            self.replace_partitions(resolve(merged), touched, label)
+    def supersede(self, rows: DataFrame, outdated: DataFrame, key: Column, partitions: Sequence, **notes) -> None:
+        """In these partitions, add the rows in place of any stored ones that share a ``key`` with ``outdated``."""
+        stored = self.read(partitions)
+        if not self.exists() or _by_key(stored, outdated, key, "semi").isEmpty():
+            self.append(rows, **notes)
+        else:
+            kept = _by_key(stored, outdated, key, "anti")
+            self.replace_partitions(kept.unionByName(rows.select(*self.schema.names)), partitions, **notes)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one write, after many small ones."""
+        """Rewrite all the current rows as one write."""
         self.replace(self.read())
 
-    def _write(self, rows: DataFrame, kind: str, label: str, covering: Iterable = ()) -> None:
-        if label and any(commit.label == label for commit in self.commits()):
-            return
-        started = [_name(folder).removeprefix("commit=") for folder in self._glob(f"{self.path}/commit=*")]
-        number = 1 + max((int(name.split("-")[0]) for name in started), default=0)
-        folder = f"{self.path}/commit={number:08d}-{kind}-{label}".removesuffix("-")
-        for value in covering:
-            self._files.mkdirs(self._hadoop_path(f"{folder}/{self._partition_name(value)}"))
+    def _small(self, folders: Sequence[str]) -> Sequence[str]:
+        """The newer half of a partition's folders, and older ones as long as each is smaller than those together."""
+        sizes, count = [self.root.size(folder) for folder in folders], len(folders) // 2 + 1
+        while count < len(folders) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        return folders[:count]
 
-        rows = rows.select(*self.schema.names).to(self.schema)
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+            return self.spark.range(1).select(*nulls).where(F.lit(False))
+        reader = self.spark.read.schema(self.schema).options(basePath=self.root.path, **self.file_format.read_options)
+        # By default Spark lists every folder in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with overridden(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            rows = reader.load([f"{self.root.path}/{folder}" for folder in folders], self.file_format.name)
+        return self._resolve(rows.select(*self.schema.names))
+
+    def _write(
+        self, rows: DataFrame, kind: str, kept: Sequence[str], label: str, notes: dict, covering: Iterable = ()
+    ) -> None:
+        if not (label and any(self.root.matching(f"commit=*-{label}/_SUCCESS"))):
+            started = next(self.root.matching("commit=*"), "commit=0").removeprefix("commit=")
+            commit = f"commit={int(started.split('-')[0]) + 1:08d}-{kind}-{label}".removesuffix("-")
+            self.root.write(f"{commit}/_RECORD", json.dumps({"kept": kept, "notes": self.notes() | notes}))
+            for value in covering:
+                self.root.make(f"{commit}/{self._partition_name(value)}")
+            self._save(rows.select(*self.schema.names).to(self.schema), f"{self.root.path}/{commit}")
+        files = "*/" * (len(self._folder_columns) - bool(self.partition)) + "part-*"
+        self.root.write("_CURRENT", "".join(f"{folder}/{files}\n" for folder in self.current_folders()))
+
+    def _save(self, rows: DataFrame, path: str) -> None:
         settings = {}
         if self._folder_columns:
             # A small folder gets one file, and a large one is split over many tasks.
@@ -175,17 +188,25 @@ class StoredTable:
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **self.file_format.write_options}
         with overridden(self.spark, settings):
-            rows.write.save(folder, self.file_format.name, "append", self._folder_columns, **options)
+            rows.write.save(path, self.file_format.name, "append", self._folder_columns, **options)
+
+    def _last_commit(self) -> str | None:
+        return next((name for name in self.root.matching("commit=*") if self.root.has(f"{name}/_SUCCESS")), None)
+
+    def _record(self, commit: str) -> dict:
+        return json.loads(self.root.read(f"{commit}/_RECORD"))
 
     def _partition_name(self, value: object) -> str:
-        return f"{self.partition}={value}"
+        return f"{self.partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
 
-    def _glob(self, pattern: str) -> list[str]:
-        return [status.getPath().toString() for status in self._files.globStatus(self._hadoop_path(pattern)) or ()]
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
-def _name(folder: str) -> str:
-    return folder.rpartition("/")[2]
+def _by_key(rows: DataFrame, others: DataFrame, key: Column, how: str) -> DataFrame:
+    keys = others.select(key.alias("_key")).distinct()
+    return salted_join(rows.withColumn("_key", key), keys, ["_key"], ["_key"], how, salts=1).drop("_key")
 
 
 def store(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:

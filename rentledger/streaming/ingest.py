@@ -1,6 +1,6 @@
 """Filling the history from files as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,43 +8,56 @@ from rentledger.cleaning.normalize import normalize_raw
 from rentledger.cleaning.rules import SELF_CONTAINED_LAYOUTS
 from rentledger.cleaning.validation import accepted, rejected
 from rentledger.extraction.pages import sites_of, start_pages
-from rentledger.functions.measures import UNIT
+from rentledger.functions.measures import UNIT, capture_day
 from rentledger.operators.latest import latest_per_key
 from rentledger.plans.collect import validated_listings
 from rentledger.sources.history import History, Quarantine
-from rentledger.sources.inputs import on_all_cores
+from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA, on_all_cores
+from rentledger.sources.stored import StoredTable
 from rentledger.sources.workspace import materialize
 from rentledger.streaming.runner import start
 
 
+def daily_history(spark: SparkSession, output: str) -> StoredTable:
+    """A history with one row per unit and day: the raw listing with the latest capture time, then the highest id."""
+
+    def latest_of_each_day(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*UNIT, "day"], ["retrieved", "row_id"])
+
+    schema = f"row_id bigint, {LISTING_SCHEMA}, day date"
+    return StoredTable(spark, f"{output}/daily_history", schema, "day", resolve=latest_of_each_day)
+
+
 def ingest_raw_listings(raw: DataFrame, quotes: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Clean a stream of raw listings, and keep each unit's latest loadable row of every day in the history.
+    """Clean a stream of raw listings, and upsert the loadable ones into ``daily_history``.
 
-    A batch rewrites only the days that it has rows for. The winner is decided by capture time and row id,
-    so the order of arrival and the cut into batches do not matter.
+    A batch writes only its own winners. The order of arrival and the cut into batches do not matter.
     """
 
-    def latest_of_each_day(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [*UNIT, "retrieved_date"], ["retrieved", "origin_id"])
-
-    def apply_batch(batch: DataFrame, _label: str) -> None:
+    def apply_batch(batch: DataFrame, label: str) -> None:
         # Only quotes of the batch's own runs can match, and a range of them lets the scan skip the other files.
         first_run, last_run = batch.agg(F.min("run_id"), F.max("run_id")).first()
         validated = materialize(normalize_raw(batch, quotes.where(F.col("run_id").between(first_run, last_run))))
-        History(batch.sparkSession, output).merge(accepted(validated), latest_of_each_day)
+        listings = accepted(validated).select("row_id", *LISTING_COLUMNS, capture_day().alias("day"))
+        daily_history(batch.sparkSession, output).append(listings, label)
         Quarantine(batch.sparkSession, output).add(rejected(validated))
 
     return start(raw, apply_batch, f"{output}/checkpoints/raw_listings", interval)
 
 
-def ingest_pages(site_pages: DataFrame, catalog: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append the listings of streamed pages that need no further page to the history, exactly once."""
+def ingest_pages(
+    site_pages: DataFrame, catalog: DataFrame, output: str, interval: str | None = None, inputs: str | None = None
+) -> StreamingQuery:
+    """Append the listings of streamed pages that need no further page to the history, exactly once.
+
+    ``inputs`` is that of ``History``.
+    """
     sites = sites_of(catalog, SELF_CONTAINED_LAYOUTS)
 
     def apply_batch(batch: DataFrame, _label: str) -> None:
         pages = start_pages(on_all_cores(batch), sites)
         validated = materialize(validated_listings(pages, SELF_CONTAINED_LAYOUTS, batch))
-        History(batch.sparkSession, output).append(accepted(validated))
+        History(batch.sparkSession, output, inputs).append(accepted(validated))
         Quarantine(batch.sparkSession, output).add(rejected(validated))
 
     return start(site_pages, apply_batch, f"{output}/checkpoints/site_pages", interval)

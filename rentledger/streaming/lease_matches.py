@@ -2,7 +2,7 @@
 
 Spark's own outer join of two streams needs a watermark, which drops late rows and holds back unmatched
 listings at the end. Here both sides are appended to tables by day instead. A batch is joined only with the
-days next to its own, and all three tables are append-only, so its cost does not grow with their age.
+days next to its own, and a day has a bounded number of folders, so its cost does not grow with the tables' age.
 """
 
 from datetime import timedelta

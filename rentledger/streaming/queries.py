@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from rentledger.sources.history import History
 from rentledger.sources.inputs import LISTING_COLUMNS, read_catalog, read_table, stream_table
 from rentledger.sources.workspace import output_folder
-from rentledger.streaming.ingest import ingest_pages, ingest_raw_listings
+from rentledger.streaming.ingest import daily_history, ingest_pages, ingest_raw_listings
 from rentledger.streaming.lease_matches import LeaseMatches, match_quotes
 from rentledger.streaming.rent_drops import RentDrops, watch_rent_drops
-from rentledger.streaming.totals import daily_figures, track_daily_figures, track_unit_states, unit_states
+from rentledger.streaming.totals import (
+    daily_figures,
+    track_daily_figures,
+    track_unit_states,
+    unit_states,
+    with_on_offer,
+)
 
 
 def stream_ingest_raw_listings(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -21,14 +27,14 @@ def stream_ingest_raw_listings(spark: SparkSession, sf_dir: str, output: str | N
     output = output_folder(spark, output)
     raw, quotes = stream_table(spark, sf_dir, "raw_listings"), read_table(spark, sf_dir, "lease_quotes")
     ingest_raw_listings(raw, quotes, output).awaitTermination()
-    stored = History(spark, output).read()
-    return stored.select(F.col("origin_id").alias("row_id"), *LISTING_COLUMNS, F.col("retrieved_date").alias("day"))
+    return daily_history(spark, output).read()
 
 
 def stream_ingest_pages(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Turn captured pages that need no further page into history rows as they land."""
     output = output_folder(spark, output)
-    ingest_pages(stream_table(spark, sf_dir, "site_pages"), read_catalog(spark, sf_dir), output).awaitTermination()
+    pages, catalog = stream_table(spark, sf_dir, "site_pages"), read_catalog(spark, sf_dir)
+    ingest_pages(pages, catalog, output, inputs=sf_dir).awaitTermination()
     return History(spark, output).read().select(F.col("origin_id").alias("page_id"), *LISTING_COLUMNS)
 
 
@@ -43,7 +49,7 @@ def stream_current_listings(spark: SparkSession, sf_dir: str, output: str | None
     """The latest state of every unit, and whether it is still on offer."""
     output = output_folder(spark, output)
     track_unit_states(stream_table(spark, sf_dir, "availabilities"), output).awaitTermination()
-    return unit_states(spark, output).read().drop("bucket")
+    return with_on_offer(unit_states(spark, output).read())
 
 
 def stream_lease_enrichment(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

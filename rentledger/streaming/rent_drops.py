@@ -18,7 +18,7 @@ from rentledger.operators.joins import salted_join
 from rentledger.operators.latest import latest_per_key
 from rentledger.operators.ordered import OrderedGroups
 from rentledger.sources.history import days_of
-from rentledger.sources.stored import StoredTable, bucket_of
+from rentledger.sources.stored import StoredTable
 from rentledger.sources.workspace import materialize
 from rentledger.streaming.runner import start
 
@@ -32,13 +32,13 @@ class RentDrops:
     """The alerts, and what is needed to correct them, below ``<output>/rent_drops``."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        def table(name: str, schema: str, partition: str) -> StoredTable:
-            return StoredTable(spark, f"{output}/rent_drops/{name}", f"{_SIGHTING_SCHEMA}, {schema}", partition)
+        def table(name: str, more_columns: str = "", **options) -> StoredTable:
+            return StoredTable(spark, f"{output}/rent_drops/{name}", _SIGHTING_SCHEMA + more_columns, **options)
 
         pointer = "previous struct<retrieved: timestamp_ntz, id: bigint, rent: double>"
-        self.alerts = table("alerts", "previous_id bigint, previous_rent double, week date", "week")
-        self.sightings = table("sightings", f"{pointer}, week date", "week")
-        self.newest = table("newest", "bucket int", "bucket")
+        self.alerts = table("alerts", ", previous_id bigint, previous_rent double, week date", partition="week")
+        self.sightings = table("sightings", f", {pointer}, week date", partition="week")
+        self.newest = table("newest", resolve=lambda rows: latest_per_key(rows, UNIT, LOAD_ORDER))
 
     def read(self) -> DataFrame:
         """One row per sighting whose rent fell by ``DROP_PERCENT`` or more from the one just before it."""
@@ -57,8 +57,7 @@ class RentDrops:
         )
         self.sightings.append(relinked, label)
         self._correct_alerts(relinked)
-        bucketed = batch.withColumn("bucket", bucket_of(*UNIT))
-        self.newest.merge(bucketed, lambda rows: latest_per_key(rows, UNIT, LOAD_ORDER))
+        self.newest.append(batch, label)
 
     def _with_neighbours(self, batch: DataFrame, first_day: date) -> DataFrame:
         """The batch, and every stored row that may lie just before or after one of its rows."""

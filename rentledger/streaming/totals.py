@@ -12,7 +12,7 @@ from rentledger.functions.measures import UNIT, available_within
 from rentledger.operators.joins import salted_join
 from rentledger.operators.latest import latest_per_key
 from rentledger.session import overridden
-from rentledger.sources.stored import StoredTable, bucket_of
+from rentledger.sources.stored import StoredTable
 from rentledger.sources.workspace import materialize
 from rentledger.streaming.runner import start
 
@@ -44,12 +44,24 @@ def track_daily_figures(history: DataFrame, output: str, interval: str | None =
 
 
 def unit_states(spark: SparkSession, output: str) -> StoredTable:
-    """Per unit ever seen: when and how often, its latest row, and whether its building's latest day lists it."""
+    """Per unit ever seen: when and how often, and its latest row."""
     schema = (
         "apartment string, unit string, first_seen timestamp_ntz, last_seen timestamp_ntz, sightings bigint, "
-        "id bigint, beds double, rent double, available_date date, on_offer boolean, bucket int"
+        "id bigint, beds double, rent double, available_date date"
     )
-    return StoredTable(spark, f"{output}/unit_states", schema, "bucket")
+
+    def newest(states: DataFrame) -> DataFrame:
+        return latest_per_key(states, UNIT, ["sightings"])
+
+    return StoredTable(spark, f"{output}/unit_states", schema, resolve=newest)
+
+
+def with_on_offer(states: DataFrame) -> DataFrame:
+    """Add whether each unit's building listed it on its latest day."""
+    last_day = F.col("last_seen").cast("date")
+    buildings = states.groupBy("apartment").agg(F.max(last_day).alias("building_day"))
+    joined = salted_join(states, buildings, ["apartment"], ["unit"])
+    return joined.select(*states.columns, (last_day == F.col("building_day")).alias("on_offer"))
 
 
 def track_unit_states(history: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -62,20 +74,12 @@ def track_unit_states(history: DataFrame, output: str, interval: str | None = No
             F.count("*").alias("sightings"),
             F.max(F.struct(*LOAD_ORDER, "beds", "rent", "available_date")).alias("latest"),
         )
-        .select(*UNIT, "first_seen", "sightings", "latest.*", bucket_of("apartment").alias("bucket"))
+        .select(*UNIT, "first_seen", "sightings", "latest.*")
         .withColumnRenamed("retrieved", "last_seen")
     )
 
-    def apply_batch(batch: DataFrame, _label: str) -> None:
-        unit_states(batch.sparkSession, output).merge(materialize(batch), _newest_states)
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        # The state store commits only if the batch is computed, which a write that is replayed would not do.
+        unit_states(batch.sparkSession, output).append(materialize(batch), label)
 
     return start(states, apply_batch, f"{output}/checkpoints/unit_states", interval, "update")
-
-
-def _newest_states(states: DataFrame) -> DataFrame:
-    """A unit's count only grows, so the state with most sightings is its newest. A bucket holds whole buildings."""
-    last_day = F.col("last_seen").cast("date")
-    buildings = states.groupBy("apartment").agg(F.max(last_day).alias("building_day"))
-    newest = latest_per_key(states, UNIT, ["sightings"])
-    joined = salted_join(newest, buildings, ["apartment"], ["unit"])
-    return joined.withColumn("on_offer", last_day == F.col("building_day"))

@@ -37,6 +37,11 @@ def source_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 
 
+def current_files(folder: str) -> list[Path]:
+    """An output's files, found as a reader without this library would find them."""
+    return [path for pattern in Path(folder, "_CURRENT").read_text().split() for path in Path(folder).glob(pattern)]
+
+
 def listing(row_id: int, retrieved: datetime | str = "2025-02-28 08:00", **values) -> dict:
     """A history row with plain defaults."""
     return {

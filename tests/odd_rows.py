@@ -128,5 +128,7 @@ ODD_ROWS = {
     "site_pages": _pages(f"{_TWIN_SITE}/homes", _TWIN_PAGE, None, "", "<h1>502", _TWIN_PAGE),
     "lease_pages": _pages(f"{_TWIN_SITE}/lease?u=1&v=2", _LEASE_PAGE % "1/1/2025", _LEASE_PAGE % "4/1/2025"),
     "feed_pages": _pages(_TWIN_FEED, _FEED_ITEM % "<span class=dateAvailable>Now</span>", _FEED_ITEM % ""),
+    "listing_repairs": [{"repair_id": 0, "staged_row_id": 10_000_000_003, "field": "retrieved", "value": "never"}],
+    "rule_repairs": [{"rule_id": 0, "layout": "unit_cards", "field": "rent", "old_text": "", "new_text": None}],
     "pages": _pages(None, "<A Href='/relative'>no <b>host</A>"),
 }

@@ -12,6 +12,7 @@ from rentledger.analytics import queries
 from rentledger.analytics.offers import comparables
 from rentledger.analytics.sql import COMPARABLE_UNITS_SQL, FILL_MISSING_RENTS_SQL, PSF_RANK_SQL, RENT_CUBE_SQL
 from rentledger.operators import medians
+from rentledger.operators.clusters import k_means
 from rentledger.operators.joins import salted_join
 from rentledger.operators.latest import latest_per_key
 from rentledger.operators.ordered import OrderedGroups
@@ -37,9 +38,7 @@ def largest_share(rows, column=None):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("limit", [medians.MAX_VALUES_PER_TASK, 0], ids=["few values", "many values"])
-def test_medians_are_exact(spark, monkeypatch, limit):
-    monkeypatch.setattr(medians, "MAX_VALUES_PER_TASK", limit)
+def test_medians_are_exact(spark):
     draw = random.Random(1)
     makers = (lambda: None, lambda: 0.0, lambda: 2000.0, lambda: draw.uniform(1999, 2001), lambda: draw.gauss(0, 1e6))
     groups = {str(size): [draw.choice(makers)() for _ in range(size)] for size in range(1, 80)}
@@ -146,3 +145,18 @@ def test_comparables_equal_the_all_pairs_answer_beside_a_dominant_building(spark
     ]
     land(inputs, "availabilities", rows)
     assert_matches_sql(comparables(read_history(spark, inputs), date(2025, 2, 28)), inputs, COMPARABLE_UNITS_SQL)
+
+
+def test_rows_without_a_key_are_spread_over_all_tasks(spark, as_on_a_cluster):
+    rows = spark.range(8000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
+    joined = salted_join(rows, spark.range(5).toDF("key"), ["key"], ["id"], "left", salts=1)
+    assert joined.count() == 8000 and largest_share(joined) < 0.1
+
+
+def test_clusters_do_not_depend_on_the_partitioning(spark, as_on_a_cluster):
+    draw = random.Random(2)
+    rows = [(key, [draw.gauss(9 * (key % 3), 1), draw.gauss(0, 1)]) for key in range(600)]
+    points = spark.createDataFrame(rows, "key int, point array<double>")
+    centres = k_means(points.repartition(9).cache(), "key", 3)
+    assert sorted(x for x, _ in centres) == pytest.approx([0, 9, 18], abs=0.3)
+    assert k_means(points.coalesce(1).cache(), "key", 3) == centres

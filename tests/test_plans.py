@@ -1,11 +1,15 @@
 """What the physical plans must keep doing for the jobs to scale, and that no job needs any input row."""
 
+from datetime import date
+
 import pytest
 
 from rentledger.cli import jobs
+from rentledger.functions.measures import captured_between, captured_on
 from rentledger.session import overridden
+from rentledger.sources.history import read_history
 from rentledger.sources.inputs import SCHEMAS
-from tests.helpers import land
+from tests.helpers import land, listing
 
 ROWS_WITHOUT_INPUT = {"profile_history": 11, "rent_cube": 1, "rent_stats_overall": 1}
 
@@ -47,3 +51,32 @@ def test_a_top_list_is_cut_before_the_shuffle(plan_of):
 @pytest.mark.parametrize("name", jobs())
 def test_job_runs_on_empty_tables(spark, empty_tables, name):
     assert len(jobs()[name](spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def scanned_files(rows):
+    """The number of files that each Parquet scan opened to compute the rows."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(at).metrics() for at in range(leaves.size())]
+    return [metric.apply("numFiles").value() for metric in metrics if metric.contains("numFiles")]
+
+
+def test_day_filters_open_only_those_days_of_a_stored_history(spark, inputs):
+    days = [date(2025, 2, day) for day in range(1, 11)]
+    land(inputs, "availabilities", [listing(day.day, day) for day in days])
+    view = jobs()["rebuild_history_table"](spark, inputs, inputs, "ten_days")
+    history = read_history(spark, inputs)
+    assert scanned_files(history) == [10]
+    assert scanned_files(captured_on(history, days[0], days[9])) == [2]
+    assert scanned_files(captured_between(history, days[2], days[4])) == [3]
+    assert scanned_files(view.where(view.retrieved_date == days[0])) == [1]
+
+
+def test_exact_medians_start_no_job_until_asked_and_scan_once(spark, odd_tables):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building a plan", "")
+    cube = jobs()["rent_cube"](spark, odd_tables)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(scanned_files(cube)) == 1
+    assert tracker.getJobIdsForGroup("building a plan") == []

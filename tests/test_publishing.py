@@ -1,16 +1,18 @@
 """Digests and the command line."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 from itertools import product
 
 import pytest
 
-from rentledger.cli import jobs, main
-from rentledger.plans.queries import render_marketing_digests
+from rentledger.cli import in_reading_order, jobs, main
+from rentledger.plans.queries import render_market_digest, render_marketing_digests
+from rentledger.plans.sql import MARKET_DIGEST_FIGURES_SQL
 from rentledger.session import overridden
 from rentledger.sources.stored import StoredTable
 from tests.brute_force import tree
-from tests.helpers import land, listing, staged
+from tests.helpers import assert_matches_sql, current_files, land, listing, staged
 
 # Made up for the test: a name that would be markup if it were not escaped.
 NAME = "Oak & <b>Ash</b> *100%*"
@@ -47,6 +49,45 @@ def test_digests_show_each_period_against_the_last_and_the_market(spark, inputs)
     assert [[cell.text for cell in row.cells] for row in page.first("table").data_rows] == table
 
 
+def steady_market():
+    """Every unit stays two days and one arrives each day. One building missed 2 February, and one is new."""
+    days = [date(2025, 1, 1) + timedelta(days=ahead) for ahead in range(34)]
+    visits = [("Alder", day) for day in days] + [("New", days[-1])]
+    rows = [(name, day, str(day.toordinal() - age)) for name, day in visits for age in (0, 1)]
+    rows += [("Missed", day, unit) for day in days if day != date(2025, 2, 2) for unit in "abc"]
+    return [listing(at, day, apartment=name, unit=unit) for at, (name, day, unit) in enumerate(rows)]
+
+
+def test_a_missed_capture_and_a_young_month_show_no_false_change(spark, inputs):
+    land(inputs, "availabilities", steady_market())
+    digests = render_marketing_digests(spark, inputs, as_of=date(2025, 2, 3)).collect()
+    changes = Counter((row.apartment, row.markdown.splitlines()[4].split(" | ")[2]) for row in digests)
+    assert changes == {("Alder", "+0"): 3, ("Missed", "+0"): 3, ("New", "n/a"): 3}
+
+
+def test_market_figures_match_their_statement(spark, odd_tables):
+    assert_matches_sql(render_market_digest(spark, odd_tables).drop("digest"), odd_tables, MARKET_DIGEST_FIGURES_SQL)
+
+
+def test_market_drafts_compare_like_with_like_and_are_replaced(spark, inputs, output):
+    land(inputs, "availabilities", steady_market())
+    for as_of in (date(2025, 1, 1), date(2025, 2, 3), date(2025, 2, 3)):
+        figures = render_market_digest(spark, inputs, output, as_of).collect()
+    assert all((row.digest is None) == (row.beds is not None) for row in figures)
+    drafts = [path.read_text().splitlines() for path in current_files(f"{output}/market_digest")]
+    totals = {lines[0].removeprefix("Subject: Rental market: "): lines[6] for lines in drafts}
+    assert len(drafts) == len(totals) == 6
+    assert totals["the month up to 2025-02-03"] == "| All sizes | 9 | $2,000 | $2.86 | +0 | +0.0% |"
+    assert totals["the day up to 2025-01-01"] == "| All sizes | 5 | $2,000 | $2.86 | n/a | n/a |"
+
+
+def test_counts_print_largest_first_and_days_in_order(spark, odd_tables):
+    counts = in_reading_order(jobs()["available_today_by_apartment"](spark, odd_tables)).collect()
+    assert counts == sorted(counts, key=lambda row: (-row.listings, row.apartment))
+    days = in_reading_order(jobs()["daily_available"](spark, odd_tables)).collect()
+    assert days == sorted(days)
+
+
 def test_an_analysis_sees_what_a_load_put_into_the_same_folder(spark, inputs, capsys):
     land(inputs, "availabilities", [listing(1)])
     land(inputs, "staged_listings", [staged(1, apartment="Birch"), staged(2, apartment="Birch")])

@@ -3,6 +3,7 @@
 import csv
 import os
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rentledger.operators.latest import latest_per_key
 from rentledger.plans import queries
 from rentledger.plans.export import export_day, export_history
 from rentledger.plans.reporting import DailySummary
@@ -17,7 +19,7 @@ from rentledger.plans.sql import LOADABLE_STAGED_LISTINGS_SQL, REFRESH_DAILY_SUM
 from rentledger.sources.csv_files import read_history_csv
 from rentledger.sources.history import History, Quarantine, read_history
 from rentledger.sources.inputs import SCHEMAS
-from rentledger.sources.stored import StoredTable
+from rentledger.sources.stored import MAX_FOLDERS, StoredTable
 from rentledger.sources.workspace import fresh_folder
 from tests.helpers import assert_matches_sql, assert_same_rows, land, listing, source_rows, staged
 
@@ -68,6 +70,19 @@ def test_compaction_keeps_the_rows_and_frees_the_earlier_folders(spark, table):
     assert (len(table.read().inputFiles()), len(table.superseded_folders())) == (1, 2)
 
 
+def test_upserts_write_only_their_changes_and_a_read_opens_few_folders(spark, output):
+    newest = partial(latest_per_key, keys=["id"], order=["version"])
+    table = StoredTable(spark, output, "id bigint, version int", resolve=newest)
+    table.replace(spark.range(100_000).withColumn("version", F.lit(0)))
+    (base,) = table.current_folders()
+    for version in range(1, 2 * MAX_FOLDERS):
+        table.append(spark.range(version, version + 2).withColumn("version", F.lit(version)))
+        assert base in table.current_folders() and len(table.current_folders()) <= MAX_FOLDERS
+    assert table.root.size(".") < 1.5 * table.root.size(base)
+    changed = dict(table.read().where("version > 0").collect())
+    assert changed == {key: min(key, version) for key in range(1, version + 2)}
+
+
 def test_writing_leaves_the_session_settings_alone(spark, table):
     before = spark.conf.getAll
     table.append(parts(spark, a=1))
@@ -90,13 +105,17 @@ def test_the_history_refuses_a_write_beyond_its_limits_as_a_whole(spark, output,
     assert [row.id for row in history.read().collect()] == [1]
 
 
-def test_rebuilding_twice_leaves_one_copy_that_sql_can_read_by_day(spark, inputs, output):
+def test_sql_reads_one_copy_of_a_rebuilt_history_and_later_loads_but_cannot_write(spark, inputs, output):
     land(inputs, "availabilities", [listing(1), listing(2, "2025-02-27 23:59:59.999999")])
+    land(inputs, "staged_listings", [staged(1)])
     for _ in range(2):
-        stored = queries.rebuild_history_table(spark, inputs, os.path.relpath(output), table="rebuilt")
-    assert_same_rows(spark.table("rebuilt").select(*stored.columns), stored)
+        queries.rebuild_history_table(spark, inputs, os.path.relpath(output), table="rebuilt")
+    queries.load_valid_listings(spark, inputs, output)
+    with pytest.raises(PySparkException, match="view"):
+        spark.sql("INSERT INTO rebuilt (retrieved_date) VALUES (DATE '2025-02-28')")
+    assert spark.table("rebuilt").columns == [*listing(1), "retrieved_date"]
+    assert_same_rows(spark.sql("SELECT day(retrieved_date) FROM rebuilt"), [(27,), (28,), (1,)])
     assert spark.sql("SELECT id FROM rebuilt WHERE retrieved_date = '2025-02-27'").collect() == [(2,)]
-    assert ("unit", "varchar(50)", None) in spark.sql("DESCRIBE rebuilt").collect()
     (only_file,) = read_history(spark, output, date(2025, 2, 28)).inputFiles()
     assert "retrieved_date=2025-02-28" in only_file
 
