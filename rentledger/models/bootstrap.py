@@ -29,6 +29,15 @@ def _resampled_sums(blocks: pd.Series, seeds: pd.Series) -> pd.Series:
     return pd.Series(sums, dtype=object)
 
 
+def _added(sums: str) -> Column:
+    """A group's arrays added place by place, in an order that does not depend on how they arrive."""
+
+    def add(total: Column, block: Column) -> Column:
+        return F.coalesce(F.zip_with(total, block, lambda left, right: left + right), block)
+
+    return F.aggregate(F.sort_array(F.collect_list(sums)), F.lit(None).cast("array<double>"), add)
+
+
 def _quantile(ordered: str, share: float) -> Column:
     below, weight = divmod(share * (RESAMPLES - 1), 1)
     return F.get(ordered, int(below)) * (1 - weight) + F.get(ordered, int(below) + 1) * weight
@@ -47,20 +56,16 @@ def mean_rent_intervals(
         .groupBy(*keys, "n", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / block_rows)).alias("block"))
         .agg(F.sort_array(F.collect_list("rent")).alias("rents"))
     )
-    sums = _resampled_sums("rents", F.xxhash64(*keys, "block"))
-    of_one_block = blocks.where(F.col("n").between(2, block_rows)).select(*keys, sums.alias("sums"))
-    of_many_blocks = (
-        blocks.where(F.col("n") > block_rows)
-        .select(*keys, F.posexplode(sums).alias("resample", "sum"))
-        .groupBy(*keys, "resample")
-        .agg(F.sum("sum").alias("sum"))
-        .groupBy(*keys)
-        .agg(F.collect_list("sum").alias("sums"))
-    )
+    # The blocks' sums are added in two steps, so that a task holds only the square root of their number.
+    bundle = F.col("block") % F.ceil(F.sqrt(F.col("n") / block_rows))
     tail = (1 - level) / 2
     limits = (
-        of_one_block.unionByName(of_many_blocks)
-        .withColumn("sums", F.sort_array("sums"))
+        blocks.where(F.col("n") > 1)
+        .select(*keys, bundle.alias("bundle"), _resampled_sums("rents", F.xxhash64(*keys, "block")).alias("sums"))
+        .groupBy(*keys, "bundle")
+        .agg(_added("sums").alias("sums"))
+        .groupBy(*keys)
+        .agg(F.sort_array(_added("sums")).alias("sums"))
         .select(*keys, _quantile("sums", tail).alias("ci_low"), _quantile("sums", 1 - tail).alias("ci_high"))
     )
 

@@ -1,20 +1,16 @@
 """Market segments: buildings clustered by price level, unit size and how long their units stay listed."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.analytics.snapshots import by_day
 from rentledger.functions.measures import UNIT, is_offer, rent_per_sqft
+from rentledger.operators.clusters import k_means, nearest_centre
 from rentledger.operators.medians import mean_and_median
 from rentledger.sources.workspace import materialize
 
 TRAITS = ("median_rent_per_sqft", "median_sqft", "mean_listed_days")
 
-_SEEDS = (1, 2, 3)
-_BUILDINGS_PER_TASK = 200_000
-
 
 def building_traits(history: DataFrame) -> DataFrame:
     """The three traits of each building, from its rows with a rent and a size above zero."""
@@ -42,17 +38,11 @@ def market_segments(history: DataFrame, segments: int = 4) -> DataFrame:
     traits = materialize(building_traits(history))
     logs = [F.log(name) for name in TRAITS]
     moments = (F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)
-    buildings, *spreads = traits.agg(F.count("*"), *moments).first()
+    spreads = traits.agg(*moments).first()
     if not any(deviation for _, deviation in spreads):
         return traits.withColumn("segment", F.lit(0))
 
     scaled = ((log - mean) / deviation if deviation else F.lit(0.0) for log, (mean, deviation) in zip(logs, spreads))
-    points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
-    # k-means samples its starting centres by position, so the rows get a layout that only their number decides.
-    laid_out = points.repartition(1 + buildings // _BUILDINGS_PER_TASK, "apartment").sortWithinPartitions("apartment")
-    fits = [KMeans(k=segments, seed=seed, initSteps=4, maxIter=50, tol=1e-2).fit(laid_out) for seed in _SEEDS]
-    best = min(fits, key=lambda model: (-len(model.clusterCenters()), round(model.summary.trainingCost, 6)))
-
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(points).select("apartment", *TRAITS, F.get(numbers, "prediction").alias("segment"))
+    points = traits.withColumn("point", F.array(*scaled))
+    centres = sorted(k_means(points, "apartment", segments))
+    return points.select("apartment", *TRAITS, nearest_centre(centres).alias("segment"))
