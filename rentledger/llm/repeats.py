@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentledger.llm.arrays import binaries, flat_bytes, lists, look_up, owners, ranges, run_starts, slices, struct, sums
+from rentledger.llm.arrays import binaries, flat_bytes, lists, look_up, owners, ranges, run_starts, slices, struct
 from rentledger.llm.excerpts import LONGEST_WINDOW, SHORTEST_WINDOW, Excerpts
 from rentledger.llm.parcels import PARCELS, Parcels
 from rentledger.llm.suffix_array import maximal_repeats

@@ -3,7 +3,6 @@
 from itertools import pairwise, product
 
 import numpy as np
-import pytest
 
 from rentledger.llm.language_id import LanguageIdentifier, viterbi
 from rentledger.llm.queries import document_languages
