@@ -69,7 +69,7 @@ class LogBilinear:
         parts = of_context, of_context, raised * predicted, of_false
         for layer, symbols, values in zip((0, 1, 2, 2), (*trigrams.T, samples.ravel()), parts):
             cells = symbols[:, None] * dimensions + np.arange(dimensions)
-            np.add.at(gradient[layer].ravel(), cells.ravel(), values.ravel())
+            gradient[layer] += np.bincount(cells.ravel(), values.ravel(), gradient[0].size).reshape(-1, dimensions)
         return gradient
 
     def log_normalisers(self) -> np.ndarray:
