@@ -4,9 +4,10 @@ import duckdb
 import numpy as np
 import pytest
 
-from rentledger.llm.queries import nearest_vectors
+from rentledger.llm.__main__ import main
 from rentledger.llm.sql import NEAREST_VECTORS_SQL
 from rentledger.llm.top_k import BlockMaxIndex, TopKSearch, quantise
+from rentledger.session import overridden
 from tests.llm.corpora import in_any_order, with_clashing_columns
 
 
@@ -46,8 +47,10 @@ def test_unusable_vectors_take_no_part(spark):
     assert TopKSearch(5).search(vectors, vectors.limit(0)).collect() == []
 
 
-def test_the_job_agrees_with_its_sql(spark, sample_tables):
+def test_the_job_run_from_the_command_line_agrees_with_its_sql(spark, sample_tables, output):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_tables}/embeddings.parquet").create_view("embeddings")
         expected = database.sql(NEAREST_VECTORS_SQL).fetchall()
-    assert in_any_order(nearest_vectors(spark, sample_tables).collect()) == in_any_order(expected)
+    with overridden(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["nearest_vectors", "--input", sample_tables, "--output", output])
+    assert in_any_order(spark.read.parquet(output).collect()) == in_any_order(expected)
