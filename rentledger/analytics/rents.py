@@ -48,8 +48,8 @@ def rent_stats_by_level(history: DataFrame, levels: Mapping[str, Sequence[str]]
 
 def daily_trend(history: DataFrame) -> DataFrame:
     """Mean and median rent per day for the market, each building and each size, beside the median a week before."""
-    counted = by_day(history).groupBy("apartment", "beds", "day", "rent").agg(F.count("*").alias("copies"))
-    stats = rent_stats(at_levels(counted, MARKET_LEVELS), [*LEVEL_KEYS, "day"], "copies")
+    # A building has hardly any equal rents on one day, so counting per building first would only add a shuffle.
+    stats = rent_stats(at_levels(by_day(history), MARKET_LEVELS), [*LEVEL_KEYS, "day"])
     week_before = Window.partitionBy(*LEVEL_KEYS).orderBy(F.unix_date("day")).rangeBetween(-7, -7)
     return stats.drop("listings").withColumn("median_week_before", F.max("median_rent").over(week_before))
 

@@ -5,7 +5,7 @@ from datetime import date
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentledger.analytics.rents import LEVEL_KEYS, MARKET_LEVELS, rent_stats
@@ -118,22 +118,35 @@ def market_overview(history: DataFrame, as_of: date) -> DataFrame:
         )
     )
     by_rent = counts.where(F.isnull("day"))
-    today, soon = by_rent.where("today > 0"), by_rent.where("soon > 0")
-    mean_today = F.try_divide(F.sum(F.expr("rent * today")), F.sum(F.when(F.isnotnull("rent"), F.col("today"))))
-    mean_ratio = F.try_divide(F.sum("ratio_sum"), F.sum("ratios"))
+    sums = {"rent_today": F.expr("rent * today"), "priced_today": F.when(F.isnotnull("rent"), F.col("today"))}
+    totals = [F.sum(name).alias(name) for name in ("today", "soon", "ratio_sum", "ratios", *sums)]
+    cells = by_rent.withColumns(sums).groupBy(*both).agg(*totals)
+    has_building, has_beds, today = F.isnotnull("apartment"), F.isnotnull("beds"), F.col("today")
+    always, one_key = F.lit(True), has_building != has_beds
     tables = [
-        counts.where(F.isnotnull("day")).select("day", F.col("copies").alias("units")),
-        today.groupingSets([building, both], *both).agg(F.sum("today").alias("units_today")),
-        soon.groupingSets([building, beds], *both).agg(F.sum("soon").alias("units_soon")),
-        today.groupBy(*both).agg(mean_today.alias("mean_rent_today")),
-        rent_stats(at_levels(by_rent, MARKET_LEVELS), LEVEL_KEYS, "copies").select(*both, "mean_rent", "median_rent"),
-        by_rent.groupingSets([building, beds], *both).agg(mean_ratio.alias("mean_rent_per_sqft")),
+        _as_metrics(counts, units=(F.isnotnull("day"), F.col("copies"))),
+        _as_metrics(
+            cells.groupingSets([building, beds, both], *both).agg(*totals),
+            units_today=(has_building & (today > 0), today),
+            units_soon=(one_key & (F.col("soon") > 0), F.col("soon")),
+            mean_rent_today=(~one_key & (today > 0), F.try_divide("rent_today", "priced_today")),
+            mean_rent_per_sqft=(one_key, F.try_divide("ratio_sum", "ratios")),
+        ),
+        _as_metrics(
+            rent_stats(at_levels(by_rent, MARKET_LEVELS), LEVEL_KEYS, "copies"),
+            mean_rent=(always, F.col("mean_rent")),
+            median_rent=(always, F.col("median_rent")),
+        ),
     ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(_as_metrics, tables))
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
     return stacked.select("metric", "day", *both, "value")
 
 
-def _as_metrics(table: DataFrame) -> DataFrame:
+def _as_metrics(table: DataFrame, **metrics: tuple[Column, Column]) -> DataFrame:
+    """A row for each group and metric. A metric is the condition under which a group has it, and its value."""
     keys = [name for name in table.columns if name in ("day", "apartment", "beds")]
-    metrics = [F.col(name).cast("double").alias(name) for name in table.columns if name not in keys]
-    return table.unpivot(keys, metrics, "metric", "value")
+    entries = (
+        F.when(applies, F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value")))
+        for name, (applies, value) in metrics.items()
+    )
+    return table.select(*keys, F.inline(F.array(*entries))).where(F.isnotnull("metric"))

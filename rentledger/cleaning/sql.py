@@ -65,8 +65,11 @@ _QUOTED = """
     ) q ON q.run_id = r.run_id AND q.href = r.href"""
 
 
-def _normalized(layouts: str, columns: str) -> str:
-    texts = f"SELECT row_id, apartment, retrieved, {columns} FROM ({_QUOTED}) r WHERE layout IN ({layouts})"
+def _cleaned(layouts: str, columns: str) -> str:
+    return f"SELECT row_id, layout, apartment, retrieved, {columns} FROM ({_QUOTED}) r WHERE layout IN ({layouts})"
+
+
+def _normalized(texts: str) -> str:
     return f"SELECT row_id, {LISTING}, loadable FROM ({checked(texts)})"
 
 
@@ -88,7 +91,7 @@ SELECT run_id, apartment, plan, count(*) AS listings, count(href) AS linked,
        (sum(count(*)) OVER site)::BIGINT AS site_listings, count(*) OVER site AS site_plans
 FROM raw_listings GROUP BY run_id, apartment, plan WINDOW site AS (PARTITION BY run_id, apartment)"""
 
-NORMALIZE_TABLE_ROWS_SQL = _normalized(
+_TABLE_TEXTS = _cleaned(
     "'price_table', 'link_table'",
     f"""
     {_less("r.unit", "Apt #:")} AS unit, {_less("r.plan", "Floor Plan:")} AS plan,
@@ -100,8 +103,9 @@ NORMALIZE_TABLE_ROWS_SQL = _normalized(
     CASE WHEN layout = 'link_table' THEN {_less("lease_availability", "Available:")}
          WHEN available LIKE '%Now%' THEN {_TODAY} ELSE {_less("available", "Available:")} END AS available_date""",
 )
+NORMALIZE_TABLE_ROWS_SQL = _normalized(_TABLE_TEXTS)
 
-NORMALIZE_BLOCK_ROWS_SQL = _normalized(
+_BLOCK_TEXTS = _cleaned(
     "'unit_blocks'",
     f"""
     r.unit, r.plan, r.sqft,
@@ -110,8 +114,9 @@ NORMALIZE_BLOCK_ROWS_SQL = _normalized(
     {_less("rooms[-1]", "BA")} AS bath_label, if(bath_label = 'Studio', '1', bath_label) AS baths,
     {_remove("lease_rent", "$", ",")} AS rent, if(available LIKE '%Now%', {_TODAY}, available) AS available_date""",
 )
+NORMALIZE_BLOCK_ROWS_SQL = _normalized(_BLOCK_TEXTS)
 
-NORMALIZE_SECTION_ROWS_SQL = _normalized(
+_SECTION_TEXTS = _cleaned(
     "'plan_sections', 'plan_index', 'plan_buttons'",
     f"""
     r.plan, {_less("r.unit", "Apartment: #")} AS unit, {_less("r.sqft", "Sq. Ft.:", ",")} AS sqft,
@@ -120,8 +125,9 @@ NORMALIZE_SECTION_ROWS_SQL = _normalized(
     {_less("lease_rent", "$", ",")} AS rent,
     if(layout = 'plan_buttons', lease_availability, {_less("lease_availability", "Available:")}) AS available_date""",
 )
+NORMALIZE_SECTION_ROWS_SQL = _normalized(_SECTION_TEXTS)
 
-NORMALIZE_CARD_ROWS_SQL = _normalized(
+_CARD_TEXTS = _cleaned(
     "'unit_cards'",
     f"""
     '' AS plan, {_less("r.unit", "#")} AS unit, {_remove("r.bedrooms", "Bed", "s")} AS label, label AS bedrooms,
@@ -129,8 +135,9 @@ NORMALIZE_CARD_ROWS_SQL = _normalized(
     {_remove("r.sqft", "SQ.Ft", ",")} AS sqft, {_remove("r.rent", "$", "/mo", ",")} AS rent,
     if(available LIKE '%IMMEDIATE%', {_TODAY}, available) AS available_date""",
 )
+NORMALIZE_CARD_ROWS_SQL = _normalized(_CARD_TEXTS)
 
-NORMALIZE_MODAL_ROWS_SQL = _normalized(
+_MODAL_TEXTS = _cleaned(
     "'plan_modals'",
     f"""
     r.plan, r.unit, {_less("r.bedrooms", "Bed")} AS label, label AS bedrooms,
@@ -138,6 +145,9 @@ NORMALIZE_MODAL_ROWS_SQL = _normalized(
     {_less("r.baths", "Bath")} AS baths, {_less("r.sqft", "SF", ",")} AS sqft, {_less("lease_rent", "$", ",")} AS rent,
     {_less("available", "Available ", "Available:")} AS available_date""",
 )
+NORMALIZE_MODAL_ROWS_SQL = _normalized(_MODAL_TEXTS)
+
+RAW_TEXTS = " UNION ALL BY NAME ".join((_TABLE_TEXTS, _BLOCK_TEXTS, _SECTION_TEXTS, _CARD_TEXTS, _MODAL_TEXTS))
 
 _FEED_TEXTS = f"""
     SELECT feed_name, apartment, model AS plan, unit_number AS unit, beds AS bedrooms, beds, baths,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentledger.analytics.snapshots import LOAD_ORDER
 from rentledger.functions.measures import UNIT, captured_between, clamped, is_offer
 from rentledger.operators.joins import salted_join
-from rentledger.operators.medians import mean_and_median, overall_median
+from rentledger.operators.medians import mean_and_median, median_of_measure, overall_median
 from rentledger.sources.workspace import materialize
 
 _DESCRIPTION = ("beds", "baths", "sqft")
@@ -53,7 +53,7 @@ def predict_rents(training_rows: DataFrame, units: DataFrame) -> DataFrame:
         return units.withColumn("predicted_rent", F.lit(None).cast("double"))
 
     unit_value = _fit_unit_value(training)
-    residuals = mean_and_median(training, ["apartment"], F.col("log_rent") - unit_value)
+    residuals = median_of_measure(training, ["apartment"], F.col("log_rent") - unit_value)
     levels = materialize(residuals.select("apartment", F.col("median").alias("building_level")))
     level = F.coalesce("building_level", overall_median(levels, F.col("building_level")).select("median").scalar())
     return salted_join(_with_features(units), levels, ["apartment"], ["unit"], "left").select(

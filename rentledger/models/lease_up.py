@@ -15,7 +15,7 @@ from rentledger.analytics.lifecycle import churn
 from rentledger.analytics.snapshots import by_day, one_per_unit_and_day
 from rentledger.functions.measures import UNIT, captured_between, clamped, is_offer, rent_per_sqft
 from rentledger.operators.joins import salted_join
-from rentledger.operators.medians import mean_and_median
+from rentledger.operators.medians import median_of_measure
 from rentledger.sources.workspace import materialize
 
 SECOND_WEEK = (8, 14)
@@ -57,7 +57,7 @@ def _examples(history: DataFrame, cutoff: date) -> DataFrame:
         .join(buildings, "apartment")
         .select("apartment", "day", "turnover", (_count_days("collected_days", *SECOND_WEEK) > 0).alias("revisited"))
     )
-    prices = mean_and_median(past.where(is_offer()), ["apartment", "beds"], rent_per_sqft())
+    prices = median_of_measure(past.where(is_offer()), ["apartment", "beds"], rent_per_sqft())
     usual_prices = prices.select("apartment", "beds", F.col("median").alias("usual_price"))
 
     examples = salted_join(listed.join(units, list(UNIT)), visits, ["apartment", "day"], ["unit"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentledger.analytics.snapshots import by_day
 from rentledger.functions.measures import UNIT, is_offer, rent_per_sqft
 from rentledger.operators.clusters import k_means, nearest_centre
-from rentledger.operators.medians import mean_and_median
+from rentledger.operators.medians import median_of_measure
 from rentledger.sources.workspace import materialize
 
 TRAITS = ("median_rent_per_sqft", "median_sqft", "mean_listed_days")
@@ -17,7 +17,7 @@ def building_traits(history: DataFrame) -> DataFrame:
     offers = by_day(history.where(is_offer()))
     measured = offers.select("apartment", F.posexplode(F.array(rent_per_sqft(), "sqft")).alias("trait", "value"))
     medians = (
-        mean_and_median(measured, ["apartment", "trait"], F.col("value"))
+        median_of_measure(measured, ["apartment", "trait"], F.col("value"))
         .groupBy("apartment")
         .agg(*(F.max(F.when(F.col("trait") == at, F.col("median"))).alias(name) for at, name in enumerate(TRAITS[:2])))
     )

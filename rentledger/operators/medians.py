@@ -1,8 +1,8 @@
-"""Exact medians that never bring a whole group to one task.
+"""Exact medians that never bring a group's rows to one task.
 
 Spark's ``median`` keeps all of a group's distinct values in one buffer. Here equal values are counted before
-the shuffle, and the counts are summed in narrow bands. A running total over the bands finds the one or two that hold
-the middle ranks, and only their values are kept apart for a second running total.
+the shuffle, and a running total over the counts, which can spill, finds the middle ranks. Prices take few different
+values however many rows there are. Ratios and residuals do not, so ``median_of_measure`` condenses them first.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A band is about 0.4% wide: rents fill some hundreds of bands, and all finite doubles fewer than 400,000.
+# A band is about 0.4% wide, so all finite doubles fill fewer than 400,000.
 _BANDS_PER_LOG_UNIT = 256
 
 
@@ -20,26 +20,43 @@ def mean_and_median(rows: DataFrame, keys: Sequence[str], value: Column, weight:
     Null values are skipped, and a group without any other stays with null figures. Keys may be null.
     ``weight`` names a column that says how many rows each input row stands for.
     """
-    histogram = (
-        rows.groupBy(*keys, value.alias("_value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-        .withColumn("_sum", F.col("_value") * F.col("_rows"))
-    )
     return (
-        _with_middle_marked(_with_outer_bands_merged(histogram, keys), keys)
+        _with_middle_marked(_histogram(rows, keys, value, weight), keys)
         .groupBy(*keys)
         .agg(
             F.sum("_rows").alias("rows"),
             F.sum(_known_rows()).alias("known"),
-            F.try_divide(F.sum("_sum"), F.sum(_known_rows())).alias("mean"),
+            F.try_divide(F.sum(F.col("_value") * F.col("_rows")), F.sum(_known_rows())).alias("mean"),
             F.avg(F.when(F.col("_is_middle"), F.col("_value"))).alias("median"),
         )
     )
 
 
+def median_of_measure(rows: DataFrame, keys: Sequence[str], value: Column, weight: str | None = None) -> DataFrame:
+    """``mean_and_median`` of a value that may differ in every row.
+
+    The values are summed in narrow bands. Only those of a group's one or two middle bands are kept apart, and
+    every other band enters as its mean, which changes neither figure.
+    """
+    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_LOG_UNIT)
+    entries = _histogram(rows, keys, value, weight).withColumn("_band", F.struct(*keys, band.alias("_number")))
+    mean = F.try_divide(F.sum(F.col("_value") * F.col("_rows")), F.sum("_rows"))
+    # Rounding must not carry a band's mean beyond its values.
+    mean = F.least(F.greatest(mean, F.min("_value")), F.max("_value"))
+    totals = entries.groupBy(*keys, "_band").agg(mean.alias("_value"), F.sum("_rows").alias("_rows"))
+    bands = _with_middle_marked(totals, keys)
+    middle_entries = entries.join(bands.where("_is_middle").select("_band"), "_band", "semi")
+    condensed = bands.where(~F.col("_is_middle")).drop("_is_middle").unionByName(middle_entries)
+    return mean_and_median(condensed, keys, F.col("_value"), "_rows")
+
+
 def overall_median(rows: DataFrame, value: Column) -> DataFrame:
-    """``mean_and_median`` of all rows as one group; no row if there are none."""
-    return mean_and_median(rows.withColumn("_all", F.lit("all")), ["_all"], value).drop("_all")
+    """``median_of_measure`` of all rows as one group; no row if there are none."""
+    return median_of_measure(rows.withColumn("_all", F.lit("all")), ["_all"], value).drop("_all")
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str], value: Column, weight: str | None) -> DataFrame:
+    return rows.groupBy(*keys, value.alias("_value")).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
 
 
 def _known_rows() -> Column:
@@ -52,13 +69,3 @@ def _with_middle_marked(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     reached = F.sum(_known_rows()).over(so_far)
     total = F.sum(_known_rows()).over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return histogram.withColumn("_is_middle", total.between(2 * (reached - _known_rows()), 2 * reached))
-
-
-def _with_outer_bands_merged(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A histogram with the same mean and median, in which every band but the middle ones is a single entry."""
-    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_LOG_UNIT)
-    totals = F.min("_value").alias("_value"), F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum")
-    entries = histogram.withColumn("_band", F.struct(*keys, band.alias("_number")))
-    bands = _with_middle_marked(entries.groupBy(*keys, "_band").agg(*totals), keys)
-    middle_entries = entries.join(bands.where("_is_middle").select("_band"), "_band", "semi")
-    return bands.where(~F.col("_is_middle")).drop("_is_middle").unionByName(middle_entries).drop("_band")

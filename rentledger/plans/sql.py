@@ -2,6 +2,7 @@
 
 from rentledger.analytics.sql import HISTORY, RATIO, RENT_STATS, TODAY
 from rentledger.cleaning import sql as cleaning
+from rentledger.cleaning.repairs import FIELDS
 from rentledger.cleaning.sql import LISTING
 
 _STAGED = f"""
@@ -28,6 +29,32 @@ LOADABLE_STAGED_LISTINGS_SQL = f"WITH {HISTORY}, {_STAGED} SELECT row_id, {LISTI
 QUARANTINE_BAD_LISTINGS_SQL = f"""WITH {HISTORY}, {_STAGED}
 SELECT row_id, batch_id, apartment, unit, reasons FROM staged WHERE NOT loadable"""
 
+_REPAIRED_TEXTS = ", ".join(f"any_value(text) FILTER (field = '{name}') AS {name}" for name in FIELDS)
+
+RELOAD_REPAIRED_LISTINGS_SQL = f"""WITH
+texts AS (
+    SELECT DISTINCT 'staged' AS source, * FROM staged_listings
+    UNION ALL BY NAME SELECT 'raw' AS source, * FROM ({cleaning.RAW_TEXTS})),
+refused AS (SELECT source, row_id, reasons FROM ({cleaning.checked("FROM texts")}) WHERE NOT loadable),
+fields AS (
+    FROM (SELECT *, apartment AS building FROM texts JOIN refused USING (source, row_id))
+    UNPIVOT INCLUDE NULLS (text FOR field IN ({", ".join(FIELDS)}))),
+ruled AS (
+    SELECT source, row_id, retrieved, f.field, list_reduce(
+        [[text]] || coalesce(list([old_text, new_text] ORDER BY rule_id) FILTER (old_text <> ''), []),
+        lambda t, rule: if(contains(t[1], rule[1]), [replace(t[1], rule[1], rule[2])], t))[1] AS text
+    FROM fields f LEFT JOIN rule_repairs r ON r.layout = f.layout AND r.field = f.field
+        AND coalesce(r.apartment, building) = building
+        AND list_contains([split_part(reason, ':', 1) FOR reason IN reasons], f.field)
+    GROUP BY source, row_id, retrieved, f.field, f.text),
+typed_in AS (
+    SELECT source, row_id, retrieved, f.field, if(repair_id IS NULL, text, value) AS text
+    FROM ruled f LEFT JOIN listing_repairs r
+        ON r.field = f.field AND row_id = if(source = 'raw', raw_row_id, staged_row_id)
+    QUALIFY row_number() OVER (PARTITION BY source, row_id, f.field ORDER BY repair_id DESC) = 1),
+repaired AS (SELECT source, row_id, retrieved, {_REPAIRED_TEXTS} FROM typed_in GROUP BY ALL)
+SELECT source, row_id, {LISTING}, reasons, loadable AS loaded FROM ({cleaning.checked("FROM repaired")})"""
+
 EXPORT_HISTORY_CSV_SQL = f"WITH {HISTORY} SELECT id, {_AFTER_CSV} FROM history"
 
 EXPORT_SITE_DAY_CSV_SQL = f"""WITH {HISTORY}

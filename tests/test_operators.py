@@ -38,7 +38,8 @@ def largest_share(rows, column=None):
     return max(sizes) / sum(sizes)
 
 
-def test_medians_are_exact(spark):
+@pytest.mark.parametrize("summarise", [medians.mean_and_median, medians.median_of_measure])
+def test_medians_are_exact(spark, summarise):
     draw = random.Random(1)
     makers = (lambda: None, lambda: 0.0, lambda: 2000.0, lambda: draw.uniform(1999, 2001), lambda: draw.gauss(0, 1e6))
     groups = {str(size): [draw.choice(makers)() for _ in range(size)] for size in range(1, 80)}
@@ -55,7 +56,7 @@ def test_medians_are_exact(spark):
         expected.append((key, len(values), len(known), *figures))
 
     frame = spark.createDataFrame(rows, "key string, value double, copies int")
-    assert_same_rows(medians.mean_and_median(frame, ["key"], F.col("value"), "copies"), expected)
+    assert_same_rows(summarise(frame, ["key"], F.col("value"), "copies"), expected)
 
 
 def test_the_median_of_very_many_different_values_is_found_through_bands(spark):

@@ -1,6 +1,7 @@
 """What the physical plans must keep doing for the jobs to scale, and that no job needs any input row."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from rentledger.sources.history import read_history
 from rentledger.sources.inputs import SCHEMAS
 from tests.helpers import land, listing
 
-ROWS_WITHOUT_INPUT = {"profile_history": 11, "rent_cube": 1, "rent_stats_overall": 1}
+ROWS_WITHOUT_INPUT = {"profile_history": 11, "render_market_digest": 3, "rent_cube": 1, "rent_stats_overall": 1}
 
 
 @pytest.fixture
@@ -25,6 +26,7 @@ def empty_tables(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     for table in SCHEMAS:
         land(folder, table, [])
+    Path(folder, "site_csv").mkdir()
     return folder
 
 
