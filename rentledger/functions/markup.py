@@ -23,6 +23,10 @@ _ANY_NAME = f"[^{_FIELD}{_END}]++"
 _ANY_TAG = f"{_START}[^{_END}]*+{_END}"
 _ANY_VALUE = f"[^{_FIELD}]++"
 
+# In outlined text, the depth of a closing tag is spelled in characters from the private use area.
+_DEPTH = "/0123456789"
+_DEPTH_MARKS = "".join(chr(0xE000 + at) for at in range(len(_DEPTH)))
+
 
 def _pattern(name: str, values: Mapping[str, str]) -> str:
     """Matches, as group 1, an element below a node whose name and attribute values fit the given patterns."""
@@ -102,6 +106,27 @@ def text(node: Node) -> Column:
     return F.get(_pieces(node, SPACE + _BREAK), 0)
 
 
+def outlined_text(node: Node) -> Column:
+    """The node's ``text`` with a mark wherever an element ends. ``unmarked`` and ``lowest_depth`` read such text."""
+
+    def marked(piece: Column) -> Column:
+        depth = F.translate(F.regexp_extract(piece, r"\A(/\d++)", 1), _DEPTH, _DEPTH_MARKS)
+        return F.concat(depth, F.substring_index(piece, TAG_END, -1))
+
+    return text(F.array_join(F.transform(F.split(node, _START), marked), ""))
+
+
+def unmarked(outlined: Column) -> Column:
+    """A stretch of outlined text as plain text."""
+    return F.regexp_replace(F.translate(outlined, _DEPTH_MARKS, ""), " +", " ")
+
+
+def lowest_depth(outlined: Column) -> Column:
+    """The depth of the outermost element that ends in a stretch of outlined text; null if none does."""
+    marks = _matches(outlined, f"([{_DEPTH_MARKS[1:]}]++)")
+    return F.array_min(F.transform(marks, lambda mark: F.translate(mark, _DEPTH_MARKS, _DEPTH).try_cast("int")))
+
+
 def anchors(node: Node) -> Column:
     """The ``a`` elements below the node that have a non-empty ``href``."""
     return _matches(node, f"(?={_pattern('a', {'href': _ANY_VALUE})})")

@@ -3,28 +3,37 @@
 The text of every page is cut into *values*: numbers, prices, dates and codes. On configured sites the rules
 tell which field each value is, which gives training examples for free. A naive Bayes classifier learns the
 field from a value's shape and surroundings, and labels the values of the other sites. Pages come from
-templates, so the values that stand between the same words on a page vote on their field together. Every unit
-name then opens a listing, and the values up to the next one describe it.
+templates, so the values that stand between the same words on a page vote on their field together.
+
+Every unit name is then a listing. A value describes the units that share the smallest element with it: one in a
+unit's own row only that unit, one in a heading all the units below. A site's plan pages are read as well.
 """
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rentledger.extraction.layouts import LAYOUTS, PLAN_PAGE_LAYOUTS, read_listings
-from rentledger.extraction.pages import parsed, sites_of, start_pages
-from rentledger.functions.markup import text
+from rentledger.cleaning.quotes import join_by_link
+from rentledger.extraction.layouts import LAYOUTS, read_listings
+from rentledger.extraction.pages import linked_pages, parsed, sites_of, start_pages
+from rentledger.functions.markup import anchors, attribute, lowest_depth, outlined_text, unmarked
 from rentledger.functions.measures import capture_day
 from rentledger.functions.text import to_date, to_number, without
+from rentledger.functions.urls import absolute_link
 from rentledger.sources.workspace import materialize
 
 FIELDS = ("unit", "bedrooms", "baths", "sqft", "rent", "available")
 
-_TEACHING_LAYOUTS = tuple(name for name in LAYOUTS if name not in PLAN_PAGE_LAYOUTS)
-_PAGE = ("apartment", "page_id", "retrieved")
+_NUMBER_FIELDS = ("baths", "sqft", "rent")
+_VISIT = ("apartment", "page_id", "retrieved")
+_PAGE = (*_VISIT, "url")
+_INNERMOST = 1_000_000
+# Other common forms of the words for rooms and size.
+_ROOM_WORDS = {"bed": "br|bd|bdrm|bedroom", "bath": "ba|bth|bathroom"}
+_SIZE_WORDS = {"sqft": "sf|sq|square"}
 # A new site may break any habit of the known ones, so however many examples there are, no clue gets a veto.
 _SMOOTHING_SHARE = 0.002
 _NO_BEDROOM, _FREE_NOW = "Studio|Convertible", "Now|IMMEDIATE"
@@ -32,6 +41,7 @@ _VALUE = "|".join(
     (
         r"\b[A-Z][a-z]{2} \d{1,2}, \d{4}\b",
         r"\b\d{1,2}/\d{1,2}/\d{4}\b",
+        rf"\b\d(?:\.\d)?(?=(?i:{'|'.join(_ROOM_WORDS.values())})\b)",
         r"\$?\b\d++(?:,\d{3})*+(?:\.\d++)?+(?![\w-])",
         r"\b[A-Za-z]*+\d[\w-]*+",
         rf"\b(?:{_NO_BEDROOM}|{_FREE_NOW})\b",
@@ -48,14 +58,32 @@ def _shape(value: Column) -> Column:
 
 def _word_after(following_text: Column | str) -> Column:
     """The word that follows a value, in the singular. A word with a colon labels the next value instead."""
-    return F.lower(F.regexp_extract(following_text, r"\A[ /]?([A-Za-z]+?)s?\b(?!:)", 1))
+    word = F.lower(F.regexp_extract(following_text, r"\A[ /]?([A-Za-z]+?)s?\b(?!:)", 1))
+    for usual, other_forms in (_ROOM_WORDS | _SIZE_WORDS).items():
+        word = F.regexp_replace(word, f"^({other_forms})$", usual)
+    return word
+
+
+def _site_texts(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """The outlined ``text`` of start pages, and of the other captured site pages that each of them links to."""
+    links = F.transform(anchors("page"), lambda anchor: absolute_link(attribute(anchor, "href"), "url"))
+    text = outlined_text("page").alias("text")
+    starts = materialize(parsed(pages).select(*_PAGE, "run_id", text, links.alias("links")))
+    leads = starts.select(*_VISIT, "run_id", F.explode(F.array_except("links", F.array("url"))).alias("href"))
+    targets = parsed(linked_pages(site_pages, leads)).select("run_id", "url", F.col("url").alias("href"), text)
+    linked = join_by_link(leads, targets, ["page_id"], "inner")
+    return starts.select(*_PAGE, "text").union(linked.select(*_PAGE, "text"))
 
 
-def _values(pages: DataFrame) -> DataFrame:
-    """One row per value in each page's text, with its ``position``, template ``slot`` and ``clues``."""
+def _values(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """One row per value in each page's text, with its ``position``, template ``slot`` and ``clues``.
+
+    ``bond`` grows with the depth of the smallest element that holds both this value and the one before it.
+    """
     values, gaps = F.col("values"), F.col("gaps")
     surroundings = F.arrays_zip(
         values.alias("value"),
+        F.transform("outlined", lambda gap: F.coalesce(lowest_depth(gap), F.lit(_INNERMOST))).alias("bond"),
         gaps.alias("before"),
         F.slice(gaps, 2, F.size(gaps)).alias("after"),
         F.slice(values, 2, F.size(values)).alias("following"),
@@ -71,26 +99,31 @@ def _values(pages: DataFrame) -> DataFrame:
         "price_follows": F.col("following").startswith("$"),
     }
     named = (F.concat(F.lit(f"{name}="), F.nullif(clue.cast("string"), F.lit(""))) for name, clue in clues.items())
-    slot = F.nullif(F.concat_ws(" ", clues["word_before"], clues["word_after"]), F.lit(" "))
+    words = F.nullif(F.concat_ws(" ", clues["word_before"], clues["word_after"]), F.lit(" "))
+    # A value without a word beside it is placed by its markup, by its kind and by what follows.
+    kind = F.regexp_replace(clues["shape"], r"\A9[9,]{2,}\z", "number")
+    place = F.coalesce(words, F.concat_ws(" ", "bond", kind, clues["price_follows"]))
+    # Plan names such as B2 vote apart from the unit names that follow the same word.
+    slot = F.concat_ws(" ", place, F.col("value").rlike(r"\A[A-Z]\d\z"))
     return (
-        parsed(pages)
-        .select(*_PAGE, text("page").alias("text"))
-        .withColumns({"values": F.regexp_extract_all("text", F.lit(_VALUE), 0), "gaps": F.split("text", _VALUE)})
+        _site_texts(pages, site_pages)
+        .withColumns({"values": F.regexp_extract_all("text", F.lit(_VALUE), 0), "outlined": F.split("text", _VALUE)})
+        .withColumn("gaps", F.transform("outlined", unmarked))
         .select(*_PAGE, F.posexplode(surroundings).alias("position", "found"))
         .select(*_PAGE, "position", "found.*")
         .where(F.isnotnull("value"))
-        .withColumn("slot", F.coalesce(slot, F.col("position").cast("string")))
-        .select(*_PAGE, "position", "slot", "value", "after", F.array_compact(F.array(*named)).alias("clues"))
+        .withColumn("slot", slot)
+        .select(*_PAGE, "position", "slot", "bond", "value", "after", F.array_compact(F.array(*named)).alias("clues"))
     )
 
 
 def _examples(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
     """The values of configured pages with their ``field``, or ``other``.
 
-    Left out are values that the rules find in two fields, and rooms that they read from a plan's name.
+    Left out are values that the rules find in two fields, and rooms that they read from a plan's name or not at all.
     """
     taught = (
-        read_listings(pages, site_pages, _TEACHING_LAYOUTS)
+        read_listings(pages, site_pages, LAYOUTS)
         .unpivot("page_id", list(FIELDS), "field", "text")
         .select("*", F.posexplode(F.regexp_extract_all("text", F.lit(_VALUE), 0)).alias("index", "value"))
         .withColumn("word", _word_after(F.get(F.split("text", _VALUE), F.col("index") + 1)))
@@ -98,11 +131,12 @@ def _examples(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("field", "word")).alias("uses"))
     )
     fitting = F.filter("uses", lambda use: (use["word"] == "") | (use["word"] == _word_after("after")))
+    is_room = F.col("value").rlike(_NO_BEDROOM) | _word_after("after").isin(*_ROOM_WORDS)
     return (
-        _values(pages)
+        _values(pages, site_pages)
         .join(taught, ["page_id", "value"], "left")
         .withColumn("fields", F.coalesce(F.array_distinct(fitting["field"]), F.array()))
-        .where((F.size("fields") == 1) | ((F.size("fields") == 0) & ~F.col("value").rlike(_NO_BEDROOM)))
+        .where((F.size("fields") == 1) | ((F.size("fields") == 0) & ~is_room))
         .select("clues", F.coalesce(F.get("fields", 0), F.lit("other")).alias("field"))
     )
 
@@ -119,29 +153,69 @@ def _labelled(values: DataFrame, examples: DataFrame) -> DataFrame:
     ]
     model = Pipeline(stages=stages).fit(examples)
     chances, same_slot = vector_to_array(F.col("probability")), Window.partitionBy(*_PAGE, "slot")
-    votes = (
-        F.struct(F.round(F.avg(chances[index]).over(same_slot), 4).alias("confidence"), F.lit(field).alias("field"))
-        for index, field in enumerate(model.stages[0].labelsArray[0])
-    )
+    all_numbers = F.bool_and(to_number(without("value", "$", ",")).isNotNull()).over(same_slot)
+
+    def vote(index: int, field: str) -> Column:
+        confidence = F.round(F.avg(chances[index]).over(same_slot), 4)
+        possible = all_numbers if field in _NUMBER_FIELDS else F.lit(True)
+        return F.when(possible, F.struct(confidence.alias("confidence"), F.lit(field).alias("field")))
+
+    votes = (vote(index, field) for index, field in enumerate(model.stages[0].labelsArray[0]))
     voted = model.transform(values).withColumn("winner", F.array_max(F.array(*votes)))
     return voted.select(*values.columns, "winner.*")
 
 
+def _with_units(values: DataFrame) -> DataFrame:
+    """Each labelled value, once for every unit that it describes, with that unit's ``listing_pos`` and ``nearness``.
+
+    A value belongs to the unit before it, unless a smaller element joins it to the unit after it. Then it is a
+    heading, for all the units up to the end of that element.
+    """
+    is_unit, in_order = F.col("field") == "unit", Window.partitionBy(*_PAGE).orderBy("position")
+    between_units = Window.partitionBy(*_PAGE, "units_before").orderBy("position")
+    values = (
+        values.withColumn("units_before", F.count_if(is_unit).over(in_order) - is_unit.cast("int"))
+        .withColumn("to_previous", F.when(F.col("units_before") > 0, F.min("bond").over(between_units)).otherwise(-1))
+        .withColumn("to_next", F.min("bond").over(_later(between_units)))
+        .withColumn("has_next", F.bool_or(is_unit).over(_later(between_units)))
+        .where(F.col("field") != "other")
+    )
+    is_heading = F.coalesce(F.col("has_next") & (F.col("to_next") > F.col("to_previous")), F.lit(False))
+    nearness = F.when(is_heading, F.col("to_next")).otherwise(F.col("to_previous"))
+    first = F.col("units_before") + (is_unit | is_heading).cast("int")
+    described = F.struct("position", "field", "value", "after", "confidence", is_heading.alias("is_heading"))
+    unit_names = F.sort_array(F.collect_list(F.when(is_unit, F.struct("position", "to_previous"))))
+    pages = values.groupBy(*_PAGE).agg(
+        unit_names["to_previous"].alias("bonds"),
+        F.collect_list(described.withField("nearness", nearness).withField("first", first.cast("int"))).alias("values"),
+    )
+
+    def with_reach(value: Column) -> Column:
+        later = F.array_append(F.slice("bonds", value["first"] + 1, F.size("bonds")), -1)
+        units = F.array_position(F.transform(later, lambda bond: bond < value["nearness"]), True)
+        return value.withField("units", F.when(value["is_heading"], units).otherwise(1))
+
+    reached = F.explode(F.sequence("first", F.col("first") + F.col("units") - 1))
+    return pages.select(*_PAGE, F.inline(F.transform("values", with_reach))).withColumn("listing_pos", reached)
+
+
+def _later(window: WindowSpec) -> WindowSpec:
+    return window.orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def guess_listings(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """Typed listings from the start pages of sites without a known layout; null for what a page does not show.
+    """Typed listings from the pages of sites without a known layout; null for what a page does not show.
 
     ``confidence`` is that of the listing's least certain value. The rows are meant for review, not for loading.
     """
-    examples = materialize(_examples(start_pages(site_pages, sites_of(catalog, _TEACHING_LAYOUTS)), site_pages))
+    examples = materialize(_examples(start_pages(site_pages, sites_of(catalog, LAYOUTS)), site_pages))
     unconfigured = catalog.where(F.isnull("layout") | ~F.col("layout").isin(*LAYOUTS))
-    reading_order = Window.partitionBy(*_PAGE).orderBy("position")
+    nearest = F.struct(-F.col("nearness"), "position")
     texts = (
-        _labelled(_values(start_pages(site_pages, unconfigured)), examples)
-        .where(F.col("field") != "other")
-        .withColumn("listing_pos", F.count_if(F.col("field") == "unit").over(reading_order))
+        _with_units(_labelled(_values(start_pages(site_pages, unconfigured), site_pages), examples))
         .groupBy(*_PAGE, "listing_pos")
         .agg(
-            *(F.min_by("value", F.when(F.col("field") == name, F.col("position"))).alias(name) for name in FIELDS),
+            *(F.min_by("value", F.when(F.col("field") == name, nearest)).alias(name) for name in FIELDS),
             F.bool_or((F.col("field") == "bedrooms") & F.col("after").rlike(r"\bDen\b")).alias("has_den"),
             F.min("confidence").alias("confidence"),
         )
@@ -154,7 +228,7 @@ def guess_listings(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
         "listing_pos",
         "unit",
         beds.otherwise(to_number("bedrooms")).alias("beds"),
-        *(to_number(without(name, "$", ",")).alias(name) for name in ("baths", "sqft", "rent")),
+        *(to_number(without(name, "$", ",")).alias(name) for name in _NUMBER_FIELDS),
         available.otherwise(to_date("available")).alias("available_date"),
         "confidence",
     )

@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentledger.analytics.queries import approx_rent_quantiles
+from rentledger.cleaning.rules import RULES, SELF_CONTAINED_LAYOUTS, clean
+from rentledger.cleaning.validation import typed, validate
 from rentledger.defaults import FORECAST_CUTOFF, PRICING_CUTOFF
+from rentledger.extraction.layouts import LAYOUTS, read_listings
+from rentledger.extraction.pages import sites_of, start_pages
 from rentledger.models import queries
 from rentledger.models.bootstrap import mean_rent_intervals
 from rentledger.models.fair_rent import price_new_units, pricing_errors
@@ -157,6 +161,15 @@ def test_forecasts_hold_up_on_later_days_that_they_never_see(spark, sample_table
     assert sorted(changed.drop("actual").collect()) == sorted(forecasts.drop("actual").collect())
 
 
+def test_forecasts_are_set_beside_what_really_happened(spark, sample_tables, history):
+    medians = history.groupby(["beds", "day"]).rent.median().dropna()
+    for row in queries.forecast_median_rent(spark, sample_tables).collect():
+        assert row.actual == medians.get((row.beds, row.day))
+    units = history.groupby(["apartment", "day"]).unit.nunique()
+    for row in queries.forecast_building_availability(spark, sample_tables).collect():
+        assert row.actual == units.get((row.apartment, row.day))
+
+
 @pytest.mark.parametrize("model", [median_rent_forecast, availability_forecast])
 def test_a_rising_series_gives_rising_forecasts_and_a_short_one_none(spark, inputs, model):
     days = [FORECAST_CUTOFF - timedelta(days=back) for back in range(30, 2, -1)]
@@ -249,10 +262,17 @@ def test_listings_are_read_from_sites_without_rules(spark, sample_tables):
     assert len(right) >= 0.9 * len(shown) and len(right) >= 0.95 * len(set(guessed))
 
 
-@pytest.mark.parametrize("layout", ["price_table", "unit_cards"])
+@pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_layout_that_is_held_out_is_read_from_what_the_others_teach(spark, sample_tables, layout):
-    catalog = read_catalog(spark, sample_tables).replace(layout, "held out", "layout")
-    guessed = guess_listings(catalog, read_pages(spark, sample_tables, "site_pages"))
-    fields = guessed.select("page_id", "unit", "beds", "baths", "sqft", "rent", "available_date").collect()
-    by_rules = {(row[0], row[3], *row[5:10]) for row in Captures(sample_tables).history_rows(layout)}
-    assert len(by_rules.intersection(fields)) >= 0.85 * len(by_rules)
+    catalog, pages = read_catalog(spark, sample_tables), read_pages(spark, sample_tables, "site_pages")
+    fields = ["page_id", "unit", "beds", "baths", "sqft"]
+    shown = read_listings(start_pages(pages, sites_of(catalog, [layout])), pages, [layout])
+    shown = shown.selectExpr("*", "rent AS lease_rent", "available AS lease_availability")
+    by_rules = typed(validate(clean(shown, RULES)))
+    if layout in SELF_CONTAINED_LAYOUTS:
+        by_rules, fields = by_rules.where("loadable"), [*fields, "rent", "available_date"]
+    expected = set(by_rules.select(fields).dropna(subset=fields[:5]).collect())
+    guessed = guess_listings(catalog.replace(layout, "held out", "layout"), pages).select(fields).collect()
+    # Unit blocks show no baths for a studio; only their rules know that it has one.
+    floor = 0.8 if layout == "unit_blocks" else 0.85
+    assert len(expected.intersection(guessed)) >= floor * len(expected)
