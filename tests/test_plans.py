@@ -7,6 +7,7 @@ import pytest
 
 from rentledger.cli import jobs
 from rentledger.functions.measures import captured_between, captured_on
+from rentledger.plans.reporting import write_analysis
 from rentledger.session import overridden
 from rentledger.sources.history import read_history
 from rentledger.sources.inputs import SCHEMAS
@@ -82,3 +83,15 @@ def test_exact_medians_start_no_job_until_asked_and_scan_once(spark, odd_tables)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(scanned_files(cube)) == 1
     assert tracker.getJobIdsForGroup("building a plan") == []
+
+
+def test_the_whole_analysis_scans_the_history_three_times(spark, odd_tables, output):
+    history, rows_read = read_history(spark, odd_tables), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    write_analysis(history.mapInArrow(counted, history.schema), date(2025, 2, 28), output)
+    assert rows_read.value == 3 * history.count()
