@@ -1,5 +1,6 @@
 """Shuffling very small records in compressed parcels, where a Spark row for each would cost more than the record."""
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,8 @@ class Parcels:
     """Records with the numpy ``fields``, besides ``to`` and ``sender``, bound for groups ``0 .. destinations - 1``.
 
     A sender makes at most ``fan_out`` parcels, so that they stay large. If there are more destinations than that,
-    a parcel is addressed to a range of them, and ``deliver`` repacks it on the way.
+    a parcel is addressed to a range of them, and ``deliver`` repacks it on the way. A relay that gets one part
+    in n of each sender serves n senders, so it holds about as much as one of them.
     """
 
     fields: list[tuple[str, str]]
@@ -34,7 +36,7 @@ class Parcels:
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Parcels that each have a single destination ``to``."""
         for span in self._spans[1:]:
-            relays = parcels.withColumn("sender", F.floor(F.col("sender") / self.fan_out)).groupBy("to", "sender")
+            relays = parcels.withColumn("sender", F.floor(F.col("sender") / self._radix)).groupBy("to", "sender")
             parcels = relays.applyInArrow(self._repacker(span), PARCELS)
         return parcels
 
@@ -53,12 +55,18 @@ class Parcels:
     def _dtype(self) -> np.dtype:
         return np.dtype([("to", "<u4"), ("sender", "<u4"), *self.fields])
 
+    @property
+    def _radix(self) -> int:
+        """The parcels per sender with which the fewest legs, all alike, reach every destination."""
+        legs = next(legs for legs in itertools.count(1) if self.fan_out**legs >= self.destinations)
+        return next(radix for radix in itertools.count(1) if radix**legs >= self.destinations)
+
     @property
     def _spans(self) -> list[int]:
         """How many destinations one parcel serves on each leg of the way."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.destinations:
-            spans.insert(0, spans[0] * self.fan_out)
+        spans, radix = [1], self._radix
+        while spans[0] * radix < self.destinations:
+            spans.insert(0, spans[0] * radix)
         return spans
 
     def _repacker(self, span: int):

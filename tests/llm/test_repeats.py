@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rentledger.llm.excerpts import Excerpts
+from rentledger.llm.parcels import Parcels
 from rentledger.llm.repeats import Repeats
 from rentledger.llm.suffix_array import maximal_repeats
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_any_order, prose
@@ -85,6 +87,15 @@ def test_removal_follows_the_definition(spark, finder):
     assert kept_by(finder, documents(spark, rows)) == in_any_order(kept_by_definition(rows, finder.min_length))
 
 
+def test_relays_deliver_every_record_and_stay_about_as_small_as_a_sender(spark):
+    parcels, to = Parcels([("value", "<u2")], destinations=49, fan_out=48), np.arange(98) % 49
+    sent = pa.concat_tables(parcels.pack(to, sender, value=np.arange(98)) for sender in range(49))
+    delivered = parcels.deliver(spark.createDataFrame(sent))
+    assert {n for *_, n in delivered.groupBy("sender", F.expr("to div 7")).sum("records").collect()} == {98}
+    received = parcels.unpack(delivered.where("to = 9").toArrow()).tolist()
+    assert sorted(received) == [(9, sender, value) for sender in range(49) for value in (9, 58)]
+
+
 def test_a_group_lists_all_the_occurrences_of_its_passage(spark):
     passage = prose(1, 20)[:50]
     texts = [f"{'-' * number}{chr(65 + number)}{passage}{chr(65 + number)}" for number in range(12)]
