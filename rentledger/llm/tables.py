@@ -30,13 +30,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     Rows with a null id or label teach nothing, and an id labelled both ways counts as 1. The sample is drawn from
     the labels alone and then broadcast, so no text is shuffled.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    # Hashes are uniform, so about twice the sample lies below this share, and only those rows need sorting.
+    share = (2 * max_examples + 100) / max(known.count(), 1)
+    draw = F.xxhash64("doc_id")
+    chosen = known.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

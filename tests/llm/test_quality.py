@@ -11,7 +11,7 @@ from rentledger.llm.decision_list import DecisionList
 from rentledger.llm.quality_neighbours import NeighbourClassifier, vote
 from rentledger.llm.quality_rules import QualityRules
 from rentledger.llm.queries import quality_scores
-from rentledger.llm.tables import in_fold, read_corpus_table
+from rentledger.llm.tables import in_fold, labelled_sample, read_corpus_table
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, split_words
 
 
@@ -71,6 +71,12 @@ def test_neighbours_classify_held_out_documents(spark, sample_tables):
     assert scored.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.95
 
 
+def test_the_sample_holds_the_labelled_ids_with_the_smallest_hashes(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text", "int(id % 2) AS quality")
+    smallest = rows.orderBy(F.xxhash64("doc_id")).take(40)
+    assert in_any_order(labelled_sample(rows, rows, "quality", 40).collect()) == in_any_order(smallest)
+
+
 def test_odd_labels_and_no_labels(odd_docs, odd_labels, no_docs, no_labels):
     assert QualityRules.fit(odd_docs, odd_labels).judge(odd_docs).count() == len(ODD_ROWS)
     model = NeighbourClassifier.fit(odd_docs, odd_labels)
