@@ -127,16 +127,16 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
     place = starts[step] + rank[owners(lengths)]
     best = np.empty_like(scores)
     best[place] = scores
-    steps = list(zip(starts.tolist(), starts[1:].tolist(), running[1:].tolist()))
+    steps = [memoryview(column) for column in (starts[:-2], starts[1:-1], running[1:])]
 
-    for before, now, count in steps:
+    for before, now, count in zip(*steps):
         previous = best[before : before + count]
         best[now : now + count] += np.maximum(previous - previous.max(axis=1, keepdims=True), -penalty)
     labels = best.argmax(axis=1)
     stays = best - best.max(axis=1, keepdims=True) >= -penalty
     came_from = np.where(stays, np.arange(best.shape[1], dtype=np.uint8), labels.astype(np.uint8)[:, None])
     rows = np.arange(len(best))
-    for before, now, count in reversed(steps):
+    for before, now, count in zip(*(column[::-1] for column in steps)):
         labels[before : before + count] = came_from[rows[before : before + count], labels[now : now + count]]
     return labels[place]
 
