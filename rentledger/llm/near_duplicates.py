@@ -8,7 +8,7 @@ A bucket of candidates may hold a third of the corpus, so its pairs are never li
 3. Where a bucket's other members still lie in several classes, those classes are compared exactly, in tiles of
    bounded size. Pairs within a class are skipped, as they cannot change the result.
 
-The outcome is the same as if every pair in every bucket had been compared.
+No similar pair that shares a bucket ends up in two classes.
 """
 
 from dataclasses import dataclass
@@ -84,13 +84,15 @@ class NearDuplicates:
 
         return text_udf(band_keys, "array<bigint>", slice_bytes=1 << 18)(text)
 
-    def _chunks(self, total_bytes: Column) -> Column:
-        return F.ceil(total_bytes / self.tile_bytes)
+    def _chunks(self, total_bytes: Column, facing_bytes: Column) -> Column:
+        """The number of chunks of one side. Each gets a copy of what it faces, so against little they are smaller."""
+        chunk_bytes = F.least(F.greatest(facing_bytes, F.lit(self.tile_bytes / 16)), F.lit(self.tile_bytes))
+        return F.ceil(total_bytes / chunk_bytes)
 
     def _pivot_tiles(self, members: DataFrame) -> DataFrame:
         """Each pivot beside a bounded share of the documents that follow it."""
         followers = members.where("doc_id != pivot").select("pivot", "doc_id", "bytes").distinct()
-        pivots = followers.groupBy("pivot").agg(self._chunks(F.sum("bytes")).alias("chunks"))
+        pivots = followers.groupBy("pivot").agg(self._chunks(F.sum("bytes"), F.max("bytes")).alias("chunks"))
         dealt = salted_join(followers, pivots, ["pivot"], ["doc_id"]).select(
             "pivot", "doc_id", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).alias("chunk")
         )
@@ -106,33 +108,39 @@ class NearDuplicates:
     def _remaining_tiles(self, members: DataFrame, classes: DataFrame) -> DataFrame:
         """Tiles in which every two members of a bucket meet, unless both are in the class of its pivot.
 
-        The members outside that class fill the chunks 0, 1, ... and those inside it the chunks -1, -2, ...
+        The members outside that class meet one another bucket by bucket. They meet those inside it once for all
+        the buckets of the pivot, so that a large class does not travel once per band.
+
+        In either kind of group, outsiders fill the chunks 0, 1, ... and insiders the chunks -1, -2, ...
         A tile is an outside chunk that asks, and a chunk not above it that answers.
         """
         followers = members.where("doc_id != pivot").join(classes.toDF("doc_id", "own_class"), "doc_id", "left")
-        followers = salted_join(followers, classes.toDF("pivot", "pivot_class"), ["pivot"], ["doc_id"], "left")
-        followers = followers.withColumn("class_id", F.coalesce("own_class", "doc_id"))
-        outside = F.col("class_id") != F.coalesce("pivot_class", "pivot")
-        followers = materialize(followers.select("bucket", "doc_id", "bytes", "class_id", outside.alias("outside")))
+        followers = materialize(
+            salted_join(followers, classes.toDF("pivot", "pivot_class"), ["pivot"], ["doc_id"], "left")
+            .withColumn("class_id", F.coalesce("own_class", "doc_id"))
+            .withColumn("outside", F.col("class_id") != F.coalesce("pivot_class", "pivot"))
+        )
+        outside, group, member = F.col("outside"), ["by_pivot", "group"], ["doc_id", "bytes", "class_id", "outside"]
+        by_bucket = followers.where(outside).select(F.lit(False), "bucket", *member)
+        grouped = by_bucket.union(followers.select(F.lit(True), "pivot", *member).distinct()).toDF(*group, *member)
+
+        outer_bytes, inner_bytes = (F.sum(F.when(side, F.col("bytes")).otherwise(0)) for side in (outside, ~outside))
         unsettled = (
-            followers.groupBy("bucket")
+            grouped.groupBy(group)
             .agg(
                 (F.min("class_id") < F.max("class_id")).alias("mixed"),
-                self._chunks(F.sum(F.when(F.col("outside"), F.col("bytes")).otherwise(0))).alias("outer"),
-                self._chunks(F.sum(F.when(F.col("outside"), 0).otherwise(F.col("bytes")))).alias("inner"),
+                self._chunks(outer_bytes, F.sum("bytes")).alias("outer"),
+                self._chunks(inner_bytes, outer_bytes).alias("inner"),
             )
-            .where("mixed")
+            .where(F.col("mixed") & (~F.col("by_pivot") | (F.col("inner") > 0)))
         )
         draw = F.xxhash64("doc_id")
-        chunk = F.when(F.col("outside"), F.pmod(draw, F.col("outer"))).otherwise(-1 - F.pmod(draw, F.col("inner")))
-        lowest_partner = F.when(F.col("outside"), -F.col("inner")).otherwise(0)
-        placed = (
-            salted_join(followers, unsettled, ["bucket"], ["doc_id"])
-            .withColumn("chunk", chunk)
-            .withColumn("partner", F.explode(F.sequence(lowest_partner, F.col("outer") - 1)))
-        )
-        return placed.select(
-            F.xxhash64("bucket", F.greatest("chunk", "partner"), F.least("chunk", "partner")).alias("tile"),
+        chunk = F.when(outside, F.pmod(draw, F.col("outer"))).otherwise(-1 - F.pmod(draw, F.col("inner")))
+        inside_chunks = F.sequence(-F.col("inner"), F.lit(-1))
+        partners = F.when(outside & F.col("by_pivot"), inside_chunks).otherwise(_below("outer"))
+        placed = salted_join(grouped, unsettled, group, ["doc_id"]).withColumn("chunk", chunk)
+        return placed.withColumn("partner", F.explode(partners)).select(
+            F.xxhash64(*group, F.greatest("chunk", "partner"), F.least("chunk", "partner")).alias("tile"),
             "doc_id",
             "class_id",
             (F.col("chunk") >= F.col("partner")).alias("asks"),
