@@ -81,7 +81,7 @@ class LanguageModel:
 
         Each partition trains its own copy of the network, and the copies are averaged ``averagings`` times on the
         way. The weights therefore depend slightly on the partitioning; the counts do not. Only the
-        ``common_tokens`` most frequent tokens come to the driver. Without texts, all symbols are about equally likely.
+        ``common_tokens`` most frequent tokens are collected. Without texts, all symbols are about equally likely.
         """
         texts = docs.select(clean_text().alias("text"))
         counted = texts.mapInArrow(lambda batches: _count(batches, shared_symbols), "token string, shape int, n bigint")

@@ -165,6 +165,6 @@ def _summed(examples: DataFrame, part, size: int) -> np.ndarray:
             total += part(_term_matrix(batch["terms"])).ravel()
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    # The sample is bounded, so a fixed number of tasks is enough, and bounds what the driver adds up.
+    # The sample is bounded, so a fixed number of tasks is enough, and bounds what is collected.
     sums_by_task = examples.select("terms").coalesce(8).mapInArrow(partition_sum, "total binary").collect()
     return sum((np.frombuffer(row.total) for row in sums_by_task), np.zeros(size))

@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder with the tables ``documents``, ``labels`` and ``embeddings``.
 
-Each job that learns leaves a fold of the documents out and marks it ``held_out``, so that its accuracy can be measured.
+A job that returns ``held_out`` has not learned from the documents so marked, so its accuracy can be measured on them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
