@@ -1,8 +1,8 @@
 """K-means whose result does not depend on how the points are partitioned.
 
 Spark's own k-means draws its starting centres by row position. Here they are drawn by a hash of each point's key.
-All the starts advance together, so a step is one aggregation over the distributed points, and only centres reach
-the driver.
+All the starts advance together, so a step is one aggregation over the distributed points, and only centres are
+collected.
 """
 
 import json
