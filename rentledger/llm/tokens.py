@@ -4,14 +4,17 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rentledger.llm.arrays import binaries, borders, flat_bytes, ranges, sums
+from rentledger.llm.arrays import binaries, borders, flat_bytes, sums
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BEFORE_WORD = 2
 _CHUNKS_PER_CALL = 256
+_REMEMBERED_CHUNKS = 500_000
 
 
 def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -22,7 +25,7 @@ def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if not plain or tokenizer.normalizer or any(" " in t.content or t.lstrip or t.rstrip for t in added):
+    if not plain or tokenizer.normalizer or any(set(" .,") & set(t.content) or t.lstrip or t.rstrip for t in added):
         raise ValueError(f"{name} is not a plain byte-level tokenizer.")
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -32,8 +35,8 @@ def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens added, several times faster.
 
-    A byte-level tokenizer always starts a new token at the blank before a word. So texts are cut into chunks
-    there, and each distinct chunk is encoded only once.
+    A byte-level tokenizer always starts a new token at the blank before a word, and at a full stop or comma after
+    a letter. So texts are cut into chunks there, and only chunks that have not been seen before are encoded.
     """
 
     def __init__(self, definition: str):
@@ -43,28 +46,41 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the number of ids of each."""
         data, lengths = flat_bytes(texts)
-        opens_word = np.arange(256) > 0x20
-        opens_word[list(_WIDE_SPACE_LEADS)] = False
-        before_word = (data == 0x20) & opens_word[np.roll(data, -1)]
-        before_word[borders(lengths)[1:][lengths > 0] - 1] = False
-        cuts = before_word.copy()
-        cuts[borders(lengths)[:-1][lengths > 0]] = True
-        starts = np.flatnonzero(cuts)
+        blanks = np.flatnonzero(data[:-1] == 0x20)
+        opens_text = np.zeros(len(data) + 1, bool)
+        opens_text[borders(lengths)] = True
+        following = data[blanks + 1]
+        blanks = blanks[(following > 0x20) & ~np.isin(following, _WIDE_SPACE_LEADS) & ~opens_text[blanks + 1]]
+        stops = blanks[blanks >= 2] - 1
+        stops = stops[np.isin(data[stops], list(b".,"))]
+        stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+        cut = opens_text.astype(np.uint8)
+        cut[stops], cut[blanks] = 1, _BEFORE_WORD
+        starts = np.flatnonzero(cut[:-1] > 0)
 
         chunks = binaries(data, np.diff(starts, append=len(data))).dictionary_encode()
-        codes = chunks.indices.to_numpy()
         joinable = np.zeros(len(chunks.dictionary), bool)
-        joinable[codes] = before_word[starts]
-        ids, first_id = self._encode_chunks(chunks.dictionary, joinable)
-        counts = np.diff(first_id)[codes]
-        return ids[ranges(first_id[codes], counts)], sums(counts, np.diff(np.searchsorted(starts, borders(lengths))))
+        joinable[chunks.indices.to_numpy()] = cut[starts] == _BEFORE_WORD
+        ids, sizes = flat_bytes(self._ids_of(chunks.dictionary, joinable).take(chunks.indices))
+        return ids.view("<u4"), sums(sizes, np.diff(np.searchsorted(starts, borders(lengths)))) // 4
 
-    def _encode_chunks(self, chunks: pa.Array, joinable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all chunks and their borders. A ``joinable`` chunk is encoded alike whatever precedes it."""
+    def _ids_of(self, chunks: pa.Array, joinable: np.ndarray) -> pa.Array:
+        """The ids of each distinct chunk, from memory where possible."""
+        place = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy()
+        new = place < 0
+        ids = pa.concat_arrays([self._ids, self._encode_chunks(chunks.filter(new), joinable[new])])
+        found = ids.take(np.where(new, len(self._ids) + np.cumsum(new) - 1, place))
+        if len(ids) <= _REMEMBERED_CHUNKS:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks.filter(new)]), ids
+        return found
+
+    def _encode_chunks(self, chunks: pa.Array, joinable: np.ndarray) -> pa.Array:
+        """The ids of each chunk, from a few long calls. A ``joinable`` chunk is encoded alike whatever precedes it."""
         data, lengths = flat_bytes(chunks)
         joined, edges = data.tobytes(), borders(lengths)
         calls = edges[:-1][~joinable | (np.arange(len(chunks)) % _CHUNKS_PER_CALL == 0)].tolist()
@@ -73,4 +89,4 @@ class Encoder:
             (encoding,) = self._tokenizer.encode_batch_fast([joined[start:end].decode()], add_special_tokens=False)
             ids.append(np.array(encoding.ids, "<u4"))
         ids = np.concatenate(ids)
-        return ids, np.searchsorted(borders(self._token_bytes[ids]), edges)
+        return binaries(ids, np.diff(np.searchsorted(borders(self._token_bytes[ids]), edges)))

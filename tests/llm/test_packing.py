@@ -17,14 +17,14 @@ from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
 
 DEFINITION = read_tokenizer()
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), Encoder(DEFINITION)
-FRAGMENTS = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "a", "the", "'s", "'", "7", "!", "é", "語"]
+FRAGMENTS = [*"  \n\t\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}a'7!.,é語", "the", "'s", "a. ", "<|endoftext|>"]
 
 
 def ids_of(text):
     return TOKENIZER.encode(text or "", add_special_tokens=False).ids
 
 
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
 @settings(max_examples=500, deadline=None, database=None)
 def test_encoding_by_chunks_changes_no_id(texts):
     ids, counts = ENCODER.encode(pa.array(texts, pa.string()))
