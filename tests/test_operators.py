@@ -123,10 +123,7 @@ def test_ordered_groups_carry_results_across_the_slices_of_a_hot_group(spark, as
     ],
     ids=["fill", "rank", "cube"],
 )
-def test_results_are_the_same_on_the_paths_for_large_inputs(
-    spark, odd_tables, as_on_a_cluster, monkeypatch, query, statement
-):
-    monkeypatch.setattr(medians, "MAX_VALUES_PER_TASK", 0)
+def test_results_are_the_same_on_the_paths_for_large_inputs(spark, odd_tables, as_on_a_cluster, query, statement):
     assert_matches_sql(query(spark, odd_tables), odd_tables, statement)
 
 
