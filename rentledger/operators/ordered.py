@@ -41,8 +41,11 @@ class OrderedGroups:
 
     def with_count_before(self, name: str, where: Column | None = None) -> Self:
         """Add the number of the group's earlier rows that meet ``where``."""
-        one = F.lit(1) if where is None else F.when(where, 1)
-        return self._with_earlier(name, one, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+        return self.with_total_before(name, F.lit(1) if where is None else F.when(where, 1))
+
+    def with_total_before(self, name: str, value: Column) -> Self:
+        """Add the sum of ``value`` over the group's earlier rows; zero if there is none."""
+        return self._with_earlier(name, value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
 
     def _with_earlier(
         self,
