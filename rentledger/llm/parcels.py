@@ -1,7 +1,9 @@
 """Shuffling very small records in compressed parcels, where a Spark row for each would cost more than the record."""
 
 import itertools
+from collections.abc import Iterable
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +17,37 @@ PARCELS = "to bigint, sender bigint, records bigint, payload binary"
 
 @dataclass(frozen=True)
 class Parcels:
-    """Records with the numpy ``fields``, besides ``to`` and ``sender``, bound for groups ``0 .. destinations - 1``.
+    """Records with the numpy ``fields``, besides ``to`` and ``sender``, bound for ``0 .. destinations - 1``.
 
     A sender makes at most ``fan_out`` parcels, so that they stay large. If there are more destinations than that,
-    a parcel is addressed to a range of them, and ``deliver`` repacks it on the way. A relay that gets one part
-    in n of each sender serves n senders, so it holds about as much as one of them.
+    one receiver serves a bundle of up to ``largest_bundle`` of them, which costs memory but no further shuffle.
+    Beyond that, a parcel is addressed to a range of receivers, and ``deliver`` repacks it on the way. A relay that
+    gets one part in n of each sender serves n senders, so it holds about as much as one of them.
     """
 
     fields: list[tuple[str, str]]
     destinations: int
     fan_out: int
+    largest_bundle: int = 1
 
-    def pack(self, to: np.ndarray, sender: int, **columns: np.ndarray) -> pa.Table:
-        """The rows of ``PARCELS`` that carry one sender's records."""
+    @property
+    def bundle(self) -> int:
+        """How many consecutive destinations a receiver serves: as few as the shortest way allows."""
+        return ceil(self.destinations / self.fan_out**self._legs)
+
+    def records(self, to: np.ndarray, sender: int, **columns: np.ndarray) -> np.ndarray:
+        """Records from a column for each field."""
         records = np.empty(len(to), self._dtype)
         for name, values in {"to": to, "sender": sender, **columns}.items():
             records[name] = values
-        return self._pack(records, sender, self._spans[0])
+        return records
+
+    def pack(self, records: Iterable[np.ndarray], sender: int) -> pa.Table:
+        """The rows of ``PARCELS`` that carry the records. Relays serve runs of consecutive ``sender`` numbers."""
+        return self._pack(np.concatenate(list(records)), sender, self._spans[0])
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Parcels that each have a single destination ``to``."""
+        """Parcels that each have a single receiver ``to``."""
         for span in self._spans[1:]:
             relays = parcels.withColumn("sender", F.floor(F.col("sender") / self._radix)).groupBy("to", "sender")
             parcels = relays.applyInArrow(self._repacker(span), PARCELS)
@@ -55,19 +68,22 @@ class Parcels:
     def _dtype(self) -> np.dtype:
         return np.dtype([("to", "<u4"), ("sender", "<u4"), *self.fields])
 
+    @property
+    def _legs(self) -> int:
+        """The fewest shuffles that reach every destination."""
+        receivers = ceil(self.destinations / self.largest_bundle)
+        return next(legs for legs in itertools.count(1) if self.fan_out**legs >= receivers)
+
     @property
     def _radix(self) -> int:
-        """The parcels per sender with which the fewest legs, all alike, reach every destination."""
-        legs = next(legs for legs in itertools.count(1) if self.fan_out**legs >= self.destinations)
-        return next(radix for radix in itertools.count(1) if radix**legs >= self.destinations)
+        """The parcels per sender, alike on all legs."""
+        legs, receivers = self._legs, ceil(self.destinations / self.bundle)
+        return next(radix for radix in itertools.count(1) if radix**legs >= receivers)
 
     @property
     def _spans(self) -> list[int]:
         """How many destinations one parcel serves on each leg of the way."""
-        spans, radix = [1], self._radix
-        while spans[0] * radix < self.destinations:
-            spans.insert(0, spans[0] * radix)
-        return spans
+        return [self.bundle * self._radix**leg for leg in reversed(range(self._legs))]
 
     def _repacker(self, span: int):
         return lambda parcels: self._pack(self.unpack(parcels), parcels["sender"][0].as_py(), span)

@@ -48,7 +48,8 @@ class Repeats:
 
     A passage in a third of all documents costs its shard one entry per block. An anchor that is met in more than
     ``hot_variants`` further surroundings has its windows spread over all shards one by one. Neither of these,
-    nor ``block_bytes`` or ``fan_out`` (see ``Parcels``), changes what is removed.
+    nor ``block_bytes``, ``fan_out`` or ``largest_bundle`` (see ``Parcels``), changes what is removed. With the
+    defaults, records reach their shard in one shuffle up to 64 GB of text, and in two up to 128 TB.
 
     A null text is empty. A row with a null ``doc_id`` neither gives nor loses anything. Rows that share a
     ``doc_id`` are each returned, and none of them is earlier than another.
@@ -58,6 +59,7 @@ class Repeats:
     block_bytes: int = 4 << 20
     hot_variants: int = 16_384
     fan_out: int = 2048
+    largest_bundle: int = 8
 
     def __post_init__(self):
         if not SHORTEST_WINDOW <= self.min_length <= LONGEST_WINDOW:
@@ -106,52 +108,69 @@ class Repeats:
         self, rows: DataFrame, finish: Callable[[pa.Table, _Found], pa.Table], schema: StructType | str
     ) -> DataFrame:
         search = _Search(self, block_count(rows, self.block_bytes))
-        dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.blocks)))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.blocks))
+        dealt = rows.withColumn("block", block).withColumn("bundle", F.expr(f"block div {search.repeats.bundle}"))
 
-        def apply(block: pa.Table, repeats: pa.Table) -> pa.Table:
-            block = _in_order(block)
-            return finish(block, search.place(block, repeats))
+        def anchors_of(texts: pa.Table) -> pa.Table:
+            return search.anchors.pack(map(search.send_anchors, _blocks(texts)), texts["bundle"][0].as_py())
 
-        anchors = search.anchors.deliver(dealt.groupBy("block").applyInArrow(lambda t: search.send_anchors(t), PARCELS))
-        verdicts = search.verdicts.deliver(anchors.groupBy("to").applyInArrow(lambda t: search.judge(t), PARCELS))
-        with_verdicts = dealt.groupBy("block").cogroup(verdicts.groupBy("to"))
-        excerpts = search.excerpts.deliver(with_verdicts.applyInArrow(lambda t, v: search.send_excerpts(t, v), PARCELS))
-        repeats = search.repeats.deliver(excerpts.groupBy("to").applyInArrow(lambda t: search.find(t), PARCELS))
-        return dealt.groupBy("block").cogroup(repeats.groupBy("to")).applyInArrow(apply, schema)
+        def verdicts_on(parcels: pa.Table) -> pa.Table:
+            shards = _shards(search.anchors.unpack(parcels))
+            return search.verdicts.pack(map(search.judge, shards), parcels["to"][0].as_py())
+
+        def excerpts_of(texts: pa.Table, parcels: pa.Table) -> pa.Table:
+            told = search.verdicts.unpack(parcels)
+            sent = (search.send_excerpts(block, _addressed_to(block, told)) for block in _blocks(texts))
+            return search.excerpts.pack(sent, texts["bundle"][0].as_py())
+
+        def repeats_in(parcels: pa.Table) -> pa.Table:
+            shards = _shards(search.excerpts.unpack(parcels))
+            return search.repeats.pack(map(search.find, shards), parcels["to"][0].as_py())
+
+        def apply(texts: pa.Table, parcels: pa.Table) -> pa.Table:
+            found = search.repeats.unpack(parcels)
+            results = (finish(block, search.place(block, _addressed_to(block, found))) for block in _blocks(texts))
+            return pa.concat_tables(results)
+
+        anchors = search.anchors.deliver(dealt.groupBy("bundle").applyInArrow(anchors_of, PARCELS))
+        verdicts = search.verdicts.deliver(anchors.groupBy("to").applyInArrow(verdicts_on, PARCELS))
+        with_verdicts = dealt.groupBy("bundle").cogroup(verdicts.groupBy("to"))
+        excerpts = search.excerpts.deliver(with_verdicts.applyInArrow(excerpts_of, PARCELS))
+        repeats = search.repeats.deliver(excerpts.groupBy("to").applyInArrow(repeats_in, PARCELS))
+        return dealt.groupBy("bundle").cogroup(repeats.groupBy("to")).applyInArrow(apply, schema)
 
 
 class _Search:
-    """The steps of one search, and the four kinds of records that pass between blocks and shards."""
+    """The steps of one search, each for one block or shard, and the four kinds of records that pass between them."""
 
     def __init__(self, settings: Repeats, blocks: int):
         self.settings, self.blocks = settings, blocks
         self.width = 3 * settings.min_length // 2
         place = [("start", "<u4"), ("single", "?"), ("length", "<u2"), ("first_doc_id", "<i8")]
-        self.anchors = Parcels([("key", "<u4"), ("variants", "<u4")], blocks // 4 + 1, settings.fan_out)
-        self.verdicts = Parcels([("key", "<u4"), ("verdict", "u1")], blocks, settings.fan_out)
-        self.excerpts = Parcels([*place, ("doubled", "?"), ("bytes", f"V{self.width}")], blocks, settings.fan_out)
-        self.repeats = Parcels([*place, ("offset", "u1")], blocks, settings.fan_out)
+        route = (settings.fan_out, settings.largest_bundle)
+        self.anchors = Parcels([("key", "<u4"), ("variants", "<u4")], blocks // 4 + 1, *route)
+        self.verdicts = Parcels([("key", "<u4"), ("verdict", "u1")], blocks, *route)
+        self.excerpts = Parcels([*place, ("doubled", "?"), ("bytes", f"V{self.width}")], blocks, *route)
+        self.repeats = Parcels([*place, ("offset", "u1")], blocks, *route)
 
-    def send_anchors(self, block: pa.Table) -> pa.Table:
+    def send_anchors(self, block: pa.Table) -> np.ndarray:
         """Each anchor of a block, with its number of distinct excerpts."""
-        excerpts = self._cut(_in_order(block))
+        excerpts = self._cut(block)
         distinct = np.unique(excerpts.kinds(), return_index=True)[1]
         keys, variants = np.unique(self._short_keys(excerpts)[distinct], return_counts=True)
-        return self.anchors.pack(keys >> 32, block["block"][0].as_py(), key=keys & 0xFFFFFFFF, variants=variants)
+        return self.anchors.records(keys >> 32, block["block"][0].as_py(), key=keys & 0xFFFFFFFF, variants=variants)
 
-    def judge(self, parcels: pa.Table) -> pa.Table:
+    def judge(self, anchors: np.ndarray) -> np.ndarray:
         """Tell the blocks which of their anchors occur in other excerpts too, and which in very many."""
-        anchors = self.anchors.unpack(parcels)
         kind = np.unique(anchors["key"], return_inverse=True)[1]
         variants = np.bincount(kind, anchors["variants"])
         verdict = np.where(variants - np.bincount(kind) > self.settings.hot_variants, _HOT, _SHARED)[kind]
         shared = variants[kind] > 1
-        anchors, shard = anchors[shared], parcels["to"][0].as_py()
-        return self.verdicts.pack(anchors["sender"], shard, key=anchors["key"], verdict=verdict[shared])
+        anchors, shard = anchors[shared], anchors["to"][0]
+        return self.verdicts.records(anchors["sender"], shard, key=anchors["key"], verdict=verdict[shared])
 
-    def send_excerpts(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
+    def send_excerpts(self, block: pa.Table, told: np.ndarray) -> np.ndarray:
         """The first copy in the block of every excerpt whose anchor is not unique."""
-        block, told = _in_order(block), self.verdicts.unpack(parcels)
         excerpts = self._cut(block)
         keys = told["sender"].astype(np.uint64) << 32 | told["key"]
         order = np.argsort(keys)
@@ -161,7 +180,7 @@ class _Search:
 
         _, first, copies = np.unique(excerpts.kinds(), return_index=True, return_counts=True)
         excerpts, copies = excerpts.where(np.sort(first)), copies[np.argsort(first)]
-        return self.excerpts.pack(
+        return self.excerpts.records(
             excerpts.key % self.blocks,
             block["block"][0].as_py(),
             start=excerpts.start,
@@ -172,9 +191,8 @@ class _Search:
             bytes=excerpts.padded(self.width).view(f"V{self.width}").ravel(),
         )
 
-    def find(self, parcels: pa.Table) -> pa.Table:
+    def find(self, sent: np.ndarray) -> np.ndarray:
         """For every excerpt of a shard, the maximal repeats in it and the smallest id that holds each."""
-        sent = self.excerpts.unpack(parcels)
         lengths = sent["length"].astype(np.int64)
         rows = np.ascontiguousarray(sent["bytes"]).view(np.uint8).reshape(len(sent), self.width)
         encoded = binaries(rows[np.arange(self.width) < lengths[:, None]], lengths).dictionary_encode()
@@ -192,9 +210,9 @@ class _Search:
         string, offset, length, first_doc_id = (np.concatenate(column) for column in zip(*parts))
 
         at, repeat = ranges(earliest[string], senders[string]), owners(senders[string])
-        return self.repeats.pack(
+        return self.repeats.records(
             sent["sender"][at],
-            parcels["to"][0].as_py(),
+            sent["to"][0],
             start=sent["start"][at],
             single=sent["single"][at],
             offset=offset[repeat],
@@ -202,9 +220,9 @@ class _Search:
             first_doc_id=first_doc_id[repeat],
         )
 
-    def place(self, block: pa.Table, parcels: pa.Table) -> _Found:
+    def place(self, block: pa.Table, repeats: np.ndarray) -> _Found:
         """Carry the repeats of the excerpts that a block sent over to all their copies in it."""
-        repeats, excerpts = self.repeats.unpack(parcels), self._cut(block)
+        excerpts = self._cut(block)
         hot = excerpts.key[np.searchsorted(excerpts.start, repeats["start"][repeats["single"]], "right") - 1]
         excerpts = excerpts.split(np.isin(excerpts.key, hot))
         kinds = excerpts.kinds()
@@ -237,9 +255,18 @@ def _as_bytes(docs: DataFrame, *more) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *more)
 
 
-def _in_order(block: pa.Table) -> pa.Table:
-    """A shuffle delivers rows in any order, and every step must see them in the same one."""
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+def _blocks(bundle: pa.Table) -> Iterator[pa.Table]:
+    """Each block in turn, sorted: a shuffle delivers rows in any order, and every step must see the same one."""
+    for number in bundle["block"].unique():
+        yield bundle.filter(pc.equal(bundle["block"], number)).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _shards(records: np.ndarray) -> Iterator[np.ndarray]:
+    return (records[records["to"] == shard] for shard in np.unique(records["to"]))
+
+
+def _addressed_to(block: pa.Table, records: np.ndarray) -> np.ndarray:
+    return records[records["to"] == block["block"][0].as_py()]
 
 
 def _ids(block: pa.Table) -> np.ndarray:

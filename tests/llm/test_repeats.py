@@ -75,7 +75,13 @@ def test_each_window_is_in_one_excerpt_and_equal_windows_share_a_key(texts, leng
 
 @pytest.mark.parametrize(
     "finder",
-    [Repeats(), Repeats(block_bytes=4000, hot_variants=2, fan_out=4), Repeats(min_length=17, block_bytes=30_000)],
+    [
+        Repeats(),
+        Repeats(min_length=17, block_bytes=30_000),
+        Repeats(block_bytes=4000, hot_variants=2, fan_out=4),
+        Repeats(block_bytes=4000, hot_variants=2, fan_out=4, largest_bundle=1),
+        Repeats(block_bytes=1500, fan_out=4, largest_bundle=3),
+    ],
 )
 def test_removal_follows_the_definition(spark, finder):
     draw, shared = random.Random(0), prose(0, 150, "é ñ ba 語 de")
@@ -89,13 +95,24 @@ def test_removal_follows_the_definition(spark, finder):
 
 def test_relays_deliver_every_record_and_stay_about_as_small_as_a_sender(spark):
     parcels, to = Parcels([("value", "<u2")], destinations=49, fan_out=48), np.arange(98) % 49
-    sent = pa.concat_tables(parcels.pack(to, sender, value=np.arange(98)) for sender in range(49))
+    records = (parcels.records(to, sender, value=np.arange(98)) for sender in range(49))
+    sent = pa.concat_tables(parcels.pack([own], sender) for sender, own in enumerate(records))
     delivered = parcels.deliver(spark.createDataFrame(sent))
     assert {n for *_, n in delivered.groupBy("sender", F.expr("to div 7")).sum("records").collect()} == {98}
     received = parcels.unpack(delivered.where("to = 9").toArrow()).tolist()
     assert sorted(received) == [(9, sender, value) for sender in range(49) for value in (9, 58)]
 
 
+@pytest.mark.parametrize("destinations, bundle", [(1, 1), (10, 1), (11, 2), (37, 4), (80, 8)])
+def test_bundles_reach_more_destinations_without_a_relay(spark, destinations, bundle):
+    parcels = Parcels([], destinations, fan_out=10, largest_bundle=8)
+    sent = parcels.pack([parcels.records(np.arange(destinations), 0)], 0)
+    rows = spark.createDataFrame(sent)
+    assert parcels.deliver(rows) is rows and len(sent) <= 10
+    assert np.repeat(sent["to"], sent["records"]).tolist() == [to // bundle for to in range(destinations)]
+    assert parcels.unpack(sent)["to"].tolist() == list(range(destinations))
+
+
 def test_a_group_lists_all_the_occurrences_of_its_passage(spark):
     passage = prose(1, 20)[:50]
     texts = [f"{'-' * number}{chr(65 + number)}{passage}{chr(65 + number)}" for number in range(12)]
