@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentledger.llm.tables import WORD
+from rentledger.operators.ordered import OrderedGroups
 from rentledger.sources.workspace import materialize
 
 
@@ -75,8 +76,8 @@ class SourceMixer:
     Null is a source like any other. A null or blank text has size 0 and is never taken. Null and repeated ids
     are mixed like any others. The same ``seed`` gives the same mix, however the input is partitioned.
 
-    However large a source is, a window holds only about the square root of the documents or slots. The table of
-    sources, one row each, is ordered in a single task.
+    However large a source is, a window holds only about the square root of the documents or slots. Sources may
+    be as many as the web's hosts: they too are ranked and summed in slices.
     """
 
     weight: Callable[[Column, Column], Column]
@@ -104,31 +105,35 @@ class SourceMixer:
         return Mix(sources.select("origin.source", "source_size", "target"), placed, pieces.drop("origin", "block"))
 
     def _sources(self, sized: DataFrame) -> DataFrame:
-        """Each source's target, its number of blocks, and where its stretch begins.
+        """Each source's target, its number of blocks, and where its stretch begins."""
+        totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+        source = F.col("origin.source")
+        ranked = _ordered_by(totals, unnamed=source.isNull(), name=source).with_count_before("rank")
+
+        weight = F.greatest(self.weight(source, F.col("rank").cast("int")), F.lit(0.0))
+        limit = self.max_epochs * F.col("source_size")
+        target = F.least(limit, weight * self._level(ranked.rows.withColumns({"weight": weight, "limit": limit})))
+        quota = F.round(target).cast("long")
+        blocks = _div(quota + self.block_words - 1, self.block_words)
+        return ranked.with_total_before("stretch", blocks).rows.select(
+            *("origin", "source_size", "documents", "stretch"),
+            target.alias("target"),
+            quota.alias("quota"),
+            blocks.alias("blocks"),
+        )
+
+    def _level(self, sources: DataFrame) -> float:
+        """The words per unit of weight that every source gets, as far as its ``limit`` allows.
 
         Sources fill up in order of limit per weight. Supposing that those before a source are full gives a level
-        of words per weight for the rest, and the highest of these levels is the true one.
+        for the rest, and the highest of these levels is the true one.
         """
-        by_name = Window.orderBy(F.col("origin.source").asc_nulls_last())
-        weight, limit = F.col("weight"), F.when(F.col("weight") > 0, self.max_epochs * F.col("source_size"))
-        filling = Window.orderBy(F.try_divide(limit, weight), "rank")
-        whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-        words_left = self.total_share * F.sum("source_size").over(whole) - F.zeroifnull(F.sum(limit).over(earlier))
-        weight_left = F.sum(weight).over(whole) - F.zeroifnull(F.sum(weight).over(earlier))
-        stretches_before = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            sized.groupBy("origin")
-            .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-            .withColumn("rank", F.row_number().over(by_name) - 1)
-            .withColumn("weight", F.greatest(self.weight(F.col("origin.source"), F.col("rank")), F.lit(0.0)))
-            .withColumn("level", F.try_divide(words_left, weight_left))
-            .withColumn("target", F.least(F.zeroifnull(limit), weight * F.max("level").over(whole)))
-            .withColumn("quota", F.round("target").cast("long"))
-            .withColumn("blocks", _div(F.col("quota") + self.block_words - 1, self.block_words))
-            .withColumn("stretch", F.zeroifnull(F.sum("blocks").over(stretches_before)))
-            .drop("rank", "weight", "level")
-        )
+        weight, limit = F.col("weight"), F.when(F.col("weight") > 0, F.col("limit"))
+        filling = _ordered_by(sources, full_at=F.try_divide(limit, weight), rank=F.col("rank"))
+        words, weights = filling.rows.agg(F.zeroifnull(F.sum("source_size")), F.zeroifnull(F.sum(weight))).first()
+        filled = filling.with_total_before("words_before", limit).with_total_before("weight_before", weight).rows
+        level = F.try_divide(self.total_share * words - F.col("words_before"), weights - F.col("weight_before"))
+        return filled.agg(F.zeroifnull(F.max(level))).first()[0]
 
     def _blocks(self, placed: DataFrame) -> DataFrame:
         """The pieces of documents in each block of a source, up to its quota."""
@@ -188,6 +193,10 @@ def _with_total_before(rows: DataFrame, value: Column, order: list[str], sources
     return joined.withColumn("before", F.col("before") + F.col("carried")).drop("carried", "slice")
 
 
+def _ordered_by(sources: DataFrame, **order: Column) -> OrderedGroups:
+    return OrderedGroups.of(sources.withColumns({"mix": F.lit("all"), **order}), ["mix"], list(order))
+
+
 def _identity() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text")).alias("identity")
 

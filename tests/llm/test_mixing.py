@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rentledger.llm.mixing import SourceMixer, cycling_weights
+from rentledger.session import overridden
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, split_words
 
 SOURCES = ["big"] * 200 + ["Tiny"] * 2 + ["mid"] * 40 + ["é"] * 25 + ["zed"] * 30 + [None] * 9
@@ -59,6 +60,22 @@ def test_partitioning_changes_nothing_and_no_python_runs(spark, mix, tmp_path):
     assert "Python" not in again._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_sources_are_ranked_and_filled_across_slices(spark):
+    rows = [(number, prose(number, 1 + number**2 % 61), None, f"host-{number % 400}") for number in range(500)] + ROWS
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mix = MIXER.mix(documents(spark, rows))
+    targets = reshared_targets(rows)
+    assert {row.source: row.target for row in mix.sources.collect()} == pytest.approx(targets)
+    assert dict(mix.pieces.groupBy("source").sum("length").collect()) == pytest.approx(targets, abs=0.5)
+    assert mix.pieces.groupBy("slot", "offset").count().where("count > 1").isEmpty()
+
+
+def test_a_source_without_weight_leaves_its_share_to_the_others(spark):
+    rows = [(number, prose(number, 10), None, source) for number, source in enumerate("abc")]
+    usage = SourceMixer(cycling_weights((0, 1, 2))).mix(documents(spark, rows)).usage()
+    assert {row.doc_id: row.taken for row in usage.collect()} == {0: 0, 1: 10, 2: 20}
+
+
 def test_documents_repeat_as_often_as_they_are_taken(spark, mix):
     expected = {row.doc_id: int(row.taken / row.size + 0.5) for row in mix.usage().collect()}
     assert Counter(row.doc_id for row in mix.documents(documents(spark, ROWS)).collect()) == Counter(expected)
