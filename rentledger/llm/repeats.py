@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from rentledger.llm.arrays import binaries, flat_bytes, lists, look_up, owners, ranges, run_starts, slices, struct
 from rentledger.llm.excerpts import LONGEST_WINDOW, SHORTEST_WINDOW, Excerpts
 from rentledger.llm.parcels import PARCELS, Parcels
+from rentledger.llm.repeat_groups import whole_groups
 from rentledger.llm.suffix_array import maximal_repeats
 from rentledger.llm.texts import block_count
 
@@ -65,20 +66,28 @@ class Repeats:
         if not SHORTEST_WINDOW <= self.min_length <= LONGEST_WINDOW:
             raise ValueError(f"min_length must lie between {SHORTEST_WINDOW} and {LONGEST_WINDOW}.")
 
-    def occurrences(self, docs: DataFrame) -> DataFrame:
-        """The maximal repeat groups: for each ``passage`` all its places, and the smallest id that holds it.
+    def groups(self, docs: DataFrame) -> DataFrame:
+        """Maximal repeats of any length, with a row of ``doc_id`` and ``start`` for each of their occurrences.
 
-        A repeat is maximal within its excerpts, so a long one comes as a chain of overlapping passages.
+        ``first_doc_id``, ``first_start`` and ``length`` name a group. Every repeated window lies in a group that has
+        exactly its occurrences. A longer repeat that is only the meeting of several more frequent ones may be left
+        out: among near copies, the number of those grows with the square of the text's length.
         """
+        rows = _as_bytes(docs).withColumn("text_hash", F.xxhash64("text"))
+        places = self._places(rows).select(
+            F.unhex(F.md5("passage")).alias("group"),
+            F.octet_length("passage").cast("long").alias("length"),
+            *("doc_id", "text_hash", "start"),
+        )
+        first = (F.col(f"first.{name}").alias(f"first_{name}") for name in ("doc_id", "start"))
+        return whole_groups(places, rows).select(*first, "length", "doc_id", "start")
 
-        def listed(block: pa.Table, found: _Found) -> pa.Table:
-            data, lengths = flat_bytes(block["text"].combine_chunks())
-            first_byte = (np.cumsum(lengths) - lengths)[found.row] + found.start
-            passage = binaries(data[ranges(first_byte, found.length)], found.length)
-            columns = [passage, found.first_doc_id, block["doc_id"].take(found.row), found.start]
-            return pa.table(columns, ["passage", "first_doc_id", "doc_id", "start"])
+    def occurrences(self, docs: DataFrame) -> DataFrame:
+        """The repeats as the suffix arrays give them: each ``passage``, the smallest id that holds it, all its places.
 
-        return self._search(_as_bytes(docs), listed, "passage binary, first_doc_id bigint, doc_id bigint, start bigint")
+        They are maximal within their excerpts, so a long one is a chain of overlapping passages; ``groups`` joins them.
+        """
+        return self._places(_as_bytes(docs))
 
     def spans(self, docs: DataFrame) -> DataFrame:
         """For each row, the maximal ``spans`` of bytes that repeat an earlier document, and the ``kept`` bytes."""
@@ -104,6 +113,20 @@ class Repeats:
         others = F.col("others")
         return rewritten.select(*(name if name == "text" else others[name].alias(name) for name in docs.columns))
 
+    def _places(self, rows: DataFrame) -> DataFrame:
+        """The occurrences, each with the integer columns that identify its row."""
+        identity = rows.drop("text").columns
+        numbers = ["first_doc_id", *identity, "start"]
+
+        def listed(block: pa.Table, found: _Found) -> pa.Table:
+            data, lengths = flat_bytes(block["text"].combine_chunks())
+            first_byte = (np.cumsum(lengths) - lengths)[found.row] + found.start
+            passage = binaries(data[ranges(first_byte, found.length)], found.length)
+            columns = [passage, found.first_doc_id, *block.select(identity).take(found.row).columns, found.start]
+            return pa.table(columns, ["passage", *numbers])
+
+        return self._search(rows, listed, ", ".join(["passage binary", *(f"{name} bigint" for name in numbers)]))
+
     def _search(
         self, rows: DataFrame, finish: Callable[[pa.Table, _Found], pa.Table], schema: StructType | str
     ) -> DataFrame:

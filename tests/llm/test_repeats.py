@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +121,37 @@ def test_a_group_lists_all_the_occurrences_of_its_passage(spark):
     assert in_any_order(found) == in_any_order((passage.encode(), 0, number, number + 1) for number in range(12))
 
 
+def test_whole_groups_are_maximal_and_complete_and_cover_every_repeated_window(spark):
+    # A frequent notice interrupts two rare passages, one of them for longer than the first step of extension reaches.
+    notice, passage = prose(1, 60, "é ñ ba 語 de"), prose(2, 80)
+    texts = [f"{prose(10 + seed, 5)}{notice}{prose(20 + seed, 5)}" for seed in range(5)]
+    texts += [f"{seed}{prose(3, 20)}{notice}{prose(4, 20)}{seed}" for seed in range(2)] + [f"{prose(5, 9)}{notice}"] * 2
+    texts += [edited(passage, seed, seed) for seed in range(6)] + [prose(6, 15) * 3, "ab" * 40, None, ""]
+    rows = [*enumerate(texts), (3, passage), (90, prose(7, 30)), (90, prose(7, 30))]
+    data = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+
+    def places(wanted):
+        return [(doc_id, at, own) for doc_id, own in data for at in range(len(own)) if own.startswith(wanted, at)]
+
+    def widest(found, length):
+        left = len(commonprefix([own[:at][::-1] for _, at, own in found]))
+        right = len(commonprefix([own[at + length :] for _, at, own in found]))
+        return left + length + right, tuple(sorted((doc_id, at - left) for doc_id, at, _ in found))
+
+    windows, groups = defaultdict(list), defaultdict(list)
+    for doc_id, own in data:
+        for at in range(len(own) - 49):
+            windows[own[at : at + 50]].append((doc_id, at, own))
+    for row in Repeats(block_bytes=4000, hot_variants=3).groups(documents(spark, [*rows, (None, passage)])).collect():
+        groups[row[:3]].append(row[3:])
+    for (doc_id, start, length), found in groups.items():
+        passages = {own[start : start + length] for own_id, own in data if own_id == doc_id}
+        assert (length, tuple(sorted(found))) in [widest(places(wanted), length) for wanted in passages]
+        assert min(found) == (doc_id, start)
+    listed = {(length, tuple(sorted(found))) for (*_, length), found in groups.items()}
+    assert {widest(found, 50) for found in windows.values() if len(found) > 1} <= listed
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     passage = prose(1, 20)
     rewritten = Repeats().remove(documents(spark, [f"ũ{passage}é", f"aé{passage}èb"]))
@@ -136,4 +168,4 @@ def test_stored_texts_are_shuffled_once(spark, output):
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert kept_by(Repeats(), odd_docs) == in_any_order(kept_by_definition(ODD_ROWS))
     assert in_any_order(Repeats().remove(odd_docs).collect()) == in_any_order(odd_docs.collect())
-    assert Repeats().remove(no_docs).collect() == []
+    assert Repeats().remove(no_docs).collect() == Repeats().groups(no_docs).collect() == []
