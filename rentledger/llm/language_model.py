@@ -7,7 +7,8 @@ are normalised over an unlimited vocabulary while the model has a fixed size.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from hashlib import blake2b
 from typing import Self
 
 import numpy as np
@@ -26,7 +27,7 @@ END = ""
 """The end mark. No word is empty, so none can be mistaken for it."""
 
 SMOOTHING = 0.1
-_LONGEST_COMMON_WORD = 64
+_LONGEST_TOKEN = 64
 _SLICE_BYTES = 2 << 20
 _COUNTED_AT_ONCE = 1_000_000
 
@@ -57,7 +58,10 @@ class Symbols:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every training ``token`` and its count ``n``, and stays distributed. The rest is bounded."""
+    """``counts`` has every training ``token`` and its count ``n``, and stays distributed. The rest is bounded.
+
+    A very long word, such as a link or a line of an unspaced script, is represented by a digest.
+    """
 
     counts: DataFrame
     symbols: Symbols
@@ -88,8 +92,7 @@ class LanguageModel:
         counts = materialize(counted.groupBy("token", "shape").agg(F.sum("n").alias("n")))
 
         is_word = F.col("token") != END
-        common = counts.where(is_word & (F.octet_length("token") <= _LONGEST_COMMON_WORD))
-        common = _most_frequent(common, common_tokens)
+        common = _most_frequent(counts.where(is_word), common_tokens)
         shapes = counts.groupBy(F.when(is_word, F.col("shape")).alias("shape")).agg(F.sum("n"), F.count("*")).collect()
 
         own = min(own_symbols, len(common) + 1)
@@ -176,7 +179,16 @@ def word_shapes(words: pa.Array, shapes: int) -> np.ndarray:
 def _tokenised(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         for part in text_slices(batch["text"], _SLICE_BYTES):
-            yield batch[part], Words.of(pc.ascii_lower(batch["text"][part]))
+            words = Words.of(pc.ascii_lower(batch["text"][part]))
+            yield batch[part], replace(words, vocabulary=_abridged(words.vocabulary))
+
+
+def _abridged(words: pa.Array) -> pa.Array:
+    """Long words cut to a digest between the ends that give their shape. The tab tells the result from any word."""
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_TOKEN)
+    long_words = words.filter(is_long).to_pylist()
+    digests = [f"{word[0]}\t{blake2b(word.encode(), digest_size=16).hexdigest()}{word[-2:]}" for word in long_words]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type))
 
 
 def _count(batches: Iterable[pa.RecordBatch], shapes: int) -> Iterator[pa.RecordBatch]:

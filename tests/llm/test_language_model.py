@@ -78,6 +78,16 @@ def test_scores_follow_the_counts_whether_a_token_is_common_or_rare(spark):
         assert row.score == pytest.approx(sum(map(math.log10, chances)), abs=1e-3)
 
 
+def test_a_frequent_long_word_is_looked_up_in_the_task_and_told_from_its_variants(spark):
+    link, variant, unseen = (f"é{'x' * 5000}{middle}{'y' * 5000}語" for middle in "abc")
+    model = LanguageModel.fit(documents(spark, [link] * 30 + [variant]), shared_symbols=5, common_tokens=1)
+    assert model.symbols.counts.tolist() == [31, 30] and model.symbols.tokens.nbytes < 100
+    rows = model.score(documents(spark, [link, variant, unseen])).orderBy("doc_id").collect()
+    assert [row.n_known for row in rows] == [2, 2, 1]
+    expected = [math.log10((count + 0.1) * 31.1 / 62.4**2) for count in (30, 1, 0)]
+    assert [row.base_score for row in rows] == pytest.approx(expected)
+
+
 def test_held_out_documents_are_likelier_than_under_the_counts(spark, sample_tables):
     held_out = language_model_scores(spark, sample_tables).where("held_out").toPandas()
     assert (held_out.score > held_out.base_score).mean() > 0.9
