@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rentledger.llm.arrays import owners, ranges, ranks_in_runs, run_starts
 
 _LARGEST_SQUARED_LENGTH = 2.0**62
+_EXACT_IN_DOUBLES = 2.0**52
 _LOWEST = np.iinfo(np.int64).min
 
 
@@ -87,6 +88,7 @@ class BlockMaxIndex:
         """
         bounds = self._bounds(queries)
         order = np.argsort(-bounds, axis=1, kind="stable")
+        queries, vectors = _in_fastest_exact_type(queries, self.vectors)
         best = np.zeros((3, 0), np.int64)
         kth_score, kth_id = np.full((2, len(queries)), _LOWEST)
         done = 0
@@ -98,11 +100,12 @@ class BlockMaxIndex:
             found = [best]
             for block, visitors in _grouped(wave[query, place], query):
                 rows = slice(block * self.block_size, (block + 1) * self.block_size)
-                ids, scores = self.ids[rows], queries[visitors] @ self.vectors[rows].T
-                floor = kth_score[visitors, None]
-                better = (scores > floor) | (scores == floor) & (ids < kth_id[visitors, None])
-                who, what = np.nonzero(better & (ids != query_ids[visitors, None]))
-                found.append(np.stack([visitors[who], ids[what], scores[who, what]]))
+                scores = queries[visitors] @ vectors[rows].T
+                reaching = np.flatnonzero(scores >= kth_score[visitors, None].astype(scores.dtype))
+                who, what = np.divmod(reaching, scores.shape[1])
+                who, ids, score = visitors[who], self.ids[rows][what], scores.ravel()[reaching].astype(np.int64)
+                better = ((score > kth_score[who]) | (ids < kth_id[who])) & (ids != query_ids[who])
+                found.append(np.stack([who, ids, score])[:, better])
             best = np.hstack(found)
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             rank = ranks_in_runs(best[0])
@@ -118,6 +121,13 @@ class BlockMaxIndex:
         return weights @ self.term_maxima.T + slack[:, None]
 
 
+def _in_fastest_exact_type(*matrices: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Doubles multiply many times faster, and are exact while no partial sum can outgrow their 53 bits."""
+    doubles = tuple(matrix.astype(np.float64) for matrix in matrices)
+    exact = all(np.square(matrix).sum(axis=1).max(initial=0) < _EXACT_IN_DOUBLES for matrix in doubles)
+    return doubles if exact else matrices
+
+
 def _grouped(keys: np.ndarray, values: np.ndarray):
     order = np.argsort(keys, kind="stable")
     starts = np.flatnonzero(run_starts(keys[order]))

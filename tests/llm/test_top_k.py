@@ -37,6 +37,14 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     assert index.visits < 0.05 * 20 * 100
 
 
+@pytest.mark.parametrize("size", [2**24, 2**29])
+def test_scores_that_differ_in_their_last_digit_stay_exact(size):
+    vectors, ids = size + np.random.default_rng(0).integers(-1, 2, (60, 8)), np.arange(60)
+    _, found, scores = BlockMaxIndex(ids, vectors, 4).top(vectors, ids, 5)
+    rows = list(enumerate(vectors.tolist()))
+    assert list(zip(found.tolist(), scores.tolist())) == [row[2:] for row in best_of_all(rows, rows, 5)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (None, [1.0]), (3, None), (4, [None, 1.0])]
     rows += [(5, [float("nan")]), (6, [float("-inf")]), (7, [1e30])]
