@@ -1,38 +1,76 @@
 """A BM25 inverted index over the documents of one shard, queried with those documents themselves."""
 
+from dataclasses import dataclass
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from rentledger.llm.arrays import borders, ranges, run_starts
-from rentledger.llm.texts import Words
+from rentledger.llm.texts import Words, hash_strings
 
 K1 = 1.2
 B = 0.75
 _PUNCTUATION = "!\"'(),.:;?[]"
 
 
-class Bm25Index:
-    """Terms are words in lower case, without punctuation around them."""
+@dataclass(frozen=True)
+class Postings:
+    """The distinct terms of some texts, text by text, as numbers into their sorted 64-bit ``hashes``.
+
+    Terms are words in lower case, without punctuation around them. A text lists them in order of hash, and so in
+    the same order among any other texts.
+    """
 
-    def __init__(self, texts: pa.Array, query_terms: int):
+    hashes: np.ndarray
+    document: np.ndarray
+    term: np.ndarray
+    frequency: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        """Count the terms of non-null texts."""
         words = Words.of(texts)
-        terms = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION).dictionary_encode().indices.to_numpy()
-        pairs = np.sort(terms[words.codes].astype(np.int64) << 32 | words.texts)
+        hashes = hash_strings(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION))
+        hashes, terms = np.unique(hashes, return_inverse=True)
+        pairs = np.sort(words.texts << 32 | terms[words.codes])
         first = np.flatnonzero(run_starts(pairs))
-        term, self._documents = pairs[first] >> 32, pairs[first] & 0xFFFFFFFF
-        frequency, self._holders = np.diff(first, append=len(pairs)), np.bincount(term)
+        frequency, pairs = np.diff(first, append=len(pairs)), pairs[first]
+        return cls(hashes, pairs >> 32, pairs & 0xFFFFFFFF, frequency, words.counts)
+
+    def impacts(self, rarities: np.ndarray, mean_length: float) -> np.ndarray:
+        """What each posting adds to its text's score, given the rarity of each posting's term."""
+        damping = K1 * (1 - B + B * self.lengths / max(mean_length, 1))
+        return rarities * self.frequency * (K1 + 1) / (self.frequency + damping[self.document])
+
+
+def rarity(holders: np.ndarray, documents: int) -> np.ndarray:
+    """The weight of terms that so many of all ``documents`` hold."""
+    return np.log((documents + 1) / (holders.astype(float) + 0.5))
+
+
+class Bm25Index:
+    """``rarities``, one for each of the texts' ``Postings``, and ``mean_length`` are those of the whole corpus.
+
+    Without them, the texts are the whole corpus.
+    """
 
-        rarity = np.log1p((len(texts) - self._holders + 0.5) / (self._holders + 0.5))
-        damping = K1 * (1 - B + B * words.counts / max(words.counts.mean(), 1))
-        self._impacts = rarity[term] * frequency * (K1 + 1) / (frequency + damping[self._documents])
+    def __init__(self, texts: pa.Array, query_terms: int, rarities: np.ndarray | None = None, mean_length: float = 0):
+        postings = Postings.of(texts)
+        term, self._holders = postings.term, np.bincount(postings.term)
+        if rarities is None:
+            rarities, mean_length = rarity(self._holders, len(texts))[term], postings.lengths.mean()
+        impacts = postings.impacts(rarities, mean_length)
+        by_term = np.sort(term << 32 | np.arange(len(term))) & 0xFFFFFFFF
+        self._documents, self._impacts = postings.document[by_term], impacts[by_term]
         self._postings = borders(self._holders)
 
         # A term that no other document holds would find nothing.
         shared = np.flatnonzero(self._holders[term] > 1)
-        shared = np.sort(self._documents[shared] << 32 | shared) & 0xFFFFFFFF
-        self._own_terms, self._own_impacts = term[shared], self._impacts[shared]
-        self._own = borders(np.bincount(self._documents[shared], minlength=len(texts))).tolist()
+        self._own_terms, self._own_impacts = term[shared], impacts[shared]
+        self._own = borders(np.bincount(postings.document[shared], minlength=len(texts))).tolist()
         self._query_terms, self._size = query_terms, len(texts)
 
     def scores(self, seed: int) -> np.ndarray:

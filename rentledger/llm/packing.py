@@ -1,8 +1,9 @@
 """Packing documents into training sequences of related content, by lexical retrieval.
 
-Documents are dealt into shards of equal size, and each shard builds a BM25 index of its own. A window opens with
-a seed document, and the seed's best unused neighbours fill it. The neighbour that overflows is cut, and its rest
-seeds the next window. So only the last window of a shard is ever padded.
+Documents go to shards by the terms that they share (see ``circles``), and each shard builds a BM25 index with the
+statistics of the whole corpus. A window opens with a seed document, and the seed's best unused neighbours in its
+shard fill it. The neighbour that overflows is cut, and its rest seeds the next window. So only the last window of
+a shard is ever padded.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.llm.arrays import binaries, borders, flat_bytes, owners, ranges, ranks_in_runs, run_starts
-from rentledger.llm.bm25 import Bm25Index
+from rentledger.llm.bm25 import Bm25Index, rarity
+from rentledger.llm.circles import with_circles
 from rentledger.llm.texts import clean_text, stored_bytes
 from rentledger.llm.tokens import Encoder
 
@@ -46,17 +48,6 @@ class RetrievalPacker:
         A null text is empty and packs as the end id alone. Rows that share a ``doc_id``, null included, are all
         packed. Exact repeats are numbered in ``copy`` and are not retrieved for one another. Reruns agree.
         """
-        cell = F.lit(0) if together is None else F.pmod(F.hash(together), F.lit(_CELLS))
-        rows = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"), cell.alias("cell"))
-
-        # The cells lie end to end, and each document falls on a pseudo-random point of its own.
-        cells = rows.groupBy("cell").agg(F.sum(stored_bytes()).alias("size")).toArrow().sort_by("cell")
-        firsts = pa.array(borders(cells["size"].to_numpy())[:-1])
-        layout = docs.sparkSession.createDataFrame(cells.append_column("first", firsts))
-        point = F.col("first") + F.pmod(F.xxhash64("doc_id", "text"), F.col("size"))
-        sharded = rows.join(F.broadcast(layout), "cell").select(
-            F.floor(point / self.shard_bytes).alias("shard"), "doc_id", "text"
-        )
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = None
@@ -64,8 +55,30 @@ class RetrievalPacker:
                 encoder = encoder or Encoder(self.tokenizer)
                 yield self._pack_shard(shard, pa.Table.from_batches(parts), encoder)
 
+        sharded = self.shards(docs, together)
         return sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack, PIECES)
 
+    def shards(self, docs: DataFrame, together: Column | str | None = None) -> DataFrame:
+        """Each ``doc_id`` and ``text`` with its ``shard``, and the corpus statistics of ``with_circles``."""
+        cell = F.lit(0) if together is None else F.pmod(F.hash(together), F.lit(_CELLS))
+        rows = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"), cell.alias("cell"))
+
+        cells = rows.groupBy("cell").agg(F.sum(stored_bytes()).alias("size")).toArrow().sort_by("cell")
+        edges = borders(cells["size"].to_numpy())
+        layout = F.broadcast(docs.sparkSession.createDataFrame(cells.append_column("first", pa.array(edges[:-1]))))
+
+        def part_at(hashed: Column) -> Column:
+            # The cells lie end to end, and a hash picks a point in the row's own.
+            return F.floor((F.col("first") + F.pmod(hashed, F.col("size"))) / self.shard_bytes)
+
+        key = F.xxhash64("doc_id", "text")
+        dealt = rows.join(layout, "cell").select(part_at(key).alias("block"), key.alias("key"), *rows.columns)
+        joined = with_circles(dealt, int(edges[-1]) // self.shard_bytes + 1)
+        # A circle too large for one shard is spread over as many points as it fills shards.
+        salt = F.pmod(F.xxhash64(key), F.ceil(F.col("members") * stored_bytes() / self.shard_bytes))
+        shard = part_at(F.xxhash64("circle", salt)).alias("shard")
+        return joined.join(layout, "cell").select(shard, "doc_id", "text", "holders", "documents", "words")
+
     def _pack_shard(self, shard: int, docs: pa.Table, encoder: Encoder) -> pa.RecordBatch:
         texts, doc_ids = docs["text"].combine_chunks(), docs["doc_id"].combine_chunks()
         ids, counts = encoder.encode(texts)
@@ -73,9 +86,11 @@ class RetrievalPacker:
         identity = (column.dictionary_encode("encode").indices.to_numpy() for column in (doc_ids, texts))
         copy = ranks_in_runs(*identity)
 
+        documents, words = docs["documents"][0].as_py(), docs["words"][0].as_py()
         order, filled = [], 0
         for members in np.split(np.argsort(copy, kind="stable"), np.cumsum(np.bincount(copy))[:-1]):
-            index = Bm25Index(texts.take(members), self.query_terms)
+            holders = docs["holders"].take(members).combine_chunks().flatten().to_numpy()
+            index = Bm25Index(texts.take(members), self.query_terms, rarity(holders, documents), words / documents)
             order.append(members[retrieval_order(sizes[members], index.scores, self.window, filled)])
             filled = (filled + int(sizes[members].sum())) % self.window
         order = np.concatenate(order)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rentledger.llm.bm25 import Bm25Index
+from rentledger.llm.bm25 import Bm25Index, rarity
 from rentledger.llm.packing import RetrievalPacker, retrieval_order, sequences
 from rentledger.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
@@ -67,6 +67,32 @@ def test_sequences_are_full_and_hold_one_subject(spark):
     assert in_any_order(sequences(packer.pieces(docs.repartition(5))).collect()) == in_any_order(packed)
 
 
+def test_companion_texts_meet_however_many_shards_there_are(spark):
+    subjects = [" ".join(f"subject{pair}{letter}" for letter in "abcdef") for pair in range(150)]
+    docs = documents(spark, [f"{prose(seed, 20, 'ba de fi go')} {subjects[seed % 150]}" for seed in range(300)])
+    pieces = RetrievalPacker(DEFINITION, shard_bytes=8000).pieces(docs).collect()
+    shard = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shard.values())) > 15
+    assert all(shard[pair] == shard[pair + 150] for pair in range(150))
+
+
+def test_scores_in_a_shard_are_those_of_the_whole_corpus(spark):
+    texts = [prose(seed, 5 + seed % 30, "ba de fi") for seed in range(200)] + [""]
+    whole = Bm25Index(pa.array(texts), 99)
+    sharded = RetrievalPacker(DEFINITION, shard_bytes=6000).shards(documents(spark, texts)).toPandas()
+    for _, shard in sharded.groupby("shard"):
+        seed = shard.iloc[0]
+        rarities = rarity(np.concatenate(shard.holders.tolist()), seed.documents)
+        index = Bm25Index(pa.array(shard.text.tolist()), 99, rarities, seed.words / seed.documents)
+        assert index.scores(0)[1:] == pytest.approx(whole.scores(seed.doc_id)[shard.doc_id.to_numpy()[1:]])
+
+
+def test_a_subject_too_large_for_one_shard_is_spread(spark):
+    docs = documents(spark, [prose(0, 20)] * 400)
+    sizes = RetrievalPacker(DEFINITION, shard_bytes=20 * 512).shards(docs).groupBy("shard").count().toPandas()["count"]
+    assert sizes.sum() == 400 and sizes.max() <= 100
+
+
 def test_every_id_of_odd_rows_is_in_one_piece(odd_docs, no_docs):
     packer, filled, rebuilt = RetrievalPacker(DEFINITION, shard_bytes=100_000), defaultdict(int), []
     for piece in packer.pieces(odd_docs, together="lang").orderBy("sequence_id", "offset").collect():
