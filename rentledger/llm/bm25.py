@@ -13,6 +13,7 @@ from rentledger.llm.texts import Words, hash_strings
 K1 = 1.2
 B = 0.75
 _PUNCTUATION = "!\"'(),.:;?[]"
+_DENSE_SHARE = 1 / 10
 
 
 @dataclass(frozen=True)
@@ -57,27 +58,33 @@ class Bm25Index:
     Without them, the texts are the whole corpus.
     """
 
-    def __init__(self, texts: pa.Array, query_terms: int, rarities: np.ndarray | None = None, mean_length: float = 0):
+    def __init__(self, texts: pa.Array, rarities: np.ndarray | None = None, mean_length: float = 0):
         postings = Postings.of(texts)
         term, self._holders = postings.term, np.bincount(postings.term)
         if rarities is None:
             rarities, mean_length = rarity(self._holders, len(texts))[term], postings.lengths.mean()
         impacts = postings.impacts(rarities, mean_length)
-        by_term = np.sort(term << 32 | np.arange(len(term))) & 0xFFFFFFFF
-        self._documents, self._impacts = postings.document[by_term], impacts[by_term]
-        self._postings = borders(self._holders)
+        self._size = len(texts)
+
+        # For a term that many documents hold, a row with a place for each adds up faster than its postings.
+        is_dense = self._holders > _DENSE_SHARE * len(texts)
+        dense = is_dense[term]
+        self._own_rows = (np.cumsum(is_dense) - 1)[term[dense]]
+        self._rows = np.zeros((is_dense.sum(), len(texts)))
+        self._rows[self._own_rows, postings.document[dense]] = impacts[dense]
+        self._row_borders = borders(np.bincount(postings.document[dense], minlength=len(texts))).tolist()
 
         # A term that no other document holds would find nothing.
-        shared = np.flatnonzero(self._holders[term] > 1)
-        self._own_terms, self._own_impacts = term[shared], impacts[shared]
-        self._own = borders(np.bincount(postings.document[shared], minlength=len(texts))).tolist()
-        self._query_terms, self._size = query_terms, len(texts)
+        sparse = np.flatnonzero(((self._holders > 1) & ~is_dense)[term])
+        self._own_terms = term[sparse]
+        self._term_borders = borders(np.bincount(postings.document[sparse], minlength=len(texts))).tolist()
+        by_term = np.sort(self._own_terms << 32 | sparse) & 0xFFFFFFFF
+        self._documents, self._impacts = postings.document[by_term], impacts[by_term]
+        self._postings = borders(np.bincount(self._own_terms))
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for a query of the seed document's most telling terms."""
-        own = slice(self._own[seed], self._own[seed + 1])
-        terms = self._own_terms[own]
-        if len(terms) > self._query_terms:
-            terms = terms[np.argsort(-self._own_impacts[own], kind="stable")[: self._query_terms]]
-        postings = ranges(self._postings[terms], self._holders[terms])
-        return np.bincount(self._documents[postings], self._impacts[postings], self._size).astype(float, copy=False)
+        """Every other document's score for a query of all the seed document's terms."""
+        rows = self._own_rows[self._row_borders[seed] : self._row_borders[seed + 1]]
+        terms = self._own_terms[self._term_borders[seed] : self._term_borders[seed + 1]]
+        found = ranges(self._postings[terms], self._holders[terms])
+        return self._rows[rows].sum(axis=0) + np.bincount(self._documents[found], self._impacts[found], self._size)

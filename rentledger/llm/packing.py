@@ -35,7 +35,6 @@ class RetrievalPacker:
     tokenizer: str
     window: int = 1024
     end_id: int = 0
-    query_terms: int = 24
     shard_bytes: int = 6 << 20
 
     def pieces(self, docs: DataFrame, together: Column | str | None = None) -> DataFrame:
@@ -90,7 +89,7 @@ class RetrievalPacker:
         order, filled = [], 0
         for members in np.split(np.argsort(copy, kind="stable"), np.cumsum(np.bincount(copy))[:-1]):
             holders = docs["holders"].take(members).combine_chunks().flatten().to_numpy()
-            index = Bm25Index(texts.take(members), self.query_terms, rarity(holders, documents), words / documents)
+            index = Bm25Index(texts.take(members), rarity(holders, documents), words / documents)
             order.append(members[retrieval_order(sizes[members], index.scores, self.window, filled)])
             filled = (filled + int(sizes[members].sum())) % self.window
         order = np.concatenate(order)

@@ -37,8 +37,9 @@ def test_other_kinds_of_tokenizer_are_refused():
         read_tokenizer("word_bpe_49k.json")
 
 
-def test_scores_follow_the_bm25_formula():
-    texts = [prose(seed, 5 + seed, "a b") for seed in range(12)] + [""]
+@pytest.mark.parametrize(("count", "syllables"), [(12, "a b"), (80, "a b c d e")])
+def test_scores_follow_the_bm25_formula(count, syllables):
+    texts = [prose(seed, 5 + seed, syllables) for seed in range(count)] + [""]
     bags = [Counter(text.rstrip(".").split()) for text in texts]
     mean_length = np.mean([bag.total() for bag in bags])
 
@@ -48,7 +49,15 @@ def test_scores_follow_the_bm25_formula():
         return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
 
     expected = [sum(impact(term, bag) for term in bags[0]) for bag in bags[1:]]
-    assert Bm25Index(pa.array(texts), query_terms=99).scores(0)[1:] == pytest.approx(expected)
+    assert Bm25Index(pa.array(texts)).scores(0)[1:] == pytest.approx(expected)
+    of_longest = [sum(impact(term, bag) for term in bags[-2]) for bag in bags[:-2]]
+    assert Bm25Index(pa.array(texts)).scores(count - 1)[:-2] == pytest.approx(of_longest)
+
+
+def test_every_term_of_a_long_seed_finds_its_holders():
+    words = [f"word{number}" for number in range(300)]
+    scores = Bm25Index(pa.array([" ".join(words), *words, "unrelated"])).scores(0)
+    assert scores[1] > 0 and scores[1:-1] == pytest.approx(scores[1]) and scores[-1] == 0
 
 
 def test_the_seed_picks_its_neighbours_and_the_overflow_seeds_the_next_window():
@@ -78,12 +87,12 @@ def test_companion_texts_meet_however_many_shards_there_are(spark):
 
 def test_scores_in_a_shard_are_those_of_the_whole_corpus(spark):
     texts = [prose(seed, 5 + seed % 30, "ba de fi") for seed in range(200)] + [""]
-    whole = Bm25Index(pa.array(texts), 99)
+    whole = Bm25Index(pa.array(texts))
     sharded = RetrievalPacker(DEFINITION, shard_bytes=6000).shards(documents(spark, texts)).toPandas()
     for _, shard in sharded.groupby("shard"):
         seed = shard.iloc[0]
         rarities = rarity(np.concatenate(shard.holders.tolist()), seed.documents)
-        index = Bm25Index(pa.array(shard.text.tolist()), 99, rarities, seed.words / seed.documents)
+        index = Bm25Index(pa.array(shard.text.tolist()), rarities, seed.words / seed.documents)
         assert index.scores(0)[1:] == pytest.approx(whole.scores(seed.doc_id)[shard.doc_id.to_numpy()[1:]])
 
 
