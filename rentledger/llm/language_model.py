@@ -3,7 +3,8 @@
 The tokens of a text are its words with A-Z in lower case, and one end mark. The neural model predicts *symbols*:
 a frequent token is a symbol of its own, and all others share symbols by how they begin and end. Within a symbol,
 tokens are as likely as their smoothed corpus counts, with one more share for all unseen words. So probabilities
-are normalised over an unlimited vocabulary while the model has a fixed size.
+are normalised over an unlimited vocabulary while the model has a bounded size. As context, all but the most frequent
+tokens count as their shared symbol, since exact normalisation keeps a number for every pair of contexts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -34,12 +35,17 @@ _COUNTED_AT_ONCE = 1_000_000
 
 @dataclass(frozen=True)
 class Symbols:
-    """The most frequent ``tokens`` in order, from the end mark on. The first ``own`` are symbols themselves."""
+    """The most frequent ``tokens`` in order, from the end mark on. The first ``own`` are symbols themselves.
+
+    The next ones have an entry in ``parents``. They are predicted as symbols of their own, numbered after the
+    ``shared`` ones, and are read as that shared parent when they are context.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
     own: int
     shared: int
+    parents: np.ndarray
 
     def __len__(self) -> int:
         return self.own + self.shared
@@ -47,13 +53,17 @@ class Symbols:
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each token, or -1 if it is not frequent, and its symbol."""
         rank = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
-        return rank, np.where((rank >= 0) & (rank < self.own), rank, self.own + word_shapes(tokens, self.shared))
+        alone = (rank >= 0) & (rank < self.own + len(self.parents))
+        shared = self.own + word_shapes(tokens, self.shared)
+        return rank, np.where(alone, rank + self.shared * (rank >= self.own), shared)
 
     def trigrams(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A row for each word and end mark of texts with ``counts`` words: the two symbols before it, and its own."""
         targets = np.insert(symbols, np.cumsum(counts), 0)
         position = ranges(0, counts + 1)
-        return np.stack([np.where(position < back, len(self), np.roll(targets, back)) for back in (2, 1, 0)], axis=1)
+        contexts = np.append(np.arange(len(self)), self.parents)[targets]
+        before = [np.where(position < back, len(self), np.roll(contexts, back)) for back in (2, 1)]
+        return np.stack([*before, targets], axis=1)
 
 
 @dataclass(frozen=True)
@@ -80,12 +90,14 @@ class LanguageModel:
         averagings: int = 2,
         common_tokens: int = 200_000,
         seed: int = 0,
+        min_count: int = 100,
     ) -> Self:
         """Count all the texts of ``docs``, and train on every one of their tokens once.
 
         Each partition trains its own copy of the network, and the copies are averaged ``averagings`` times on the
         way. The weights therefore depend slightly on the partitioning; the counts do not. Only the
-        ``common_tokens`` most frequent tokens are collected. Without texts, all symbols are about equally likely.
+        ``common_tokens`` most frequent tokens are collected, and each of them that occurs ``min_count`` times is
+        predicted by a vector of its own. Without texts, all symbols are about equally likely.
         """
         texts = docs.select(clean_text().alias("text"))
         counted = texts.mapInArrow(lambda batches: _count(batches, shared_symbols), "token string, shape int, n bigint")
@@ -96,18 +108,23 @@ class LanguageModel:
         shapes = counts.groupBy(F.when(is_word, F.col("shape")).alias("shape")).agg(F.sum("n"), F.count("*")).collect()
 
         own = min(own_symbols, len(common) + 1)
-        tokens, kinds = np.zeros((2, own + shared_symbols), np.int64)
+        alone = common.slice(0, max(own - 1, np.count_nonzero(common["n"].to_numpy() >= min_count)))
+        parents = own + alone["shape"].to_numpy().astype(np.int64)
+        tokens, kinds = np.zeros((2, 1 + len(alone) + shared_symbols), np.int64)
         for shape, n, distinct in shapes:
             symbol = 0 if shape is None else own + shape
             tokens[symbol], kinds[symbol] = n, distinct
-        tokens[1:own], kinds[1:own] = common["n"][: own - 1], 1
-        np.subtract.at(tokens, own + common["shape"][: own - 1].to_numpy(), tokens[1:own].copy())
-        np.subtract.at(kinds, own + common["shape"][: own - 1].to_numpy(), 1)
-        mass = tokens + SMOOTHING * np.where(np.arange(len(kinds)) < own, 1, kinds + 1)
+        words = np.r_[1:own, own + shared_symbols : len(tokens)]
+        tokens[words], kinds[words] = alone["n"].to_numpy(), 1
+        np.subtract.at(tokens, parents, tokens[words])
+        np.subtract.at(kinds, parents, 1)
+        mass = tokens + SMOOTHING
+        mass[own : own + shared_symbols] += SMOOTHING * kinds[own : own + shared_symbols]
 
         frequent = pa.array([END, *common["token"].to_pylist()], pa.string())
-        symbols = Symbols(frequent, np.append(tokens[0], common["n"].to_numpy()), own, shared_symbols)
-        network = LogBilinear.untrained(mass / mass.sum(), dimensions, seed)
+        frequencies = np.append(tokens[0], common["n"].to_numpy())
+        symbols = Symbols(frequent, frequencies, own, shared_symbols, parents[own - 1 :])
+        network = LogBilinear.untrained(mass / mass.sum(), symbols.parents, dimensions, seed)
         for turn in range(averagings):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(averagings)) == turn)
             network = _train_and_average(share, symbols, network, (seed, turn))
@@ -225,21 +242,29 @@ def _train_and_average(texts: DataFrame, symbols: Symbols, start: LogBilinear, s
     """The mean of the networks that the partitions train from ``start``, weighted by their tokens."""
     dimensions = start.weights.shape[2]
 
+    def vectors(network: LogBilinear) -> np.ndarray:
+        return np.concatenate((network.weights.reshape(-1, dimensions), network.offsets))
+
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, squares, seen = LogBilinear(start.noise, start.weights.copy()), np.zeros_like(start.weights), 0
+        network = replace(start, weights=start.weights.copy(), offsets=start.offsets.copy())
+        squares, seen = (np.zeros_like(start.weights), np.zeros_like(start.offsets)), 0
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for _, words in _tokenised(batches):
             trigrams = symbols.trigrams(symbols.look_up(words.vocabulary)[1][words.codes], words.counts)
             network.train(trigrams, squares, random)
             seen += len(trigrams)
         if seen:
-            rows = matrix_rows(network.weights.reshape(-1, dimensions))
-            yield pa.record_batch({"row": np.arange(len(rows)), "seen": np.full(len(rows), seen), "vector": rows})
-
-    means = [F.sum(F.col("vector")[i].cast("double") * F.col("seen")) / F.sum("seen") for i in range(dimensions)]
-    trained = texts.mapInArrow(train, "row bigint, seen bigint, vector array<float>")
-    averaged = trained.groupBy("row").agg(F.array(*means).alias("vector")).toArrow().sort_by("row")
-    if not len(averaged):
+            # Only changed rows travel, and always the first, which so counts the tokens of all partitions.
+            steps = vectors(network) - vectors(start)
+            rows = np.union1d(0, np.flatnonzero(steps.any(axis=1)))
+            yield pa.record_batch({"row": rows, "seen": np.full(len(rows), seen), "step": matrix_rows(steps[rows])})
+
+    weighted = [F.sum(F.col("step")[i].cast("double") * F.col("seen")).cast("float") for i in range(dimensions)]
+    trained = texts.mapInArrow(train, "row bigint, seen bigint, step array<float>")
+    summed = trained.groupBy("row").agg(F.sum("seen").alias("seen"), F.array(*weighted).alias("step")).toArrow()
+    if not len(summed):
         return start
-    weights = averaged["vector"].combine_chunks().flatten().to_numpy().astype(np.float32)
-    return LogBilinear(start.noise, weights.reshape(start.weights.shape))
+    averaged, steps = vectors(start), summed["step"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+    averaged[summed["row"].to_numpy()] += steps / summed["seen"].to_numpy().max()
+    weights, offsets = np.split(averaged, [start.weights.size // dimensions])
+    return replace(start, weights=weights.reshape(start.weights.shape), offsets=offsets)

@@ -4,7 +4,7 @@ The vectors of the two preceding symbols add up to a prediction. A symbol's scor
 prediction with its own vector, plus a bias, plus the logarithm of its share of the corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
@@ -16,47 +16,63 @@ _LEARNING_RATE = 0.1
 _DAMPING = 1.0
 _INITIAL_SPREAD = 0.05
 _SCORED_AT_ONCE = 8192
+_NORMALISED_AT_ONCE = 2048
 
 
 @dataclass
 class LogBilinear:
-    """``noise`` is each symbol's share of the corpus. The symbol after the last one stands before every text.
+    """``noise`` is each symbol's share of the corpus. The last row of ``weights`` stands before every text.
 
     ``weights`` has three layers: a symbol's vector as last but one, as last, and as the predicted symbol. The
     first component of a prediction is fixed at 1, which makes that of the third layer the bias.
+
+    Any further symbols are only ever predicted. The vector of each is that of its entry in ``parents`` plus its own
+    row of ``offsets``, so that a seldom seen one starts from what its parent has learned.
     """
 
     noise: np.ndarray
     weights: np.ndarray
+    parents: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    offsets: np.ndarray = field(default_factory=lambda: np.zeros((0, 1), np.float32))
+
+    def __post_init__(self):
+        self._first_child = len(self.noise) - len(self.parents)
+        self._rows = np.append(np.arange(self._first_child), self.parents)
 
     @classmethod
-    def untrained(cls, noise: np.ndarray, dimensions: int, seed: int) -> Self:
+    def untrained(cls, noise: np.ndarray, parents: np.ndarray, dimensions: int, seed: int) -> Self:
         """A model that predicts little else than the corpus shares."""
-        weights = np.random.default_rng(seed).normal(0, _INITIAL_SPREAD, (3, len(noise) + 1, dimensions))
+        weights = np.random.default_rng(seed).normal(0, _INITIAL_SPREAD, (3, len(noise) - len(parents) + 1, dimensions))
         weights[:, :, 0] = 0
-        return cls(noise, weights.astype(np.float32))
+        return cls(noise, weights.astype(np.float32), parents, np.zeros((len(parents), dimensions), np.float32))
 
-    def train(self, trigrams: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
+    def train(self, trigrams: np.ndarray, squares: tuple[np.ndarray, np.ndarray], random: np.random.Generator) -> None:
         """One pass of AdaGrad over the rows of ``trigrams``, telling each last symbol from samples of the noise.
 
-        ``squares`` has the shape of the weights and carries the squared gradients from call to call.
+        ``squares`` has the shapes of the weights and the offsets, and carries the squared gradients from call to call.
         """
         trigrams = trigrams[random.permutation(len(trigrams))]
-        cumulative = np.cumsum(self.noise)[:-1]
+        cumulative, (weight_squares, offset_squares) = np.cumsum(self.noise)[:-1], squares
         for low in range(0, len(trigrams), _BATCH):
             samples = np.searchsorted(cumulative, random.random((_NOISE_GROUPS, _NOISE_SAMPLES)))
-            gradient = self.gradient(trigrams[low : low + _BATCH], samples)
-            squares += gradient * gradient
-            self.weights += _LEARNING_RATE * gradient / np.sqrt(squares + _DAMPING)
+            gradient, children, of_offsets = self.gradients(trigrams[low : low + _BATCH], samples)
+            weight_squares += gradient * gradient
+            self.weights += _LEARNING_RATE * gradient / np.sqrt(weight_squares + _DAMPING)
+            offset_squares[children] = summed = offset_squares[children] + of_offsets * of_offsets
+            self.offsets[children] += _LEARNING_RATE * of_offsets / np.sqrt(summed + _DAMPING)
 
     def gradient(self, trigrams: np.ndarray, samples: np.ndarray) -> np.ndarray:
         """The gradient of the noise-contrastive objective. Each row of ``samples`` serves a group of trigrams."""
+        return self.gradients(trigrams, samples)[0]
+
+    def gradients(self, trigrams: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradient for the weights, the rows of ``offsets`` that have one, and the gradient for those."""
         groups, k = samples.shape
         dimensions = self.weights.shape[2]
         grouped = np.zeros((groups, -(-len(trigrams) // groups), dimensions), self.weights.dtype)
         predicted = grouped.reshape(-1, dimensions)[: len(trigrams)]
         predicted[:] = self._predictions(trigrams)
-        true, false = self.weights[2].take(trigrams[:, 2], axis=0), self.weights[2][samples]
+        true, false = self._targets(trigrams[:, 2]), self._targets(samples.ravel()).reshape(groups, k, dimensions)
 
         # The model's odds against the noise are exp(product) / k, as the corpus share cancels out.
         raised = 1 - _sigmoid(np.einsum("ij,ij->i", predicted, true) - float(np.log(k)))[:, None]
@@ -65,37 +81,53 @@ class LogBilinear:
         of_context[:, 0] = 0
         of_false = -(lowered.transpose(0, 2, 1) @ grouped)
 
-        gradient = np.zeros_like(self.weights)
-        parts = of_context, of_context, raised * predicted, of_false
-        for layer, symbols, values in zip((0, 1, 2, 2), (*trigrams.T, samples.ravel()), parts):
-            cells = symbols[:, None] * dimensions + np.arange(dimensions)
-            gradient[layer] += np.bincount(cells.ravel(), values.ravel(), gradient[0].size).reshape(-1, dimensions)
-        return gradient
+        targets = np.append(trigrams[:, 2], samples)
+        of_targets = np.concatenate((raised * predicted, of_false.reshape(-1, dimensions)))
+        layers = (trigrams[:, 0], of_context), (trigrams[:, 1], of_context), (self._rows[targets], of_targets)
+        gradient = np.stack([_row_sums(rows, values, self.weights.shape[1]) for rows, values in layers])
+        is_child = targets >= self._first_child
+        children, child = np.unique(targets[is_child] - self._first_child, return_inverse=True)
+        return gradient, children, _row_sums(child, of_targets[is_child], len(children))
 
     def log_normalisers(self) -> np.ndarray:
         """The logarithm of the softmax denominator of every possible context.
 
         Scores are sums, so their exponentials are products, and all the denominators are one matrix product.
         """
-        targets = self.weights[2, :-1]
-        far, near = (np.exp(self.weights[layer] @ targets.T) for layer in (0, 1))
-        far *= (self.noise * np.exp(targets[:, 0])).astype(far.dtype)
-        return np.log(far @ near.T)
+        totals = np.zeros((self.weights.shape[1],) * 2, self.weights.dtype)
+        for symbols in np.array_split(np.arange(len(self.noise)), -(-len(self.noise) // _NORMALISED_AT_ONCE)):
+            targets = self._targets(symbols)
+            far, near = (np.exp(self.weights[layer] @ targets.T) for layer in (0, 1))
+            far *= (self.noise[symbols] * np.exp(targets[:, 0])).astype(far.dtype)
+            totals += far @ near.T
+        return np.log(totals)
 
     def log_probabilities(self, trigrams: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
         """The natural logarithm of the exactly normalised probability of each trigram's last symbol."""
         scores = np.log(self.noise)[trigrams[:, 2]] - log_normalisers[trigrams[:, 0], trigrams[:, 1]]
         for low in range(0, len(trigrams), _SCORED_AT_ONCE):
             batch = trigrams[low : low + _SCORED_AT_ONCE]
-            targets = self.weights[2].take(batch[:, 2], axis=0)
+            targets = self._targets(batch[:, 2])
             scores[low : low + len(batch)] += np.einsum("ij,ij->i", self._predictions(batch), targets)
         return scores
 
+    def _targets(self, symbols: np.ndarray) -> np.ndarray:
+        vectors = self.weights[2].take(self._rows[symbols], axis=0)
+        children = np.flatnonzero(symbols >= self._first_child)
+        vectors[children] += self.offsets.take(symbols[children] - self._first_child, axis=0)
+        return vectors
+
     def _predictions(self, trigrams: np.ndarray) -> np.ndarray:
         predicted = self.weights[0].take(trigrams[:, 0], axis=0) + self.weights[1].take(trigrams[:, 1], axis=0)
         predicted[:, 0] = 1
         return predicted
 
 
+def _row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    width = values.shape[1]
+    cells = rows[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel(), size * width).reshape(size, width).astype(values.dtype)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -88,6 +88,23 @@ def test_a_frequent_long_word_is_looked_up_in_the_task_and_told_from_its_variant
     assert [row.base_score for row in rows] == pytest.approx(expected)
 
 
+def test_context_tells_apart_frequent_words_that_begin_and_end_alike(spark):
+    texts = ["left the taxing right the towing " * 50] * 600
+    model = LanguageModel.fit(documents(spark, texts, partitions=1), own_symbols=4, shared_symbols=5)
+    scored = ["left the taxing", "left the towing", "right the towing", "right the taxing"]
+    scores = [row.score for row in model.score(documents(spark, scored)).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+    assert model.symbol_mass.sum() == pytest.approx(model.train_tokens + 0.1 * (model.distinct_tokens + 5), abs=1e-6)
+
+
+def test_probabilities_add_up_to_one_over_thousands_of_words(network):
+    draw = np.random.default_rng(1)
+    offsets = draw.normal(0, 0.5, (5000, 4))
+    large = LogBilinear(draw.dirichlet(np.ones(5006)), network.weights, draw.integers(3, 6, 5000), offsets)
+    found = np.exp(large.log_probabilities(np.array(list(np.ndindex(7, 7, 5006))), large.log_normalisers()))
+    assert found.reshape(49, -1).sum(axis=1) == pytest.approx(1)
+
+
 def test_held_out_documents_are_likelier_than_under_the_counts(spark, sample_tables):
     held_out = language_model_scores(spark, sample_tables).where("held_out").toPandas()
     assert (held_out.score > held_out.base_score).mean() > 0.9
