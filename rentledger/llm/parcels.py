@@ -1,28 +1,23 @@
-"""Shuffling very small records in compressed parcels, where a Spark row for each would cost more than the record."""
+"""Very small records gathered into array columns, where a Spark row for each would cost more than the record."""
 
-import itertools
 from collections.abc import Iterable
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rentledger.llm.arrays import run_starts
+from rentledger.llm.arrays import binaries, flat_bytes, lists
 
-PARCELS = "to bigint, sender bigint, records bigint, payload binary"
+_INTEGERS = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
 
 
 @dataclass(frozen=True)
 class Parcels:
     """Records with the numpy ``fields``, besides ``to`` and ``sender``, bound for ``0 .. destinations - 1``.
 
-    A sender makes at most ``fan_out`` parcels, so that they stay large. If there are more destinations than that,
-    one receiver serves a bundle of up to ``largest_bundle`` of them, which costs memory but no further shuffle.
-    Beyond that, a parcel is addressed to a range of receivers, and ``deliver`` repacks it on the way. A relay that
-    gets one part in n of each sender serves n senders, so it holds about as much as one of them.
+    A parcel is a row with a ``receiver`` and an array for each field. If there are more than ``fan_out``
+    destinations, one receiver serves a bundle of up to ``largest_bundle`` of them, so that the arrays stay long.
     """
 
     fields: list[tuple[str, str]]
@@ -32,8 +27,15 @@ class Parcels:
 
     @property
     def bundle(self) -> int:
-        """How many consecutive destinations a receiver serves: as few as the shortest way allows."""
-        return ceil(self.destinations / self.fan_out**self._legs)
+        """How many consecutive destinations a receiver serves."""
+        return min(ceil(self.destinations / self.fan_out), self.largest_bundle)
+
+    @property
+    def schema(self) -> str:
+        """The columns of the parcels. Numbers and flags travel as Spark's signed integers of the same width."""
+        types = {name: self._dtype[name] for name in self._dtype.names}
+        elements = {name: "binary" if own.kind == "V" else _INTEGERS[own.itemsize] for name, own in types.items()}
+        return ", ".join(["receiver bigint", *(f"`{name}` array<{element}>" for name, element in elements.items())])
 
     def records(self, to: np.ndarray, sender: int, **columns: np.ndarray) -> np.ndarray:
         """Records from a column for each field."""
@@ -42,60 +44,29 @@ class Parcels:
             records[name] = values
         return records
 
-    def pack(self, records: Iterable[np.ndarray], sender: int) -> pa.Table:
-        """The rows of ``PARCELS`` that carry the records. Relays serve runs of consecutive ``sender`` numbers."""
-        return self._pack(np.concatenate(list(records)), sender, self._spans[0])
-
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Parcels that each have a single receiver ``to``."""
-        for span in self._spans[1:]:
-            relays = parcels.withColumn("sender", F.floor(F.col("sender") / self._radix)).groupBy("to", "sender")
-            parcels = relays.applyInArrow(self._repacker(span), PARCELS)
-        return parcels
+    def pack(self, records: Iterable[np.ndarray]) -> pa.Table:
+        """One parcel for each receiver of the records."""
+        records = np.concatenate(list(records))
+        records = records[np.argsort(records["to"], kind="stable")]
+        receivers, counts = np.unique(records["to"].astype(np.int64) // self.bundle, return_counts=True)
+        columns = {"receiver": receivers}
+        for name in records.dtype.names:
+            values = np.ascontiguousarray(records[name])
+            if values.dtype.kind == "V":
+                columns[name] = lists(binaries(values, np.ones(len(values), np.int64)), counts)
+            else:
+                columns[name] = lists(values.view(f"<i{values.itemsize}"), counts)
+        return pa.table(columns)
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The records of some parcels."""
-        counts, codec = parcels["records"].to_pylist(), pa.Codec("zstd")
-        records, end = np.empty(sum(counts), self._dtype), 0
-        for count, payload in zip(counts, parcels["payload"].to_pylist()):
-            columns, offset, end = codec.decompress(payload, count * records.itemsize), 0, end + count
-            for name in records.dtype.names:
-                records[name][end - count : end] = np.frombuffer(columns, records.dtype[name], count, offset)
-                offset += count * records.dtype[name].itemsize
+        columns = {name: parcels[name].combine_chunks().flatten() for name in self._dtype.names}
+        records = np.empty(len(columns["to"]), self._dtype)
+        for name, values in columns.items():
+            own = records.dtype[name]
+            records[name] = (flat_bytes(values)[0] if own.kind == "V" else values.to_numpy()).view(own)
         return records
 
     @property
     def _dtype(self) -> np.dtype:
         return np.dtype([("to", "<u4"), ("sender", "<u4"), *self.fields])
-
-    @property
-    def _legs(self) -> int:
-        """The fewest shuffles that reach every destination."""
-        receivers = ceil(self.destinations / self.largest_bundle)
-        return next(legs for legs in itertools.count(1) if self.fan_out**legs >= receivers)
-
-    @property
-    def _radix(self) -> int:
-        """The parcels per sender, alike on all legs."""
-        legs, receivers = self._legs, ceil(self.destinations / self.bundle)
-        return next(radix for radix in itertools.count(1) if radix**legs >= receivers)
-
-    @property
-    def _spans(self) -> list[int]:
-        """How many destinations one parcel serves on each leg of the way."""
-        return [self.bundle * self._radix**leg for leg in reversed(range(self._legs))]
-
-    def _repacker(self, span: int):
-        return lambda parcels: self._pack(self.unpack(parcels), parcels["sender"][0].as_py(), span)
-
-    def _pack(self, records: np.ndarray, sender: int, span: int) -> pa.Table:
-        records = records[np.argsort(records["to"], kind="stable")]
-        address = records["to"].astype(np.int64) // span
-        starts = np.flatnonzero(run_starts(address))
-        counts, codec = np.diff(starts, append=len(records)), pa.Codec("zstd")
-        payloads = [
-            codec.compress(b"".join(records[name][low : low + n].tobytes() for name in records.dtype.names), True)
-            for low, n in zip(starts.tolist(), counts.tolist())
-        ]
-        columns = [address[starts], np.full(len(starts), sender), counts, pa.array(payloads, pa.binary())]
-        return pa.table(columns, ["to", "sender", "records", "payload"])

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from rentledger.llm.arrays import binaries, flat_bytes, lists, look_up, owners, ranges, run_starts, slices, struct
 from rentledger.llm.excerpts import LONGEST_WINDOW, SHORTEST_WINDOW, Excerpts
-from rentledger.llm.parcels import PARCELS, Parcels
+from rentledger.llm.parcels import Parcels
 from rentledger.llm.repeat_groups import whole_groups
 from rentledger.llm.suffix_array import maximal_repeats
 from rentledger.llm.texts import block_count
@@ -49,8 +49,7 @@ class Repeats:
 
     A passage in a third of all documents costs its shard one entry per block. An anchor that is met in more than
     ``hot_variants`` further surroundings has its windows spread over all shards one by one. Neither of these,
-    nor ``block_bytes``, ``fan_out`` or ``largest_bundle`` (see ``Parcels``), changes what is removed. With the
-    defaults, records reach their shard in one shuffle up to 64 GB of text, and in two up to 128 TB.
+    nor ``block_bytes``, ``fan_out`` or ``largest_bundle`` (see ``Parcels``), changes what is removed.
 
     A null text is empty. A row with a null ``doc_id`` neither gives nor loses anything. Rows that share a
     ``doc_id`` are each returned, and none of them is earlier than another.
@@ -135,32 +134,32 @@ class Repeats:
         dealt = rows.withColumn("block", block).withColumn("bundle", F.expr(f"block div {search.repeats.bundle}"))
 
         def anchors_of(texts: pa.Table) -> pa.Table:
-            return search.anchors.pack(map(search.send_anchors, _blocks(texts)), texts["bundle"][0].as_py())
+            return search.anchors.pack(map(search.send_anchors, _blocks(texts)))
 
         def verdicts_on(parcels: pa.Table) -> pa.Table:
             shards = _shards(search.anchors.unpack(parcels))
-            return search.verdicts.pack(map(search.judge, shards), parcels["to"][0].as_py())
+            return search.verdicts.pack(map(search.judge, shards))
 
         def excerpts_of(texts: pa.Table, parcels: pa.Table) -> pa.Table:
             told = search.verdicts.unpack(parcels)
             sent = (search.send_excerpts(block, _addressed_to(block, told)) for block in _blocks(texts))
-            return search.excerpts.pack(sent, texts["bundle"][0].as_py())
+            return search.excerpts.pack(sent)
 
         def repeats_in(parcels: pa.Table) -> pa.Table:
             shards = _shards(search.excerpts.unpack(parcels))
-            return search.repeats.pack(map(search.find, shards), parcels["to"][0].as_py())
+            return search.repeats.pack(map(search.find, shards))
 
         def apply(texts: pa.Table, parcels: pa.Table) -> pa.Table:
             found = search.repeats.unpack(parcels)
             results = (finish(block, search.place(block, _addressed_to(block, found))) for block in _blocks(texts))
             return pa.concat_tables(results)
 
-        anchors = search.anchors.deliver(dealt.groupBy("bundle").applyInArrow(anchors_of, PARCELS))
-        verdicts = search.verdicts.deliver(anchors.groupBy("to").applyInArrow(verdicts_on, PARCELS))
-        with_verdicts = dealt.groupBy("bundle").cogroup(verdicts.groupBy("to"))
-        excerpts = search.excerpts.deliver(with_verdicts.applyInArrow(excerpts_of, PARCELS))
-        repeats = search.repeats.deliver(excerpts.groupBy("to").applyInArrow(repeats_in, PARCELS))
-        return dealt.groupBy("bundle").cogroup(repeats.groupBy("to")).applyInArrow(apply, schema)
+        anchors = dealt.groupBy("bundle").applyInArrow(anchors_of, search.anchors.schema)
+        verdicts = anchors.groupBy("receiver").applyInArrow(verdicts_on, search.verdicts.schema)
+        with_verdicts = dealt.groupBy("bundle").cogroup(verdicts.groupBy("receiver"))
+        excerpts = with_verdicts.applyInArrow(excerpts_of, search.excerpts.schema)
+        repeats = excerpts.groupBy("receiver").applyInArrow(repeats_in, search.repeats.schema)
+        return dealt.groupBy("bundle").cogroup(repeats.groupBy("receiver")).applyInArrow(apply, schema)
 
 
 class _Search:

@@ -94,23 +94,23 @@ def test_removal_follows_the_definition(spark, finder):
     assert kept_by(finder, documents(spark, rows)) == in_any_order(kept_by_definition(rows, finder.min_length))
 
 
-def test_relays_deliver_every_record_and_stay_about_as_small_as_a_sender(spark):
+def test_parcels_deliver_every_record_in_columns_that_spark_can_read(spark):
     parcels, to = Parcels([("value", "<u2")], destinations=49, fan_out=48), np.arange(98) % 49
-    records = (parcels.records(to, sender, value=np.arange(98)) for sender in range(49))
-    sent = pa.concat_tables(parcels.pack([own], sender) for sender, own in enumerate(records))
-    delivered = parcels.deliver(spark.createDataFrame(sent))
-    assert {n for *_, n in delivered.groupBy("sender", F.expr("to div 7")).sum("records").collect()} == {98}
-    received = parcels.unpack(delivered.where("to = 9").toArrow()).tolist()
+    sent = pa.concat_tables(parcels.pack([parcels.records(to, sender, value=np.arange(98))]) for sender in range(49))
+    rows = spark.createDataFrame(sent, parcels.schema)
+    totals = rows.select("receiver", F.explode("value").alias("value")).groupBy("receiver").sum("value")
+    assert dict(totals.collect()) == {receiver: 49 * (2 * receiver + 49) for receiver in range(49)}
+    received = parcels.unpack(rows.where("receiver = 9").toArrow()).tolist()
     assert sorted(received) == [(9, sender, value) for sender in range(49) for value in (9, 58)]
 
 
 @pytest.mark.parametrize("destinations, bundle", [(1, 1), (10, 1), (11, 2), (37, 4), (80, 8)])
-def test_bundles_reach_more_destinations_without_a_relay(spark, destinations, bundle):
+def test_bundles_reach_more_destinations_with_few_parcels(destinations, bundle):
     parcels = Parcels([], destinations, fan_out=10, largest_bundle=8)
-    sent = parcels.pack([parcels.records(np.arange(destinations), 0)], 0)
-    rows = spark.createDataFrame(sent)
-    assert parcels.deliver(rows) is rows and len(sent) <= 10
-    assert np.repeat(sent["to"], sent["records"]).tolist() == [to // bundle for to in range(destinations)]
+    sent = parcels.pack([parcels.records(np.arange(destinations), 0)])
+    assert len(sent) <= 10
+    receivers = [parcel["receiver"] for parcel in sent.to_pylist() for _ in parcel["to"]]
+    assert receivers == [to // bundle for to in range(destinations)]
     assert parcels.unpack(sent)["to"].tolist() == list(range(destinations))
 
 
