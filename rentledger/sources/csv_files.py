@@ -38,6 +38,9 @@ CSV = FileFormat(
     read_options={**_DIALECT, "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST"},
 )
 
+MAX_NAMED_FILES = 2000
+"""Up to so many files are picked or passed over by a filter on the scan, which then does not open the others."""
+
 
 def daily_files(spark: SparkSession, path: str, schema: str = LISTING_SCHEMA) -> StoredTable:
     """CSV files in one folder per day and building. Fill it with rows from ``with_daily_folders``."""
@@ -83,6 +86,10 @@ def read_site_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     )
     texts = (F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(LISTING_COLUMNS))
     is_listing = ~F.col("is_header") & F.concat_ws("", "fields").rlike(r"\S")
-    rows = salted_join(records.where(is_listing), other_files, ["file"], ["fields"], "anti")
+    skipped = [file for (file,) in other_files.select("file").take(MAX_NAMED_FILES + 1)]
+    if len(skipped) <= MAX_NAMED_FILES:
+        rows = records.where(is_listing & ~F.col("file").isin(skipped))
+    else:
+        rows = salted_join(records.where(is_listing), other_files, ["file"], ["fields"], "anti")
     time = F.regexp_extract("retrieved", r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z", 0).try_cast("timestamp_ntz")
     return rows.select("file", *texts).withColumn("retrieved", time), other_files
