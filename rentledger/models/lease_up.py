@@ -16,6 +16,7 @@ from rentledger.analytics.snapshots import by_day, one_per_unit_and_day
 from rentledger.functions.measures import UNIT, captured_between, clamped, is_offer, rent_per_sqft
 from rentledger.operators.joins import salted_join
 from rentledger.operators.medians import median_of_measure
+from rentledger.operators.spread import in_small_tasks
 from rentledger.sources.workspace import materialize
 
 SECOND_WEEK = (8, 14)
@@ -34,19 +35,28 @@ def _count_days(days: str, first: int, last: int) -> Column:
 def _features() -> Column:
     """What is known about a unit on its day. Values are clamped so that a capture error cannot dominate the fit."""
     days_until_free = clamped(F.datediff("available_date", "day"), -30, 60)
-    days_listed = _count_days("listed_days", -60, -1)
     premium = clamped(F.log(F.when(is_offer(), rent_per_sqft() / F.col("usual_price"))), -0.3, 0.3)
     size, beds = clamped(F.col("sqft"), 300, 5000), clamped(F.col("beds"), 0, 6)
-    return F.array(days_until_free, F.log1p(days_listed), F.log("turnover"), premium, F.log(size), beds)
+    return F.array(days_until_free, F.log1p("days_listed"), F.log("turnover"), premium, F.log(size), beds)
+
+
+def _listed_days(history: DataFrame) -> DataFrame:
+    """Each unit's last row of each day, with its ``days_listed`` of the 60 before, and whether it is ``relisted``."""
+
+    def days_between(first: int, last: int) -> Column:
+        return F.count("*").over(Window.partitionBy(*UNIT).orderBy(F.unix_date("day")).rangeBetween(first, last))
+
+    rows = in_small_tasks(by_day(history).dropna(subset=[*UNIT, "day"]), *UNIT)
+    listed = one_per_unit_and_day(rows, "beds", "sqft", "rent", "available_date")
+    return listed.withColumns({"days_listed": days_between(-60, -1), "relisted": days_between(*SECOND_WEEK) > 0})
 
 
 def _examples(history: DataFrame, cutoff: date) -> DataFrame:
     """Each unit on the cutoff and on every day to learn from, with its ``features`` and whether it was ``gone``."""
     past = by_day(captured_between(history, last=cutoff))
     wanted = (F.col("day") == cutoff) | (F.col("day") <= cutoff - timedelta(days=SECOND_WEEK[1]))
-    listed = one_per_unit_and_day(past.where(wanted), "beds", "sqft", "rent", "available_date")
-    units = by_day(history).groupBy(*UNIT).agg(F.collect_set("day").alias("listed_days"))
-    buildings = by_day(history).groupBy("apartment").agg(F.collect_set("day").alias("collected_days"))
+    collected = by_day(history).select("apartment", "day").distinct()
+    buildings = collected.groupBy("apartment").agg(F.collect_set("day").alias("collected_days"))
 
     so_far = Window.partitionBy("apartment").orderBy("day")
     turnover = (F.sum("gone_units").over(so_far) + _PRIOR_DEPARTURES) / (F.sum("units").over(so_far) + _PRIOR_UNIT_DAYS)
@@ -60,9 +70,9 @@ def _examples(history: DataFrame, cutoff: date) -> DataFrame:
     prices = median_of_measure(past.where(is_offer()), ["apartment", "beds"], rent_per_sqft())
     usual_prices = prices.select("apartment", "beds", F.col("median").alias("usual_price"))
 
-    examples = salted_join(listed.join(units, list(UNIT)), visits, ["apartment", "day"], ["unit"])
+    examples = salted_join(_listed_days(history).where(wanted), visits, ["apartment", "day"], ["unit"], salts=1)
     examples = salted_join(examples, usual_prices, ["apartment", "beds"], ["unit"], "left")
-    gone = F.when(F.col("revisited"), _count_days("listed_days", *SECOND_WEEK) == 0)
+    gone = F.when(F.col("revisited"), ~F.col("relisted"))
     return examples.select(*UNIT, "day", gone.alias("gone"), _features().alias("features"))
 
 
