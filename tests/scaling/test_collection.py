@@ -8,7 +8,7 @@ from tests.helpers import current_files
 from tests.scaling.plans import saved_plans
 
 
-@pytest.mark.parametrize("name", ["site_collection_report"])
+@pytest.mark.parametrize("name", ["site_collection_report", "collect_all_sites"])
 def test_tasks_write_the_daily_files_themselves(spark, odd_tables, output, name):
     with saved_plans() as saved:
         jobs()[name](spark, odd_tables, output)
