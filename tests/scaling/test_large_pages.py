@@ -10,6 +10,7 @@ from rentledger.functions.tidy import tidy, tidy_page
 # Markup made up for the test.
 BATCHES = {
     "one_long_table": ["<table>" + "<tr><td><b>Apt:</b> 12</td><td>$1,900</td></tr>" * 5000],
+    "many_pages": ["<p>" + "Bright rooms \N{HOUSE BUILDING} by the park. " * 50] * 500,
 }
 
 
