@@ -6,9 +6,7 @@ second table holds each unit's newest row. A batch then reads only from its own
 precedes a new row is either its unit's newest row, or is pointed to from a later one.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,25 +44,21 @@ class RentDrops:
 
     def add(self, batch: DataFrame, label: str) -> None:
         """Take in a batch of priced rows. Each of the three writes gives the same table when it is repeated."""
-        days = days_of(batch)
-        if not days:
+        if batch.isEmpty():
             return
-        relinked = materialize(
-            OrderedGroups.of(self._with_neighbours(batch, min(days)), UNIT, LOAD_ORDER)
-            .with_previous("previous", ["rent", "is_new"])
-            .rows.where(F.col("is_new") | F.col("previous.is_new"))
-            .withColumns({"previous": F.col("previous").dropFields("is_new"), "week": F.trunc(capture_day(), "week")})
-        )
-        self.sightings.append(relinked, label)
+        linked = _linked(self._with_neighbours(batch))
+        relinked = linked.where(F.col("is_new") | F.col("previous.is_new"))
+        relinked = relinked.withColumn("previous", F.col("previous").dropFields("is_new"))
+        self.sightings.append(relinked, label, clustered=True)
         self._correct_alerts(relinked)
-        self.newest.append(batch, label)
+        self.newest.append(linked.where(F.col("is_new") & F.col("ends_week")).select(*_SIGHTING), label)
 
-    def _with_neighbours(self, batch: DataFrame, first_day: date) -> DataFrame:
+    def _with_neighbours(self, batch: DataFrame) -> DataFrame:
         """The batch, and every stored row that may lie just before or after one of its rows."""
         new = batch.withColumn("is_new", F.lit(True))
         if not self.sightings.exists():
             return new
-        since = F.lit(first_day)
+        since = F.lit(min(days_of(batch)))
         later = self.sightings.read().where((F.col("week") >= F.trunc(since, "week")) & (capture_day() >= since))
         stored = (
             later.select(*_SIGHTING)
@@ -85,6 +79,34 @@ class RentDrops:
         self.alerts.replace_partitions(unaffected.unionByName(raised), covering=weeks)
 
 
+def _linked(rows: DataFrame) -> DataFrame:
+    """The rows, clustered by ``week``, with the ``previous`` one of their unit and whether each ``ends_week`` for it.
+
+    One shuffle links the rows within their weeks. Only a row per unit and week is then ordered across the weeks.
+    """
+    pointer = F.struct(*LOAD_ORDER, "rent", "is_new")
+    in_week = Window.partitionBy("week", *UNIT).orderBy(*LOAD_ORDER)
+    so_far = in_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends_week = F.lead("is_new").over(in_week).isNull()
+    links = {
+        "previous": F.lag("own").over(in_week),
+        "ends_week": ends_week,
+        "first": F.when(ends_week, F.first("own").over(so_far)),
+    }
+    rows = rows.withColumn("week", F.trunc(capture_day(), "week")).repartitionByRange("week", *UNIT)
+    rows = materialize(rows.withColumn("own", pointer).withColumns(links).drop("own"))
+
+    alone = F.isnull("previous").alias("ends_week")
+    weeks = rows.where("ends_week").select(*UNIT, "week", "first", pointer.alias("last"), alone)
+    firsts = (
+        OrderedGroups.of(weeks, UNIT, ["week"])
+        .with_previous("earlier", ["last"])
+        .rows.select(*UNIT, "week", "first.*", "ends_week", F.col("earlier.last").alias("previous"))
+    )
+    firsts = materialize(firsts.hint("rebalance", F.col("week")))
+    return rows.where(F.isnotnull("previous")).drop("first").unionByName(firsts)
+
+
 def watch_rent_drops(history: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``RentDrops`` up to date with a stream of history rows. Rows without a rent above zero are ignored."""
 
