@@ -4,10 +4,10 @@ A group is dealt at random into blocks of bounded size, and each block is resamp
 a resample is the sum over its blocks, so no task holds a whole group however large it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -17,16 +17,23 @@ from rentledger.operators.joins import salted_join
 
 RESAMPLES = 1000
 BLOCK_ROWS = 2000
-
-
-@F.pandas_udf(ArrayType(DoubleType()))
-def _resampled_sums(blocks: pd.Series, seeds: pd.Series) -> pd.Series:
-    """For each block, the sums of ``RESAMPLES`` draws of its own size with replacement."""
-    sums = [
-        np.random.default_rng(seed).choice(rents, (RESAMPLES, len(rents))).sum(axis=1)
-        for rents, seed in zip(blocks, seeds.to_numpy().view(np.uint64))
-    ]
-    return pd.Series(sums, dtype=object)
+_BLOCKS_AT_ONCE = 256
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def _resampled_sums(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For each block and seed, the sums of ``RESAMPLES`` draws of the block's own size with replacement.
+
+    The sums of a small block are far larger than the block, so they leave a few blocks at a time.
+    """
+    for blocks, seeds in batches:
+        for low in range(0, len(blocks), _BLOCKS_AT_ONCE):
+            part = slice(low, low + _BLOCKS_AT_ONCE)
+            sums = [
+                np.random.default_rng(seed).choice(rents.values.to_numpy(), (RESAMPLES, len(rents))).sum(axis=1)
+                for rents, seed in zip(blocks[part], seeds[part].to_numpy().view(np.uint64))
+            ]
+            yield pa.ListArray.from_arrays(np.arange(len(sums) + 1) * RESAMPLES, np.concatenate(sums))
 
 
 def _added(sums: str) -> Column:
