@@ -11,6 +11,7 @@ from rentledger.functions.tidy import tidy, tidy_page
 BATCHES = {
     "one_long_table": ["<table>" + "<tr><td><b>Apt:</b> 12</td><td>$1,900</td></tr>" * 5000],
     "many_pages": ["<p>" + "Bright rooms \N{HOUSE BUILDING} by the park. " * 50] * 500,
+    "one_long_list": ["<ul>" + '<li data-unit="7"><div><span>839</span></div></li>' * 5000],
 }
 
 
