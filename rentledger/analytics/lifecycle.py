@@ -7,7 +7,7 @@ a unit or a building never holds more rows than the calendar has days, however m
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rentledger.analytics.snapshots import LOAD_ORDER, by_day, one_per_unit_and_day
+from rentledger.analytics.snapshots import LOAD_ORDER, by_day, unit_days
 from rentledger.functions.measures import UNIT
 from rentledger.operators.joins import salted_join
 
@@ -153,7 +153,7 @@ def survival_curve(history: DataFrame) -> DataFrame:
 
 def price_changes(history: DataFrame) -> DataFrame:
     """Every day on which a unit's rent differs from that on its previous day with a known rent."""
-    priced_days = one_per_unit_and_day(by_day(history).where(F.isnotnull("rent")), "rent")
+    priced_days = unit_days(by_day(history).where(F.isnotnull("rent")), "rent")
     change = F.col("rent") - F.col("previous_rent")
     return (
         priced_days.select(
@@ -173,7 +173,7 @@ def versions(history: DataFrame) -> DataFrame:
     state = F.struct(*VERSIONED_COLUMNS)
     changed = ~state.eqNullSafe(F.lag(state).over(_unit_timeline()))
     return (
-        one_per_unit_and_day(by_day(history), *VERSIONED_COLUMNS)
+        unit_days(by_day(history), *VERSIONED_COLUMNS)
         .withColumn("changed_on", F.when(changed, F.col("day")))
         .withColumn("valid_from", F.max("changed_on").over(_unit_timeline()))
         .groupBy(*UNIT, "valid_from", *VERSIONED_COLUMNS)

@@ -20,7 +20,7 @@ def profile_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dedupe_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per unit and day, with the number of ``copies`` that it stands for."""
     rows = snapshots.by_day(read_history(spark, sf_dir))
-    daily = snapshots.one_per_unit_and_day(rows, *LISTING_COLUMNS, copies=F.count("*"))
+    daily = snapshots.unit_days(rows, *LISTING_COLUMNS, copies=F.count("*"))
     return daily.select("id", *LISTING_COLUMNS, "day", "copies")
 
 

@@ -10,6 +10,7 @@ from rentledger.functions.measures import SOON_DAYS, UNIT, available_within, cap
 from rentledger.operators.joins import salted_join
 from rentledger.operators.latest import latest_per_key
 from rentledger.operators.ordered import OrderedGroups
+from rentledger.operators.spread import in_small_tasks
 
 LOAD_ORDER = ("retrieved", "id")
 """The order of a unit's rows in time. Of its rows on one day, the last in this order counts."""
@@ -40,6 +41,11 @@ def one_per_unit_and_day(rows: DataFrame, *columns: str, **totals: Column) -> Da
     return latest_per_key(rows.select(*kept), [*UNIT, "day"], LOAD_ORDER, **totals)
 
 
+def unit_days(scan: DataFrame, *columns: str, **totals: Column) -> DataFrame:
+    """``one_per_unit_and_day`` for a scan of a whole history, in tasks that do not grow with it."""
+    return one_per_unit_and_day(in_small_tasks(scan, *UNIT, "day"), *columns, **totals)
+
+
 def last_day(rows: DataFrame) -> Column:
     """The latest ``day`` of all the rows, as a scalar subquery."""
     return rows.agg(F.max("day")).scalar()
