@@ -12,6 +12,7 @@ from rentledger.operators.joins import salted_join
 from rentledger.operators.levels import at_levels
 from rentledger.operators.medians import mean_and_median
 from rentledger.operators.ordered import OrderedGroups
+from rentledger.operators.spread import in_small_tasks
 from rentledger.sources.workspace import materialize
 
 MARKET_LEVELS = {"all": (), "apartment": ("apartment",), "beds": ("beds",)}
@@ -48,10 +49,15 @@ def rent_stats_by_level(history: DataFrame, levels: Mapping[str, Sequence[str]]
 
 def daily_trend(history: DataFrame) -> DataFrame:
     """Mean and median rent per day for the market, each building and each size, beside the median a week before."""
-    # A building has hardly any equal rents on one day, so counting per building first would only add a shuffle.
-    stats = rent_stats(at_levels(by_day(history), MARKET_LEVELS), [*LEVEL_KEYS, "day"])
+    rows, visit = by_day(history), ["apartment", "day"]
+    counted = rows.groupBy("beds", "day", "rent").agg(F.count("*").alias("copies"))
+    market = rent_stats(at_levels(counted, {"all": (), "beds": ("beds",)}), ["level", "beds", "day"], "copies")
+    # A building has hardly any equal rents on one day, so counting them before the shuffle would only fill memory.
+    buildings = rent_stats(in_small_tasks(rows, *visit), visit).withColumn("level", F.lit("apartment"))
+    stats = market.unionByName(buildings, allowMissingColumns=True)
+    stats = stats.select(*LEVEL_KEYS, "day", "priced", "mean_rent", "median_rent")
     week_before = Window.partitionBy(*LEVEL_KEYS).orderBy(F.unix_date("day")).rangeBetween(-7, -7)
-    return stats.drop("listings").withColumn("median_week_before", F.max("median_rent").over(week_before))
+    return stats.withColumn("median_week_before", F.max("median_rent").over(week_before))
 
 
 def approximate_quantiles(history: DataFrame, rank_error: float = 0.0005) -> DataFrame:
