@@ -31,6 +31,7 @@ SMOOTHING = 0.1
 _LONGEST_TOKEN = 64
 _SLICE_BYTES = 2 << 20
 _COUNTED_AT_ONCE = 1_000_000
+_TOKENS_PER_VECTOR = 200
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ class LanguageModel:
     ) -> Self:
         """Count all the texts of ``docs``, and train on every one of their tokens once.
 
-        Each partition trains its own copy of the network, and the copies are averaged ``averagings`` times on the
+        Each task trains its own copy of the network, and the copies are averaged ``averagings`` times on the
         way. The weights therefore depend slightly on the partitioning; the counts do not. Only the
         ``common_tokens`` most frequent tokens are collected, and each of them that occurs ``min_count`` times is
         predicted by a vector of its own. Without texts, all symbols are about equally likely.
@@ -125,8 +126,10 @@ class LanguageModel:
         frequencies = np.append(tokens[0], common["n"].to_numpy())
         symbols = Symbols(frequent, frequencies, own, shared_symbols, parents[own - 1 :])
         network = LogBilinear.untrained(mass / mass.sum(), symbols.parents, dimensions, seed)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
         for turn in range(averagings):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(averagings)) == turn)
+            share = share.coalesce(_copies(int(tokens.sum()) // averagings, len(mass), cores))
             network = _train_and_average(share, symbols, network, (seed, turn))
         return cls(counts, symbols, network, mass, int(tokens.sum()), int(kinds.sum()))
 
@@ -238,6 +241,15 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(F.col("n") >= floor).orderBy(F.desc("n"), "token").limit(limit).toArrow()
 
 
+def _copies(tokens: int, vectors: int, cores: int) -> int:
+    """How many copies of a network learn from so many tokens.
+
+    Every copy sends nearly all its vectors to be averaged, and both the vocabulary and the splits multiply with the
+    corpus. So beyond one for each core, a copy gets text in proportion to its size.
+    """
+    return max(cores, tokens // (_TOKENS_PER_VECTOR * vectors))
+
+
 def _train_and_average(texts: DataFrame, symbols: Symbols, start: LogBilinear, seed: tuple[int, int]) -> LogBilinear:
     """The mean of the networks that the partitions train from ``start``, weighted by their tokens."""
     dimensions = start.weights.shape[2]
