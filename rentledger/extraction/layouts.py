@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.cleaning.quotes import join_by_link
-from rentledger.extraction.pages import linked_pages, parsed
+from rentledger.extraction.pages import linked_pages, materialize_parsed, parsed
 from rentledger.functions.markup import Node, data_rows, each, first, lines, link, table_headers, text
-from rentledger.sources.workspace import materialize
 
 PAGE_COLUMNS = ("apartment", "layout", "page_id", "run_id", "retrieved")
 TEXT_COLUMNS = ("unit", "plan", "bedrooms", "baths", "sqft", "rent", "available", "href")
@@ -256,13 +255,13 @@ def read_listings(pages: DataFrame, site_pages: DataFrame, layouts: Collection[s
     rows = _read(pages, {name: LAYOUTS[name] for name in layouts}, PAGE_COLUMNS)
     if set(layouts).isdisjoint(PLAN_PAGE_LAYOUTS):
         return rows
-    rows, is_card = materialize(rows), F.col("layout").isin(*PLAN_PAGE_LAYOUTS)
+    rows, is_card = materialize_parsed(rows), F.col("layout").isin(*PLAN_PAGE_LAYOUTS)
     cards = rows.where(is_card & F.isnotnull("href")).select(*PAGE_COLUMNS, "href")
     on_plan_pages = _read(linked_pages(site_pages, cards), {"plan_page": _PlanPage()}, ["run_id", "url"]).select(
         "run_id", F.col("url").alias("href"), F.struct(*TEXT_COLUMNS, "skipped").alias("listing")
     )
-    followed = join_by_link(cards, on_plan_pages, ["page_id"], "inner").select(*PAGE_COLUMNS, "listing.*")
-    return rows.where(~is_card).unionByName(followed)
+    followed = join_by_link(cards, materialize_parsed(on_plan_pages), ["page_id"], "inner")
+    return rows.where(~is_card).unionByName(followed.select(*PAGE_COLUMNS, "listing.*"))
 
 
 def _read(pages: DataFrame, layouts: Mapping[str, Layout], kept: Sequence[str]) -> DataFrame:

@@ -1,13 +1,12 @@
 """Move-in dates and 12-month rents from the lease pages that listings link to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.cleaning.quotes import join_by_link
-from rentledger.extraction.pages import link_targets, linked_pages, parsed
+from rentledger.extraction.pages import link_targets, linked_pages, materialize_parsed, parsed
 from rentledger.functions.markup import attribute, descend, first, is_present, lines, text
 from rentledger.functions.text import without
-from rentledger.sources.workspace import materialize
 
 # Where a flip card shows the rent: the children to step through, each with its position if that is fixed.
 _CARD_RENT_PATH = (("div", None), ("div", 1), ("div", 2), ("div", 1), ("div", None), ("span", 1))
@@ -18,9 +17,14 @@ def lease_terms(lease_pages: DataFrame) -> DataFrame:
 
     A terms form that lacks a part, or whose pricing is a single line such as "Call us", yields neither value.
     """
+
+    def form(name: str) -> Column:
+        # A page has only one of the forms, and a substring search rules out the other much faster.
+        return F.when(F.col("page").contains(name), first("page", id=name))
+
     parts = (
         parsed(lease_pages)
-        .withColumns({"terms": first("page", id="divTermInfo"), "card": first("page", id="CSFlipCard")})
+        .withColumns({"terms": form("divTermInfo"), "card": form("CSFlipCard")})
         .withColumn("date_input", first(first("terms", id="DateDiv"), "input"))
         .withColumn("pricing", first("terms", id="divPricingInfo"))
         .withColumn("pricing_lines", lines("pricing"))
@@ -52,7 +56,7 @@ def lease_details(lease_pages: DataFrame) -> DataFrame:
 
 def with_lease_pages(listings: DataFrame, lease_pages: DataFrame) -> DataFrame:
     """Add ``lease_availability`` and ``lease_rent`` from each listing's lease page; null without one."""
-    listings = materialize(listings)
+    listings = materialize_parsed(listings)
     terms = lease_terms(linked_pages(lease_pages, listings)).select(
         "run_id", F.col("url").alias("href"), "terms_date", "terms_rent", "card_rent"
     )

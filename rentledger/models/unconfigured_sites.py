@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from rentledger.cleaning.quotes import join_by_link
 from rentledger.extraction.layouts import LAYOUTS, read_listings
-from rentledger.extraction.pages import linked_pages, parsed, sites_of, start_pages
+from rentledger.extraction.pages import linked_pages, materialize_parsed, parsed, sites_of, start_pages
 from rentledger.functions.markup import anchors, attribute, lowest_depth, outlined_text, unmarked
 from rentledger.functions.measures import capture_day
 from rentledger.functions.text import to_date, to_number, without
 from rentledger.functions.urls import absolute_link
-from rentledger.sources.workspace import materialize
 
 FIELDS = ("unit", "bedrooms", "baths", "sqft", "rent", "available")
 
@@ -68,7 +67,7 @@ def _site_texts(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
     """The outlined ``text`` of start pages, and of the other captured site pages that each of them links to."""
     links = F.transform(anchors("page"), lambda anchor: absolute_link(attribute(anchor, "href"), "url"))
     text = outlined_text("page").alias("text")
-    starts = materialize(parsed(pages).select(*_PAGE, "run_id", text, links.alias("links")))
+    starts = materialize_parsed(parsed(pages).select(*_PAGE, "run_id", text, links.alias("links")))
     leads = starts.select(*_VISIT, "run_id", F.explode(F.array_except("links", F.array("url"))).alias("href"))
     targets = parsed(linked_pages(site_pages, leads)).select("run_id", "url", F.col("url").alias("href"), text)
     linked = join_by_link(leads, targets, ["page_id"], "inner")
@@ -208,7 +207,7 @@ def guess_listings(catalog: DataFrame, site_pages: DataFrame) -> DataFrame:
 
     ``confidence`` is that of the listing's least certain value. The rows are meant for review, not for loading.
     """
-    examples = materialize(_examples(start_pages(site_pages, sites_of(catalog, LAYOUTS)), site_pages))
+    examples = materialize_parsed(_examples(start_pages(site_pages, sites_of(catalog, LAYOUTS)), site_pages))
     unconfigured = catalog.where(F.isnull("layout") | ~F.col("layout").isin(*LAYOUTS))
     nearest = F.struct(-F.col("nearness"), "position")
     texts = (

@@ -9,7 +9,7 @@ from rentledger.cleaning.rules import RULES, SELF_CONTAINED_LAYOUTS, clean
 from rentledger.cleaning.validation import accepted, is_loadable, rejected, validate
 from rentledger.extraction.layouts import LAYOUTS, PAGE_COLUMNS, read_listings
 from rentledger.extraction.leases import with_lease_pages
-from rentledger.extraction.pages import sites_of, start_pages
+from rentledger.extraction.pages import materialize_parsed, sites_of, start_pages
 from rentledger.functions.measures import capture_day
 from rentledger.operators.joins import salted_join
 from rentledger.operators.latest import latest_per_key
@@ -77,7 +77,7 @@ def collect_sites(
     of_due_runs = F.col("run_id").between(first_run, last_run)
     site_pages, lease_pages = site_pages.where(of_due_runs), lease_pages.where(of_due_runs)
     pages = site_pages.join(due.select(*_START_PAGE, "layout"), "page_id")
-    found = materialize(validated_listings(pages, layouts, site_pages, lease_pages))
+    found = materialize_parsed(validated_listings(pages, layouts, site_pages, lease_pages))
 
     listings, origins = found.where(~F.col("skipped")), with_origin(due, PAGE, "page_id")
     history.supersede(accepted(listings), origins, days)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentledger.cleaning.normalize import normalize_raw
 from rentledger.cleaning.rules import SELF_CONTAINED_LAYOUTS
 from rentledger.cleaning.validation import accepted, rejected
-from rentledger.extraction.pages import sites_of, start_pages
+from rentledger.extraction.pages import materialize_parsed, sites_of, start_pages
 from rentledger.functions.measures import UNIT, capture_day
 from rentledger.operators.latest import latest_per_key
 from rentledger.plans.collect import validated_listings
@@ -56,7 +56,7 @@ def ingest_pages(
 
     def apply_batch(batch: DataFrame, _label: str) -> None:
         pages = start_pages(on_all_cores(batch), sites)
-        validated = materialize(validated_listings(pages, SELF_CONTAINED_LAYOUTS, batch))
+        validated = materialize_parsed(validated_listings(pages, SELF_CONTAINED_LAYOUTS, batch))
         History(batch.sparkSession, output, inputs).append(accepted(validated))
         Quarantine(batch.sparkSession, output).add(rejected(validated))
 

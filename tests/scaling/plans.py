@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -23,3 +24,18 @@ def saved_plans() -> Iterator[list[tuple[str, str]]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "save", note_and_save)
         yield saved
+
+
+@contextmanager
+def settings_of_page_reads(key: str) -> Iterator[list[str]]:
+    """The value of a setting during each checkpoint within the block that repairs pages."""
+    checkpoint, values = ClassicDataFrame.checkpoint, []
+
+    def note_and_checkpoint(rows):
+        if "tidy(" in plan_of(rows.select("*")):
+            values.append(rows.sparkSession.conf.get(key))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", note_and_checkpoint)
+        yield values
