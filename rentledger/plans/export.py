@@ -13,14 +13,13 @@ from rentledger.analytics.snapshots import snapshot
 from rentledger.extraction.feed import FEED_COLUMNS, latest_good_pages, read_feed_pages, units_of
 from rentledger.extraction.layouts import read_listings
 from rentledger.extraction.leases import with_lease_pages
-from rentledger.extraction.pages import sites_of, start_pages
+from rentledger.extraction.pages import materialize_parsed, sites_of, start_pages
 from rentledger.functions.measures import known_rent
 from rentledger.functions.text import folder_name, stripped
 from rentledger.plans.load import last_captures
 from rentledger.sources.csv_files import CSV, daily_files, with_daily_folders
 from rentledger.sources.inputs import SCHEMAS, leaves_cores_idle
 from rentledger.sources.stored import StoredTable, store
-from rentledger.sources.workspace import materialize
 
 _DIALOG_SCHEMA = (
     "apartment string, retrieved timestamp_ntz, unit string, listed_rent string, date_available string, "
@@ -64,7 +63,7 @@ def export_feed(catalog: DataFrame, feed_pages: DataFrame, output: str) -> Store
     A building whose pages all failed, or that has none this time, keeps its units from the last export. The
     failed pages are listed in ``<output>/failed_feed_pages``.
     """
-    pages = materialize(read_feed_pages(catalog, feed_pages))
+    pages = materialize_parsed(read_feed_pages(catalog, feed_pages))
     store(pages.where(F.isnotnull("failure")).drop("units"), f"{output}/failed_feed_pages")
 
     schema = ", ".join(f"{name} string" for name in ("feed_name", *FEED_COLUMNS, "feed"))

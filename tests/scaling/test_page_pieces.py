@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from rentledger.extraction.pages import parsed
 from rentledger.extraction.queries import extract_site_listings
 from rentledger.functions import tidy
+from rentledger.plans.queries import export_aggregator_feed
 from tests.helpers import land
 
 # All markup here is made up for the tests.
@@ -60,3 +61,16 @@ def test_a_long_table_and_many_short_ones_are_read_in_small_batches(spark, input
     land(inputs, "site_pages", [page(*size) for size in enumerate(sizes)])
     units = [row.unit for row in extract_site_listings(spark, inputs).select("unit").collect()]
     assert sorted(units) == sorted(f"{at}-{unit}" for at, size in enumerate(sizes) for unit in range(size))
+
+
+def test_a_long_feed_page_and_many_short_ones_are_read_in_small_batches(spark, inputs, output, small_batches_only):
+    def page(page_id, units):
+        cells = f"<div class=sqftColumn><span>{'x' * 2000}</span><span>700</span></div><span class=dateAvailable>Now"
+        items = "".join(f"<li class=unitContainer data-unit={unit}>{cells}" for unit in range(units))
+        html = f"<div data-tab-content-id=all><ul class=hasUnitGrid>{items}"
+        return {"page_id": page_id, "url": "https://feed.example/a", "html": html}
+
+    land(inputs, "property_catalog", [{"apartment": "A", "feed_name": "a", "feed_url": "https://feed.example/a"}])
+    land(inputs, "feed_pages", [page(*size) for size in enumerate([100] * 100 + [2000])])
+    units = export_aggregator_feed(spark, inputs, output).collect()
+    assert sorted(int(row.unit_number) for row in units) == list(range(2000))
