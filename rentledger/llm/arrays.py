@@ -87,6 +87,32 @@ def binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), data])
 
 
+def varints(values: np.ndarray) -> pa.Array:
+    """One binary for each number from zero up: seven bits a byte, highest first, with a flag on all but the last."""
+    widths = 1 + np.searchsorted(1 << np.arange(7, 63, 7), values, "right")
+    following = np.repeat(widths - 1, widths) - ranges(0, widths)
+    digits = np.repeat(values, widths) >> 7 * following & 0x7F | (following > 0) << 7
+    return binaries(digits.astype(np.uint8), widths)
+
+
+def from_varints(strings: pa.Array) -> np.ndarray:
+    """The numbers in binaries that each hold any number of ``varints``."""
+    data = flat_bytes(strings)[0]
+    at = np.flatnonzero(data < 0x80)
+    values, longer, shift = data[at].astype(np.int64), np.flatnonzero(data[at - 1] >= 0x80), 1
+    while len(longer):
+        values[longer] |= (data[at[longer] - shift] & 0x7F).astype(np.int64) << 7 * shift
+        shift += 1
+        longer = longer[data[at[longer] - shift] >= 0x80]
+    return values
+
+
+def concatenated(strings: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """One binary for each item, holding its strings end to end."""
+    data, sizes = flat_bytes(strings)
+    return binaries(data, sums(sizes, lengths))
+
+
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """One Arrow list for each item."""
     return pa.ListArray.from_arrays(borders(lengths).astype(np.int32), values)

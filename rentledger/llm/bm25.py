@@ -14,6 +14,9 @@ K1 = 1.2
 B = 0.75
 _PUNCTUATION = "!\"'(),.:;?[]"
 _DENSE_SHARE = 1 / 10
+_MAX_SUMMED_ROWS = 3072
+# Multiples of this add up exactly, in any order, so equal texts tie however a matrix product groups its sums.
+_IMPACT_STEP = 2.0**-36
 
 
 @dataclass(frozen=True)
@@ -63,16 +66,22 @@ class Bm25Index:
         term, self._holders = postings.term, np.bincount(postings.term)
         if rarities is None:
             rarities, mean_length = rarity(self._holders, len(texts))[term], postings.lengths.mean()
-        impacts = postings.impacts(rarities, mean_length)
+        impacts = np.rint(postings.impacts(rarities, mean_length) / _IMPACT_STEP) * _IMPACT_STEP
         self._size = len(texts)
 
         # For a term that many documents hold, a row with a place for each adds up faster than its postings.
         is_dense = self._holders > _DENSE_SHARE * len(texts)
-        dense = is_dense[term]
-        self._own_rows = (np.cumsum(is_dense) - 1)[term[dense]]
+        dense = np.flatnonzero(is_dense[term])
+        self._own_rows, holder = (np.cumsum(is_dense) - 1)[term[dense]], postings.document[dense]
         self._rows = np.zeros((is_dense.sum(), len(texts)))
-        self._rows[self._own_rows, postings.document[dense]] = impacts[dense]
-        self._row_borders = borders(np.bincount(postings.document[dense], minlength=len(texts))).tolist()
+        self._rows[self._own_rows, holder] = impacts[dense]
+        self._row_borders = borders(np.bincount(holder, minlength=len(texts))).tolist()
+        if len(texts) <= _MAX_SUMMED_ROWS:
+            # One matrix product adds up the rows of all documents, which leaves a single row for each.
+            holds = np.zeros((len(texts), len(self._rows)))
+            holds[holder, self._own_rows] = 1
+            self._rows = holds @ self._rows
+            self._own_rows, self._row_borders = np.arange(len(texts)), range(len(texts) + 1)
 
         # A term that no other document holds would find nothing.
         sparse = np.flatnonzero(((self._holders > 1) & ~is_dense)[term])

@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rentledger.llm.arrays import lists, run_starts
+from rentledger.llm.arrays import concatenated, from_varints, lists, run_starts, sums, varints
 from rentledger.llm.bm25 import Postings, rarity
 
-_TOTALS = "block bigint, bucket bigint, documents bigint, words bigint, holders array<bigint>, circles array<int>"
+_TOTALS = "block bigint, bucket bigint, documents bigint, words bigint, holders binary, circles array<int>"
 _JOINED = (
-    "doc_id bigint, text string, cell int, circle bigint, members bigint, holders array<float>, documents bigint, "
+    "doc_id bigint, text string, cell int, circle bigint, members bigint, holders binary, documents bigint, "
     "words bigint"
 )
 _BLOCKS_PER_BUCKET = 8
@@ -28,7 +28,7 @@ def with_circles(rows: DataFrame, blocks: int) -> DataFrame:
 
     Rows need a ``key``, the hash of id and text, and one of ``blocks`` values of ``block``. Rows of a block that
     agree in key count as one document. One that shares no term is a circle by itself. ``holders`` counts the
-    documents that hold each of a text's ``Postings``, among all ``documents`` with their ``words``.
+    documents that hold each of a text's ``Postings``, as ``varints``, among all ``documents`` with their ``words``.
     """
     buckets = blocks // _BLOCKS_PER_BUCKET + 1
     counts = rows.groupBy("block").applyInArrow(lambda block: _count(block, buckets), f"{_TOTALS}, terms array<bigint>")
@@ -49,7 +49,7 @@ def _count(block: pa.Table, buckets: int) -> pa.Table:
         "bucket": bucket,
         "documents": np.full(len(bucket), len(keys)),
         "words": np.full(len(bucket), postings.lengths.sum()),
-        "holders": lists(np.bincount(postings.term), sizes[bucket]),
+        "holders": concatenated(varints(np.bincount(postings.term)), sizes[bucket]),
         "circles": lists(circles, sizes[bucket]),
         "terms": lists(postings.hashes.view(np.int64), sizes[bucket]),
     }
@@ -57,17 +57,21 @@ def _count(block: pa.Table, buckets: int) -> pa.Table:
 
 
 def _total(counts: pa.Table) -> pa.Table:
-    """The rows of one bucket, with every count replaced by its sum over all blocks."""
+    """The rows of one bucket, with every count replaced by its sum over all blocks. Only shared terms have circles."""
     terms, term = np.unique(_flat(counts["terms"]), return_inverse=True)
     sizes = counts["terms"].combine_chunks().value_lengths().to_numpy()
     columns = {"block": counts["block"], "bucket": counts["bucket"]}
     for name in ("documents", "words"):
         columns[name] = np.full(len(counts), counts[name].to_numpy().sum())
-    for name in ("holders", "circles"):
-        values = _flat(counts[name])
+
+    def summed(values: np.ndarray) -> np.ndarray:
         totals = np.zeros(len(terms), values.dtype)
         np.add.at(totals, term, values)
-        columns[name] = lists(totals[term], sizes)
+        return totals[term]
+
+    holders = summed(from_varints(counts["holders"].combine_chunks()))
+    columns["holders"] = concatenated(varints(holders), sizes)
+    columns["circles"] = lists(summed(_flat(counts["circles"]))[holders > 1], sums(holders > 1, sizes))
     return pa.table(columns)
 
 
@@ -76,8 +80,11 @@ def _join(block: pa.Table, totals: pa.Table) -> pa.Table:
     postings = Postings.of(block["text"].take(distinct).combine_chunks())
     # Buckets are ranges of hashes, so their totals line up with the block's terms.
     totals = totals.sort_by("bucket")
-    holders, documents, words = _flat(totals["holders"]), totals["documents"][0].as_py(), totals["words"][0].as_py()
-    names, circle = np.unique(holders << 32 | _flat(totals["circles"]).view(np.uint32), return_inverse=True)
+    documents, words = totals["documents"][0].as_py(), totals["words"][0].as_py()
+    holders = from_varints(totals["holders"].combine_chunks())
+    names = holders << 32
+    names[holders > 1] |= _flat(totals["circles"]).view(np.uint32)
+    names, circle = np.unique(names, return_inverse=True)
     sizes = np.zeros(len(names), np.int64)
     sizes[circle] = holders
 
@@ -95,7 +102,7 @@ def _join(block: pa.Table, totals: pa.Table) -> pa.Table:
     chosen, members = keys.copy(), np.ones(len(keys), np.int64)
     chosen[joining], members[joining] = names[circle[strongest[first]]], sizes[circle[strongest[first]]]
 
-    held = lists(holders.astype(np.float32)[postings.term], np.bincount(postings.document, minlength=len(keys)))
+    held = concatenated(varints(holders).take(postings.term), np.bincount(postings.document, minlength=len(keys)))
     columns = {
         **{name: block[name] for name in ("doc_id", "text", "cell")},
         "circle": chosen[kind],

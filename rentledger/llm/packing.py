@@ -14,8 +14,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from rentledger.llm.arrays import binaries, borders, flat_bytes, owners, ranges, ranks_in_runs, run_starts
+from pyspark.sql.types import ArrayType, LongType
+
+from rentledger.llm.arrays import (
+    binaries,
+    borders,
+    flat_bytes,
+    from_varints,
+    lists,
+    owners,
+    ranges,
+    ranks_in_runs,
+    run_starts,
+    sums,
+)
 from rentledger.llm.bm25 import Bm25Index, rarity
 from rentledger.llm.circles import with_circles
 from rentledger.llm.texts import clean_text, stored_bytes
@@ -47,18 +59,22 @@ class RetrievalPacker:
         A null text is empty and packs as the end id alone. Rows that share a ``doc_id``, null included, are all
         packed. Exact repeats are numbered in ``copy`` and are not retrieved for one another. Reruns agree.
         """
+        # A worker loads a broadcast once, so the chunks that its encoder remembers serve all of its tasks.
+        encoder = docs.sparkSession.sparkContext.broadcast(Encoder(self.tokenizer))
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = None
             for shard, parts in groupby(_by_shard(batches), lambda part: part["shard"][0].as_py()):
-                encoder = encoder or Encoder(self.tokenizer)
-                yield self._pack_shard(shard, pa.Table.from_batches(parts), encoder)
+                yield self._pack_shard(shard, pa.Table.from_batches(parts), encoder.value)
 
-        sharded = self.shards(docs, together)
+        sharded = self._compact_shards(docs, together)
         return sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack, PIECES)
 
     def shards(self, docs: DataFrame, together: Column | str | None = None) -> DataFrame:
         """Each ``doc_id`` and ``text`` with its ``shard``, and the corpus statistics of ``with_circles``."""
+        return self._compact_shards(docs, together).withColumn("holders", _as_numbers("holders"))
+
+    def _compact_shards(self, docs: DataFrame, together: Column | str | None) -> DataFrame:
+        """``shards`` as they are shuffled, with the ``holders`` still ``varints``."""
         cell = F.lit(0) if together is None else F.pmod(F.hash(together), F.lit(_CELLS))
         rows = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"), cell.alias("cell"))
 
@@ -88,7 +104,7 @@ class RetrievalPacker:
         documents, words = docs["documents"][0].as_py(), docs["words"][0].as_py()
         order, filled = [], 0
         for members in np.split(np.argsort(copy, kind="stable"), np.cumsum(np.bincount(copy))[:-1]):
-            holders = docs["holders"].take(members).combine_chunks().flatten().to_numpy()
+            holders = from_varints(docs["holders"].take(members).combine_chunks())
             index = Bm25Index(texts.take(members), rarity(holders, documents), words / documents)
             order.append(members[retrieval_order(sizes[members], index.scores, self.window, filled)])
             filled = (filled + int(sizes[members].sum())) % self.window
@@ -147,6 +163,12 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _as_numbers(varints: pa.Array) -> pa.Array:
+    data, sizes = flat_bytes(varints)
+    return lists(from_varints(varints), sums(data < 0x80, sizes))
+
+
 def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = np.flatnonzero(run_starts(batch["shard"].to_numpy())).tolist()
