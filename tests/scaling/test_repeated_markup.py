@@ -1,7 +1,6 @@
 """Markup that pages repeat is worked out once, and looked up from then on."""
 
-import cProfile
-import pstats
+import sys
 
 import pyarrow as pa
 
@@ -11,9 +10,13 @@ from rentledger.functions import tidy
 def python_calls(rows: int) -> int:
     # Markup made up for the test.
     pages = pa.array(["<table>" + "".join(f"<tr><td><b>Apt:</b> {unit}<td>$1,900</td></tr>" for unit in range(rows))])
-    with cProfile.Profile() as profile:
+    events, before = [], sys.getprofile()
+    sys.setprofile(lambda frame, event, _: events.append((frame.f_code.co_filename, event)))
+    try:
         tidy.tidy.func(pages)
-    return sum(calls for (file, *_), (_, calls, *_) in pstats.Stats(profile).stats.items() if file == tidy.__file__)
+    finally:
+        sys.setprofile(before)
+    return events.count((tidy.__file__, "call"))
 
 
 def test_more_rows_of_a_table_take_no_more_python_calls():
