@@ -7,14 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rentledger.llm.arrays import borders, ranges, run_starts
-from rentledger.llm.texts import Words, hash_strings
+from rentledger.llm.arrays import binaries, borders, owners, run_starts, sums
+from rentledger.llm.chunks import Chunks
+from rentledger.llm.texts import hash_strings
 
 K1 = 1.2
 B = 0.75
 _PUNCTUATION = "!\"'(),.:;?[]"
+_TERMS_PER_HASHING = 4096
 _DENSE_SHARE = 1 / 10
 _MAX_SUMMED_ROWS = 3072
+_ROWS_PER_PRODUCT = 160
 # Multiples of this add up exactly, in any order, so equal texts tie however a matrix product groups its sums.
 _IMPACT_STEP = 2.0**-36
 
@@ -36,13 +39,23 @@ class Postings:
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
         """Count the terms of non-null texts."""
-        words = Words.of(texts)
-        hashes = hash_strings(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION))
-        hashes, terms = np.unique(hashes, return_inverse=True)
-        pairs = np.sort(words.texts << 32 | terms[words.codes])
-        first = np.flatnonzero(run_starts(pairs))
-        frequency, pairs = np.diff(first, append=len(pairs)), pairs[first]
-        return cls(hashes, pairs >> 32, pairs & 0xFFFFFFFF, frequency, words.counts)
+        chunks = Chunks.of(texts, lambda data, _: (data == 0x20) | (data >= 0x09) & (data <= 0x0D))
+        hashes, terms = _terms(pc.ascii_ltrim_whitespace(chunks.distinct))
+        document, term, frequency = ([np.zeros(0, np.int32)] for _ in range(3))
+        lengths, bits = np.zeros(len(texts), np.int64), len(hashes).bit_length()
+        for part, codes in chunks.in_slices():
+            own, counts = terms.take(codes), chunks.counts[part]
+            lengths[part] = sums(own >= 0, counts)
+            # Numbers of half the width sort about twice as fast.
+            width = np.int32 if len(counts) << bits < 1 << 31 else np.int64
+            pairs = np.sort((owners(counts).astype(width) << bits | own)[own >= 0])
+            first = np.flatnonzero(run_starts(pairs))
+            frequency.append(np.diff(first, append=len(pairs)).astype(np.int32))
+            pairs = pairs[first]
+            document.append((pairs >> bits) + part.start)
+            term.append(pairs & (1 << bits) - 1)
+        document, term = (np.concatenate(parts, dtype=np.int64) for parts in (document, term))
+        return cls(hashes, document, term, np.concatenate(frequency), lengths)
 
     def impacts(self, rarities: np.ndarray, mean_length: float) -> np.ndarray:
         """What each posting adds to its text's score, given the rarity of each posting's term."""
@@ -67,7 +80,7 @@ class Bm25Index:
         if rarities is None:
             rarities, mean_length = rarity(self._holders, len(texts))[term], postings.lengths.mean()
         impacts = np.rint(postings.impacts(rarities, mean_length) / _IMPACT_STEP) * _IMPACT_STEP
-        self._size = len(texts)
+        self._size, self._number = len(texts), np.min_scalar_type(len(texts))
 
         # For a term that many documents hold, a row with a place for each adds up faster than its postings.
         is_dense = self._holders > _DENSE_SHARE * len(texts)
@@ -76,24 +89,44 @@ class Bm25Index:
         self._rows = np.zeros((is_dense.sum(), len(texts)))
         self._rows[self._own_rows, holder] = impacts[dense]
         self._row_borders = borders(np.bincount(holder, minlength=len(texts))).tolist()
+        self._summed = []
         if len(texts) <= _MAX_SUMMED_ROWS:
-            # One matrix product adds up the rows of all documents, which leaves a single row for each.
-            holds = np.zeros((len(texts), len(self._rows)))
-            holds[holder, self._own_rows] = 1
-            self._rows = holds @ self._rows
-            self._own_rows, self._row_borders = np.arange(len(texts)), range(len(texts) + 1)
+            # A matrix product adds up the rows of many documents at once, which leaves a single row for each.
+            holds = np.zeros((len(texts), len(self._rows)), bool)
+            holds[holder, self._own_rows] = True
+            for at in range(0, len(texts), _ROWS_PER_PRODUCT):
+                self._summed.extend(holds[at : at + _ROWS_PER_PRODUCT].astype(float) @ self._rows)
 
         # A term that no other document holds would find nothing.
         sparse = np.flatnonzero(((self._holders > 1) & ~is_dense)[term])
-        self._own_terms = term[sparse]
+        own_terms = term[sparse]
+        self._own_terms = pa.array(own_terms)
         self._term_borders = borders(np.bincount(postings.document[sparse], minlength=len(texts))).tolist()
-        by_term = np.sort(self._own_terms << 32 | sparse) & 0xFFFFFFFF
-        self._documents, self._impacts = postings.document[by_term], impacts[by_term]
-        self._postings = borders(np.bincount(self._own_terms))
+        by_term, sizes = np.sort(own_terms << 32 | sparse) & 0xFFFFFFFF, np.bincount(own_terms)
+        # With one binary for each term, a query copies whole runs of postings instead of looking up each.
+        self._documents = binaries(postings.document.astype(self._number)[by_term], sizes)
+        self._impacts = binaries(impacts[by_term], sizes)
 
     def scores(self, seed: int) -> np.ndarray:
         """Every other document's score for a query of all the seed document's terms."""
         rows = self._own_rows[self._row_borders[seed] : self._row_borders[seed + 1]]
         terms = self._own_terms[self._term_borders[seed] : self._term_borders[seed + 1]]
-        found = ranges(self._postings[terms], self._holders[terms])
-        return self._rows[rows].sum(axis=0) + np.bincount(self._documents[found], self._impacts[found], self._size)
+        documents, impacts = _runs(self._documents, terms, self._number), _runs(self._impacts, terms, np.float64)
+        common = self._summed[seed] if self._summed else self._rows[rows].sum(axis=0)
+        return common + np.bincount(documents, impacts, self._size)
+
+
+def _terms(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words' terms, and each word's number among them; -1 for an empty word."""
+    filled = pc.binary_length(words).to_numpy() > 0
+    names = pc.utf8_trim(pc.utf8_lower(words.filter(filled)), _PUNCTUATION)
+    hashes = [hash_strings(names.slice(at, _TERMS_PER_HASHING)) for at in range(0, len(names) + 1, _TERMS_PER_HASHING)]
+    terms = np.full(len(words), -1, np.int32)
+    hashes, terms[filled] = np.unique(np.concatenate(hashes), return_inverse=True)
+    return hashes, terms
+
+
+def _runs(by_term: pa.Array, terms: pa.Array, dtype: type) -> np.ndarray:
+    """The numbers in the binaries of some terms, end to end."""
+    taken = by_term.take(terms)
+    return np.frombuffer(taken.buffers()[2] or b"", np.uint8, taken.total_values_length).view(dtype)

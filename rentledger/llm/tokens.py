@@ -1,18 +1,29 @@
 """Token ids from a byte-level BPE file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterable
+from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from rentledger.llm.arrays import binaries, borders, flat_bytes, sums
+from rentledger.llm.chunks import Chunks
+from rentledger.llm.texts import code_points
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_BEFORE_WORD = 2
+# The character that stands for each byte in a vocabulary: itself if it is visible, else the next one from U+0100 on.
+_VISIBLE = np.isin(np.arange(256), list(map(ord, ByteLevel.alphabet())))
+_ALPHABET = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
+# UTF-8 never holds this byte, so a model that was trained on text merges it with nothing.
+_DIVIDER = "\xff"
+_WORDS_PER_CALL = 64
 _CHUNKS_PER_CALL = 256
 _REMEMBERED_CHUNKS = 500_000
 
@@ -35,58 +46,116 @@ def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens added, several times faster.
 
-    A byte-level tokenizer always starts a new token at the blank before a word, and at a full stop or comma after
-    a letter. So texts are cut into chunks there, and only chunks that have not been seen before are encoded.
+    A byte-level tokenizer always starts a new token at the blank before a word, on both sides of a line break before
+    one, and at a full stop or comma after a letter. So texts are cut into chunks there, and only chunks that have not
+    been seen before are encoded. A plain word needs no further splitting, and goes straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+        for number, token in added.items():
             self._token_bytes[number] = len(token.content.encode())
-        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        self._gaps = b" " if any("\n" in token.content for token in added.values()) else b" \n"
+        # White space before an added token stays in one run, as it does at the end of a text.
+        self._no_word_leads = {*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())}
+        self._joins_words = _keeps_words_apart(self._tokenizer)
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the number of ids of each."""
-        data, lengths = flat_bytes(texts)
-        blanks = np.flatnonzero(data[:-1] == 0x20)
-        opens_text = np.zeros(len(data) + 1, bool)
-        opens_text[borders(lengths)] = True
-        following = data[blanks + 1]
-        blanks = blanks[(following > 0x20) & ~np.isin(following, _WIDE_SPACE_LEADS) & ~opens_text[blanks + 1]]
-        stops = blanks[blanks >= 2] - 1
-        stops = stops[np.isin(data[stops], list(b".,"))]
-        stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
-        cut = opens_text.astype(np.uint8)
-        cut[stops], cut[blanks] = 1, _BEFORE_WORD
-        starts = np.flatnonzero(cut[:-1] > 0)
-
-        chunks = binaries(data, np.diff(starts, append=len(data))).dictionary_encode()
-        joinable = np.zeros(len(chunks.dictionary), bool)
-        joinable[chunks.indices.to_numpy()] = cut[starts] == _BEFORE_WORD
-        ids, sizes = flat_bytes(self._ids_of(chunks.dictionary, joinable).take(chunks.indices))
-        return ids.view("<u4"), sums(sizes, np.diff(np.searchsorted(starts, borders(lengths)))) // 4
-
-    def _ids_of(self, chunks: pa.Array, joinable: np.ndarray) -> pa.Array:
+        chunks = Chunks.of(texts, self._cuts)
+        known, ids, counts = self._ids_of(chunks.distinct), [np.zeros(0, np.uint8)], np.zeros(len(texts), np.int64)
+        for part, codes in chunks.in_slices():
+            data, sizes = flat_bytes(known.take(codes))
+            ids.append(data)
+            counts[part] = sums(sizes, chunks.counts[part]) // 4
+        return np.concatenate(ids).view("<u4"), counts
+
+    def _cuts(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        cut, letter = self._before_word(data, lengths), _in_letter(data)
+        stops, lines = letter[:-2] & _among(data[1:-1], b".,") & cut[2:], cut[:-1] & (data[:-1] == 0x0A) & letter[1:]
+        cut[1:-1] |= stops
+        cut[1:] |= lines
+        return cut
+
+    def _before_word(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether each byte is a blank or line break that a word surely follows in the same string."""
+        gap = _among(data, self._gaps)
+        gap[:-1] &= (data[1:] > 0x20) & ~_among(data[1:], self._no_word_leads)
+        gap[np.cumsum(lengths[lengths > 0]) - 1] = False
+        return gap
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
         """The ids of each distinct chunk, from memory where possible."""
-        place = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy()
-        new = place < 0
-        ids = pa.concat_arrays([self._ids, self._encode_chunks(chunks.filter(new), joinable[new])])
-        found = ids.take(np.where(new, len(self._ids) + np.cumsum(new) - 1, place))
-        if len(ids) <= _REMEMBERED_CHUNKS:
-            self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks.filter(new)]), ids
+        # Arrow builds a hash table of the second argument in every call, so that is not the whole memory.
+        wanted = pc.index_in(self._chunks, chunks)
+        old = wanted.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), old)
+        is_word = self._are_words(chunks.take(new))
+        words, others = chunks.take(new[is_word]), chunks.take(new[~is_word])
+        ids = [self._encode_words(words), self._encode_chunks(others)]
+        place = np.empty(len(chunks), np.int64)
+        place[np.concatenate([old, new[is_word], new[~is_word]])] = np.arange(len(chunks))
+        found = pa.concat_arrays([self._ids.filter(wanted.is_valid()), *ids]).take(place)
+        if len(self._chunks) + len(new) <= _REMEMBERED_CHUNKS:
+            self._chunks = pa.concat_arrays([self._chunks, words, others])
+            self._ids = pa.concat_arrays([self._ids, *ids])
         return found
 
-    def _encode_chunks(self, chunks: pa.Array, joinable: np.ndarray) -> pa.Array:
-        """The ids of each chunk, from a few long calls. A ``joinable`` chunk is encoded alike whatever precedes it."""
+    def _are_words(self, chunks: pa.Array) -> np.ndarray:
+        """Whether each chunk is one that ``_encode_words`` can take: letters alone, after one blank at most."""
+        is_word = pc.match_substring_regex(chunks, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        # The tokenizer may know an older Unicode than Arrow does, so it has to agree that these are all letters.
+        letters = "".join(map(chr, np.flatnonzero(np.bincount(code_points(chunks.filter(is_word))[0])))).lstrip(" ")
+        return is_word & (self._joins_words and len(self._tokenizer.pre_tokenizer.pre_tokenize_str(f"a{letters}")) == 1)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word from the model alone, which gets them in rows with a divider after each."""
+        data, lengths = flat_bytes(words)
+        joined = _ALPHABET[np.insert(data, np.cumsum(lengths), ord(_DIVIDER))].tobytes().decode("utf-16-le")
+        calls = borders(lengths + 1)[:-1:_WORDS_PER_CALL].tolist()
+        ids = _ids(Tokenizer(self._tokenizer.model), (joined[start:end] for start, end in pairwise([*calls, None])))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_DIVIDER))
+        return binaries(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, from a few long calls. A gap before a word is encoded alike whatever precedes it."""
         data, lengths = flat_bytes(chunks)
         joined, edges = data.tobytes(), borders(lengths)
+        joinable = self._before_word(data, lengths)[edges[:-1]]
         calls = edges[:-1][~joinable | (np.arange(len(chunks)) % _CHUNKS_PER_CALL == 0)].tolist()
-        ids = [np.zeros(0, "<u4")]
-        for start, end in zip(calls, [*calls[1:], None]):
-            (encoding,) = self._tokenizer.encode_batch_fast([joined[start:end].decode()], add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-        ids = np.concatenate(ids)
+        ids = _ids(self._tokenizer, (joined[start:end].decode() for start, end in pairwise([*calls, None])))
         return binaries(ids, np.diff(np.searchsorted(borders(self._token_bytes[ids]), edges)))
+
+
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether the model gives words with dividers between them the ids that the tokenizer gives each alone."""
+    model = tokenizer.model
+    return (
+        isinstance(model, BPE)
+        and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and [token for token in tokenizer.get_vocab() if _DIVIDER in token] == [_DIVIDER]
+        and not any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
+def _ids(tokenizer: Tokenizer, texts: Iterable[str]) -> np.ndarray:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+
+
+def _in_letter(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is surely part of a letter: one of ASCII, or a Latin or Cyrillic one of two bytes."""
+    letter, lead = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z")), data[:-1]
+    sign = (lead == 0xC3) & _among(data[1:], "×÷".encode()[1::2])
+    wide = ((lead >= 0xC3) & (lead <= 0xCA) | _among(lead, (0xD0, 0xD1))) & ~sign
+    letter[:-1] |= wide
+    letter[1:] |= wide
+    return letter
+
+
+def _among(data: np.ndarray, values: Iterable[int]) -> np.ndarray:
+    return reduce(np.logical_or, (data == value for value in values))
