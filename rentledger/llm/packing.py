@@ -71,7 +71,9 @@ class RetrievalPacker:
 
     def shards(self, docs: DataFrame, together: Column | str | None = None) -> DataFrame:
         """Each ``doc_id`` and ``text`` with its ``shard``, and the corpus statistics of ``with_circles``."""
-        return self._compact_shards(docs, together).withColumn("holders", _as_numbers("holders"))
+        # A UDF that has been used holds a JVM object, so one kept in the module could not travel with the packer.
+        as_numbers = F.arrow_udf(_as_numbers, ArrayType(LongType()))
+        return self._compact_shards(docs, together).withColumn("holders", as_numbers("holders"))
 
     def _compact_shards(self, docs: DataFrame, together: Column | str | None) -> DataFrame:
         """``shards`` as they are shuffled, with the ``holders`` still ``varints``."""
@@ -163,7 +165,6 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-@F.arrow_udf(ArrayType(LongType()))
 def _as_numbers(varints: pa.Array) -> pa.Array:
     data, sizes = flat_bytes(varints)
     return lists(from_varints(varints), sums(data < 0x80, sizes))
