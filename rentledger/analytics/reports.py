@@ -96,27 +96,34 @@ def period_report(history: DataFrame, period: Period, by: Sequence[str] = ()) ->
     )
 
 
-def market_overview(history: DataFrame, as_of: date) -> DataFrame:
-    """All headline figures as rows of ``metric``, ``day``, ``apartment``, ``beds`` and ``value``.
-
-    Supply is given over time, for the day ``as_of`` and for its units that are free soon; rents and rents
-    per square foot over the whole history. Grouping columns that a figure does not use are null.
-    The history is scanned once, into counts per day and per building, size and rent.
-    """
-    building, beds, both = ["apartment"], ["beds"], ["apartment", "beds"]
+def market_counts(history: DataFrame, as_of: date, **totals: Column) -> DataFrame:
+    """The history in one scan, as counts per day and per building, size and rent, plus the aggregates in ``totals``."""
     is_today = F.col("day") == as_of
-    counts = materialize(
+    return materialize(
         by_day(history)
         .withColumns({"today": is_today, "soon": is_today & available_within(F.lit(as_of)), "ratio": rent_per_sqft()})
-        .groupingSets([["day"], [*both, "rent"]], "day", *both, "rent")
+        .groupingSets([["day"], ["apartment", "beds", "rent"]], "day", "apartment", "beds", "rent")
         .agg(
             F.count("*").alias("copies"),
             F.count_if("today").alias("today"),
             F.count_if("soon").alias("soon"),
             F.sum("ratio").alias("ratio_sum"),
             F.count("ratio").alias("ratios"),
+            *(total.alias(name) for name, total in totals.items()),
         )
     )
+
+
+def market_overview(history: DataFrame, as_of: date, counts: DataFrame | None = None) -> DataFrame:
+    """All headline figures as rows of ``metric``, ``day``, ``apartment``, ``beds`` and ``value``.
+
+    Supply is given over time, for the day ``as_of`` and for its units that are free soon; rents and rents
+    per square foot over the whole history. Grouping columns that a figure does not use are null.
+    The history is scanned once, or not at all if its ``market_counts`` for ``as_of`` are given as ``counts``.
+    """
+    building, beds, both = ["apartment"], ["beds"], ["apartment", "beds"]
+    if counts is None:
+        counts = market_counts(history, as_of)
     by_rent = counts.where(F.isnull("day"))
     sums = {"rent_today": F.expr("rent * today"), "priced_today": F.when(F.isnotnull("rent"), F.col("today"))}
     totals = [F.sum(name).alias(name) for name in ("today", "soon", "ratio_sum", "ratios", *sums)]

@@ -15,6 +15,8 @@ from rentledger.operators.spread import in_small_tasks
 LOAD_ORDER = ("retrieved", "id")
 """The order of a unit's rows in time. Of its rows on one day, the last in this order counts."""
 
+_BUILDING_GROUPS = 1 << 16
+
 
 def by_day(history: DataFrame) -> DataFrame:
     """The history with each row's capture ``day``, and with NaN rents as null."""
@@ -51,12 +53,27 @@ def last_day(rows: DataFrame) -> Column:
     return rows.agg(F.max("day")).scalar()
 
 
-def on_latest_day(rows: DataFrame, id_column: str = "id") -> DataFrame:
-    """The rows from each building's own latest ``day``, however old that is."""
-    latest_days = rows.groupBy("apartment").agg(F.max("day").alias("day"))
+def on_latest_day(rows: DataFrame, id_column: str = "id", visits: DataFrame | None = None) -> DataFrame:
+    """The rows from each building's own latest ``day``, however old that is.
+
+    ``visits`` saves a pass over the rows: any of their pairs of ``apartment`` and ``day``, with each building's latest.
+    """
+    latest_days = (rows if visits is None else visits).groupBy("apartment").agg(F.max("day").alias("day"))
+    if visits is not None:
+        rows = _possibly_latest(rows, latest_days)
     return salted_join(rows, latest_days, ["apartment", "day"], [id_column], "semi")
 
 
+def _possibly_latest(rows: DataFrame, latest_days: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, the rows that are older than the latest day of every building in their group.
+
+    The groups are fixed in number, so their dates can be broadcast however many buildings there are.
+    """
+    group = F.xxhash64("apartment").bitwiseAND(_BUILDING_GROUPS - 1)
+    oldest = latest_days.where(F.isnotnull("apartment")).groupBy(group.alias("_group")).agg(F.min("day").alias("_from"))
+    return rows.join(F.broadcast(oldest), (group == F.col("_group")) & (F.col("day") >= F.col("_from")), "semi")
+
+
 def current_units(history: DataFrame, *columns: str) -> DataFrame:
     """The last row of each unit that its building listed on its latest day."""
     return one_per_unit_and_day(on_latest_day(by_day(history)), *columns)

@@ -29,9 +29,12 @@ def write_analysis(history: DataFrame, as_of: date, output: str) -> DataFrame:
     return write_overview(history, as_of, output)
 
 
-def write_overview(history: DataFrame, as_of: date, output: str) -> DataFrame:
-    """Store and return the figures of the market overview, in place of the last ones."""
-    return store(market_overview(history, as_of), f"{output}/market_overview")
+def write_overview(history: DataFrame, as_of: date, output: str, counts: DataFrame | None = None) -> DataFrame:
+    """Store and return the figures of the market overview, in place of the last ones.
+
+    ``counts`` is that of ``market_overview``.
+    """
+    return store(market_overview(history, as_of, counts), f"{output}/market_overview")
 
 
 def write_daily_report(history: DataFrame, as_of: date, output: str) -> DataFrame:

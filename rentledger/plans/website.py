@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentledger.analytics.snapshots import by_day, current_units, on_latest_day
 from rentledger.functions.measures import UNIT, captured_on
 from rentledger.operators.latest import latest_per_key
-from rentledger.sources.history import History, read_history
+from rentledger.sources.history import History, earlier_listings, read_history
 from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA
 from rentledger.sources.stored import FileFormat, StoredTable, store
 
@@ -29,12 +29,14 @@ class CurrentListings:
         """The current listings."""
         return self.table.read().select(*LISTING_COLUMNS)
 
-    def follow(self, folder: str) -> None:
+    def follow(self, folder: str, stored_visits: DataFrame | None = None) -> None:
         """Catch up with the history in a folder, reading only the days that have changed since the last time.
 
-        The table is derived afresh at first, and whenever the history has withdrawn a row that it shows.
+        The table is derived afresh at first, and whenever the history has withdrawn a row that it shows. That takes
+        one scan instead of two with ``stored_visits``: the ``visits`` of ``on_latest_day`` for the stored history.
         """
-        history, stored = read_history(self.table.spark, folder), History(self.table.spark, folder)
+        spark = self.table.spark
+        history, stored = read_history(spark, folder), History(spark, folder)
         version, followed = stored.version(), self.table.notes().get("history_version")
         if followed is not None:
             days = stored.days_changed_since(followed)
@@ -46,7 +48,13 @@ class CurrentListings:
                 self.table.append(changed, history_version=version)
                 return
         staged = self.table.read().where("staged").select(*self.table.schema.names)
-        self.table.replace(self._ranked(history, "id", staged=False).unionByName(staged), history_version=version)
+        visits = None
+        # Listings that still wait for their import count too, and the stored history's visits do not cover them.
+        if stored_visits is not None and (stored.is_imported() or earlier_listings(spark, folder) is None):
+            visits = stored_visits.unionByName(by_day(staged).select("apartment", "day"))
+        winners = self._current(self._ranked(history, "id", staged=False).unionByName(staged), visits)
+        # Opened without ``resolve``, which would pick the winners a second time.
+        StoredTable(spark, self.table.root.path, self.table.schema).replace(winners, history_version=version)
 
     def merge(self, listings: DataFrame) -> None:
         """Insert, update and delete units by newly delivered listings, which are typed and have a ``row_id``."""
@@ -57,8 +65,9 @@ class CurrentListings:
         return listings.select(*LISTING_COLUMNS, F.lit(staged).alias("staged"), F.col(id_column).alias("origin_id"))
 
     @staticmethod
-    def _current(ranked: DataFrame) -> DataFrame:
-        return latest_per_key(on_latest_day(by_day(ranked), "origin_id"), UNIT, ["retrieved", "staged", "origin_id"])
+    def _current(ranked: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+        latest = on_latest_day(by_day(ranked), "origin_id", visits)
+        return latest_per_key(latest, UNIT, ["retrieved", "staged", "origin_id"])
 
 
 def building_documents(history: DataFrame, catalog: DataFrame) -> DataFrame:
