import_site_csv_files: find headers and captures in one pass

Symptom: The import parsed the whole CSV archive twice before it read the files with new rows.
Evidence: On 0.08 GB, one pass read 6,635,937 records to check the headers and another 6,495,975 to list the captures.
Fix: One aggregation now indexes both the files without the header and each file's captures, and the later steps use that index.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1546 -> 1309 s, shuffle 4.41 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 14.05 -> 8.19 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7716 -> 6068 s, shuffle 26.40 -> 26.49 GB, spill 0.00 -> 0.00 GB, read 84.19 -> 49.04 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 1658 -> 1448 s, shuffle 4.98 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 8.24 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rentledger.functions.measures import capture_day
 from rentledger.functions.text import folder_name
 from rentledger.operators.joins import salted_join
+from rentledger.operators.levels import at_levels
 from rentledger.sources.inputs import LISTING_COLUMNS, LISTING_SCHEMA, SCHEMAS
 from rentledger.sources.stored import FileFormat, StoredTable
-from rentledger.sources.workspace import materialize
 
 # The header of the CSV files that site scrapers leave. Its columns are the listing columns, in their order.
 SITE_FILE_HEADER = "Apartment,Plan,Unit,Bedrooms,Beds,Baths,Sq_ft,Rent,Availability,Retrieved".split(",")
@@ -58,11 +58,11 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["availabilities"]).options(**options).csv(path)
 
 
-def read_site_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The listings of all files below a folder that have the ``SITE_FILE_HEADER``, and the other files.
+def read_site_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files below a folder. Each either ``is_header``, ``is_listing`` or is blank.
 
-    A listing has its ``file`` and its texts exactly as written, with empty ones as null. Only ``retrieved`` is
-    typed, and is null if it is no time. Another file comes with its number of ``records``.
+    A record has its ``file``, a ``file_hash`` and its texts exactly as written, with empty ones as null. Only
+    ``retrieved`` is typed, and is null if it is no time. ``split_by_header`` leaves out the files of other kinds.
     """
     names = [*LISTING_COLUMNS, "surplus"]
     options = {**_DIALECT, "header": "false", "lineSep": "\n", "multiLine": "true", "recursiveFileLookup": "true"}
@@ -76,20 +76,52 @@ def read_site_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         .select(F.col("_metadata.file_path").alias("file"), fields.alias("fields"), "surplus")
         .withColumn("is_header", (F.col("fields") == F.lit(SITE_FILE_HEADER)) & F.isnull("surplus"))
     )
-    # One task reads a file from its start, so its first record has the lowest number.
-    other_files = materialize(
-        records.withColumn("number", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("is_header", "number").alias("has_header"), F.count("*").alias("records"))
-        .where(~F.col("has_header"))
-        .select("file", "records")
-    )
     texts = (F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(LISTING_COLUMNS))
     is_listing = ~F.col("is_header") & F.concat_ws("", "fields").rlike(r"\S")
-    skipped = [file for (file,) in other_files.select("file").take(MAX_NAMED_FILES + 1)]
-    if len(skipped) <= MAX_NAMED_FILES:
-        rows = records.where(is_listing & ~F.col("file").isin(skipped))
-    else:
-        rows = salted_join(records.where(is_listing), other_files, ["file"], ["fields"], "anti")
     time = F.regexp_extract("retrieved", r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z", 0).try_cast("timestamp_ntz")
-    return rows.select("file", *texts).withColumn("retrieved", time), other_files
+    records = records.select("file", *texts, "is_header", is_listing.alias("is_listing"))
+    return records.withColumns({"retrieved": time, "file_hash": F.xxhash64("file")})
+
+
+def index_site_files(records: DataFrame) -> DataFrame:
+    """What the records of ``read_site_files`` hold, in one pass.
+
+    Each capture in a file has a row with its ``file_hash``, ``apartment`` and ``retrieved``. A file's listings without
+    a time share one, with no apartment. Each ``file`` that lacks the header has a row with its number of ``records``.
+    """
+    capture, timed = ("file_hash", "apartment", "retrieved"), F.isnotnull("retrieved")
+    entries = records.withColumns(
+        {
+            # One task reads a file from its start, so its first record has the lowest number.
+            "number": F.monotonically_increasing_id(),
+            "file_hash": F.when(timed | F.col("is_listing"), F.col("file_hash")),
+            # A file of another kind may start every record differently.
+            "apartment": F.when(timed, F.col("apartment")),
+        }
+    )
+    return (
+        at_levels(entries, {"file": ("file", "number", "is_header"), "capture": capture})
+        .groupBy("file", *capture)
+        .agg(F.min_by("is_header", "number").alias("has_header"), F.count("number").alias("records"))
+        .where(F.isnotnull("file_hash") | ~F.col("has_header"))
+        .drop("has_header")
+    )
+
+
+def split_by_header(records: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The listings and the captures of the files that start with the ``SITE_FILE_HEADER``, and the other files.
+
+    ``index`` is the materialized ``index_site_files`` of the records.
+    """
+    other_files = index.where(F.isnotnull("file")).select("file", "records")
+    hashes = other_files.select(F.xxhash64("file").alias("file_hash"))
+    skipped = [file for (file,) in hashes.sort("file_hash").take(MAX_NAMED_FILES + 1)]
+
+    def with_header(rows: DataFrame) -> DataFrame:
+        if len(skipped) <= MAX_NAMED_FILES:
+            return rows.where(~F.col("file_hash").isin(skipped))
+        return salted_join(rows, hashes, ["file_hash"], rows.columns, "anti")
+
+    listings = records.where("is_listing").drop("is_header", "is_listing")
+    captures = index.where(F.isnull("file")).drop("file", "records")
+    return with_header(listings), with_header(captures), other_files
