listing_spells: join streaks of days instead of single days

Symptom: Every unit's every day went through three shuffles, about ten times the input's size in all.
Evidence: On 0.07 GB, the three wrote 210, 219 and 230 MB, each with 5.9 million rows that carried capture times and ids.
Fix: Times and ids are dropped once a day's rents are picked, and consecutive days become one row before the join with the building's days; time_on_market_curve shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 697 s, shuffle 8.75 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4151 -> 3250 s, shuffle 54.50 -> 32.15 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 852 -> 773 s, shuffle 7.55 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 570 -> 638 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentledger.analytics.snapshots import LOAD_ORDER, by_day, unit_days
 from rentledger.functions.measures import UNIT
 from rentledger.operators.joins import salted_join
+from rentledger.operators.spread import TASKS_PER_SPLIT
 
 VERSIONED_COLUMNS = ("plan", "beds", "baths", "sqft", "rent")
 
@@ -90,38 +91,64 @@ def _in_load_order(column: str) -> Column:
     return F.when(F.isnotnull(column), F.struct(*LOAD_ORDER, F.col(column).alias("value")))
 
 
+def _joined_up(first_day: str, last_day: str) -> list[Column]:
+    """The aggregates that make one span of days out of several that do not overlap."""
+
+    def known_on(column: str) -> Column:
+        return F.when(F.isnotnull(column), F.col(first_day))
+
+    return [
+        F.min(first_day).alias("first_day"),
+        F.max(last_day).alias("last_day"),
+        F.min_by("first_rent", known_on("first_rent")).alias("first_rent"),
+        F.max_by("last_rent", known_on("last_rent")).alias("last_rent"),
+        F.min_by("beds", known_on("beds")).alias("beds"),
+    ]
+
+
+def _streaks(scan: DataFrame) -> DataFrame:
+    """Each unit's runs of consecutive calendar days, with the first and last values known in them."""
+    # The load order matters only within a day, so it travels no further.
+    daily = scan.groupBy(*UNIT, "day").agg(
+        F.min(_in_load_order("rent"))["value"].alias("first_rent"),
+        F.max(_in_load_order("rent"))["value"].alias("last_rent"),
+        F.min(_in_load_order("beds"))["value"].alias("beds"),
+    )
+    # Small tasks, since buildings that are not collected daily have as many streaks as rows.
+    return (
+        daily.repartition(TASKS_PER_SPLIT * max(scan.rdd.getNumPartitions(), 1), *UNIT)
+        .withColumn("streak", F.unix_date("day") - F.row_number().over(_unit_timeline()))
+        .groupBy(*UNIT, "streak")
+        .agg(*_joined_up("day", "day"))
+        .drop("streak")
+    )
+
+
 def spells(history: DataFrame) -> DataFrame:
-    """Each unit's unbroken stays on the market. A day on which its building was not collected breaks none."""
+    """Each unit's unbroken stays on the market. A day on which its building was not collected breaks none.
+
+    Consecutive calendar days always belong to one stay, so only whole streaks of them meet the building's days.
+    """
     rows = by_day(history)
     timeline = Window.partitionBy("apartment").orderBy("day")
     collected_days = (
         rows.select("apartment", "day")
         .distinct()
         .withColumns({"day_no": F.row_number().over(timeline), "is_last": F.isnull(F.lead("day").over(timeline))})
+        .withColumnRenamed("day", "last_day")
     )
-    unit_days = rows.groupBy(*UNIT, "day").agg(
-        F.min(_in_load_order("rent")).alias("first_rent"),
-        F.max(_in_load_order("rent")).alias("last_rent"),
-        F.min(_in_load_order("beds")).alias("beds"),
-    )
+    length = F.datediff("last_day", "first_day") + 1
     return (
-        salted_join(unit_days, collected_days, ["apartment", "day"], ["unit"], salts=1)
-        .withColumn("days_absent", F.col("day_no") - F.row_number().over(_unit_timeline()))
+        salted_join(_streaks(rows), collected_days, ["apartment", "last_day"], ["unit"], salts=1)
+        .withColumn("days_absent", F.col("day_no") - F.sum(length).over(_unit_timeline("first_day")))
         .groupBy(*UNIT, "days_absent")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.min("first_rent")["value"].alias("first_rent"),
-            F.max("last_rent")["value"].alias("last_rent"),
-            F.min("beds")["value"].alias("beds"),
-            (~F.bool_or("is_last")).alias("ended"),
-        )
+        .agg(*_joined_up("first_day", "last_day"), (~F.bool_or("is_last")).alias("ended"))
         .select(
             *UNIT,
             F.row_number().over(_unit_timeline("days_absent")).alias("spell_no"),
             "first_day",
             "last_day",
-            (F.datediff("last_day", "first_day") + 1).alias("days_on_market"),
+            length.alias("days_on_market"),
             "first_rent",
             "last_rent",
             "ended",
